@@ -1,5 +1,7 @@
 """Exact sums and means. Money never passes through floating point, and halves are rounded away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ MONEY_TOTAL = "decimal(25,2)"
 MONEY_MEAN = "decimal(19,6)"
 SCORE_MEAN = "decimal(5,2)"
 
+# An amount in cents has up to 50 bits.
+_HALF_BITS = 25
+
 
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the sum of `amount`, 0 if there is none."""
@@ -25,3 +30,14 @@ def money_mean(total: Column, count: Column) -> Column:
 def whole_mean(total: Column, count: Column, result_type: str = SCORE_MEAN) -> Column:
     """The mean of whole numbers, given their sum and count, rounded to the scale of `result_type`."""
     return F.try_divide(total.cast("decimal(20,0)"), count).cast(result_type)
+
+
+def split_money(amount: str) -> tuple[Column, Column]:
+    """The high and low bits of an amount's cents: two longs small enough to be summed by the hundred billion."""
+    cents = (F.col(amount) * 100).cast("long")
+    return F.shiftright(cents, _HALF_BITS), cents.bitwiseAND(2**_HALF_BITS - 1)
+
+
+def join_money(high: Column, low: Column) -> Column:
+    """The amount that sums of `split_money` parts stand for."""
+    return (high.cast("decimal(20,0)") * 2**_HALF_BITS + low) * Decimal("0.01")

@@ -1,7 +1,7 @@
 """Connected components and distances in graphs with both huge hubs and long chains."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.batches import chunks, whole_groups
-from txnrisk.operators.joins import lookup
+from txnrisk.operators.joins import lookup, union_all
 from txnrisk.operators.sizing import max_group_rows
 from txnrisk.sources.scratch import materialize
 
@@ -60,11 +60,11 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         found.append(_search_in_tasks(pieces.where("fits"), frontier))
         links = pieces.where("NOT fits").select("node", "via")
         if links.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            return union_all(found)
         for _ in range(stride):
             frontier, links = _advance(frontier, links)
             if frontier.isEmpty():
-                return reduce(DataFrame.unionByName, found)
+                return union_all(found)
             found.append(frontier)
         stride *= 2
 

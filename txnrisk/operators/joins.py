@@ -1,11 +1,14 @@
 """Joins shaped so that adaptive execution can broadcast a small side or split a busy key."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.sizing import is_small
 
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -35,3 +38,8 @@ def not_yet_in(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of `batch` whose key does not occur in `history`."""
     known = history.select(key)
     return lookup(batch, known if is_small(known) else already_in(known, batch, key).distinct(), key, "left_anti")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `parts`, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

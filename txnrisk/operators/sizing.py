@@ -1,9 +1,11 @@
-"""How much one task may be given, and whether a frame is certainly below that."""
+"""How much one task may be given, and whether a frame is too small to need any precaution."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.sources.scratch import materialize
+
 GROUP_ROWS_SETTING = "spark.txnrisk.maxGroupRows"
-DEFAULT_GROUP_ROWS = 200_000
+DEFAULT_GROUP_ROWS = 250_000
 
 # A compressed ledger row on disk.
 _BYTES_PER_ROW = 40
@@ -15,6 +17,12 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner puts all of `rows` within one group's allowance, so that measuring them is a wasted job."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes <= max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether every input behind `rows` is within one group's allowance, going by file sizes and without a job."""
+    limit = max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(int(str(inputs.apply(n).stats().sizeInBytes())) <= limit for n in range(inputs.size()))
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """Deterministic `rows` that will be read several times: written to scratch, unless recomputing them is cheaper."""
+    return rows if is_small(rows) else materialize(rows, label)

@@ -12,7 +12,6 @@ answers on it. What a slice receives depends on the figure:
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from pyspark.sql.types import TimestampType
 
 from txnrisk.functions.clock import micros
 from txnrisk.functions.columns import any_of
+from txnrisk.operators.joins import union_all
 from txnrisk.operators.slicing import HotKeys, Slices, find_hot_keys
 from txnrisk.sources.scratch import materialize
 
@@ -153,8 +153,7 @@ class _SlicedKeys:
             *(("row", part) for part in (*self._neighbours(), *self._earlier_slices())),
             *(("span", part) for part in self._span_context()),
         ]
-        tagged = [part.withColumn("_role", F.lit(role)) for role, part in parts]
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+        rows = union_all(part.withColumn("_role", F.lit(role)) for role, part in parts)
         rows = rows.repartition(*self.keys, "_slice").sortWithinPartitions(*self.keys, "_slice", *self.order)
 
         in_slice = Window.partitionBy(*self.keys, "_slice")

@@ -11,6 +11,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply `RUNTIME_SETTINGS` to a session, leaving alone any that its owner has set."""
@@ -22,5 +28,4 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "txnrisk", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its sizing come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return prepare(builder.config(map=settings or {}).getOrCreate())
+    return prepare(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())

@@ -31,6 +31,10 @@ class Field:
     maximum: Decimal | int | None = None
     parent: str | None = None
 
+    @property
+    def is_generated_key(self) -> bool:
+        return self.default in (Generated.UUID, Generated.SERIAL)
+
 
 @dataclass(frozen=True)
 class Table:

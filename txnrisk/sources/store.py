@@ -5,7 +5,7 @@ job's writes or none, and a failed job needs no clean-up.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -20,6 +20,8 @@ from txnrisk.sources.schemas import STORED_TABLES, Table
 from txnrisk.sources.scratch import scratch_folder, scratch_scope
 from txnrisk.sources.tables import read_parquet, table_path
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job has changed a table that this one used. Nothing was published; run the job again."""
@@ -143,23 +145,23 @@ class Change:
         self._paths[table.name] = [*self._current(table), path]
         return written
 
+    def delete_where(self, table: Table, condition: Column) -> None:
+        """Remove the rows for which `condition` is true; those for which it is null stay."""
+        self._rewrite(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    def delete_matching(self, table: Table, targets: DataFrame, matches: Column) -> None:
+        """Remove the rows that join to `targets` on `matches`."""
+        self._rewrite(
+            table,
+            lambda rows: rows.join(targets, matches, "left_semi"),
+            lambda rows: rows.join(targets, matches, "left_anti"),
+        )
+
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with some row of `keys` in all of its columns, null agreeing with null."""
-        targets = keys.select(*(F.col(name).alias(f"_target_{name}") for name in keys.columns))
-        self.delete(table, targets, all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns))
-
-    def delete(self, table: Table, targets: DataFrame, matches: Column) -> None:
-        """Remove the rows that join to `targets` on `matches`. Only the files that hold such rows are rewritten."""
-        stored = self.read(table)
-        files = affected = stored.inputFiles()
-        if len(files) > 1:
-            hits = stored.withColumn("_file", F.col("_metadata.file_name")).join(targets, matches, "left_semi")
-            names = {name for (name,) in hits.select("_file").distinct().collect()}
-            affected = [file for file in files if file.rpartition("/")[2] in names]
-        if affected:
-            survivors = read_parquet(self.spark, table, *map(unquote, affected)).join(targets, matches, "left_anti")
-            untouched = sorted(set(files) - set(affected))
-            self._paths[table.name] = [*map(unquote, untouched), self._write(table, survivors)]
+        targets = keys.toDF(*(f"_target_{name}" for name in keys.columns))
+        agree = all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
+        self.delete_matching(table, targets, agree)
 
     def commit(self) -> None:
         """Publish on top of the latest version, provided that no table used here has changed in the meantime."""
@@ -180,6 +182,18 @@ class Change:
         self._used.add(table.name)
         return self._paths.get(table.name, self._base.paths.get(table.name, []))
 
+    def _rewrite(self, table: Table, doomed: RowFilter, surviving: RowFilter) -> None:
+        """Replace the files that hold doomed rows by their surviving rows. All other files stay as they are."""
+        stored = self.read(table)
+        files = affected = stored.inputFiles()
+        if len(files) > 1:
+            hits = doomed(stored.withColumn("_file", F.col("_metadata.file_name")))
+            names = {name for (name,) in hits.select("_file").distinct().collect()}
+            affected = [file for file in files if file.rpartition("/")[2] in names]
+        if affected:
+            rewritten = self._write(table, surviving(read_parquet(self.spark, table, *map(unquote, affected))))
+            self._paths[table.name] = [*map(unquote, sorted(set(files) - set(affected))), rewritten]
+
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}")
         self._folders.append(folder)
