@@ -6,6 +6,7 @@ from txnrisk import build_session
 from txnrisk.operators.sizing import GROUP_ROWS_SETTING
 from txnrisk.sources.scratch import CHECKPOINT_SETTING
 
+from .awkward_bank import write_awkward_bank, write_empty_bank
 from .helpers import settings
 
 
@@ -35,6 +36,25 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_bank(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_bank(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_bank(folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_bank(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_bank(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def group_limit(request, spark):
     """Runs a test twice: as usual, and with a limit so low that its busier keys are cut into slices."""

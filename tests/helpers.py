@@ -4,12 +4,15 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txnrisk.sources.store import Change
+
 NOW = datetime(2024, 6, 1, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
@@ -29,6 +32,22 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Interrupted(Exception):
+    pass
+
+
+def failing_write(table):
+    """Within this context, a job fails as soon as it has written rows of `table`."""
+    attach = Change.attach
+
+    def attach_or_fail(change, target, paths):
+        if target.name == table.name:
+            raise Interrupted(f"interrupted at {table.name}")
+        attach(change, target, paths)
+
+    return mock.patch.object(Change, "attach", attach_or_fail)
+
+
 def arrow_table(ddl, rows):
     """Dicts as an Arrow table; columns that a dict lacks are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl)))

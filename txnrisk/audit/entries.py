@@ -36,8 +36,8 @@ def account_updates(audit_log: DataFrame, fields: Sequence[Field]) -> DataFrame:
     A field that is null, missing or ill-typed reads as null, as does every field of an unreadable image.
     """
     entries = audit_log.where((F.col("table_name") == ACCOUNTS.name) & (F.col("operation") == UPDATE))
+    types = {field.name: field.type for field in fields}
     for side in ("old", "new"):
-        entries = json_values.with_json_object(entries, side, f"{side}_data", [field.name for field in fields])
-        values = [json_values.typed(F.col(side)[field.name], field.type).alias(field.name) for field in fields]
-        entries = entries.withColumn(side, F.struct(*values))
+        entries = json_values.with_json_object(entries, side, f"{side}_data", types)
+        entries = entries.withColumn(side, F.struct(*(F.col(f"{side}.{name}.value").alias(name) for name in types)))
     return entries.select("log_id", "record_id", "changed_at", "changed_by", "old", "new")

@@ -29,7 +29,7 @@ def audit_field_changes(audit_log: DataFrame) -> DataFrame:
         )
         for field in _SHOWN_FIELDS
     ]
-    entries = account_updates(audit_log, _SHOWN_FIELDS)
+    entries = account_updates(audit_log.where("old_data IS DISTINCT FROM new_data"), _SHOWN_FIELDS)
     fields = entries.select("log_id", F.inline(F.array(*pairs)), "record_id", "changed_at", "changed_by")
     return fields.where("old_value IS DISTINCT FROM new_value")
 
@@ -97,10 +97,11 @@ def payments_on_inactive_accounts(txns: DataFrame, audit_log: DataFrame, account
     ever_inactive = starts.where(F.col("deactivated") | ~F.col("original.is_active")).select("account_id", "original")
 
     payments = successful(txns).select("transaction_id", "account_id", "txn_time", "amount")
-    events = payments.unionByName(entries.drop("old"), allowMissingColumns=True).withColumn("is_payment", F.isnull("new"))
+    events = union_all([payments, entries.drop("old")]).withColumn("is_payment", F.isnull("new"))
     events = lookup(events.fillna({"log_id": 0, "transaction_id": ""}), ever_inactive, "account_id")
     order = ["txn_time", "is_payment", "log_id", "transaction_id"]
-    merged = with_figures(reusable(events, "account-events"), ["account_id"], order, {"latest": LastKnown(F.col("new"))})
+    latest = {"latest": LastKnown(F.col("new"))}
+    merged = with_figures(reusable(events, "account-events"), ["account_id"], order, latest)
     state = F.coalesce("latest", "original")
     return merged.where(F.col("is_payment") & ~state["is_active"]).select(
         *payments.columns, state["balance"].alias("balance_then"), state["log_id"].alias("log_id")

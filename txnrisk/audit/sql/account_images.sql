@@ -1,6 +1,7 @@
 -- Two rows per account update, one for each image, with its well-typed fields.
 WITH images AS (
-    SELECT log_id, record_id, changed_at, changed_by, unnest(['old', 'new']) AS side, unnest([old_data, new_data]) AS data
+    SELECT log_id, record_id, changed_at, changed_by,
+        unnest(['old', 'new']) AS side, unnest([old_data, new_data]) AS data
     FROM audit_log
     WHERE table_name = 'accounts' AND operation = 'UPDATE'
 ),

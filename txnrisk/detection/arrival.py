@@ -17,7 +17,7 @@ from txnrisk.functions.clock import instant, micros
 from txnrisk.functions.columns import sum_of
 from txnrisk.functions.numbers import join_money, money_mean, split_money
 from txnrisk.operators.dominance import LOWEST, dominance_sums
-from txnrisk.operators.joins import already_in
+from txnrisk.operators.joins import narrowed_to
 from txnrisk.operators.sizing import is_small
 
 HISTORY_COLUMNS = ("account_id", "txn_time", "amount")
@@ -95,7 +95,7 @@ def _relevant(history: DataFrame, new: DataFrame, config: RiskConfig) -> DataFra
     if first is None:
         return history.limit(0)
     start, end = (F.timestamp_micros(F.lit(moment)) for moment in (first - history_reach(config), last))
-    return already_in(history.where(F.col("txn_time").between(start, end)), new, "account_id")
+    return narrowed_to(history.where(F.col("txn_time").between(start, end)), new, "account_id")
 
 
 def _flags(features: DataFrame, flagged_at: Column, config: RiskConfig) -> DataFrame:

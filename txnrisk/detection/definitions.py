@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import RiskConfig
 from txnrisk.detection.payments import TIME_ORDER
 from txnrisk.functions.clock import TICK, micros, micros_between
-from txnrisk.functions.numbers import money_mean
+from txnrisk.functions.numbers import cents, money_mean
 from txnrisk.operators.slicing import HotKeys
 from txnrisk.operators.timeline import Figure, LastKnown, RowsSum, Shifted, SpanSum, with_figures
 
@@ -71,7 +71,7 @@ def explain(scores: dict[str, Column]) -> Column:
 
 
 def is_round(config: RiskConfig) -> Column:
-    return F.col("amount") % config.round_unit == 0
+    return cents("amount") % (100 * config.round_unit) == 0
 
 
 def velocity(config: RiskConfig) -> Rule:

@@ -78,7 +78,7 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_insert_check(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The flags that the arrival check raises if the whole payment feed is inserted at once."""
     feed, txns = read_tables(spark, data_dir, TXN_FEED, TXNS)
-    new = not_yet_in(txns, offered_payments(feed), "transaction_id")
+    new = offered_payments(not_yet_in(txns, feed, "transaction_id"))
     return arrival.check_new_transactions(
         reusable(new.select("transaction_id", "status", *arrival.HISTORY_COLUMNS), "backlog"), txns, run_time
     )

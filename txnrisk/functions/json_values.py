@@ -1,7 +1,5 @@
 """Strict JSON reading that tells an omitted field from a null one, and a number from a string of digits."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,49 +12,65 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME_WITH_OFFSET = r"T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)"
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, fields: Iterable[str]) -> DataFrame:
-    """Parse column `text` into column `name`, a struct with one variant for each of `fields`.
+def with_json_object(rows: DataFrame, name: str, text: str, types: dict[str, str]) -> DataFrame:
+    """Parse column `text` into column `name`, which is null unless the text is exactly one JSON object.
 
-    The struct is null unless the text is exactly one JSON object. An omitted field is null, while a JSON null is a
-    variant null.
+    For each field in `types` it holds a struct of the JSON `kind` found and the `value` in the wanted type. The value
+    is null if the field is omitted, null, of another kind, malformed or too large.
     """
-    members = ", ".join(f"`{field}`: variant" for field in fields)
+    members = ", ".join(f"`{field}`: variant" for field in types)
     # The parser stops after its first value; inside brackets, anything that follows the object is noticed.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", _STRICT)
-    parsed = rows.withColumn(name, computed_once(values))
-    is_object = (F.size(name) == 1) & F.col(text).rlike(r"\}\s*\z")
-    return parsed.withColumn(name, F.when(is_object, F.get(name, 0)))
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    bracketed = F.when(closed, F.concat(F.lit("["), text, F.lit("]")))
+    objects = F.from_json(bracketed, f"array<struct<{members}>>", _STRICT)
+
+    def read(raw: Column) -> Column:
+        return F.when(raw.isNotNull(), F.struct(*(_read(raw[field], types[field]).alias(field) for field in types)))
+
+    parsed = rows.withColumn(name, computed_once(F.transform(objects, read)))
+    return parsed.withColumn(name, F.when(F.size(name) == 1, F.get(name, 0)))
+
 
+def is_omitted(field: Column) -> Column:
+    return field["kind"].isNull()
 
-def is_omitted(value: Column) -> Column:
-    return value.isNull()
 
+def is_unfit(field: Column) -> Column:
+    """Whether the field holds something other than null, yet has no value of the wanted type."""
+    return (field["kind"] != "VOID") & field["value"].isNull()
 
-def is_given(value: Column) -> Column:
-    """Whether the field is present and not a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
 
+def is_number(field: Column) -> Column:
+    return _is_numeric(field["kind"])
 
-def is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
+def lossless_json(row: Column) -> Column:
+    """A struct as a JSON object that keeps null fields, exact decimals and microseconds."""
+    return F.to_json(row, _LOSSLESS)
 
-def typed(value: Column, sql_type: str) -> Column:
-    """A JSON value as `sql_type`; null if it is of another JSON type, malformed, or too large."""
-    if sql_type in ("string", "boolean"):
-        return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+
+def _read(raw: Column, sql_type: str) -> Column:
+    kind = F.schema_of_variant(raw)
     if sql_type.startswith("decimal"):
-        return F.when(is_number(value), value.try_cast(sql_type))
-    text = typed(value, "string")
+        value = F.when(_is_numeric(kind), raw.try_cast(sql_type))
+    elif sql_type == "boolean":
+        value = F.when(kind == "BOOLEAN", raw.cast(sql_type))
+    else:
+        value = F.when(kind == "STRING", _from_text(raw.cast("string"), sql_type))
+    return F.struct(kind.alias("kind"), value.alias("value"))
+
+
+def _from_text(text: Column, sql_type: str) -> Column:
+    if sql_type == "string":
+        return text
     if sql_type == "date":
         return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
     if sql_type == "timestamp":
         # Spark's cast wants seconds before an offset, and a point before their fraction.
-        castable = F.regexp_replace(F.translate(text, ",", "."), r"(T\d{2}:\d{2})(?!:)", "$1:00")
+        castable = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), "^(.{16})(?!:)", "$1:00")
         return F.when(text.rlike(rf"^{_DATE}{_TIME_WITH_OFFSET}\z"), castable.try_cast("timestamp"))
     raise ValueError(f"no JSON reading is defined for {sql_type}")
 
 
-def lossless_json(row: Column) -> Column:
-    """A struct as a JSON object that keeps null fields, exact decimals and microseconds."""
-    return F.to_json(row, _LOSSLESS)
+def _is_numeric(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")

@@ -32,10 +32,14 @@ def whole_mean(total: Column, count: Column, result_type: str = SCORE_MEAN) -> C
     return F.try_divide(total.cast("decimal(20,0)"), count).cast(result_type)
 
 
+def cents(amount: str) -> Column:
+    """An amount as a long, on which remainders and bit operations are many times faster than on a decimal."""
+    return (F.col(amount) * 100).cast("long")
+
+
 def split_money(amount: str) -> tuple[Column, Column]:
     """The high and low bits of an amount's cents: two longs small enough to be summed by the hundred billion."""
-    cents = (F.col(amount) * 100).cast("long")
-    return F.shiftright(cents, _HALF_BITS), cents.bitwiseAND(2**_HALF_BITS - 1)
+    return F.shiftright(cents(amount), _HALF_BITS), cents(amount).bitwiseAND(2**_HALF_BITS - 1)
 
 
 def join_money(high: Column, low: Column) -> Column:

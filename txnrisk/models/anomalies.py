@@ -2,7 +2,7 @@
 
 The model is a set of histograms of what is normal. A trait's surprise is how much rarer the payment's bin is than the
 commonest one, in bits, and a payment's score is the sum over its traits (a histogram-based outlier score). Unlike a
-distance, it copes with categories, heavy tails and missing values, and it says which trait was to blame.
+distance, it copes with categories and heavy tails, and it says which trait was to blame.
 """
 
 import math
@@ -21,7 +21,7 @@ from txnrisk.operators.numbering import number_rows
 from txnrisk.sources.schemas import ACCOUNTS, MERCHANTS, TXNS, Field
 from txnrisk.sources.scratch import materialize
 
-# Bins per histogram. Bin 0 is for a missing value, and the outermost ones take whatever lies beyond them.
+# Bins per histogram. The outermost ones take whatever lies beyond them.
 _BINS = 32
 
 
@@ -37,7 +37,7 @@ def unusual_payments(
     first_cell = _category(ACCOUNTS.field("account_type")) * _BINS
     traits = _traits(config)
     shown = ["transaction_id", "account_id", "txn_time", "amount"]
-    cells = [(first_cell + F.coalesce(value, F.lit(0))).alias(name) for name, value in traits.items()]
+    cells = [(first_cell + value).alias(name) for name, value in traits.items()]
     binned = materialize(described.select(*shown, "total_risk_score", *cells), "binned-payments")
 
     surprises = {name: _lookup(table, name) for name, table in _learn_surprises(binned, list(traits)).items()}
@@ -50,7 +50,7 @@ def unusual_payments(
 
 
 def _traits(config: RiskConfig) -> dict[str, Column]:
-    """Each trait's bin."""
+    """Each trait's bin. It is null, and no surprise, where the history to judge by is missing."""
     categories = MERCHANTS.field("category")
     watchlisted = F.when(F.col("on_watchlist"), len(categories.allowed)).otherwise(0)
     return {
@@ -58,17 +58,17 @@ def _traits(config: RiskConfig) -> dict[str, Column]:
         "amount_against_habit": _bin(behaviour.log_amount_ratio(), -4, 4),
         "pause": _bin(behaviour.log_pause(), 0, 18),
         "pace": F.least("txn_count_10m", F.lit(_BINS - 1)).cast("int"),
-        "hour": utc_hour("txn_time") + 1,
+        "hour": utc_hour("txn_time"),
         "merchant": _category(categories) + watchlisted,
         "payment_type": _category(TXNS.field("txn_type")),
-        "city_change": (F.col("location_city") != F.col("prev_city")).cast("int") + 1,
-        "round_amount": is_round(config).cast("int") + 1,
-        "device": F.col("has_device").cast("int") + 1,
+        "city_change": (F.col("location_city") != F.col("prev_city")).cast("int"),
+        "round_amount": is_round(config).cast("int"),
+        "device": F.col("has_device").cast("int"),
     }
 
 
 def _bin(value: Column, low: float, high: float) -> Column:
-    return (F.width_bucket(value, F.lit(low), F.lit(high), _BINS - 3) + 1).cast("int")
+    return F.width_bucket(value, F.lit(low), F.lit(high), _BINS - 2).cast("int")
 
 
 def _category(field: Field) -> Column:
@@ -77,7 +77,7 @@ def _category(field: Field) -> Column:
 
 def _learn_surprises(binned: DataFrame, traits: list[str]) -> dict[str, dict[int, float]]:
     """Per trait and cell, the surprise in bits. There are at most `_BINS` cells for each account type."""
-    counts = binned.unpivot([], traits, "trait", "cell").groupBy("trait", "cell").count().collect()
+    counts = binned.unpivot([], traits, "trait", "cell").dropna().groupBy("trait", "cell").count().collect()
     peaks: dict[tuple[str, int], int] = defaultdict(int)
     for trait, cell, count in counts:
         peaks[trait, cell // _BINS] = max(peaks[trait, cell // _BINS], count)
@@ -89,4 +89,4 @@ def _learn_surprises(binned: DataFrame, traits: list[str]) -> dict[str, dict[int
 
 def _lookup(table: dict[int, float], cell: str) -> Column:
     values = ", ".join(f"{table.get(n, 0.0)!r}D" for n in range(max(table, default=0) + 1))
-    return F.get(F.expr(f"array({values})"), cell)
+    return F.coalesce(F.get(F.expr(f"array({values})"), cell), F.lit(0.0))

@@ -1,5 +1,9 @@
 -- The flagged payments that the triage model rates, without their probabilities.
 -- uses: reports/payment_verdicts
 SELECT transaction_id, verdict,
-    if(verdict IS NULL, 'unlabelled', if(txn_time < TIMESTAMPTZ '2025-05-15 00:00:00+00', 'train', 'test')) AS split_name
+    CASE
+        WHEN verdict IS NULL THEN 'unlabelled'
+        WHEN txn_time < TIMESTAMPTZ '2025-05-15 00:00:00+00' THEN 'train'
+        ELSE 'test'
+    END AS split_name
 FROM payment_verdicts JOIN txns USING (transaction_id)

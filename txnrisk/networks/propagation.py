@@ -39,5 +39,6 @@ def watchlist_risk_propagation(
         if number % _PASSES_PER_WRITE == 0 or number == passes:
             account_risk = materialize(account_risk, "account-risk")
 
-    nodes = account_risk.select(F.lit("account"), "*").union(merchants_from(account_risk).select(F.lit("merchant"), "*"))
+    merchant_risk = merchants_from(account_risk)
+    nodes = account_risk.select(F.lit("account"), "*").union(merchant_risk.select(F.lit("merchant"), "*"))
     return nodes.toDF("node_type", "node_id", "risk")

@@ -10,6 +10,7 @@ members AS (
     FROM reach
     GROUP BY account_id
 )
-SELECT account_id, ring_id, count(*) OVER ring AS ring_size, count(*) FILTER (flagged) OVER ring AS ring_flagged_accounts
+SELECT account_id, ring_id, count(*) OVER ring AS ring_size,
+    count(*) FILTER (flagged) OVER ring AS ring_flagged_accounts
 FROM members
 WINDOW ring AS (PARTITION BY ring_id)

@@ -1,4 +1,4 @@
-"""Sums over the rows that come no later than a probe on two axes at once, such as arrival and payment time.
+"""Sums over the rows that come no later than a probe on two axes at once, such as payment time and arrival.
 
 No window frame can express this, and a self-join would build every pair of a key's rows.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.batches import group_starts, whole_groups
+from txnrisk.operators.joins import union_all
 from txnrisk.operators.slicing import HotKeys, Slices, find_hot_keys
 from txnrisk.sources.scratch import materialize
 
@@ -25,35 +26,32 @@ def dominance_sums(points: DataFrame, probes: DataFrame, key: str, x: str, y: st
     columns and the weights. A probe may come back as several partial sums, which the caller adds up.
     """
     labels = [name for name in probes.columns if name not in (key, x, y)]
-    weightless = probes.withColumns({name: F.lit(0).cast("long") for name in weights})
-    rows = points.select(key, x, y, *weights, F.lit(False).alias("_probe")).unionByName(
-        weightless.withColumn("_probe", F.lit(True)), allowMissingColumns=True
-    )
-    hot = find_hot_keys(rows, [key])
+    points = points.select(key, x, y, *weights, F.lit(False).alias("_probe"))
+    rows = union_all([points, probes.withColumn("_probe", F.lit(True))])
     groups = [key]
-    if hot:
+    if hot := find_hot_keys(rows, [key]):
         ordinary, busy = hot.split(rows)
         rows = ordinary.withColumn("_strip", F.lit(0)).unionByName(_strips(busy, hot, x, y, weights))
         groups = [key, "_strip"]
 
     def sum_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, groups):
-            values = np.column_stack([table[name].to_numpy() for name in weights])
             is_probe = table["_probe"].to_numpy()
-            sums = _sum_earlier_and_lower(group_starts(table, groups), table[y].to_numpy(), values)[is_probe]
+            values = np.column_stack([table[name].filter(~is_probe).to_numpy() for name in weights])
+            sums = _sum_earlier_and_lower(group_starts(table, groups), table[y].to_numpy(), is_probe, values)
             found = table.select(labels).filter(is_probe)
             yield from pa.table([*found.columns, *sums.T], names=[*labels, *weights]).to_batches()
 
-    ordered = rows.repartition(*groups).sortWithinPartitions(*groups, x, "_probe")
+    ordered = rows.repartition(*groups).sortWithinPartitions(*groups, x, "_probe").drop(x)
     return ordered.mapInArrow(sum_groups, rows.select(*labels, *weights).schema)
 
 
 def _strips(rows: DataFrame, hot: HotKeys, x: str, y: str, weights: Sequence[str]) -> DataFrame:
-    """Lay a grid over each busy key and turn its columns and rows into small problems of the same kind.
+    """Lay a grid of columns and levels over each busy key, and make each of them a small problem of the same kind.
 
-    A point below a probe lies in the probe's own grid column, or further left in its own grid row, or in a cell both
-    left of and below it. The columns answer for the first kind. The rows answer for the others, knowing each point
-    only by its column and the lower cells only by their totals.
+    A point below a probe lies in the probe's own column, or further left on its own level, or in a cell both left of
+    and below it. The columns answer for the first kind. The levels answer for the others, knowing each point only by
+    its column and the lower cells only by their totals.
     """
     (key,) = hot.keys
     # The written row number lets a cut fall between rows that are equal on an axis.
@@ -61,48 +59,55 @@ def _strips(rows: DataFrame, hot: HotKeys, x: str, y: str, weights: Sequence[str
     across, upward = (Slices(rows, hot, [axis, "_probe", "_row"]) for axis in (x, y))
     grid = upward.assign(across.assign(rows, "_column"), "_level").drop("_row")
 
-    cells = grid.groupBy(key, "_column", "_level").agg(*(F.sum(name).alias(name) for name in weights))
+    sums = [F.sum(name).alias(name) for name in weights]
+    cells = grid.where("NOT _probe").groupBy(key, "_probe", "_column", "_level").agg(*sums)
     up_column = Window.partitionBy(key, "_column").orderBy("_level")
-    stacked = cells.withColumns({name: F.sum(name).over(up_column) for name in weights})
-    stacked = stacked.withColumn("_next", F.lead("_level").over(up_column))
-    tops = upward.numbers("_top").groupBy(key).agg(F.max("_top").alias("_top"))
-    until = F.coalesce("_next", "_top")
-    below = stacked.join(F.broadcast(tops), key).where(until > F.col("_level"))
-    lower_cells = below.select(
-        key,
-        "_column",
-        *weights,
-        F.lit(False).alias("_probe"),
-        F.explode(F.sequence(F.col("_level") + 1, until)).alias("_level"),
+    # A column's total up to one of its cells serves all levels up to that of its next cell.
+    stacked = upward.assign_last(cells, "_top").withColumns(
+        {name: F.sum(name).over(up_column) for name in weights}
+        | {"_top": F.coalesce(F.lead("_level").over(up_column), "_top")}
     )
+    served = F.explode(F.sequence(F.col("_level") + 1, "_top"))
+    lower_cells = stacked.where("_top > _level").withColumn("_level", served).withColumn(y, F.lit(LOWEST)).drop("_top")
 
     by_column = grid.withColumn("_strip", F.col("_column"))
-    by_level = grid.unionByName(lower_cells, allowMissingColumns=True).withColumns(
-        {
-            "_strip": -1 - F.col("_level"),
-            x: F.col("_column") - F.col("_probe").cast("long"),
-            y: F.coalesce(y, F.lit(LOWEST)),
-        }
+    by_level = union_all([grid, lower_cells]).withColumns(
+        {"_strip": -1 - F.col("_level"), x: F.col("_column") - F.col("_probe").cast("long")}
     )
     return by_column.unionByName(by_level).drop("_column", "_level")
 
 
-def _sum_earlier_and_lower(group_start: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each row, the summed weights of its group's earlier rows whose `y` is no greater, in O(n log n).
+def _sum_earlier_and_lower(
+    group_start: np.ndarray, y: np.ndarray, is_probe: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each probe, the summed `weights` of its group's earlier points whose `y` is no greater, in O(n log n).
 
-    Rows are ranked by `y` and halved by rank again and again, keeping their order. At each halving, a row of the
-    upper half collects the rows of the lower half that stand before it.
+    This is a range query on a wavelet matrix. The points are ranked by `y` and split stably by each bit of the rank
+    in turn. A probe follows its range of points into one half, and collects the lower half whenever it takes the upper.
     """
-    positions = np.arange(len(y))
-    rank = np.empty_like(positions)
-    rank[np.lexsort((y, group_start))] = positions - group_start
-    order, sums = positions, np.zeros_like(weights)
-    for bit in reversed(range(int(rank.max()).bit_length())):
-        ranks = rank[order]
-        block_start = group_start + (ranks >> (bit + 1) << (bit + 1))
-        upper = (ranks >> bit & 1).astype(bool)
-        lower_weights = weights[order] * ~upper[:, None]
-        passed = np.cumsum(lower_weights, axis=0) - lower_weights
-        sums[order[upper]] += passed[upper] - passed[block_start[upper]]
-        order = order[np.argsort(2 * block_start + upper, kind="stable")]
+    points_before = _totals_before(~is_probe)
+    by_height = np.lexsort((is_probe, y, group_start))
+    points_below = np.empty_like(group_start)
+    points_below[by_height] = _totals_before(~is_probe[by_height])[:-1] - points_before[group_start]
+    rank, limit = points_below[~is_probe], points_below[is_probe]
+    start, end = points_before[group_start[is_probe]], points_before[:-1][is_probe]
+
+    sums = np.zeros((len(limit), weights.shape[1]), dtype=np.int64)
+    for bit in reversed(range(int(points_below.max()).bit_length())):
+        is_lower, goes_up = rank >> bit & 1 == 0, limit >> bit & 1 == 1
+        halves = np.concatenate([np.flatnonzero(is_lower), np.flatnonzero(~is_lower)])
+        rank, weights = rank[halves], weights.take(halves, axis=0)
+        lower_before = _totals_before(is_lower)
+        lower_start, lower_end, lower_count = lower_before[start], lower_before[end], lower_before[-1]
+        totals = _totals_before(weights[:lower_count])
+        sums += totals.take(lower_end * goes_up, axis=0) - totals.take(lower_start * goes_up, axis=0)
+        start = np.where(goes_up, lower_count + start - lower_start, lower_start)
+        end = np.where(goes_up, lower_count + end - lower_end, lower_end)
     return sums
+
+
+def _totals_before(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each position, and last that of them all."""
+    totals = np.zeros((len(values) + 1, *values.shape[1:]), dtype=np.int64)
+    np.cumsum(values, axis=0, out=totals[1:])
+    return totals

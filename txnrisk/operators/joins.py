@@ -1,4 +1,4 @@
-"""Joins shaped so that adaptive execution can broadcast a small side or split a busy key."""
+"""Joins shaped so that a small side is broadcast and a busy key is split."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.sizing import is_small
 
-MAX_BROADCAST_KEYS = 2_000_000
+# About 100 MB of UUIDs in a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -26,20 +27,30 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     The planner sizes such a table by its unfiltered files, and would shuffle the ledger to meet a short list.
     """
-    return F.broadcast(keys) if not is_small(keys) and keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if not is_small(keys) and _are_few(keys) else keys
 
 
-def already_in(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a long `history` whose key occurs in `batch`. With a small batch the history is not shuffled."""
-    return history.join(batch.select(key).distinct(), key, "left_semi")
+def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of `history` whose key occurs in `batch`.
+
+    A long history is filtered against a short batch while it is scanned, so that the rest is never shuffled. In any
+    other case filtering would cost as much as it saves, and the history is returned whole.
+    """
+    keys = batch.select(key)
+    if is_small(history) or not _are_few(keys):
+        return history
+    return history.join(F.broadcast(keys), key, "left_semi")
 
 
 def not_yet_in(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of `batch` whose key does not occur in `history`."""
-    known = history.select(key)
-    return lookup(batch, known if is_small(known) else already_in(known, batch, key).distinct(), key, "left_anti")
+    return batch.join(narrowed_to(history.select(key), batch, key), key, "left_anti")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `parts`, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() <= MAX_BROADCAST_KEYS

@@ -66,7 +66,8 @@ class Slices:
         lead, *rest = order
         sample = hot_rows.select(*self._keys, *order).sample(_sample_fraction(hot.slice_rows), _SEED)
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*order))
-        chosen = sample.withColumn("_place", place).where(F.col("_place") % min(_SAMPLES_PER_SLICE, hot.slice_rows) == 0)
+        stride = min(_SAMPLES_PER_SLICE, hot.slice_rows)
+        chosen = sample.withColumn("_place", place).where(F.col("_place") % stride == 0)
         moved = [F.struct((F.col(lead) + shift).alias(lead), *rest) for shift in sorted(set(shifts) - {0})]
         copies = F.collect_list(F.array(F.struct(*order), *moved))
         # Fetching the cuts fixes them, so that every later stage and every retry slices alike.
@@ -74,10 +75,6 @@ class Slices:
         self._most_cuts = max((len(points) for points in cuts["_cuts"]), default=0)
         self._cuts = hot_rows.sparkSession.createDataFrame(cuts)
 
-    def numbers(self, name: str) -> DataFrame:
-        """Every slice number of every key that has a cut."""
-        return self._cuts.select(*self._keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(name))
-
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number."""
         placed = self._with_cuts(rows).withColumn("_point", F.struct(*self._order))
@@ -89,6 +86,10 @@ class Slices:
         placed = self._count_cuts(self._with_cuts(rows), first, lambda cut: cut[lead] < low)
         return self._count_cuts(placed, last, lambda cut: cut[lead] <= high).drop("_cuts")
 
+    def assign_last(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of the key's last slice."""
+        return self._with_cuts(rows).withColumn(name, F.coalesce(F.array_size("_cuts"), F.lit(0))).drop("_cuts")
+
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._cuts), self._keys, "left")
 

@@ -6,7 +6,7 @@ answers on it. What a slice receives depends on the figure:
 
 - `Shifted` and `RowsSum`: the rows next to the slice, as many as the figure looks at.
 - `Running` and `LastKnown`: one row that sums up all earlier slices.
-- `SpanSum`: the rows that enter or leave the span within the slice, and one total of those that stay in it throughout.
+- `SpanSum`: the rows that enter or leave the span within the slice, and totals of those that stay in it throughout.
 """
 
 from collections.abc import Callable, Sequence
@@ -195,54 +195,40 @@ class _SlicedKeys:
         return [self.rows.groupBy(*self.keys, "_slice").agg(*summaries).withColumns(earlier)]
 
     def _span_context(self) -> list[DataFrame]:
+        """The slices where a row enters and leaves a span get it with its time; those in between, in a total."""
         if not self.spans:
             return []
         own, first, last = F.col("_slice"), F.col("_first"), F.col("_last")
         time = self.order[0]
 
-        def send(condition: Column, target: Column, sign: int, at: Column) -> Column:
-            return F.when(condition, F.struct(target.alias("slice"), at.alias("time"), F.lit(sign).alias("sign")))
+        def send(start: Column, end: Column, at: Column) -> Column:
+            return F.struct(start.alias("_from"), end.alias("_to"), at.alias(time))
 
-        # The slices where a row enters and leaves get the row itself. Those in between, but for its own, get it as
-        # part of their total, which is built from steps up and down.
-        timeless = F.lit(None).cast("long")
-        covers_own = (first < own) & (own < last)
         messages = F.array(
-            send(first != own, first, 1, F.col(time)),
-            send((last != own) & (last != first), last, 1, F.col(time)),
-            send(first + 1 < last, first + 1, 1, timeless),
-            send(first + 1 < last, last, -1, timeless),
-            send(covers_own, own, -1, timeless),
-            send(covers_own, own + 1, 1, timeless),
+            send(first, first, F.col(time)),
+            send(first + 1, last - 1, F.lit(None).cast("long")),
+            send(F.greatest(first + 1, last), last, F.col(time)),
         )
-        sent = self._reaches().where((first != own) | (last != own)).withColumn("_to", F.explode(messages))
-        addressed = sent.where(F.col("_to").isNotNull()).select(
-            *self.keys,
-            F.col("_to.slice").alias("_slice"),
-            F.col("_to.time").alias(time),
-            *(F.when(F.col("_to.sign") > 0, F.col(name)).otherwise(-F.col(name)).alias(name) for name in self.spans),
-        )
-        sums = [F.sum(name).alias(name) for name in self.spans]
-        received = materialize(addressed.groupBy(*self.keys, "_slice", time).agg(*sums), "span-context")
-
-        steps = received.where(F.col(time).isNull()).drop(time)
-        every_slice = self.slices.numbers("_slice").join(steps, [*self.keys, "_slice"], "left")
-        so_far = Window.partitionBy(*self.keys).orderBy("_slice")
-        totals = every_slice.withColumns({name: F.sum(name).over(so_far) for name in self.spans})
-        return [received.where(F.col(time).isNotNull()), totals]
+        sent = self._reaches().where((first != own) | (last != own))
+        sent = sent.select(*self.keys, own.alias("_own"), *self.spans, F.inline(messages))
+        # Summing per instant keeps a flood of simultaneous rows from all going to one slice.
+        needed = sent.where("_from < _to OR (_from = _to AND _to != _own)")
+        summed = needed.groupBy(*self.keys, "_own", "_from", "_to", time).agg(*(F.sum(n).alias(n) for n in self.spans))
+        received = summed.withColumn("_slice", F.explode(F.sequence("_from", "_to"))).where("_slice != _own")
+        return [received.drop("_own", "_from", "_to")]
 
     def _reaches(self) -> DataFrame:
         """One row per row and distinct span that it counts in, with the first and last slice that it counts for."""
         reaches = sorted({span.reach for span in self.spans.values()})
-        ends = [F.struct(*(F.lit(n).cast("long").alias(f"_end{i}") for i, n in enumerate(pair))) for pair in reaches]
-        rows = self.rows.select(*self.keys, "_slice", self.order[0], *self.spans, F.inline(F.array(*ends)))
+        each_reach = ", ".join(f"struct({since}L AS _since, {until}L AS _until)" for since, until in reaches)
+        time, since, until = F.col(self.order[0]), F.col("_since"), F.col("_until")
+        rows = self.rows.select(*self.keys, "_slice", time, *self.spans, F.expr(f"inline(array({each_reach}))"))
         values = {
-            name: F.when((F.col("_end0") == span.reach[0]) & (F.col("_end1") == span.reach[1]), F.col(name))
+            name: F.when((since == span.reach[0]) & (until == span.reach[1]), F.col(name))
             for name, span in self.spans.items()
         }
-        counting = rows.withColumns(values).where(any_of(F.col(name).isNotNull() for name in self.spans))
-        time = F.col(self.order[0])
-        return self.slices.assign_range(counting, time + F.col("_end0"), time + F.col("_end1"), "_first", "_last")
+        counting = rows.withColumns(values).where(any_of(F.isnotnull(name) for name in self.spans))
+        return self.slices.assign_range(counting, time + since, time + until, "_first", "_last")
 
 
 def _only(figures: dict[str, Figure], kind: type) -> dict[str, Figure]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import already_in, union_all
+from txnrisk.operators.joins import lookup, union_all
 from txnrisk.plans.inserts import last_serial
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FRAUD_FLAGS, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
@@ -34,7 +34,7 @@ def purge_transactions(store: Writable, requests: DataFrame) -> None:
 
 
 def purge_report(before: Snapshot, after: Snapshot) -> DataFrame:
-    """For each account that had payments `before`, how many payments and flags are gone `after` and how many are left."""
+    """For each account that had payments `before`: how many payments and flags are gone `after`, and how many left."""
     rows = []
     for snapshot, is_after in ((before, False), (after, True)):
         txns = snapshot.read(TXNS).withColumn("is_after", F.lit(is_after))
@@ -66,8 +66,8 @@ def delete_customers(store: Writable, requests: DataFrame) -> DataFrame:
     """
     named = requests.where("kind = 'customer'").select("customer_id").dropna().distinct()
     with store.change() as change:
-        known = already_in(change.read(CUSTOMERS), named, "customer_id").select("customer_id", F.lit(True).alias("known"))
-        held = already_in(change.read(ACCOUNTS), named, "customer_id")
+        known = change.read(CUSTOMERS).select("customer_id", F.lit(True).alias("known"))
+        held = lookup(change.read(ACCOUNTS), named, "customer_id")
         payments = change.read(TXNS).groupBy("account_id").count()
         holdings = held.join(payments, "account_id", "left").groupBy("customer_id")
         holdings = holdings.agg(F.count("*").alias("accounts"), F.sum("count").alias("blocking_txns"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import not_yet_in
+from txnrisk.operators.joins import lookup, narrowed_to, not_yet_in
 from txnrisk.plans.inserts import append_derived
 from txnrisk.quality.signups import DUPLICATE, STORED, decide_signups
 from txnrisk.quality.statements import ACCEPTED, INVALID, decide_statements
@@ -15,7 +15,9 @@ _DECISION = plain(outcome="string", reason="string")
 
 # Refused rows are logged in full. Of the others only the keys are, since their content is in its table.
 STATEMENT_LOG = Table("statement_log", TXN_FEED.key, TXN_FEED.pick() + _DECISION)
-SIGNUP_LOG = Table("signup_log", MASTER_FEED.key, MASTER_FEED.pick() + _DECISION + CUSTOMERS.pick("customer_id", "email"))
+SIGNUP_LOG = Table(
+    "signup_log", MASTER_FEED.key, MASTER_FEED.pick() + _DECISION + CUSTOMERS.pick("customer_id", "email")
+)
 
 
 def load_txn_feed(store: Writable, feed: DataFrame) -> DataFrame:
@@ -27,8 +29,9 @@ def load_txn_feed(store: Writable, feed: DataFrame) -> DataFrame:
 def admit_statements(change: Change, feed: DataFrame) -> DataFrame:
     """Decide and log the statements that are new, and return the accepted feed rows for the caller to append."""
     log = change.read(STATEMENT_LOG)
+    settled = narrowed_to(log.select("statement_id"), feed, "statement_id").distinct()
     decided = decide_statements(
-        not_yet_in(log, feed, "statement_id"),
+        lookup(feed, settled, "statement_id", "left_anti"),
         *(change.read(table) for table in (TXNS, ACCOUNTS, MERCHANTS)),
         claimed=log.where(F.col("outcome") != INVALID),
     )
@@ -60,4 +63,5 @@ def load_master_feed(store: Writable, feed: DataFrame) -> DataFrame:
         for table in (ACCOUNTS, MERCHANTS):
             append_derived(change, table, stored_rows(table).orderBy("line_id"))
         claims = {name: F.when(is_duplicate, F.col(f"customers.{name}")) for name in claimed.columns}
-        return change.append(SIGNUP_LOG, decided.withColumns({"payload": F.when(~is_stored, F.col("payload")), **claims}))
+        refused_payload = F.when(~is_stored, F.col("payload"))
+        return change.append(SIGNUP_LOG, decided.withColumns({"payload": refused_payload, **claims}))

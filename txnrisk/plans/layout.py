@@ -1,6 +1,5 @@
 """Arranging the ledger on disk for the ways in which it is read: by day, and by account."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,14 +11,18 @@ from txnrisk.operators.slicing import find_hot_keys
 from txnrisk.sources.schemas import TXNS, Table, plain
 from txnrisk.sources.store import Store, Writable
 
-DAILY_LEDGER = Table("daily_ledger", TXNS.key, TXNS.pick() + plain(txn_date="date"))
+DAILY_LEDGER = Table("daily_ledger", TXNS.key, TXNS.pick() + plain(txn_date="date"), partition_by="txn_date")
+ACCOUNT_TIMELINE = Table("account_timeline", TXNS.key, TXNS.pick())
+
+_TIMELINE_ORDER = ("account_id", *TIME_ORDER)
+_BUCKETS = "account_timeline:buckets"
 
 
 def write_daily_ledger(store: Writable) -> DataFrame:
     """Store the ledger in one folder per UTC day, in evenly sized files however busy a day is."""
     with store.change() as change:
         dated = change.read(TXNS).withColumn("txn_date", utc_day("txn_time"))
-        return change.replace(DAILY_LEDGER, dated.hint("rebalance", "txn_date"), partition_by="txn_date")
+        return change.replace(DAILY_LEDGER, dated.hint("rebalance", "txn_date"))
 
 
 def transactions_between(
@@ -32,30 +35,41 @@ def transactions_between(
     return newest_first if limit is None else newest_first.limit(limit)
 
 
-def write_account_timeline(store: Store, name: str = "account_timeline", buckets: int | None = None) -> DataFrame:
+def write_account_timeline(store: Store, buckets: int | None = None) -> DataFrame:
     """Store the successful payments bucketed by account and sorted by time, so that scoring them needs no shuffle.
 
-    Spark keeps bucketing and statistics in its catalog, so each run registers a new table there and, once that is
-    complete, points the view `name` at it. A busy account's bucket is written by many tasks, each taking a time range.
+    The table's statistics go into Spark's catalog. A busy account's bucket is written by many tasks, a time range each.
     """
-    spark = store.spark
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    payments = successful(store.read(TXNS))
-    if hot := find_hot_keys(payments, ["account_id"]):
-        ordinary, busy = hot.split(payments)
-        arranged = ordinary.repartition(buckets, "account_id").union(busy.repartitionByRange("account_id", *TIME_ORDER))
-    else:
+    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    with store.change() as change:
+        payments = successful(change.read(TXNS))
         arranged = payments.repartition(buckets, "account_id")
+        if hot := find_hot_keys(payments, ["account_id"]):
+            ordinary, busy = hot.split(payments)
+            arranged = ordinary.repartition(buckets, "account_id").union(busy.repartitionByRange(*_TIMELINE_ORDER))
 
-    version = f"{name}_{uuid.uuid4().hex}"
-    writer = arranged.write.bucketBy(buckets, "account_id").sortBy("account_id", *TIME_ORDER)
-    writer.saveAsTable(version, format="parquet", path=f"{store.root}/{name}/{version}")
-    spark.sql(f"ANALYZE TABLE {version} COMPUTE STATISTICS FOR COLUMNS account_id, merchant_id, txn_time")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
-    return spark.table(name)
+        folder = change.new_folder(ACCOUNT_TIMELINE)
+        name = _catalog_name(folder)
+        writer = arranged.write.bucketBy(buckets, "account_id").sortBy(*_TIMELINE_ORDER)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        store.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS account_id, merchant_id, txn_time")
+        change.attach(ACCOUNT_TIMELINE, [folder])
+        change.set_mark(_BUCKETS, buckets)
+    return account_timeline(store)
 
 
-def compact(store: Writable, table: Table) -> None:
-    """Rewrite a table that many small appends have splintered into evenly sized files."""
-    with store.change() as change:
-        change.replace(table, change.read(table).hint("rebalance"))
+def account_timeline(store: Store) -> DataFrame:
+    """The stored timeline. Spark learns of buckets only through its catalog, so it is entered there if need be."""
+    snapshot = store.snapshot()
+    (folder,) = snapshot.paths(snapshot.table(ACCOUNT_TIMELINE.name))
+    store.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({ACCOUNT_TIMELINE.ddl}) USING parquet"
+        f" CLUSTERED BY (account_id) SORTED BY ({', '.join(_TIMELINE_ORDER)}) INTO {snapshot.marks[_BUCKETS]} BUCKETS"
+        " LOCATION :folder",
+        args={"folder": folder},
+    )
+    return store.spark.table(_catalog_name(folder))
+
+
+def _catalog_name(folder: str) -> str:
+    return f"{ACCOUNT_TIMELINE.name}_{folder.rpartition('-')[2]}"

@@ -19,7 +19,8 @@ _NEW_FLAG_COLUMNS = ("transaction_id", "flag_id", "rule_triggered", "risk_score"
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven tables into a new store, open it to SQL, and count each column's rows and nulls."""
-    store = setup.create_store(spark, scratch_folder(spark, "store"))
+    store = Store(spark, scratch_folder(spark, "store"))
+    setup.create_tables(store)
     setup.load_tables(store, data_dir)
     setup.register_views(store)
     return setup.profile_store(store)
@@ -28,7 +29,8 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_master_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sign-ups and tell what became of each line."""
     feed = read_table(spark, data_dir, schemas.MASTER_FEED)
-    return intake.load_master_feed(Store.working_copy(spark, data_dir), feed).select("line_id", "target_table", "outcome")
+    logged = intake.load_master_feed(Store.working_copy(spark, data_dir), feed)
+    return logged.select("line_id", "target_table", "outcome")
 
 
 def load_txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def update_scores(store: Writable, feed: DataFrame, config: RiskConfig = STANDAR
     with store.change() as change:
         scores = change.read(RISK_SCORES)
         known = scores.select("transaction_id").union(change.read(TXNS).select("transaction_id"))
-        new = not_yet_in(known, offered_payments(feed), "transaction_id")
+        new = offered_payments(not_yet_in(known, feed, "transaction_id"))
         new = materialize(new.select(*PAYMENT_COLUMNS), "new-payments")
         earlier = scores.withColumnsRenamed({"total_risk_score": "old_score", "rules_triggered": "old_rules"})
         rescored = rescore(union_all([earlier, new]), earliest_new(new), change.read(MERCHANTS), config)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
@@ -17,11 +17,12 @@ from txnrisk.sources.tables import read_table
 from txnrisk.tuning.scenarios import SCENARIOS, inject_scenarios
 
 
-def create_store(spark: SparkSession, root: str) -> Store:
-    """A store whose tables are all empty, in place of any earlier one at `root`."""
-    store = Store(spark, root)
-    store.reset({name: [] for name in STORED_TABLES})
-    return store
+def create_tables(store: Writable) -> None:
+    """Make the store one of seven empty tables, in place of whatever it held."""
+    with store.change() as change:
+        change.clear()
+        for table in STORED_TABLES.values():
+            change.attach(table, [])
 
 
 def load_tables(store: Writable, data_dir: str) -> None:
@@ -48,12 +49,12 @@ def seed_store(store: Writable, sizes: synthetic.Sizes, now: datetime, seed: int
 
 
 def register_views(store: Store, config: RiskConfig = STANDARD) -> list[str]:
-    """Offer the tables, the four reports and the stored summary to `spark.sql`, and return their names.
+    """Offer all tables, the four reports and the stored summary to `spark.sql`, and return their names.
 
     The views show the version that is current now; register them again to move on to a later one.
     """
     snapshot = store.snapshot()
-    views = {name: snapshot.read(table) for name, table in STORED_TABLES.items()}
+    views = {name: snapshot.read(snapshot.table(name)) for name in snapshot.tables}
     customers, accounts, merchants, txns, flags = (
         views[table.name] for table in (CUSTOMERS, ACCOUNTS, MERCHANTS, TXNS, FRAUD_FLAGS)
     )
@@ -77,6 +78,7 @@ def profile_store(store: Store) -> DataFrame:
     profiles = []
     for name, table in STORED_TABLES.items():
         nulls = F.map_from_arrays(F.lit(table.columns), F.array(*(F.count_if(F.isnull(c)) for c in table.columns)))
-        profiles.append(snapshot.read(table).agg(F.lit(name), F.count("*"), nulls).toDF("table_name", "row_count", "nulls"))
+        counts = snapshot.read(table).agg(F.lit(name), F.count("*"), nulls)
+        profiles.append(counts.toDF("table_name", "row_count", "nulls"))
     columns = union_all(profiles).select("*", F.explode("nulls").alias("column_name", "null_count"))
     return columns.select("table_name", "column_name", "row_count", "null_count")

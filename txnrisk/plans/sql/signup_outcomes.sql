@@ -5,7 +5,8 @@ WITH sound AS (
 applicants AS (
     SELECT line_id, id,
         email IN (SELECT email FROM customers) OR min(line_id) OVER (PARTITION BY email) < line_id
-        OR id IS NOT NULL AND (id IN (SELECT customer_id FROM customers) OR min(line_id) OVER (PARTITION BY id) < line_id)
+        OR id IS NOT NULL
+            AND (id IN (SELECT customer_id FROM customers) OR min(line_id) OVER (PARTITION BY id) < line_id)
         AS repeated
     FROM sound
     WHERE target_table = 'customers'

@@ -56,6 +56,7 @@ class RunningSummary:
         sums = [field.name for field in _SUMS]
         with store.change() as change:
             new = not_yet_in(change.read(self.counted), flags, "flag_id")
+            new = new.select("flag_id", "transaction_id", "risk_score", "flagged_at").distinct()
             added = flag_totals(new, change.read(TXNS), change.read(MERCHANTS), self.group_by())
             both = added.withColumn("touched", F.lit(True)).unionByName(change.read(self.totals), True)
             merged = both.groupBy(*self.totals.key).agg(

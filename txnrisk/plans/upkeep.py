@@ -1,0 +1,34 @@
+"""Keeping a store's files in shape."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.sources.schemas import Table
+from txnrisk.sources.store import Store, Writable
+from txnrisk.sources.tables import literal_rows
+
+
+def compact(store: Writable, table: Table) -> None:
+    """Rewrite a table that many small appends have splintered into evenly sized files."""
+    with store.change() as change:
+        change.replace(table, change.read(table).hint("rebalance", *filter(None, [table.partition_by])))
+
+
+def unused_files(store: Store) -> DataFrame:
+    """The `path`, `bytes` and `written_at` of the data files under the store's root that its current version lacks.
+
+    Deleted rows live on in these files. No job removes them, because a reader may still be on an older version, and
+    the newest of them may belong to a job that has not published yet.
+    """
+    snapshot = store.snapshot()
+    in_use = (file for name in snapshot.tables for file in snapshot.read(snapshot.table(name)).inputFiles())
+    # A file name holds the id of the write that made it, so it tells versions apart.
+    names = literal_rows(store.spark, {(file.rpartition("/")[2],) for file in in_use}, "name string")
+    reader = store.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    on_disk = reader.load(store.root).select(
+        "path",
+        F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("written_at"),
+        F.col("_metadata.file_name").alias("name"),
+    )
+    return on_disk.join(names, "name", "left_anti").drop("name")

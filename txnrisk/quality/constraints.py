@@ -1,11 +1,10 @@
 """Checks of typed rows against the declared values, unique keys and links of their table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import any_of
 from txnrisk.sources.schemas import Field, Table
 
 
@@ -36,22 +35,21 @@ def row_violations(table: Table) -> dict[str, Column]:
     return violations
 
 
-def list_violations(rows: DataFrame, identify_by: Sequence[str], violations: Iterable[tuple[str, Column]]) -> DataFrame:
+def list_violations(rows: DataFrame, identify_by: Sequence[str], violations: dict[str, Column]) -> DataFrame:
     """One row per non-null violation: the `identify_by` columns, `column_name` and `violation`."""
-    found = [F.struct(F.lit(name).alias("column_name"), kind.alias("violation")) for name, kind in violations]
-    return rows.select(*identify_by, F.inline(F.array(*found))).where("violation IS NOT NULL")
+    found = rows.select(*identify_by, F.posexplode(F.array(*violations.values())).alias("_place", "violation"))
+    column_name = F.get(F.lit(list(violations)), "_place").alias("column_name")
+    return found.where("violation IS NOT NULL").select(*identify_by, column_name, "violation")
 
 
-def first_violation(violations: Iterable[tuple[str, Column]]) -> Column:
+def first_violation(violations: dict[str, Column]) -> Column:
     """The first non-null violation, as 'column: violation'."""
-    return F.coalesce(*(F.concat(F.lit(f"{name}: "), kind) for name, kind in violations))
+    return F.coalesce(*(F.concat(F.lit(f"{name}: "), kind) for name, kind in violations.items()))
 
 
 def check_rows(rows: DataFrame, table: Table, identify_by: Sequence[str] | None = None) -> DataFrame:
     """List each value that breaks a constraint of `table`. Rows are named by `identify_by`, by default their key."""
-    violations = row_violations(table)
-    faulty = rows.where(any_of(kind.isNotNull() for kind in violations.values()))
-    return list_violations(faulty, identify_by or table.key, violations.items())
+    return list_violations(rows, identify_by or table.key, row_violations(table))
 
 
 def check_unique(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:

@@ -47,14 +47,18 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     txn_feed, master_feed, txns, customers = read_tables(spark, data_dir, TXN_FEED, MASTER_FEED, TXNS, CUSTOMERS)
     payments = reusable(txn_feed.select(*TXN_FEED.key, "transaction_id").distinct(), "payment-ids")
     applicants = reusable(signups.offered_values(master_feed, CUSTOMERS, ["customer_id", "email"]), "customer-keys")
-    keys = [("transaction_id", payments, txns), ("customer_id", applicants, customers), ("email", applicants, customers)]
-    repeats = [
-        constraints.check_unique(offered.dropna(subset=key), [key], stored).select(
-            F.lit(key).alias("key_name"), F.col(key).alias("key_value"), F.col("new_rows").alias("feed_rows"), "stored_rows"
-        )
-        for key, offered, stored in keys
-    ]
-    return union_all(repeats)
+
+    def repeats(key: str, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        found = constraints.check_unique(offered.dropna(subset=key), [key], stored)
+        return found.select(F.lit(key), "*").toDF("key_name", "key_value", "feed_rows", "stored_rows")
+
+    return union_all(
+        [
+            repeats("transaction_id", payments, txns),
+            repeats("customer_id", applicants, customers),
+            repeats("email", applicants, customers),
+        ]
+    )
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:

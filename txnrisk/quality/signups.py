@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions import json_values
 from txnrisk.functions.columns import computed_once
 from txnrisk.functions.keys import stable_uuid
-from txnrisk.operators.joins import already_in, lookup
+from txnrisk.functions.numbers import MONEY
+from txnrisk.operators.joins import lookup, narrowed_to, union_all
 from txnrisk.quality.constraints import first_violation, list_violations, value_violation
 from txnrisk.quality.defaults import default_value
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, MERCHANTS, Field, Generated, Table
@@ -28,16 +29,15 @@ def valid_signups(feed: DataFrame, table: Table) -> DataFrame:
 
     Serial keys are left out. Where the key is a UUID, `given_id` is the one in the payload, if any.
     """
-    lines = _parsed(feed.where(F.col("target_table") == table.name).distinct(), [table])
+    lines = _parsed(feed.where(_is_for(table)).distinct(), [table])
     sound = lines.where(first_violation(_violations([table])).isNull())
     return sound.select("line_id", _typed_row(table).alias("row")).select("line_id", "row.*")
 
 
 def offered_values(feed: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
     """The named text fields of each readable line for `table`, whether or not the line is otherwise valid."""
-    lines = json_values.with_json_object(feed.where(F.col("target_table") == table.name), "json", "payload", names)
-    values = [json_values.typed(F.col("json")[name], "string").alias(name) for name in names]
-    return lines.select("line_id", *values).distinct()
+    lines = json_values.with_json_object(feed.where(_is_for(table)), "json", "payload", dict.fromkeys(names, "string"))
+    return lines.select("line_id", *(F.col(f"json.{name}.value").alias(name) for name in names)).distinct()
 
 
 def decide_signups(feed: DataFrame, customers: DataFrame, claimed: DataFrame) -> DataFrame:
@@ -54,33 +54,29 @@ def decide_signups(feed: DataFrame, customers: DataFrame, claimed: DataFrame) ->
 
     applicants = sound.where(_is_for(CUSTOMERS)).select("line_id", "customers.customer_id", "customers.email")
     holders = customers.select(*claimed.columns).unionByName(claimed)
-    clashes = [
-        _with_earlier_holder(applicants, key, holders, applicants).select(
-            "line_id", F.when(F.col("held"), f"{key}: {DUPLICATE}").alias("conflict")
-        )
-        for key in ("customer_id", "email")
-    ]
-    duplicates = clashes[0].unionByName(clashes[1]).dropna().groupBy("line_id").agg(F.min("conflict").alias("conflict"))
-
-    admitted = applicants.join(duplicates, "line_id", "left_anti")
+    checked = applicants
+    for key in ("customer_id", "email"):
+        checked = _with_earlier_holder(checked, key, holders, applicants)
+    taken = F.when(F.col("customer_id_held"), "customer_id").when(F.col("email_held"), "email")
+    duplicates = checked.select("line_id", F.concat(taken, F.lit(f": {DUPLICATE}")).alias("conflict")).dropna()
+
     new_accounts = sound.where(_is_for(ACCOUNTS)).select("line_id", "accounts.customer_id")
-    ownerless = _with_earlier_holder(new_accounts, "customer_id", customers, admitted).where("NOT held")
-    orphans = ownerless.select("line_id", F.lit(f"customer_id: {ORPHAN}").alias("conflict"))
+    owned = _with_earlier_holder(new_accounts, "customer_id", customers, checked.where(taken.isNull()))
+    orphans = owned.where("NOT customer_id_held").select("line_id", F.lit(f"customer_id: {ORPHAN}").alias("conflict"))
 
     reason = F.coalesce("fault", "conflict")
     kind = F.substring_index(reason, ": ", -1)
     outcome = F.when(reason.isNull(), STORED).when(kind.isin(UNREADABLE, DUPLICATE, ORPHAN), kind)
-    decided = lines.join(duplicates.unionByName(orphans), "line_id", "left")
+    decided = lines.join(duplicates.union(orphans), "line_id", "left")
     return decided.withColumns({"outcome": outcome.otherwise(INVALID), "reason": reason}).drop("fault", "conflict")
 
 
 def _with_earlier_holder(lines: DataFrame, key: str, stored: DataFrame, other_lines: DataFrame) -> DataFrame:
-    """Add `held`: whether the line's value of `key` is in `stored`, or on one of `other_lines` that came before it."""
-    stored_values = already_in(stored.select(key), lines, key)
-    holders = other_lines.select(key, "line_id").unionByName(stored_values, allowMissingColumns=True)
+    """Add `<key>_held`: whether the line's value is in `stored`, or on one of `other_lines` that came before it."""
+    holders = union_all([other_lines.select(key, "line_id"), narrowed_to(stored.select(key), lines, key)])
     firsts = holders.groupBy(key).agg(F.min("line_id").alias("_first"), F.bool_or(F.isnull("line_id")).alias("_stored"))
     held = F.coalesce(F.col("_stored") | (F.col("_first") < F.col("line_id")), F.lit(False))
-    return lookup(lines, firsts, key, "left").withColumn("held", held)
+    return lookup(lines, firsts, key, "left").withColumn(f"{key}_held", held).drop("_first", "_stored")
 
 
 def _payload_fields(table: Table) -> list[Field]:
@@ -88,45 +84,43 @@ def _payload_fields(table: Table) -> list[Field]:
 
 
 def _parsed(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    names = dict.fromkeys(field.name for table in tables for field in _payload_fields(table))
-    return json_values.with_json_object(feed, "json", "payload", names)
+    types = {field.name: field.type for table in tables for field in _payload_fields(table)}
+    return json_values.with_json_object(feed, "json", "payload", types)
 
 
 def _is_for(table: Table) -> Column:
     return F.col("target_table") == table.name
 
 
-def _violations(tables: Sequence[Table]) -> list[tuple[str, Column]]:
+def _violations(tables: Sequence[Table]) -> dict[str, Column]:
     known_target = F.coalesce(F.col("target_table").isin(*(table.name for table in tables)), F.lit(False))
     readable = F.col("json").isNotNull()
-    return [
-        ("target_table", F.when(~known_target, UNREADABLE)),
-        ("payload", F.when(known_target & ~readable, UNREADABLE)),
-        *(
-            (field.name, F.when(_is_for(table) & readable, _field_violation(field)))
-            for table in tables
-            for field in _payload_fields(table)
-        ),
-    ]
+    violations = {
+        "target_table": F.when(~known_target, UNREADABLE),
+        "payload": F.when(known_target & ~readable, UNREADABLE),
+    }
+    for table in tables:
+        for field in _payload_fields(table):
+            for_this_table = F.when(_is_for(table) & readable, _field_violation(field))
+            violations[field.name] = for_this_table.otherwise(violations.get(field.name))
+    return violations
 
 
 def _field_violation(field: Field) -> Column:
-    raw = F.col("json")[field.name]
-    value = json_values.typed(raw, field.type)
+    found = F.col(f"json.{field.name}")
     # A number that does not fit a money column is of the right type, only too large.
-    unfit = F.when(json_values.is_number(raw) & F.lit(field.type.startswith("decimal")), "range").otherwise("type")
-    takes_default = json_values.is_omitted(raw) & F.lit(field.default is not None)
-    judged = F.when(json_values.is_given(raw) & value.isNull(), unfit).otherwise(value_violation(field, value))
-    return F.when(~takes_default, judged)
+    unfit = F.when(json_values.is_number(found), "range").otherwise("type") if field.type == MONEY else "type"
+    judged = F.when(json_values.is_unfit(found), unfit).otherwise(value_violation(field, found["value"]))
+    return judged if field.default is None else F.when(~json_values.is_omitted(found), judged)
 
 
 def _typed_row(table: Table) -> Column:
     columns = []
     for field in _payload_fields(table):
-        raw = F.col("json")[field.name]
-        value, default = json_values.typed(raw, field.type), default_value(field, F.col("received_at"))
+        found = F.col(f"json.{field.name}")
+        default = default_value(field, F.col("received_at"))
         if field.default is Generated.UUID:
-            columns.append(value.alias("given_id"))
+            columns.append(found["value"].alias("given_id"))
             default = stable_uuid("line_id", F.unix_micros("received_at"), "payload")
-        columns.append(F.when(json_values.is_omitted(raw), default).otherwise(value).alias(field.name))
+        columns.append(F.when(json_values.is_omitted(found), default).otherwise(found["value"]).alias(field.name))
     return F.struct(*columns)

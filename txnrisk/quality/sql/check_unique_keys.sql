@@ -3,7 +3,8 @@ WITH applicants AS (SELECT object FROM signup_lines WHERE target_table = 'custom
 keys (key_name, key_value, in_feed) AS (
     SELECT 'transaction_id', transaction_id, true FROM (SELECT DISTINCT * FROM txn_feed)
     UNION ALL
-    SELECT 'customer_id', object ->> 'customer_id', true FROM applicants WHERE json_type(object, 'customer_id') = 'VARCHAR'
+    SELECT 'customer_id', object ->> 'customer_id', true FROM applicants
+    WHERE json_type(object, 'customer_id') = 'VARCHAR'
     UNION ALL SELECT 'email', object ->> 'email', true FROM applicants WHERE json_type(object, 'email') = 'VARCHAR'
     UNION ALL SELECT 'transaction_id', transaction_id, false FROM txns
     UNION ALL SELECT 'customer_id', customer_id, false FROM customers

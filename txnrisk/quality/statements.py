@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import already_in, lookup, union_all
+from txnrisk.operators.joins import lookup, narrowed_to, not_yet_in, union_all
 from txnrisk.quality.constraints import first_violation, row_violations
 from txnrisk.sources.schemas import TXNS
 from txnrisk.sources.scratch import materialize
@@ -21,13 +21,14 @@ def decide_statements(
     a 'duplicate' if one was claimed before, by an earlier row or, in earlier loads, as listed in `claimed`. So the
     outcome does not depend on how statements are grouped into loads.
     """
-    claimed = already_in(claimed.select("transaction_id"), feed, "transaction_id")
-    stored = already_in(txns.select("transaction_id"), feed, "transaction_id").subtract(claimed)
+    claimed = narrowed_to(claimed.select("transaction_id"), feed, "transaction_id").distinct()
+    ledger_ids = narrowed_to(txns.select("transaction_id"), feed, "transaction_id")
+    stored = feed.join(ledger_ids, "transaction_id", "left_semi")
     faults = [
-        feed.withColumn("fault", first_violation(row_violations(TXNS).items())).where("fault IS NOT NULL"),
-        _rows_holding(feed, _unknown(feed, "account_id", accounts), "orphan"),
-        _rows_holding(feed, _unknown(feed, "merchant_id", merchants), "orphan"),
-        _rows_holding(feed, stored, "already stored"),
+        feed.withColumn("fault", first_violation(row_violations(TXNS))).where("fault IS NOT NULL"),
+        _blame(not_yet_in(accounts, feed.dropna(subset="account_id"), "account_id"), "account_id: orphan"),
+        _blame(not_yet_in(merchants, feed.dropna(subset="merchant_id"), "merchant_id"), "merchant_id: orphan"),
+        _blame(lookup(stored, claimed, "transaction_id", "left_anti"), "transaction_id: already stored"),
     ]
     invalid = materialize(_rejections(faults, INVALID), "invalid-statements")
 
@@ -35,21 +36,15 @@ def decide_statements(
     arrival = F.struct("statement_id", "row_no")
     claims = valid.groupBy("transaction_id").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     repeats = [
-        _rows_holding(valid, claims.where("first != last"), "duplicate").where(arrival > F.col("first")),
-        _rows_holding(valid, claimed.distinct(), "duplicate"),
+        lookup(valid, claims.where("first != last"), "transaction_id").where(arrival > F.col("first")),
+        lookup(valid, claimed, "transaction_id"),
     ]
-    rejections = invalid.unionByName(_rejections(repeats, DUPLICATE))
-    return feed.distinct().join(rejections, "statement_id", "left").fillna({"outcome": ACCEPTED})
+    duplicate = _rejections([_blame(rows, "transaction_id: duplicate") for rows in repeats], DUPLICATE)
+    return feed.distinct().join(invalid.union(duplicate), "statement_id", "left").fillna({"outcome": ACCEPTED})
 
 
-def _unknown(feed: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    return feed.select(key).dropna().distinct().join(already_in(parent, feed, key), key, "left_anti")
-
-
-def _rows_holding(feed: DataFrame, values: DataFrame, violation: str) -> DataFrame:
-    """The feed rows that hold one of the distinct values in the first column of `values`, with that as their fault."""
-    key = values.columns[0]
-    return lookup(feed, values, key).withColumn("fault", F.lit(f"{key}: {violation}"))
+def _blame(rows: DataFrame, fault: str) -> DataFrame:
+    return rows.withColumn("fault", F.lit(fault))
 
 
 def _rejections(faulty_rows: list[DataFrame], outcome: str) -> DataFrame:

@@ -27,7 +27,8 @@ def customer_risk_profile(customers: DataFrame, accounts: DataFrame, txns: DataF
     """
     owners = accounts.select("account_id", "customer_id")
     per_account = txns.groupBy("account_id").count()
-    activity = owners.join(per_account, "account_id", "left").groupBy("customer_id").agg(F.sum("count").alias("payments"))
+    per_owner = owners.join(per_account, "account_id", "left").groupBy("customer_id")
+    activity = per_owner.agg(F.sum("count").alias("payments"))
 
     flagged = flags.join(txns.select("transaction_id", "account_id"), "transaction_id").join(owners, "account_id")
     label, size = F.col("rule_triggered"), F.col("size")

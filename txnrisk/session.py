@@ -7,6 +7,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Splitting a join partition that holds a very busy key is worth an extra shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where one side's partitions turn out small, hashing it beats sorting both sides by long text keys.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object that repeats a key is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -38,9 +38,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
+    """A table or feed. One that is partitioned into folders by a column is always written as a whole."""
+
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

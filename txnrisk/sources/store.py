@@ -7,6 +7,7 @@ job's writes or none, and a failed job needs no clean-up.
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,29 +17,42 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import all_of
 from txnrisk.session import prepare
 from txnrisk.sources.files import Location, OwnFolder
-from txnrisk.sources.schemas import STORED_TABLES, Table
+from txnrisk.sources.schemas import STORED_TABLES, Table, plain
 from txnrisk.sources.scratch import scratch_folder, scratch_scope
 from txnrisk.sources.tables import read_parquet, table_path
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-class ConcurrentChange(RuntimeError):
+class StoreError(RuntimeError):
+    """A store cannot do what was asked of it."""
+
+
+class ConcurrentChange(StoreError):
     """Another job has changed a table that this one used. Nothing was published; run the job again."""
 
 
+@dataclass(frozen=True)
 class Snapshot:
     """One published version of a store. `marks` holds the small progress records that jobs publish with their rows."""
 
-    def __init__(self, spark: SparkSession, version: int, paths: dict[str, list[str]], marks: dict[str, Any]):
-        self.spark = spark
-        self.version = version
-        self.paths = paths
-        self.marks = marks
+    spark: SparkSession
+    version: int
+    tables: dict[str, dict[str, Any]]
+    marks: dict[str, Any]
+
+    def paths(self, table: Table) -> list[str]:
+        return self.tables[table.name]["paths"] if table.name in self.tables else []
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
-        return read_parquet(self.spark, table, *self.paths.get(table.name, ()))
+        return read_parquet(self.spark, table, *self.paths(table))
+
+    def table(self, name: str) -> Table:
+        """The columns and partitioning that a table was written with."""
+        if name not in self.tables:
+            raise StoreError(f"there is no table {name}; the store has {', '.join(sorted(self.tables))}")
+        return Table(name, (), plain(**self.tables[name]["columns"]), self.tables[name]["partition_by"])
 
 
 class Store:
@@ -49,26 +63,31 @@ class Store:
         self.root = Location(spark, root).qualified()
         self._known_version = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Store":
+        """A store that must exist, so that a mistyped path is not taken for an empty bank."""
+        store = cls(spark, root)
+        if not store._latest_version():
+            raise StoreError(f"there is no store at {store.root}")
+        return store
+
     @classmethod
     def working_copy(cls, spark: SparkSession, data_dir: str) -> "Store":
         """A scratch store that starts from the tables in `data_dir` without copying or ever changing their files."""
         store = cls(spark, scratch_folder(spark, "store"))
-        store.reset({name: [table_path(data_dir, table)] for name, table in STORED_TABLES.items()})
+        with store.change() as change:
+            for table in STORED_TABLES.values():
+                change.attach(table, [table_path(data_dir, table)])
         return store
 
     def snapshot(self) -> Snapshot:
         version = self._latest_version()
-        manifest = json.loads(self._manifest(version).read_text()) if version else {"paths": {}, "marks": {}}
-        return Snapshot(self.spark, version, manifest["paths"], manifest["marks"])
+        manifest = json.loads(self._manifest(version).read_text()) if version else {"tables": {}, "marks": {}}
+        return Snapshot(self.spark, version, **manifest)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def reset(self, paths: dict[str, list[str]]) -> None:
-        """Publish a version that holds exactly these tables and no progress marks."""
-        if not self.publish(self._latest_version() + 1, paths, {}):
-            raise ConcurrentChange(f"{self.root} is being written by another job")
-
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Publish everything written inside the block in one step when it ends, or nothing if it raises."""
@@ -81,9 +100,9 @@ class Store:
             raise
         change.commit()
 
-    def publish(self, version: int, paths: dict[str, list[str]], marks: dict[str, Any]) -> bool:
+    def publish(self, version: int, tables: dict[str, dict[str, Any]], marks: dict[str, Any]) -> bool:
         """Write the manifest of `version`. Returns False if another job has taken that number."""
-        return self._manifest(version).publish_text(json.dumps({"paths": paths, "marks": marks}, indent=1))
+        return self._manifest(version).publish_text(json.dumps({"tables": tables, "marks": marks}, indent=1))
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:012d}.json")
@@ -107,8 +126,9 @@ class Change:
         self.spark = store.spark
         self._store = store
         self._base = store.snapshot()
+        self._from_scratch = False
         self._used: set[str] = set()
-        self._paths: dict[str, list[str]] = {}
+        self._tables: dict[str, dict[str, Any]] = {}
         self._marks: dict[str, Any] = {}
         self._folders: list[OwnFolder] = []
 
@@ -118,31 +138,46 @@ class Change:
         yield self
 
     def read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, table, *self._current(table))
+        return read_parquet(self.spark, table, *self._paths(table))
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return (self._base.marks | self._marks).get(name, default)
+        return self._applied_to(self._base).marks.get(name, default)
 
     def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
 
+    def clear(self) -> None:
+        """Forget all tables and marks."""
+        self._from_scratch, self._tables, self._marks = True, {}, {}
+
+    def attach(self, table: Table, paths: list[str]) -> None:
+        """Make existing Parquet files or folders the whole table."""
+        columns = {field.name: field.type for field in table.fields}
+        self._tables[table.name] = {"columns": columns, "partition_by": table.partition_by, "paths": paths}
+
+    def new_folder(self, table: Table) -> str:
+        """A place to write rows of `table` to. It is removed again if the change fails."""
+        self._folders.append(OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}"))
+        return self._folders[-1].path
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, unchecked, and return them as written."""
         path = self._write(table, rows)
-        self._paths[table.name] = [*self._current(table), path]
+        self.attach(table, [*self._paths(table), path])
         return read_parquet(self.spark, table, path)
 
-    def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        self._paths[table.name] = [self._write(table, rows, partition_by)]
-        return self.read(table)
+        path = self._write(table, rows)
+        self.attach(table, [path])
+        return read_parquet(self.spark, table, path)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of any stored ones with the same key, and return them as written."""
         path = self._write(table, rows)
         written = read_parquet(self.spark, table, path)
         self.delete_keys(table, written.select(*table.key))
-        self._paths[table.name] = [*self._current(table), path]
+        self.attach(table, [*self._paths(table), path])
         return written
 
     def delete_where(self, table: Table, condition: Column) -> None:
@@ -165,22 +200,27 @@ class Change:
 
     def commit(self) -> None:
         """Publish on top of the latest version, provided that no table used here has changed in the meantime."""
-        while self._paths or self._marks:
+        while self._tables or self._marks:
             latest = self._store.snapshot()
-            clashes = sorted(name for name in self._used if latest.paths.get(name) != self._base.paths.get(name))
+            clashes = sorted(name for name in self._used if latest.tables.get(name) != self._base.tables.get(name))
             if clashes:
                 self.abandon()
                 raise ConcurrentChange(f"another job has changed {', '.join(clashes)}")
-            if self._store.publish(latest.version + 1, latest.paths | self._paths, latest.marks | self._marks):
+            result = self._applied_to(latest)
+            if self._store.publish(result.version, result.tables, result.marks):
                 return
 
     def abandon(self) -> None:
         for folder in self._folders:
             folder.remove()
 
-    def _current(self, table: Table) -> list[str]:
+    def _applied_to(self, base: Snapshot) -> Snapshot:
+        tables, marks = ({}, {}) if self._from_scratch else (base.tables, base.marks)
+        return Snapshot(self.spark, base.version + 1, tables | self._tables, marks | self._marks)
+
+    def _paths(self, table: Table) -> list[str]:
         self._used.add(table.name)
-        return self._paths.get(table.name, self._base.paths.get(table.name, []))
+        return self._applied_to(self._base).paths(table)
 
     def _rewrite(self, table: Table, doomed: RowFilter, surviving: RowFilter) -> None:
         """Replace the files that hold doomed rows by their surviving rows. All other files stay as they are."""
@@ -192,14 +232,13 @@ class Change:
             affected = [file for file in files if file.rpartition("/")[2] in names]
         if affected:
             rewritten = self._write(table, surviving(read_parquet(self.spark, table, *map(unquote, affected))))
-            self._paths[table.name] = [*map(unquote, sorted(set(files) - set(affected))), rewritten]
+            self.attach(table, [*map(unquote, sorted(set(files) - set(affected))), rewritten])
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}")
-        self._folders.append(folder)
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        path = self.new_folder(table)
         declared = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
-        declared.write.parquet(folder.path, partitionBy=partition_by)
-        return folder.path
+        declared.write.parquet(path, partitionBy=table.partition_by)
+        return path
 
 
 Writable = Store | Change

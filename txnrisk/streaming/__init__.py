@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables of a store current. Each resumes after a stop with no row lost or repeated."""
+"""Streams that keep tables of a store current. Each resumes after a stop with no row lost or repeated."""

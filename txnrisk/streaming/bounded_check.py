@@ -56,7 +56,8 @@ def stream_bounded_insert_check(
         clock = change.mark(_CLOCK, first_arrival)
 
         known = change.read(INHERITED_IDS).union(change.read(CHECKED_PAYMENTS).select("transaction_id"))
-        new = lookup(not_yet_in(known, offered_payments(batch), "transaction_id"), _clocks(batch, clock), "statement_id")
+        new = offered_payments(not_yet_in(known, batch, "transaction_id"))
+        new = lookup(new, _clocks(batch, clock), "statement_id")
         is_late = F.unix_micros("txn_time") < F.col("clock") - micros(lateness)
         new = materialize(new.withColumn("is_late", is_late), "new-payments")
         late, timely = new.where("is_late"), new.where("NOT is_late")

@@ -1,10 +1,8 @@
 """The streams as dry runs: each catches up on a folder of input tables, in a scratch store, and shows where it got."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import MONEY
-from txnrisk.sources.schemas import ACCOUNT_CHANGES, AUDIT_LOG, FLAG_REVIEWS, FRAUD_FLAGS, TXN_FEED, TXNS
+from txnrisk.sources.schemas import ACCOUNT_CHANGES, FLAG_REVIEWS, FRAUD_FLAGS, TXN_FEED, TXNS
 from txnrisk.sources.scratch import scratch_folder
 from txnrisk.sources.store import Store
 from txnrisk.sources.tables import stream_table
@@ -34,11 +32,7 @@ def stream_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     store, progress = _dry_run(spark, data_dir)
     changes = stream_table(spark, data_dir, ACCOUNT_CHANGES)
     account_audit.stream_account_audit(changes, store, progress).awaitTermination()
-    entries = store.read(account_audit.AUDITED_CHANGES).join(store.read(AUDIT_LOG), "log_id")
-    balances = [
-        F.from_json(f"{side}_data", f"balance {MONEY}")["balance"].alias(f"{side}_balance") for side in ("old", "new")
-    ]
-    return entries.select("change_id", *AUDIT_LOG.columns, *balances)
+    return account_audit.audited_changes(store)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def stream_risk_scores(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        unseen = not_yet_in(change.read(STREAMED_PAYMENTS), payments_of(batch), "transaction_id")
+        unseen = not_yet_in(change.read(STREAMED_PAYMENTS), payments_of(batch), "transaction_id").distinct()
         since = earliest_new(change.append(STREAMED_PAYMENTS, unseen))
         rescored = rescore(change.read(STREAMED_PAYMENTS), since, change.read(MERCHANTS), config)
         outdated = (F.col("account_id") == F.col("touched")) & (F.col("txn_time") >= F.col("since"))

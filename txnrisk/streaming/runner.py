@@ -27,7 +27,7 @@ def start_stream(
     apply: Callable[[Change, DataFrame], object],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling `apply` on each batch. Its writes are published with the batch's number, so a replay adds nothing."""
+    """Start calling `apply` on each batch. Its writes are published with the batch's number, so replays add nothing."""
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         mark = f"stream:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"

@@ -36,8 +36,7 @@ def rule_overlap(scored: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
         F.array_contains("labels", F.col("rule_a")) & F.array_contains("labels", F.col("rule_b"))
     )
     counts = both.groupBy("rule_a", "rule_b").agg(
-        F.count("*").alias("payments"),
-        F.count_distinct("account_id").alias("accounts"),
+        *_payments_and_accounts(),
         F.count_if(is_high_risk(config)).alias("high_risk"),
         F.count_if(F.size("labels") == F.when(F.col("rule_a") == F.col("rule_b"), 1).otherwise(2)).alias("exclusive"),
     )
@@ -53,8 +52,7 @@ def threshold_sweep(scored: DataFrame, verdicts: DataFrame, thresholds: Sequence
     relevant = scored.join(judged, "transaction_id", "left").where((total >= min(thresholds)) | F.col("verdict"))
     reached = relevant.withColumn("threshold", F.explode(F.lit([0, *thresholds]))).where(total >= threshold)
     counts = reached.groupBy("threshold").agg(
-        F.count("*").alias("payments"),
-        F.count_distinct("account_id").alias("accounts"),
+        *_payments_and_accounts(),
         money_total("amount").alias("total_amount"),
         *_verdict_counts(),
     )
@@ -82,18 +80,13 @@ def rule_parameter_sweep(
         means[f"mean_{rows}"] = money_mean(F.col(f"total_{rows}"), F.col(f"count_{rows}"))
         fires[AMOUNT_ANOMALY, rows, factor] = amount > F.col(f"mean_{rows}") * factor
 
-    grid = literal_rows(txns.sparkSession, fires, "rule_name string, lookback int, cutoff int")
-    settings = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(grid.columns, setting, strict=True)), hit.alias("hit"))
-        for setting, hit in fires.items()
-    ]
     payments = successful(txns).select("account_id", "amount", *TIME_ORDER)
     judged = with_figures(payments, ["account_id"], TIME_ORDER, figures).withColumns(means)
-    hits = judged.select("account_id", F.inline(F.array(*settings))).where("hit")
-    counts = hits.groupBy(*grid.columns).agg(
-        F.count("*").alias("payments"), F.count_distinct("account_id").alias("accounts")
-    )
-    return grid.join(counts, grid.columns, "left").fillna(0)
+    hits = judged.select("account_id", F.posexplode(F.array(*fires.values())).alias("setting", "hit")).where("hit")
+    counts = hits.groupBy("setting").agg(*_payments_and_accounts())
+    numbered = ((number, *setting) for number, setting in enumerate(fires))
+    grid = literal_rows(txns.sparkSession, numbered, "setting int, rule_name string, lookback int, cutoff int")
+    return grid.join(counts, "setting", "left").drop("setting").fillna(0)
 
 
 def rule_precision(flags: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -143,6 +136,10 @@ def below_threshold_sample(
     return drawn.join(strata, "total_risk_score").select(*columns, "stratum_size", weight.alias("sample_weight"))
 
 
+def _payments_and_accounts() -> list[Column]:
+    return [F.count("*").alias("payments"), F.count_distinct("account_id").alias("accounts")]
+
+
 def _verdict_counts() -> list[Column]:
     return [F.count_if("verdict").alias("confirmed"), F.count_if(~F.col("verdict")).alias("cleared")]
 

@@ -9,7 +9,9 @@ figures AS (
         (2 * sum(millionths) OVER recent + count(*) OVER recent) // nullif(2 * count(*) OVER recent, 0) AS mean
     FROM trials
     WINDOW span AS (PARTITION BY account_id, minutes ORDER BY t RANGE minutes::BIGINT * 60000000 PRECEDING),
-        recent AS (PARTITION BY account_id, depth ORDER BY t, transaction_id ROWS BETWEEN depth PRECEDING AND 1 PRECEDING)
+        recent AS (
+            PARTITION BY account_id, depth ORDER BY t, transaction_id ROWS BETWEEN depth PRECEDING AND 1 PRECEDING
+        )
 ),
 settings (rule_name, lookback, cutoff) AS (
     SELECT 'VELOCITY ABUSE', n, unnest([3, 5, 8]) FROM (VALUES (5), (10), (30)) spans (n)
@@ -19,6 +21,8 @@ settings (rule_name, lookback, cutoff) AS (
 SELECT rule_name, lookback, cutoff, count(account_id) AS payments, count(DISTINCT account_id) AS accounts
 FROM settings
 LEFT JOIN figures ON if(
-    rule_name = 'VELOCITY ABUSE', minutes = lookback AND nearby > cutoff, depth = lookback AND millionths > cutoff * mean
+    rule_name = 'VELOCITY ABUSE',
+    minutes = lookback AND nearby > cutoff,
+    depth = lookback AND millionths > cutoff * mean
 )
 GROUP BY ALL
