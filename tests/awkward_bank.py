@@ -112,8 +112,9 @@ class _Inventor(random.Random):
         }
 
     def extreme_payments(self):
-        """The largest possible amounts, and two accounts whose silences are just on and just over sixty days."""
-        largest = self.payment("", CLOSE) | {"amount": Decimal("9999999999999.99"), "status": "success"}
+        """The largest possible amount charged thrice, and two accounts whose silences are just on and just over sixty days."""
+        debit = {"merchant_id": 1, "currency": None, "txn_type": "debit", "status": "success"}
+        largest = self.payment("", CLOSE) | debit | {"amount": Decimal("9999999999999.99")}
         ages = [(500, 60 * DAY), (500, 120 * DAY), (501, 60 * DAY + TICK), (501, 120 * DAY + 2 * TICK)]
         for n, (account, age) in enumerate(ages + [(BUSY_ACCOUNT, 107 * DAY)] * 3):
             yield largest | {"transaction_id": f"x{n}", "account_id": account, "txn_time": CLOSE - age}

@@ -116,6 +116,14 @@ def test_payment_loads_do_not_depend_on_their_grouping(store, given, awkward_ban
     assert kinds >= {"required", "orphan", "already stored", "duplicate"}
 
 
+def test_the_rest_of_a_split_statement_is_logged_and_not_lost(spark, store):
+    rows = [payment(f"part{n}", statement_id=1, row_no=n, received_at=NOW) for n in range(2)]
+    assert intake.load_txn_feed(store, frame(spark, schemas.TXN_FEED, rows[:1])).count() == 1
+    for _ in range(2):
+        assert intake.load_txn_feed(store, frame(spark, schemas.TXN_FEED, rows)).isEmpty()
+    assert keyed(intake.rejected_statements(store), "transaction_id", "reason") == {"part1": intake.TOO_LATE}
+
+
 def test_signup_loads_do_not_depend_on_their_grouping(store, given, awkward_bank):
     feed = given(schemas.MASTER_FEED)
     intake.load_master_feed(store, feed.where("line_id < 200"))

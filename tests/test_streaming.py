@@ -15,6 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from txnrisk.plans import auditing
 from txnrisk.sources.schemas import ACCOUNT_CHANGES, AUDIT_LOG, FLAG_REVIEWS, FRAUD_FLAGS, TXN_FEED, TXNS, Table
 from txnrisk.sources.store import Change, Store
 from txnrisk.sources.tables import read_table, stream_parquet
@@ -54,8 +55,8 @@ STREAMS = [
     Stream(
         account_audit.stream_account_audit,
         [ACCOUNT_CHANGES],
-        account_audit.AUDITED_CHANGES,
-        account_audit.audited_changes,
+        auditing.AUDITED_CHANGES,
+        auditing.audited_changes,
         "streaming/audit_entries",
     ),
     Stream(
@@ -238,7 +239,7 @@ def test_audit_images_hold_the_exact_rows_and_earlier_entries_stay(spark, store,
         return row and row | {"opened_at": row["opened_at"] and datetime.fromisoformat(row["opened_at"])}
 
     changes = {row["change_id"]: row for row in records(read_table(spark, awkward_bank, ACCOUNT_CHANGES))}
-    for entry in records(account_audit.audited_changes(store)):
+    for entry in records(auditing.audited_changes(store)):
         change = changes[entry["change_id"]]
         for side in ("old", "new"):
             row = change[f"{side}_row"]

@@ -10,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.catalog import named_queries
 from txnrisk.functions.clock import as_utc
-from txnrisk.plans import erasure, inserts, intake, layout, merges, nightly, scan, scores, setup, summaries, upkeep
+from txnrisk.plans import (
+    auditing,
+    erasure,
+    inserts,
+    intake,
+    layout,
+    merges,
+    nightly,
+    scan,
+    scores,
+    setup,
+    summaries,
+    upkeep,
+)
 from txnrisk.session import build_session
 from txnrisk.sources import schemas
 from txnrisk.sources.store import Store, StoreError
@@ -26,7 +39,7 @@ BATCH_JOBS = {
     "load-signups": (intake.load_master_feed, [schemas.MASTER_FEED]),
     "load-payments": (intake.load_txn_feed, [schemas.TXN_FEED]),
     "merge-reviews": (merges.merge_flag_reviews, [schemas.FLAG_REVIEWS]),
-    "merge-accounts": (merges.merge_account_changes, [schemas.ACCOUNT_CHANGES]),
+    "merge-accounts": (auditing.apply_account_changes, [schemas.ACCOUNT_CHANGES]),
     "purge": (erasure.purge_transactions, [schemas.DELETE_REQUESTS]),
     "erase-customers": (erasure.delete_customers, [schemas.DELETE_REQUESTS]),
     "refresh-summary": (summaries.refresh_fraud_summary, []),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import broadcast_if_few
+from txnrisk.operators.joins import broadcast_if_few, narrowed_to
 from txnrisk.operators.ranking import top_rows
 
 PAYMENT_COLUMNS = ("transaction_id", "account_id", "merchant_id", "amount", "txn_time", "location_city")
@@ -27,7 +27,10 @@ def with_watchlist(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     return payments.join(watchlist.withColumn("on_watchlist", F.lit(True)), "merchant_id", "left")
 
 
-def offered_payments(feed: DataFrame) -> DataFrame:
-    """The usable successful rows of an unchecked payment feed, each id once, as it first arrived."""
+def new_payments(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """The usable successful rows of an unchecked payment feed whose id is not `known`, each as it first arrived."""
     usable = successful(feed).where(F.col("amount") > 0).dropna(subset=["transaction_id", "account_id", "txn_time"])
-    return top_rows(usable, "transaction_id", ["statement_id", "row_no"])
+    # Picking the first arrivals before the join thins out a much repeated id ahead of the shuffle.
+    first_arrivals = top_rows(usable, "transaction_id", ["statement_id", "row_no"])
+    known_ids = narrowed_to(known.select("transaction_id"), usable, "transaction_id")
+    return first_arrivals.join(known_ids, "transaction_id", "left_anti")

@@ -4,9 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.detection import arrival, rules, scoring
-from txnrisk.detection.payments import offered_payments
-from txnrisk.operators.joins import not_yet_in
+from txnrisk.detection import arrival, blind_spots, rules, scoring
+from txnrisk.detection.payments import new_payments
 from txnrisk.operators.sizing import reusable
 from txnrisk.period import RUN_TIME
 from txnrisk.sources.schemas import ACCOUNTS, MERCHANTS, TXN_FEED, TXNS
@@ -63,6 +62,26 @@ def city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.city_conflicts(read_table(spark, data_dir, TXNS))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits that a merchant has taken a second time within ten minutes."""
+    return blind_spots.duplicate_charges(read_table(spark, data_dir, TXNS))
+
+
+def structured_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more payments of 5,000 to 10,000 in a day, which stay under the limit that a single one would break."""
+    return blind_spots.structured_payments(read_table(spark, data_dir, TXNS))
+
+
+def pass_through_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits that send on, within a day, about as much as large credits have brought in."""
+    return blind_spots.pass_through_payments(read_table(spark, data_dir, TXNS))
+
+
+def new_device_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First payments from a new device on accounts that have long paid from others."""
+    return blind_spots.new_device_payments(read_table(spark, data_dir, TXNS))
+
+
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history figures behind each successful payment's score."""
     features = scoring.risk_features(*read_tables(spark, data_dir, TXNS, MERCHANTS))
@@ -78,7 +97,5 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_insert_check(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The flags that the arrival check raises if the whole payment feed is inserted at once."""
     feed, txns = read_tables(spark, data_dir, TXN_FEED, TXNS)
-    new = offered_payments(not_yet_in(txns, feed, "transaction_id"))
-    return arrival.check_new_transactions(
-        reusable(new.select("transaction_id", "status", *arrival.HISTORY_COLUMNS), "backlog"), txns, run_time
-    )
+    new = new_payments(feed, txns).select("transaction_id", "status", *arrival.HISTORY_COLUMNS)
+    return arrival.check_new_transactions(reusable(new, "backlog"), txns, run_time)

@@ -12,7 +12,7 @@ from txnrisk.detection.definitions import Rule, explain, with_features
 from txnrisk.detection.payments import payments_of, with_watchlist
 from txnrisk.functions.clock import instant
 from txnrisk.functions.columns import computed_once, sum_of
-from txnrisk.operators.joins import broadcast_if_few
+from txnrisk.operators.joins import broadcast_if_few, lookup
 from txnrisk.operators.slicing import HotKeys, find_hot_keys
 
 FEATURE_COLUMNS = (
@@ -77,9 +77,14 @@ def score_ledger(
     return score_transactions(risk_features(txns, merchants, config, hot=hot), config)
 
 
+def exclude_flagged(txns: DataFrame, flags: DataFrame) -> DataFrame:
+    """The rows that have none of `flags`."""
+    return lookup(txns, broadcast_if_few(flags.select("transaction_id").distinct()), "transaction_id", "left_anti")
+
+
 def exclude_reviewed(txns: DataFrame, flags: DataFrame) -> DataFrame:
     """The rows without a flag that an analyst has reviewed."""
-    return txns.join(broadcast_if_few(flags.where("reviewed").select("transaction_id")), "transaction_id", "left_anti")
+    return exclude_flagged(txns, flags.where("reviewed"))
 
 
 def score_unreviewed(
@@ -97,8 +102,7 @@ def new_flags(
     scored: DataFrame, flags: DataFrame, now: datetime | None = None, config: RiskConfig = STANDARD
 ) -> DataFrame:
     """A flag for each high-risk payment that has none. A payment's first flag stands, whatever it scores later."""
-    unflagged = scored.where(is_high_risk(config)).join(flags.select("transaction_id"), "transaction_id", "left_anti")
-    return as_flags(unflagged, instant(now), config)
+    return as_flags(exclude_flagged(scored.where(is_high_risk(config)), flags), instant(now), config)
 
 
 def as_flags(scored: DataFrame, flagged_at: Column, config: RiskConfig = STANDARD) -> DataFrame:

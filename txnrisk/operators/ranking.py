@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_rows(rows: DataFrame, key: str, order: Sequence[Column | str], count: int = 1) -> DataFrame:
+def top_rows(rows: DataFrame, key: str | list[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key. Up to 1000, Spark applies the limit in every task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.plans.scan import run_fraud_scan
 from txnrisk.sources.schemas import FRAUD_FLAGS, SCAN_LOG
@@ -21,8 +20,8 @@ def recovery_drill(store: Store, now: datetime | None = None) -> DataFrame:
         result = run_fraud_scan(store, now, before_publishing=interruption)
         runs.append((run_no, result.record.scan_id, store.read(FRAUD_FLAGS).count()))
     observed = literal_rows(store.spark, runs, "run_no int, scan_id bigint, flags_after bigint")
-    logged = store.read(SCAN_LOG).withColumn("rows_inserted", F.col("rows_inserted").cast("bigint"))
-    return logged.join(observed, "scan_id").select(
+    logged = store.read(SCAN_LOG).join(observed, "scan_id")
+    return logged.select(
         "run_no", "scan_id", "scan_start", "scan_end", "status", "rows_inserted", "error_message", "flags_after"
     )
 

@@ -11,6 +11,8 @@ from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, MASTER_FEED, MERCHANTS,
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Writable
 
+TOO_LATE = "arrived after its statement was decided"
+
 _DECISION = plain(outcome="string", reason="string")
 
 # Refused rows are logged in full. Of the others only the keys are, since their content is in its table.
@@ -27,15 +29,21 @@ def load_txn_feed(store: Writable, feed: DataFrame) -> DataFrame:
 
 
 def admit_statements(change: Change, feed: DataFrame) -> DataFrame:
-    """Decide and log the statements that are new, and return the accepted feed rows for the caller to append."""
+    """Decide and log the statements that are new, and return the accepted feed rows for the caller to append.
+
+    Copies of rows that were decided before are skipped. Any other row of such a statement is logged as too late.
+    """
     log = change.read(STATEMENT_LOG)
-    settled = narrowed_to(log.select("statement_id"), feed, "statement_id").distinct()
+    logged_rows = narrowed_to(log.select(*TXN_FEED.key), feed, "statement_id")
+    settled = logged_rows.select("statement_id").distinct()
     decided = decide_statements(
         lookup(feed, settled, "statement_id", "left_anti"),
         *(change.read(table) for table in (TXNS, ACCOUNTS, MERCHANTS)),
         claimed=log.where(F.col("outcome") != INVALID),
     )
-    decided = materialize(decided, "decided-statements")
+    stragglers = lookup(feed, settled, "statement_id").join(logged_rows, list(TXN_FEED.key), "left_anti").distinct()
+    too_late = stragglers.withColumns({"outcome": F.lit(INVALID), "reason": F.lit(TOO_LATE)})
+    decided = materialize(decided.unionByName(too_late), "decided-statements")
     accepted = F.col("outcome") == ACCEPTED
     content = [name for name in TXNS.columns if name not in TXNS.key]
     change.append(STATEMENT_LOG, decided.withColumns({name: F.when(~accepted, F.col(name)) for name in content}))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from txnrisk.config import STANDARD, RiskConfig
-from txnrisk.detection.payments import PAYMENT_COLUMNS, offered_payments
+from txnrisk.detection.payments import PAYMENT_COLUMNS, new_payments
 from txnrisk.detection.rescoring import earliest_new, rescore
 from txnrisk.detection.rules import HIT_COLUMNS, all_rule_hits
 from txnrisk.detection.scoring import score_ledger
-from txnrisk.operators.joins import not_yet_in, union_all
+from txnrisk.operators.joins import union_all
 from txnrisk.sources.schemas import MERCHANTS, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Writable
@@ -43,8 +43,7 @@ def update_scores(store: Writable, feed: DataFrame, config: RiskConfig = STANDAR
     with store.change() as change:
         scores = change.read(RISK_SCORES)
         known = scores.select("transaction_id").union(change.read(TXNS).select("transaction_id"))
-        new = offered_payments(not_yet_in(known, feed, "transaction_id"))
-        new = materialize(new.select(*PAYMENT_COLUMNS), "new-payments")
+        new = materialize(new_payments(feed, known).select(*PAYMENT_COLUMNS), "new-payments")
         earlier = scores.withColumnsRenamed({"total_risk_score": "old_score", "rules_triggered": "old_rules"})
         rescored = rescore(union_all([earlier, new]), earliest_new(new), change.read(MERCHANTS), config)
         changed = change.append(SCORE_CHANGES, rescored.where("rules_triggered IS DISTINCT FROM old_rules"))

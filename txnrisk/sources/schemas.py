@@ -163,7 +163,8 @@ SCAN_LOG = Table(
         Field("scan_id", "bigint", required=True, default=Generated.SERIAL),
         Field("scan_start", "timestamp"),
         Field("scan_end", "timestamp"),
-        Field("rows_inserted", "int"),
+        # 64 bits, since the first scan of a very large ledger can raise billions of flags. Files with 32 read fine.
+        Field("rows_inserted", "bigint"),
         Field("status", "string"),
         Field("error_message", "string"),
     ),

@@ -1,39 +1,13 @@
 """The append-only audit trail of account updates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.audit.entries import audit_account_changes
-from txnrisk.functions.numbers import MONEY
-from txnrisk.operators.joins import not_yet_in
-from txnrisk.plans.inserts import last_serial
-from txnrisk.quality.defaults import assign_keys
-from txnrisk.sources.schemas import AUDIT_LOG, Table, plain
-from txnrisk.sources.store import Change, Store
+from txnrisk.plans.auditing import append_audit_entries
+from txnrisk.sources.store import Store
 from txnrisk.streaming.runner import Progress, start_stream
 
-# Which change each new entry came from.
-AUDITED_CHANGES = Table("audited_changes", ("change_id",), plain(change_id="bigint", log_id="bigint"))
-
 
 def stream_account_audit(changes: DataFrame, store: Store, progress: Progress) -> StreamingQuery:
     """Append one audit entry for each account update, in whatever order and however often it is delivered."""
     return start_stream(changes, store, progress, append_audit_entries)
-
-
-def append_audit_entries(change: Change, changes: DataFrame) -> None:
-    unaudited = not_yet_in(change.read(AUDITED_CHANGES), changes, "change_id").distinct()
-    entries = assign_keys(audit_account_changes(unaudited), AUDIT_LOG, after=last_serial(change, AUDIT_LOG))
-    change.append(AUDIT_LOG, entries)
-    change.append(AUDITED_CHANGES, entries)
-
-
-def audited_changes(store: Store) -> DataFrame:
-    """The entries that the stream has written, with their `change_id` and the balances read back from their images."""
-    snapshot = store.snapshot()
-    entries = snapshot.read(AUDITED_CHANGES).join(snapshot.read(AUDIT_LOG), "log_id")
-    balances = [
-        F.from_json(f"{side}_data", f"balance {MONEY}")["balance"].alias(f"{side}_balance") for side in ("old", "new")
-    ]
-    return entries.select("change_id", *AUDIT_LOG.columns, *balances)

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.arrival import HISTORY_COLUMNS, arrival_features, fails_arrival_check, history_reach
-from txnrisk.detection.payments import offered_payments, successful
+from txnrisk.detection.payments import new_payments, successful
 from txnrisk.functions.clock import DAY, micros
 from txnrisk.functions.numbers import MONEY_MEAN
-from txnrisk.operators.joins import lookup, not_yet_in, union_all
+from txnrisk.operators.joins import lookup, union_all
 from txnrisk.operators.timeline import Running, with_figures
 from txnrisk.sources.schemas import TXN_FEED, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
@@ -56,8 +56,7 @@ def stream_bounded_insert_check(
         clock = change.mark(_CLOCK, first_arrival)
 
         known = change.read(INHERITED_IDS).union(change.read(CHECKED_PAYMENTS).select("transaction_id"))
-        new = offered_payments(not_yet_in(known, batch, "transaction_id"))
-        new = lookup(new, _clocks(batch, clock), "statement_id")
+        new = lookup(new_payments(batch, known), _clocks(batch, clock), "statement_id")
         is_late = F.unix_micros("txn_time") < F.col("clock") - micros(lateness)
         new = materialize(new.withColumn("is_late", is_late), "new-payments")
         late, timely = new.where("is_late"), new.where("NOT is_late")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.audit.entries import UPDATE
 from txnrisk.config import STANDARD, RiskConfig
-from txnrisk.detection.payments import offered_payments
+from txnrisk.detection.payments import new_payments
 from txnrisk.detection.rescoring import earliest_new
 from txnrisk.functions.clock import DAY, micros, period_start, shifted
 from txnrisk.functions.columns import any_of
@@ -69,7 +69,7 @@ def stream_payment_bursts(
     gap = config.velocity_span
 
     def apply(change: Change, batch: DataFrame) -> None:
-        new = _append_unseen(change, BURST_PAYMENTS, offered_payments(batch))
+        new = change.append(BURST_PAYMENTS, new_payments(batch, change.read(BURST_PAYMENTS)))
         since = earliest_new(new).withColumnRenamed("account_id", "touched")
         in_reach = (F.col("account_id") == F.col("touched")) & (F.col("burst_end") >= shifted("since", -gap))
         singles = new.select("account_id", "txn_time", "txn_time", F.lit(1), "amount", "amount")
@@ -96,23 +96,19 @@ def stream_payments_after_account_change(
     sensitive = changes.where((F.col("op") == UPDATE) & differs).select(*SENSITIVE_CHANGES.columns)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        earlier_changes = change.read(SENSITIVE_CHANGES)
-        arrived_changes = batch.select(*SENSITIVE_CHANGES.columns).where("change_id IS NOT NULL").distinct()
-        new_changes = _append_unseen(change, SENSITIVE_CHANGES, arrived_changes)
-        new_payments = _append_unseen(change, WATCHED_PAYMENTS, offered_payments(batch))
+        old_changes, old_payments = change.read(SENSITIVE_CHANGES), change.read(WATCHED_PAYMENTS)
+        delivered = batch.select(*SENSITIVE_CHANGES.columns).where("change_id IS NOT NULL").distinct()
+        added_changes = change.append(SENSITIVE_CHANGES, not_yet_in(old_changes, delivered, "change_id"))
+        added_payments = change.append(WATCHED_PAYMENTS, new_payments(batch, old_payments))
         matches = [
-            _payments_after(new_changes, change.read(WATCHED_PAYMENTS), span),
-            _payments_after(earlier_changes, new_payments, span),
+            _payments_after(added_changes, change.read(WATCHED_PAYMENTS), span),
+            _payments_after(old_changes, added_payments, span),
         ]
         change.append(PAYMENTS_AFTER_CHANGE, union_all(matches))
 
     return start_stream(union_all([feed, sensitive]), store, progress, apply)
 
 
-def _append_unseen(change: Change, table: Table, rows: DataFrame) -> DataFrame:
-    return change.append(table, not_yet_in(change.read(table), rows, *table.key))
-
-
 def _merge_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
     measures = [
         F.sum("payments").alias("payments"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.plans.auditing import audited_changes
 from txnrisk.sources.schemas import ACCOUNT_CHANGES, FLAG_REVIEWS, FRAUD_FLAGS, TXN_FEED, TXNS
 from txnrisk.sources.scratch import scratch_folder
 from txnrisk.sources.store import Store
@@ -32,7 +33,7 @@ def stream_account_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     store, progress = _dry_run(spark, data_dir)
     changes = stream_table(spark, data_dir, ACCOUNT_CHANGES)
     account_audit.stream_account_audit(changes, store, progress).awaitTermination()
-    return account_audit.audited_changes(store)
+    return audited_changes(store)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

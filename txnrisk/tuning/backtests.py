@@ -11,7 +11,7 @@ from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions
 from txnrisk.detection.definitions import AMOUNT_ANOMALY, LABEL_SEPARATOR, LABELS, VELOCITY_ABUSE, with_features
 from txnrisk.detection.payments import TIME_ORDER, successful
-from txnrisk.detection.scoring import is_high_risk
+from txnrisk.detection.scoring import exclude_flagged, is_high_risk
 from txnrisk.functions.clock import micros_between
 from txnrisk.functions.numbers import money_mean, money_total
 from txnrisk.operators.ranking import top_rows
@@ -127,7 +127,7 @@ def below_threshold_sample(
 
     The payments with the lowest SHA-256 digest of their id are taken, and `sample_weight` is how many each stands for.
     """
-    quiet = scored.where(~is_high_risk(config)).join(flags.select("transaction_id"), "transaction_id", "left_anti")
+    quiet = exclude_flagged(scored.where(~is_high_risk(config)), flags)
     columns = ["transaction_id", "account_id", "total_risk_score", "rules_triggered"]
     candidates = materialize(quiet.select(*columns), "candidates")
     strata = candidates.groupBy("total_risk_score").agg(F.count("*").alias("stratum_size"))
