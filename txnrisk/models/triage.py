@@ -16,6 +16,7 @@ from txnrisk.sources.schemas import ACCOUNTS, MERCHANTS
 from txnrisk.sources.scratch import materialize
 
 _REGULARISATION = 0.02
+_TOLERANCE = 1e-4
 
 # Tasks finish in any order, which disturbs the last bits of a fit; rounding keeps reruns equal.
 _PROBABILITY_DECIMALS = 6
@@ -47,7 +48,7 @@ def alert_triage(
     training = examples.where("split_name = 'train'").withColumn("label", F.col("verdict").cast("double"))
     probability = F.lit(0.5)
     if training.agg(F.min("verdict") != F.max("verdict")).first()[0]:
-        examples = LogisticRegression(regParam=_REGULARISATION).fit(training).transform(examples)
+        examples = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE).fit(training).transform(examples)
         probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DECIMALS)
     return examples.select("transaction_id", "verdict", "split_name", probability.alias("fraud_probability"))
 

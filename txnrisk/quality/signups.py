@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json_values
-from txnrisk.functions.columns import computed_once
 from txnrisk.functions.keys import stable_uuid
 from txnrisk.functions.numbers import MONEY
 from txnrisk.operators.joins import lookup, narrowed_to, union_all
@@ -47,9 +46,9 @@ def decide_signups(feed: DataFrame, customers: DataFrame, claimed: DataFrame) ->
     typed row in a struct named after its table. `claimed` holds the `customer_id` and `email` of lines refused as
     duplicates before; they block later lines just as stored customers do.
     """
-    rows = [F.when(_is_for(table), _typed_row(table)).alias(table.name) for table in TARGETS]
-    fault = computed_once(first_violation(_violations(TARGETS))).alias("fault")
-    lines = materialize(_parsed(feed.distinct(), TARGETS).select(*feed.columns, *rows, fault), "signups")
+    fault = first_violation(_violations(TARGETS))
+    lines = materialize(_parsed(feed.distinct(), TARGETS).withColumn("fault", fault), "signups")
+    lines = lines.withColumns({table.name: F.when(_is_for(table), _typed_row(table)) for table in TARGETS}).drop("json")
     sound = lines.where("fault IS NULL")
 
     applicants = sound.where(_is_for(CUSTOMERS)).select("line_id", "customers.customer_id", "customers.email")
