@@ -112,7 +112,7 @@ class _Inventor(random.Random):
         }
 
     def extreme_payments(self):
-        """The largest possible amount charged thrice, and two accounts whose silences are just on and just over sixty days."""
+        """The largest amount charged thrice, and two accounts silent for just on and just over sixty days."""
         debit = {"merchant_id": 1, "currency": None, "txn_type": "debit", "status": "success"}
         largest = self.payment("", CLOSE) | debit | {"amount": Decimal("9999999999999.99")}
         ages = [(500, 60 * DAY), (500, 120 * DAY), (501, 60 * DAY + TICK), (501, 120 * DAY + 2 * TICK)]

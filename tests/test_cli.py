@@ -46,3 +46,12 @@ def test_a_mistyped_store_is_an_error(spark, tmp_path, capsys):
 def test_a_query_is_printed(spark, awkward_bank, capsys):
     assert cli.main(["query", "fraud_by_merchant_category", awkward_bank]) == 0
     assert "gambling" in capsys.readouterr().out
+
+
+def test_wrong_and_missing_inputs_are_errors(spark, store, awkward_bank, tmp_path, capsys):
+    assert cli.main(["load-payments", store, f"{awkward_bank}/accounts.parquet"]) == 1
+    assert "is no txn_feed" in capsys.readouterr().err
+    assert cli.main(["insert", store, "txns", f"{awkward_bank}/txn_feed.parquet"]) == 1
+    assert "txns has no column" in capsys.readouterr().err
+    assert cli.main(["stream-audit", store, f"{tmp_path}/typo", "--progress", f"{tmp_path}/p"]) == 1
+    assert Store.open(spark, store).snapshot().version == 1

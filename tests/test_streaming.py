@@ -121,7 +121,7 @@ class Inbox:
     def catch_up(self):
         spark = self.store.spark
         sources = [stream_parquet(spark, feed, str(self.folder / feed.name), files_per_batch=1) for feed in self.feeds]
-        self.start(*sources, self.store, Progress(str(self.folder / "progress"))).awaitTermination()
+        self.start(*sources, self.store, Progress(str(self.folder / "progress"), compact_every=3)).awaitTermination()
 
 
 def split(data_dir, feed):

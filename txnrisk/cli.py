@@ -2,63 +2,77 @@
 
 import argparse
 import sys
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.catalog import named_queries
 from txnrisk.functions.clock import as_utc
-from txnrisk.plans import (
-    auditing,
-    erasure,
-    inserts,
-    intake,
-    layout,
-    merges,
-    nightly,
-    scan,
-    scores,
-    setup,
-    summaries,
-    upkeep,
-)
+from txnrisk.plans import erasure, inserts, intake, layout, scan, scores, setup, upkeep
+from txnrisk.plans.auditing import apply_account_changes
+from txnrisk.plans.merges import merge_flag_reviews
+from txnrisk.plans.nightly import nightly_run
+from txnrisk.plans.summaries import refresh_fraud_summary
 from txnrisk.session import build_session
-from txnrisk.sources import schemas
+from txnrisk.sources.schemas import (
+    ACCOUNT_CHANGES,
+    DELETE_REQUESTS,
+    FLAG_REVIEWS,
+    FRAUD_FLAGS,
+    MASTER_FEED,
+    STORED_TABLES,
+    TXN_FEED,
+    TXNS,
+    Table,
+)
 from txnrisk.sources.store import Store, StoreError
 from txnrisk.sources.synthetic import Sizes
-from txnrisk.sources.tables import read_parquet, stream_parquet
-from txnrisk.streaming import account_audit, bounded_check, dashboards, incidents, insert_check, risk_scores
+from txnrisk.sources.tables import MissingColumns, read_parquet, require_columns, stream_parquet, table_path
+from txnrisk.streaming.account_audit import stream_account_audit
+from txnrisk.streaming.bounded_check import stream_bounded_insert_check
+from txnrisk.streaming.dashboards import stream_category_trend, stream_feed_health, stream_review_queue
+from txnrisk.streaming.incidents import stream_payment_bursts, stream_payments_after_account_change
+from txnrisk.streaming.insert_check import stream_insert_check
+from txnrisk.streaming.risk_scores import stream_risk_scores
 from txnrisk.streaming.runner import Progress
 
-Arguments = argparse.Namespace
 
-# Each job with the feeds that it reads.
+class Job(NamedTuple):
+    run: Callable
+    feeds: list[Table]
+    purpose: str
+
+
 BATCH_JOBS = {
-    "load-signups": (intake.load_master_feed, [schemas.MASTER_FEED]),
-    "load-payments": (intake.load_txn_feed, [schemas.TXN_FEED]),
-    "merge-reviews": (merges.merge_flag_reviews, [schemas.FLAG_REVIEWS]),
-    "merge-accounts": (auditing.apply_account_changes, [schemas.ACCOUNT_CHANGES]),
-    "purge": (erasure.purge_transactions, [schemas.DELETE_REQUESTS]),
-    "erase-customers": (erasure.delete_customers, [schemas.DELETE_REQUESTS]),
-    "refresh-summary": (summaries.refresh_fraud_summary, []),
-    "store-rule-hits": (scores.store_rule_hits, []),
-    "store-scores": (scores.store_scores, []),
-    "update-scores": (scores.update_scores, [schemas.TXN_FEED]),
-    "arrange-by-day": (layout.write_daily_ledger, []),
-    "arrange-by-account": (layout.write_account_timeline, []),
+    "load-signups": Job(intake.load_master_feed, [MASTER_FEED], "Load JSON sign-ups, logging each in signup_log."),
+    "load-payments": Job(intake.load_txn_feed, [TXN_FEED], "Load payment statements, logging each in statement_log."),
+    "merge-reviews": Job(merge_flag_reviews, [FLAG_REVIEWS], "Merge analysts' decisions into fraud_flags."),
+    "merge-accounts": Job(apply_account_changes, [ACCOUNT_CHANGES], "Apply and audit changes to accounts."),
+    "purge": Job(erasure.purge_transactions, [DELETE_REQUESTS], "Delete requested payments with their flags."),
+    "erase-customers": Job(erasure.delete_customers, [DELETE_REQUESTS], "Erase customers, logging in erasure_log."),
+    "refresh-summary": Job(refresh_fraud_summary, [], "Rebuild the monthly fraud_summary."),
+    "store-rule-hits": Job(scores.store_rule_hits, [], "Store the hits of the standalone rules as rule_hits."),
+    "store-scores": Job(scores.store_scores, [], "Store every payment's score as risk_scores."),
+    "update-scores": Job(scores.update_scores, [TXN_FEED], "Update risk_scores for new payments."),
+    "arrange-by-day": Job(layout.write_daily_ledger, [], "Store the ledger by day as daily_ledger."),
+    "arrange-by-account": Job(layout.write_account_timeline, [], "Store payments by account as account_timeline."),
 }
 STREAMS = {
-    "stream-payments": (insert_check.stream_insert_check, [schemas.TXN_FEED]),
-    "stream-bounded-check": (bounded_check.stream_bounded_insert_check, [schemas.TXN_FEED]),
-    "stream-audit": (account_audit.stream_account_audit, [schemas.ACCOUNT_CHANGES]),
-    "stream-scores": (risk_scores.stream_risk_scores, [schemas.TXNS]),
-    "stream-trend": (dashboards.stream_category_trend, [schemas.FRAUD_FLAGS]),
-    "stream-queue": (dashboards.stream_review_queue, [schemas.FRAUD_FLAGS, schemas.FLAG_REVIEWS]),
-    "stream-feed-health": (dashboards.stream_feed_health, [schemas.TXN_FEED]),
-    "stream-bursts": (incidents.stream_payment_bursts, [schemas.TXN_FEED]),
-    "stream-takeovers": (incidents.stream_payments_after_account_change, [schemas.TXN_FEED, schemas.ACCOUNT_CHANGES]),
+    "stream-payments": Job(stream_insert_check, [TXN_FEED], "Store and check payments as they arrive."),
+    "stream-bounded-check": Job(stream_bounded_insert_check, [TXN_FEED], "Keep checked_payments, from a short memory."),
+    "stream-audit": Job(stream_account_audit, [ACCOUNT_CHANGES], "Append account updates to audit_log."),
+    "stream-scores": Job(stream_risk_scores, [TXNS], "Keep high_risk_payments current under all six rules."),
+    "stream-trend": Job(stream_category_trend, [FRAUD_FLAGS], "Keep daily flag totals in category_trend."),
+    "stream-queue": Job(stream_review_queue, [FRAUD_FLAGS, FLAG_REVIEWS], "Keep the open flags in live_queue."),
+    "stream-feed-health": Job(stream_feed_health, [TXN_FEED], "Keep hourly figures of the feed in feed_health."),
+    "stream-bursts": Job(stream_payment_bursts, [TXN_FEED], "Gather rapid payments into payment_runs."),
+    "stream-takeovers": Job(
+        stream_payments_after_account_change, [TXN_FEED, ACCOUNT_CHANGES], "Keep the matches in payments_after_change."
+    ),
 }
 
 
@@ -66,84 +80,88 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(build_session(f"txnrisk {arguments.command}"), arguments)
-    except (AnalysisException, StoreError, inserts.ConstraintViolation, scan.ScanFailed) as error:
+    except (AnalysisException, MissingColumns, StoreError, inserts.ConstraintViolation, scan.ScanFailed) as error:
         print(f"txnrisk {arguments.command}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _create(spark: SparkSession, arguments: Arguments) -> None:
+def _create(spark: SparkSession, arguments: Namespace) -> None:
     """Create a store in place of any earlier one: empty, loaded from input tables, or filled with an invented bank."""
     with Store(spark, arguments.store).change() as change:
         setup.create_tables(change)
         if arguments.input:
+            for table in STORED_TABLES.values():
+                require_columns(spark, table, table_path(arguments.input, table))
             setup.load_tables(change, arguments.input)
         elif arguments.invent:
             setup.seed_store(change, Sizes().times(arguments.invent), arguments.at)
 
 
-def _insert(spark: SparkSession, arguments: Arguments) -> None:
+def _insert(spark: SparkSession, arguments: Namespace) -> None:
     """Insert Parquet rows as one statement, with defaults and constraints. Payments get the arrival check too."""
     store, rows = Store.open(spark, arguments.store), spark.read.parquet(arguments.rows)
-    if arguments.table == schemas.TXNS.name:
+    if arguments.table == TXNS.name:
         inserts.insert_transactions(store, rows, arguments.at)
     else:
-        inserts.append_rows(store, schemas.STORED_TABLES[arguments.table], rows, arguments.at)
+        inserts.append_rows(store, STORED_TABLES[arguments.table], rows, arguments.at)
 
 
-def _flag(spark: SparkSession, arguments: Arguments) -> None:
+def _flag(spark: SparkSession, arguments: Namespace) -> None:
     """Flag every high-risk payment that has no flag, with reviewed payments left in the history."""
     print(f"{scan.flag_high_risk(Store.open(spark, arguments.store), arguments.at).count()} new flags")
 
 
-def _scan(spark: SparkSession, arguments: Arguments) -> None:
+def _scan(spark: SparkSession, arguments: Namespace) -> None:
     """Run and log the batch scan."""
     result = scan.run_fraud_scan(Store.open(spark, arguments.store), arguments.at)
     print(f"scan {result.record.scan_id}: {result.record.status}, {result.record.rows_inserted} new flags")
     result.raise_if_failed()
 
 
-def _nightly(spark: SparkSession, arguments: Arguments) -> None:
+def _nightly(spark: SparkSession, arguments: Namespace) -> None:
     """Merge reviews, take in payments, scan and refresh the summary. To resume, pass the same --at again."""
-    nightly.nightly_run(Store.open(spark, arguments.store), arguments.feeds, arguments.progress, arguments.at)
+    nightly_run(Store.open(spark, arguments.store), arguments.feeds, arguments.progress, arguments.at)
 
 
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite a table that many small appends have splintered."""
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge a table's small files."""
     store = Store.open(spark, arguments.store)
     upkeep.compact(store, store.snapshot().table(arguments.table))
 
 
-def _unused_files(spark: SparkSession, arguments: Arguments) -> None:
+def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
     """List the data files that the current version no longer uses, for a retention policy to remove."""
     _deliver(upkeep.unused_files(Store.open(spark, arguments.store)), arguments)
 
 
-def _sql(spark: SparkSession, arguments: Arguments) -> None:
+def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over the store's tables and report views."""
     setup.register_views(Store.open(spark, arguments.store))
     _deliver(spark.sql(arguments.statement), arguments)
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> None:
+def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query on a folder of input tables, which it never changes."""
     _deliver(named_queries()[arguments.name](spark, arguments.input), arguments)
 
 
-def _batch_job(spark: SparkSession, arguments: Arguments) -> None:
-    job, feeds = BATCH_JOBS[arguments.command]
-    sources = [read_parquet(spark, feed, getattr(arguments, feed.name)) for feed in feeds]
-    job(Store.open(spark, arguments.store), *sources)
+def _batch_job(spark: SparkSession, arguments: Namespace) -> None:
+    job, store = BATCH_JOBS[arguments.command], Store.open(spark, arguments.store)
+    paths = {feed: getattr(arguments, feed.name) for feed in job.feeds}
+    for feed, path in paths.items():
+        require_columns(spark, feed, path)
+    job.run(store, *(read_parquet(spark, feed, path) for feed, path in paths.items()))
 
 
-def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    job, feeds = STREAMS[arguments.command]
-    sources = [stream_parquet(spark, feed, getattr(arguments, feed.name), arguments.files_per_batch) for feed in feeds]
-    progress = Progress(arguments.progress, arguments.interval)
-    job(*sources, Store.open(spark, arguments.store), progress).awaitTermination()
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
+    job, store = STREAMS[arguments.command], Store.open(spark, arguments.store)
+    paths = {feed: getattr(arguments, feed.name) for feed in job.feeds}
+    sources = [stream_parquet(spark, feed, path, arguments.files_per_batch) for feed, path in paths.items()]
+    job.run(*sources, store, Progress(arguments.progress, arguments.interval)).awaitTermination()
 
 
-def _deliver(rows: DataFrame, arguments: Arguments) -> None:
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -163,9 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     paced.add_argument("--interval", help="keep running, with a batch every so often, such as '30 seconds'")
     paced.add_argument("--files-per-batch", type=int, help="by default a batch takes all waiting files")
 
-    def add(name: str, run: Callable, *parents: argparse.ArgumentParser, job: Callable | None = None):
-        summary = (job or run).__doc__.splitlines()[0]
-        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
+    def add(name: str, run: Callable, *parents: argparse.ArgumentParser, purpose: str = "") -> argparse.ArgumentParser:
+        purpose = purpose or run.__doc__
+        command = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         command.set_defaults(run=run)
         return command
 
@@ -173,18 +191,18 @@ def _parser() -> argparse.ArgumentParser:
     content.add_argument("--input", help="folder that holds the seven tables as <name>.parquet")
     content.add_argument("--invent", type=int, metavar="SCALE", help="generate SCALE times 500 payments")
     insert = add("insert", _insert, on_store, timed)
-    insert.add_argument("table", choices=schemas.STORED_TABLES)
+    insert.add_argument("table", choices=STORED_TABLES)
     insert.add_argument("rows", help="Parquet file or folder")
     add("flag", _flag, on_store, timed)
     add("scan", _scan, on_store, timed)
-    whole_run = add("nightly", _nightly, on_store)
-    whole_run.add_argument("feeds", help="folder that holds flag_reviews.parquet and txn_feed.parquet")
-    whole_run.add_argument("--progress", required=True, help="the payment stream's checkpoint folder")
-    whole_run.add_argument("--at", type=timestamp, required=True, help="run time in ISO 8601")
+    nightly = add("nightly", _nightly, on_store)
+    nightly.add_argument("feeds", help="folder that holds flag_reviews.parquet and txn_feed.parquet")
+    nightly.add_argument("--progress", required=True, help="the payment stream's checkpoint folder")
+    nightly.add_argument("--at", type=timestamp, required=True, help="run time in ISO 8601")
     for jobs, run, parents in ((BATCH_JOBS, _batch_job, [on_store]), (STREAMS, _stream, [on_store, paced])):
-        for name, (job, feeds) in jobs.items():
-            command = add(name, run, *parents, job=job)
-            for feed in feeds:
+        for name, job in jobs.items():
+            command = add(name, run, *parents, purpose=job.purpose)
+            for feed in job.feeds:
                 command.add_argument(feed.name, help="Parquet file or folder")
     add("compact", _compact, on_store).add_argument("table")
     add("unused-files", _unused_files, on_store, shown)

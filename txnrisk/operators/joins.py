@@ -27,19 +27,20 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     The planner sizes such a table by its unfiltered files, and would shuffle the ledger to meet a short list.
     """
-    return F.broadcast(keys) if not is_small(keys) and _are_few(keys) else keys
+    return F.broadcast(keys) if not is_small(keys) and keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """At least those rows of `history` whose key occurs in `batch`.
+    """At least those rows of `history` whose key occurs in `batch`, cut down by whatever is cheap.
 
-    A long history is filtered against a short batch while it is scanned, so that the rest is never shuffled. In any
-    other case filtering would cost as much as it saves, and the history is returned whole.
+    The batch's range of keys reaches the scan, which skips nearly all of a history of rising ids. A short batch is
+    also broadcast, so that the rest of a long history is never shuffled.
     """
-    keys = batch.select(key)
-    if is_small(history) or not _are_few(keys):
+    if is_small(history):
         return history
-    return history.join(F.broadcast(keys), key, "left_semi")
+    count, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi") if count <= MAX_BROADCAST_KEYS else in_range
 
 
 def not_yet_in(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -50,7 +51,3 @@ def not_yet_in(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `parts`, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _are_few(keys: DataFrame) -> bool:
-    return keys.count() <= MAX_BROADCAST_KEYS

@@ -29,7 +29,7 @@ def append_rows(
     Raises `ConstraintViolation`, and stores nothing, if any value, unique key or link to a parent is unsound.
     """
     if unknown := sorted(set(rows.columns) - set(table.columns)):
-        raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
+        raise ConstraintViolation(f"{table.name} has no column {', '.join(unknown)}")
     with store.change() as change:
         offered = materialize(_completed(change, table, rows, now, user), "offered-rows")
         require_none(constraints.check_rows(offered, table), f"{table.name}: invalid values")

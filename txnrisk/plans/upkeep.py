@@ -1,17 +1,24 @@
 """Keeping a store's files in shape."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.sources.files import file_name
 from txnrisk.sources.schemas import Table
 from txnrisk.sources.store import Store, Writable
 from txnrisk.sources.tables import literal_rows
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 
 def compact(store: Writable, table: Table) -> None:
-    """Rewrite a table that many small appends have splintered into evenly sized files."""
+    """Merge the small files that appends have left in a table. Large files, and tables written in one go, stay."""
     with store.change() as change:
-        change.replace(table, change.read(table).hint("rebalance", *filter(None, [table.partition_by])))
+        paths = change.paths(table)
+        if len(paths) > 1:
+            small = _list_files(change.spark, paths).where(F.col("bytes") < SMALL_FILE_BYTES)
+            names = {name for (name,) in small.select("name").collect()}
+            change.rewrite_files(table, names, lambda rows: rows.hint("rebalance"))
 
 
 def unused_files(store: Store) -> DataFrame:
@@ -23,12 +30,11 @@ def unused_files(store: Store) -> DataFrame:
     snapshot = store.snapshot()
     in_use = (file for name in snapshot.tables for file in snapshot.read(snapshot.table(name)).inputFiles())
     # A file name holds the id of the write that made it, so it tells versions apart.
-    names = literal_rows(store.spark, {(file.rpartition("/")[2],) for file in in_use}, "name string")
-    reader = store.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    on_disk = reader.load(store.root).select(
-        "path",
-        F.col("length").alias("bytes"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("_metadata.file_name").alias("name"),
-    )
-    return on_disk.join(names, "name", "left_anti").drop("name")
+    names = literal_rows(store.spark, {(file_name(file),) for file in in_use}, "name string")
+    return _list_files(store.spark, [store.root]).join(names, "name", "left_anti").drop("name")
+
+
+def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    files = reader.load(paths).select("path", "length", "modificationTime", "_metadata.file_name")
+    return files.toDF("path", "bytes", "written_at", "name")

@@ -40,7 +40,9 @@ def decide_statements(
         lookup(valid, claimed, "transaction_id"),
     ]
     duplicate = _rejections([_blame(rows, "transaction_id: duplicate") for rows in repeats], DUPLICATE)
-    return feed.distinct().join(invalid.union(duplicate), "statement_id", "left").fillna({"outcome": ACCEPTED})
+    rejections = invalid.union(duplicate).withColumnRenamed("statement_id", "rejected")
+    decided = feed.distinct().join(rejections, F.col("statement_id").eqNullSafe(F.col("rejected")), "left")
+    return decided.drop("rejected").fillna({"outcome": ACCEPTED})
 
 
 def _blame(rows: DataFrame, fault: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+def file_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 class Location:
     """A file or folder on one of the cluster's file systems."""
 
@@ -27,6 +31,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
 from txnrisk.session import prepare
-from txnrisk.sources.files import Location, OwnFolder
+from txnrisk.sources.files import Location, OwnFolder, file_name
 from txnrisk.sources.schemas import STORED_TABLES, Table, plain
 from txnrisk.sources.scratch import scratch_folder, scratch_scope
 from txnrisk.sources.tables import read_parquet, table_path
@@ -137,8 +137,12 @@ class Change:
         """A job that is handed a change instead of a store takes part in it, so jobs can be published together."""
         yield self
 
+    def paths(self, table: Table) -> list[str]:
+        self._used.add(table.name)
+        return self._applied_to(self._base).paths(table)
+
     def read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, table, *self._paths(table))
+        return read_parquet(self.spark, table, *self.paths(table))
 
     def mark(self, name: str, default: Any = None) -> Any:
         return self._applied_to(self._base).marks.get(name, default)
@@ -163,7 +167,7 @@ class Change:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, unchecked, and return them as written."""
         path = self._write(table, rows)
-        self.attach(table, [*self._paths(table), path])
+        self.attach(table, [*self.paths(table), path])
         return read_parquet(self.spark, table, path)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -177,16 +181,16 @@ class Change:
         path = self._write(table, rows)
         written = read_parquet(self.spark, table, path)
         self.delete_keys(table, written.select(*table.key))
-        self.attach(table, [*self._paths(table), path])
+        self.attach(table, [*self.paths(table), path])
         return written
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Remove the rows for which `condition` is true; those for which it is null stay."""
-        self._rewrite(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+        self._delete(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def delete_matching(self, table: Table, targets: DataFrame, matches: Column) -> None:
         """Remove the rows that join to `targets` on `matches`."""
-        self._rewrite(
+        self._delete(
             table,
             lambda rows: rows.join(targets, matches, "left_semi"),
             lambda rows: rows.join(targets, matches, "left_anti"),
@@ -198,6 +202,16 @@ class Change:
         agree = all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
         self.delete_matching(table, targets, agree)
 
+    def rewrite_files(self, table: Table, names: set[str], transform: RowFilter) -> None:
+        """Replace the table's files of these names by what `transform` makes of their rows."""
+        files = self.read(table).inputFiles()
+        if chosen := [unquote(file) for file in files if file_name(file) in names]:
+            rewritten = self._write(table, transform(read_parquet(self.spark, table, *chosen)))
+            self.attach(table, [*sorted(set(map(unquote, files)) - set(chosen)), rewritten])
+
+    def written_tables(self) -> list[Table]:
+        return [self._applied_to(self._base).table(name) for name in self._tables]
+
     def commit(self) -> None:
         """Publish on top of the latest version, provided that no table used here has changed in the meantime."""
         while self._tables or self._marks:
@@ -218,21 +232,14 @@ class Change:
         tables, marks = ({}, {}) if self._from_scratch else (base.tables, base.marks)
         return Snapshot(self.spark, base.version + 1, tables | self._tables, marks | self._marks)
 
-    def _paths(self, table: Table) -> list[str]:
-        self._used.add(table.name)
-        return self._applied_to(self._base).paths(table)
-
-    def _rewrite(self, table: Table, doomed: RowFilter, surviving: RowFilter) -> None:
-        """Replace the files that hold doomed rows by their surviving rows. All other files stay as they are."""
+    def _delete(self, table: Table, doomed: RowFilter, surviving: RowFilter) -> None:
+        """Rewrite only the files that hold doomed rows."""
         stored = self.read(table)
-        files = affected = stored.inputFiles()
-        if len(files) > 1:
+        names = set(map(file_name, stored.inputFiles()))
+        if len(names) > 1:
             hits = doomed(stored.withColumn("_file", F.col("_metadata.file_name")))
             names = {name for (name,) in hits.select("_file").distinct().collect()}
-            affected = [file for file in files if file.rpartition("/")[2] in names]
-        if affected:
-            rewritten = self._write(table, surviving(read_parquet(self.spark, table, *map(unquote, affected))))
-            self.attach(table, [*map(unquote, sorted(set(files) - set(affected))), rewritten])
+        self.rewrite_files(table, names, surviving)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = self.new_folder(table)

@@ -8,14 +8,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnrisk.session import prepare
+from txnrisk.sources.files import Location
 from txnrisk.sources.schemas import Table
 
 
+class MissingColumns(ValueError):
+    """An input lacks columns of the table that it was given for."""
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where an input folder keeps a table: `<name>.parquet`, one file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def require_columns(spark: SparkSession, table: Table, path: str) -> None:
+    """Refuse a wrong file, whose missing columns the declared schema would silently read as null."""
+    if missing := sorted(set(table.columns) - set(spark.read.parquet(path).columns)):
+        raise MissingColumns(f"{path} is no {table.name}: it lacks {', '.join(missing)}")
+
+
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """The rows of `table` under `paths`; without paths, the empty table."""
     if not paths:
@@ -36,9 +47,10 @@ def stream_parquet(spark: SparkSession, table: Table, path: str, files_per_batch
     reader = prepare(spark).readStream.schema(table.ddl)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a single file only when it is spelled as a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Location(spark, path).is_file():
+        # The file source accepts a single file only when it is spelled as a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

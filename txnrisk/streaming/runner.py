@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.plans.upkeep import compact
 from txnrisk.sources.store import Change, Store
 
 
@@ -13,11 +14,13 @@ from txnrisk.sources.store import Change, Store
 class Progress:
     """Where a stream keeps its checkpoint, and how it is paced.
 
-    With an `interval` such as '30 seconds' it runs until it is stopped; without, until it has caught up.
+    With an `interval` such as '30 seconds' it runs until it is stopped; without, until it has caught up. Every
+    `compact_every` batches, it merges the small files of the tables that it writes.
     """
 
     folder: str
     interval: str | None = None
+    compact_every: int = 25
 
 
 def start_stream(
@@ -35,6 +38,9 @@ def start_stream(
             if batch_id > change.mark(mark, -1):
                 apply(change, batch)
                 change.set_mark(mark, batch_id)
+                if (batch_id + 1) % progress.compact_every == 0:
+                    for table in change.written_tables():
+                        compact(change, table)
             else:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
