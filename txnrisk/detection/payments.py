@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import broadcast_if_few, narrowed_to
 from txnrisk.operators.ranking import top_rows
+from txnrisk.operators.slicing import HotKeys, find_hot_keys
 
 PAYMENT_COLUMNS = ("transaction_id", "account_id", "merchant_id", "amount", "txn_time", "location_city")
 
@@ -21,6 +22,11 @@ def payments_of(txns: DataFrame) -> DataFrame:
     return successful(txns).select(*PAYMENT_COLUMNS)
 
 
+def busy_accounts(txns: DataFrame) -> HotKeys:
+    """The accounts whose payments must be sliced. Finding them on the bare ledger saves repeating later joins."""
+    return find_hot_keys(successful(txns), ["account_id"])
+
+
 def with_watchlist(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add `on_watchlist`: true at a flagged merchant, otherwise null."""
     watchlist = broadcast_if_few(merchants.where("is_flagged").select("merchant_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions
 from txnrisk.detection.definitions import Rule, with_features
-from txnrisk.detection.payments import TIME_ORDER, payments_of, successful, with_watchlist
+from txnrisk.detection.payments import TIME_ORDER, busy_accounts, payments_of, successful, with_watchlist
 from txnrisk.functions.columns import any_of
 from txnrisk.operators.sizing import reusable
 from txnrisk.operators.slicing import HotKeys, find_hot_keys
@@ -48,7 +48,7 @@ def geographic_impossibility_adjacent(txns: DataFrame, config: RiskConfig = STAN
 
 def flagged_merchant_repeat(txns: DataFrame, merchants: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
     """Payments to watchlisted merchants when the account has more than two, to any of them, in seven days."""
-    return _watchlist_hits(txns, merchants, [definitions.watchlist_repeat(config)])
+    return rule_hits(with_watchlist(payments_of(txns), merchants), [definitions.watchlist_repeat(config)])
 
 
 def dormant_account_spike(txns: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
@@ -71,7 +71,7 @@ def all_rule_hits(txns: DataFrame, merchants: DataFrame, config: RiskConfig = ST
         definitions.dormancy(config),
         definitions.round_amounts(config),
     ]
-    return _watchlist_hits(txns, merchants, rules)
+    return rule_hits(with_watchlist(payments_of(txns), merchants), rules, busy_accounts(txns))
 
 
 def rule_hits(payments: DataFrame, rules: Sequence[Rule], hot: HotKeys | None = None) -> DataFrame:
@@ -105,8 +105,3 @@ def city_conflicts(txns: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
     counted = with_figures(counted, by_city, TIME_ORDER, {"same_city": nearby}, find_hot_keys(located, by_city))
     conflicts = F.col("anywhere") - F.col("same_city")
     return counted.where(conflicts > 0).select(*located.columns, conflicts.alias("conflicts"))
-
-
-def _watchlist_hits(txns: DataFrame, merchants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    payments = payments_of(txns)
-    return rule_hits(with_watchlist(payments, merchants), rules, find_hot_keys(payments, ["account_id"]))

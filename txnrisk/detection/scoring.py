@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions
 from txnrisk.detection.definitions import Rule, explain, with_features
-from txnrisk.detection.payments import payments_of, with_watchlist
+from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
 from txnrisk.functions.clock import instant
 from txnrisk.functions.columns import computed_once, sum_of
 from txnrisk.operators.joins import broadcast_if_few, lookup
-from txnrisk.operators.slicing import HotKeys, find_hot_keys
+from txnrisk.operators.slicing import HotKeys
 
 FEATURE_COLUMNS = (
     "txn_count_10m",
@@ -40,10 +40,6 @@ def scoring_rules(config: RiskConfig = STANDARD) -> list[Rule]:
     return [define(config) for define in _RULE_BY_SCORE_COLUMN.values()]
 
 
-def busy_accounts(txns: DataFrame) -> HotKeys:
-    return find_hot_keys(payments_of(txns), ["account_id"])
-
-
 def risk_features(
     txns: DataFrame,
     merchants: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup, union_all
+from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import last_serial
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FRAUD_FLAGS, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
@@ -85,4 +86,4 @@ def delete_customers(store: Writable, requests: DataFrame) -> DataFrame:
 
 def _delete_flags(change: Change, payments: DataFrame) -> None:
     last_serial(change, FRAUD_FLAGS)
-    change.delete_keys(FRAUD_FLAGS, payments.select("transaction_id"))
+    change.delete_keys(FRAUD_FLAGS, reusable(payments.select("transaction_id"), "purged-ids"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import all_of
 from txnrisk.functions.numbers import MONEY_TOTAL, SCORE_MEAN
 from txnrisk.operators.joins import not_yet_in
+from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import require_none
 from txnrisk.quality.constraints import check_unique
 from txnrisk.reports.flags import by_month_and_category, flag_totals, monthly_fraud_summary, with_average_score
@@ -56,7 +57,7 @@ class RunningSummary:
         sums = [field.name for field in _SUMS]
         with store.change() as change:
             new = not_yet_in(change.read(self.counted), flags, "flag_id")
-            new = new.select("flag_id", "transaction_id", "risk_score", "flagged_at").distinct()
+            new = reusable(new.select("flag_id", "transaction_id", "risk_score", "flagged_at").distinct(), "new-flags")
             added = flag_totals(new, change.read(TXNS), change.read(MERCHANTS), self.group_by())
             both = added.withColumn("touched", F.lit(True)).unionByName(change.read(self.totals), True)
             merged = both.groupBy(*self.totals.key).agg(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.definitions import with_features
-from txnrisk.detection.payments import payments_of, with_watchlist
-from txnrisk.detection.scoring import busy_accounts, score_transactions, scoring_rules
+from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
+from txnrisk.detection.scoring import score_transactions, scoring_rules
 from txnrisk.functions.clock import DAY, HOUR, MINUTE, instant, micros
 from txnrisk.functions.keys import stable_uuid
 from txnrisk.functions.numbers import MONEY

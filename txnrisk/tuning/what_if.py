@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions, scoring
 from txnrisk.detection.definitions import with_features
-from txnrisk.detection.payments import payments_of
+from txnrisk.detection.payments import busy_accounts, payments_of
 from txnrisk.operators.joins import broadcast_if_few
 
 
@@ -36,7 +36,7 @@ def watchlist_what_if(txns: DataFrame, merchants: DataFrame, category: str, conf
     )
     wider_rule = definitions.watchlist_repeat(config, listed="on_wider_list", count="wider_count")
     payments = payments_of(txns).join(broadcast_if_few(widened), "merchant_id", "left")
-    features = with_features(payments, [*scoring.scoring_rules(config), wider_rule], scoring.busy_accounts(txns))
+    features = with_features(payments, [*scoring.scoring_rules(config), wider_rule], busy_accounts(txns))
     compared = scoring.score_transactions(features, config).select(
         "transaction_id",
         "account_id",
