@@ -24,19 +24,20 @@ def rescore(payments: DataFrame, since: DataFrame, merchants: DataFrame, config:
     No rule looks ahead in time, so earlier payments and other accounts keep their scores. Of a busy account's older
     history only the few rows that a rule can still reach are shuffled. Further columns of `payments` are kept.
     """
-    touched = payments.join(since, "account_id")
-    hot = find_hot_keys(payments, ["account_id"])
-    if hot:
-        ordinary, busy = hot.split(touched)
-        busy = materialize(_within_reach(busy, config), "within-reach")
-        touched, hot = ordinary.unionByName(busy), find_hot_keys(busy, ["account_id"])
-    features = with_features(with_watchlist(touched, merchants), scoring_rules(config), hot)
+    if hot := find_hot_keys(payments, ["account_id"]):
+        (ordinary, busy), (_, busy_since) = hot.split(payments), hot.split(since)
+        busy = materialize(_within_reach(busy, busy_since, config), "within-reach")
+        payments, hot = ordinary.unionByName(busy), find_hot_keys(busy, ["account_id"])
+    touched = with_watchlist(payments.join(since, "account_id"), merchants)
+    features = with_features(touched, scoring_rules(config), hot)
     return score_transactions(features.where("txn_time >= since").drop("since"), config)
 
 
-def _within_reach(payments: DataFrame, config: RiskConfig) -> DataFrame:
+def _within_reach(busy: DataFrame, busy_since: DataFrame, config: RiskConfig) -> DataFrame:
+    """`busy_since` has one row for each busy account, and their number is bounded."""
+    payments = busy.join(F.broadcast(busy_since), "account_id")
     longest_span = max(config.velocity_span, config.watchlist_span, config.round_span)
     in_a_span = F.col("txn_time") >= shifted("since", -longest_span)
     newest_first = [F.desc(name) for name in TIME_ORDER]
     last_before = top_rows(payments.where(~in_a_span), "account_id", newest_first, config.amount_lookback)
-    return payments.where(in_a_span).unionByName(last_before)
+    return payments.where(in_a_span).unionByName(last_before).drop("since")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup, union_all
 from txnrisk.operators.sizing import reusable
-from txnrisk.plans.inserts import last_serial
+from txnrisk.plans.inserts import reserve_used_keys
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FRAUD_FLAGS, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Snapshot, Writable
@@ -78,12 +78,12 @@ def delete_customers(store: Writable, requests: DataFrame) -> DataFrame:
         removed = F.when(outcome == "deleted", F.col("accounts")).otherwise(0)
         decisions = change.append(ERASURE_LOG, cases.withColumns({"outcome": outcome, "accounts_deleted": removed}))
         erased = decisions.where("outcome = 'deleted'").select("customer_id")
-        last_serial(change, ACCOUNTS)
+        reserve_used_keys(change, ACCOUNTS)
         change.delete_keys(ACCOUNTS, erased)
         change.delete_keys(CUSTOMERS, erased)
         return decisions
 
 
 def _delete_flags(change: Change, payments: DataFrame) -> None:
-    last_serial(change, FRAUD_FLAGS)
+    reserve_used_keys(change, FRAUD_FLAGS)
     change.delete_keys(FRAUD_FLAGS, reusable(payments.select("transaction_id"), "purged-ids"))

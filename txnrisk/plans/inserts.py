@@ -55,11 +55,13 @@ def append_derived(change: Change, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def last_serial(change: Change, table: Table) -> int:
-    """The highest serial key that `table` has had. Call it before deleting rows, so that their keys are not reused."""
-    mark = f"serial:{table.name}"
-    highest = max(change.mark(mark, 0), highest_key(change.read(table), table))
-    change.set_mark(mark, highest)
-    return highest
+    """The highest serial key that `table` has ever had."""
+    return max(change.mark(f"serial:{table.name}", 0), highest_key(change.read(table), table))
+
+
+def reserve_used_keys(change: Change, table: Table) -> None:
+    """To be called before rows are deleted, so that their serial keys are never handed out again."""
+    change.set_mark(f"serial:{table.name}", last_serial(change, table))
 
 
 def require_none(findings: DataFrame, problem: str) -> None:

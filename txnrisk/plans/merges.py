@@ -1,11 +1,14 @@
-"""Bringing stored tables up to date from their change feeds. The latest change to a row wins."""
+"""Bringing stored tables up to date from their change feeds.
+
+The latest of the given changes to a row wins, so a feed that delivers out of order must be passed whole each time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ranking import latest_rows
 from txnrisk.operators.sizing import reusable
-from txnrisk.plans.inserts import last_serial
+from txnrisk.plans.inserts import reserve_used_keys
 from txnrisk.sources.schemas import ACCOUNTS, FRAUD_FLAGS
 from txnrisk.sources.store import Writable
 
@@ -25,6 +28,6 @@ def merge_account_changes(store: Writable, changes: DataFrame) -> None:
     with store.change() as change:
         latest = latest_rows(usable, "account_id", "change_id").select("account_id", "op", "new_row.*")
         latest = reusable(latest, "latest-changes")
-        last_serial(change, ACCOUNTS)
+        reserve_used_keys(change, ACCOUNTS)
         change.delete_keys(ACCOUNTS, latest.select("account_id"))
         change.append(ACCOUNTS, latest.where(~deletes))

@@ -9,13 +9,24 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where one side's partitions turn out small, hashing it beats sorting both sides by long text keys.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Passes and batches repeat the same stages; without stage numbers in it, their generated code is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A JSON object that repeats a key is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Preferences that would be intrusive in a session that is shared with other work.
+OWN_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state has no watermark to bound it, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # One batch of a stream generates more classes than the default cache of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down the building of large plans.
@@ -23,9 +34,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_SETTINGS` to a session, leaving alone any that its owner has set."""
-    for name, value in RUNTIME_SETTINGS.items():
+def prepare(spark: SparkSession, settings: dict[str, str] = RUNTIME_SETTINGS) -> SparkSession:
+    """Apply settings to a running session, leaving alone any that its owner has set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -33,4 +44,5 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "txnrisk", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its sizing come from `settings` or from spark-submit."""
-    return prepare(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    return prepare(spark, RUNTIME_SETTINGS | OWN_SESSION_SETTINGS)

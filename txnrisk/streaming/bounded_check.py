@@ -95,5 +95,6 @@ def _clocks(batch: DataFrame, earlier_clock: int) -> DataFrame:
     """Each statement's `clock`: the latest arrival of all feed rows up to and including it."""
     arrivals = batch.groupBy("statement_id").agg(F.max(F.unix_micros("received_at")).alias("arrived"))
     latest = Running(F.max, F.greatest("arrived", F.lit(earlier_clock)))
+    # The feed is one key here, and like any busy key it is sliced when a batch has many statements.
     whole_feed = arrivals.withColumn("feed", F.lit(0))
     return with_figures(whole_feed, ["feed"], ["statement_id"], {"clock": latest}).select("statement_id", "clock")
