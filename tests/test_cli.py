@@ -1,6 +1,7 @@
 import pytest
 
 from txnrisk import cli
+from txnrisk.plans.scores import RISK_SCORES
 from txnrisk.plans.summaries import FRAUD_SUMMARY
 from txnrisk.sources.schemas import TXNS
 from txnrisk.sources.store import Store
@@ -26,7 +27,7 @@ def test_the_nightly_run(spark, store, awkward_bank, tmp_path):
     [("merge-accounts", "accounts", "plans/merged_accounts"), ("stream-queue", "live_queue", "streaming/live_queue")],
 )
 def test_what_a_job_stores_can_be_read_with_sql(spark, store, awkward_bank, tmp_path, command, table, statement):
-    feeds = [table_path(awkward_bank, feed) for feed in (cli.BATCH_JOBS | cli.STREAMS)[command][1]]
+    feeds = [table_path(awkward_bank, feed) for feed in (cli.BATCH_JOBS | cli.STREAMS)[command].feeds]
     progress = ["--progress", f"{tmp_path}/p"] if command in cli.STREAMS else []
     assert cli.main([command, store, *feeds, *progress]) == 0
     assert cli.main(["sql", store, f"SELECT * FROM {table}", "--output", f"{tmp_path}/out"]) == 0
@@ -55,3 +56,19 @@ def test_wrong_and_missing_inputs_are_errors(spark, store, awkward_bank, tmp_pat
     assert "txns has no column" in capsys.readouterr().err
     assert cli.main(["stream-audit", store, f"{tmp_path}/typo", "--progress", f"{tmp_path}/p"]) == 1
     assert Store.open(spark, store).snapshot().version == 1
+
+
+def test_a_rules_file_changes_the_policy(spark, store, tmp_path):
+    policy = tmp_path / "policy.toml"
+    policy.write_text("velocity_span = {days = 900}\nvelocity_max_count = 0\nvelocity_points = 77")
+    assert cli.main(["store-scores", store, "--rules", str(policy)]) == 0
+    assert Store.open(spark, store).read(RISK_SCORES).agg({"total_risk_score": "min"}).first()[0] == 77
+
+
+@pytest.mark.parametrize("text", ["velocity_span = 10", "velocity_points = -1", "round_unit = 0", "speed = 3"])
+def test_an_unsound_rules_file_is_refused(tmp_path, capsys, text):
+    policy = tmp_path / "policy.toml"
+    policy.write_text(text)
+    with pytest.raises(SystemExit):
+        cli.main(["scan", "anywhere", "--rules", str(policy)])
+    assert text.split()[0] in capsys.readouterr().err

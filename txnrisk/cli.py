@@ -1,16 +1,19 @@
 """Run a job on a store, start a stream, or try out a named query."""
 
 import argparse
+import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.catalog import named_queries
+from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.functions.clock import as_utc
 from txnrisk.plans import erasure, inserts, intake, layout, scan, scores, setup, upkeep
 from txnrisk.plans.auditing import apply_account_changes
@@ -46,6 +49,10 @@ class Job(NamedTuple):
     feeds: list[Table]
     purpose: str
 
+    @property
+    def applies_rules(self) -> bool:
+        return "config" in inspect.signature(self.run).parameters
+
 
 BATCH_JOBS = {
     "load-signups": Job(intake.load_master_feed, [MASTER_FEED], "Load JSON sign-ups, logging each in signup_log."),
@@ -102,26 +109,27 @@ def _insert(spark: SparkSession, arguments: Namespace) -> None:
     """Insert Parquet rows as one statement, with defaults and constraints. Payments get the arrival check too."""
     store, rows = Store.open(spark, arguments.store), spark.read.parquet(arguments.rows)
     if arguments.table == TXNS.name:
-        inserts.insert_transactions(store, rows, arguments.at)
+        inserts.insert_transactions(store, rows, arguments.at, arguments.rules)
     else:
         inserts.append_rows(store, STORED_TABLES[arguments.table], rows, arguments.at)
 
 
 def _flag(spark: SparkSession, arguments: Namespace) -> None:
     """Flag every high-risk payment that has no flag, with reviewed payments left in the history."""
-    print(f"{scan.flag_high_risk(Store.open(spark, arguments.store), arguments.at).count()} new flags")
+    flags = scan.flag_high_risk(Store.open(spark, arguments.store), arguments.at, arguments.rules)
+    print(f"{flags.count()} new flags")
 
 
 def _scan(spark: SparkSession, arguments: Namespace) -> None:
     """Run and log the batch scan."""
-    result = scan.run_fraud_scan(Store.open(spark, arguments.store), arguments.at)
+    result = scan.run_fraud_scan(Store.open(spark, arguments.store), arguments.at, arguments.rules)
     print(f"scan {result.record.scan_id}: {result.record.status}, {result.record.rows_inserted} new flags")
     result.raise_if_failed()
 
 
 def _nightly(spark: SparkSession, arguments: Namespace) -> None:
     """Merge reviews, take in payments, scan and refresh the summary. To resume, pass the same --at again."""
-    nightly_run(Store.open(spark, arguments.store), arguments.feeds, arguments.progress, arguments.at)
+    nightly_run(Store.open(spark, arguments.store), arguments.feeds, arguments.progress, arguments.at, arguments.rules)
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -137,7 +145,7 @@ def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over the store's tables and report views."""
-    setup.register_views(Store.open(spark, arguments.store))
+    setup.register_views(Store.open(spark, arguments.store), arguments.rules)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -151,14 +159,18 @@ def _batch_job(spark: SparkSession, arguments: Namespace) -> None:
     paths = {feed: getattr(arguments, feed.name) for feed in job.feeds}
     for feed, path in paths.items():
         require_columns(spark, feed, path)
-    job.run(store, *(read_parquet(spark, feed, path) for feed, path in paths.items()))
+    job.run(store, *(read_parquet(spark, feed, path) for feed, path in paths.items()), **_policy(arguments))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     job, store = STREAMS[arguments.command], Store.open(spark, arguments.store)
     paths = {feed: getattr(arguments, feed.name) for feed in job.feeds}
     sources = [stream_parquet(spark, feed, path, arguments.files_per_batch) for feed, path in paths.items()]
-    job.run(*sources, store, Progress(arguments.progress, arguments.interval)).awaitTermination()
+    job.run(*sources, store, Progress(arguments.progress, arguments.interval), **_policy(arguments)).awaitTermination()
+
+
+def _policy(arguments: Namespace) -> dict[str, RiskConfig]:
+    return {"config": arguments.rules} if "rules" in arguments else {}
 
 
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
@@ -172,9 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    on_store, timed, shown, paced = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    on_store, timed, ruled, shown, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     on_store.add_argument("store", help="the store's root folder")
     timed.add_argument("--at", type=timestamp, default=datetime.now(UTC), help="run time in ISO 8601; now by default")
+    ruled.add_argument("--rules", type=rules_file, default=STANDARD, help="TOML file of limits and points to change")
     shown.add_argument("--output", help="write all rows to this new Parquet folder")
     shown.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --output")
     paced.add_argument("--progress", required=True, help="the stream's checkpoint folder")
@@ -190,23 +203,23 @@ def _parser() -> argparse.ArgumentParser:
     content = add("create", _create, on_store, timed).add_mutually_exclusive_group()
     content.add_argument("--input", help="folder that holds the seven tables as <name>.parquet")
     content.add_argument("--invent", type=int, metavar="SCALE", help="generate SCALE times 500 payments")
-    insert = add("insert", _insert, on_store, timed)
+    insert = add("insert", _insert, on_store, timed, ruled)
     insert.add_argument("table", choices=STORED_TABLES)
     insert.add_argument("rows", help="Parquet file or folder")
-    add("flag", _flag, on_store, timed)
-    add("scan", _scan, on_store, timed)
-    nightly = add("nightly", _nightly, on_store)
+    add("flag", _flag, on_store, timed, ruled)
+    add("scan", _scan, on_store, timed, ruled)
+    nightly = add("nightly", _nightly, on_store, ruled)
     nightly.add_argument("feeds", help="folder that holds flag_reviews.parquet and txn_feed.parquet")
     nightly.add_argument("--progress", required=True, help="the payment stream's checkpoint folder")
     nightly.add_argument("--at", type=timestamp, required=True, help="run time in ISO 8601")
     for jobs, run, parents in ((BATCH_JOBS, _batch_job, [on_store]), (STREAMS, _stream, [on_store, paced])):
         for name, job in jobs.items():
-            command = add(name, run, *parents, purpose=job.purpose)
+            command = add(name, run, *parents, *([ruled] if job.applies_rules else []), purpose=job.purpose)
             for feed in job.feeds:
                 command.add_argument(feed.name, help="Parquet file or folder")
     add("compact", _compact, on_store).add_argument("table")
     add("unused-files", _unused_files, on_store, shown)
-    add("sql", _sql, on_store, shown).add_argument("statement")
+    add("sql", _sql, on_store, ruled, shown).add_argument("statement")
     query = add("query", _query, shown)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("input", help="folder that holds the tables and feeds as <name>.parquet")
@@ -215,3 +228,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def timestamp(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
+
+
+def rules_file(path: str) -> RiskConfig:
+    try:
+        return RiskConfig.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

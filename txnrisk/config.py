@@ -1,6 +1,7 @@
 """Limits and points of the detection rules."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import timedelta
 
 
@@ -38,5 +39,19 @@ class RiskConfig:
     arrival_limit: int = 30
     score_cap: int = 100
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value, zero = getattr(self, field.name), field.type()
+            if not isinstance(value, field.type) or value < zero:
+                raise ValueError(f"{field.name} must be a non-negative {field.type.__name__}, not {value!r}")
+        if not (self.amount_lookback and self.round_unit):
+            raise ValueError("amount_lookback and round_unit must be positive")
+
+    @classmethod
+    def from_toml(cls, text: str) -> "RiskConfig":
+        """The standard policy with the changes in a TOML text. A span is written like `{minutes = 5}`."""
+        changes = tomllib.loads(text).items()
+        return cls(**{name: timedelta(**value) if isinstance(value, dict) else value for name, value in changes})
+
 
 STANDARD = RiskConfig()

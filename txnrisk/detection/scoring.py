@@ -73,9 +73,13 @@ def score_ledger(
     return score_transactions(risk_features(txns, merchants, config, hot=hot), config)
 
 
+def flagged_ids(flags: DataFrame) -> DataFrame:
+    return broadcast_if_few(flags.select("transaction_id").distinct())
+
+
 def exclude_flagged(txns: DataFrame, flags: DataFrame) -> DataFrame:
     """The rows that have none of `flags`."""
-    return lookup(txns, broadcast_if_few(flags.select("transaction_id").distinct()), "transaction_id", "left_anti")
+    return lookup(txns, flagged_ids(flags), "transaction_id", "left_anti")
 
 
 def exclude_reviewed(txns: DataFrame, flags: DataFrame) -> DataFrame:

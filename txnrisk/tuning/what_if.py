@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions, scoring
 from txnrisk.detection.definitions import with_features
-from txnrisk.detection.payments import busy_accounts, payments_of
-from txnrisk.operators.joins import broadcast_if_few
+from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
+from txnrisk.operators.joins import broadcast_if_few, lookup
 
 
 def review_effect_on_scores(
     txns: DataFrame, merchants: DataFrame, flags: DataFrame, config: RiskConfig = STANDARD
 ) -> DataFrame:
-    """The unreviewed payments that the batch scan labels differently because it drops reviewed ones from history."""
-
-    def hits(scored: DataFrame, name: str) -> DataFrame:
-        return scored.where("total_risk_score > 0").select(
-            "transaction_id",
-            "account_id",
-            F.col("total_risk_score").alias(f"{name}_score"),
-            F.col("rules_triggered").alias(f"{name}_rules"),
-        )
-
-    full = scoring.exclude_reviewed(hits(scoring.score_ledger(txns, merchants, config), "full"), flags)
-    scan = hits(scoring.score_unreviewed(txns, merchants, flags, config), "scan")
-    both = full.join(scan, ["transaction_id", "account_id"], "full").fillna(0).fillna("")
-    return both.where("full_rules != scan_rules")
+    """The unreviewed payments that the batch scan labels differently because it drops reviewed ones from history.
+
+    The second scoring runs on the output of the first, where each account's payments are together already.
+    """
+    rules, hot = scoring.scoring_rules(config), busy_accounts(txns)
+
+    def with_score(payments: DataFrame, name: str) -> DataFrame:
+        scored = scoring.score_transactions(with_features(payments, rules, hot), config)
+        total, labels = F.col("total_risk_score"), F.col("rules_triggered")
+        return scored.select(*payments.columns, total.alias(f"{name}_score"), labels.alias(f"{name}_rules"))
+
+    reviewed = scoring.flagged_ids(flags.where("reviewed")).withColumn("reviewed", F.lit(True))
+    payments = lookup(with_watchlist(payments_of(txns), merchants), reviewed, "transaction_id", "left")
+    both = with_score(with_score(payments, "full").where("reviewed IS NULL"), "scan")
+    return both.where("full_rules != scan_rules").select(
+        "transaction_id", "account_id", "full_score", "full_rules", "scan_score", "scan_rules"
+    )
 
 
 def watchlist_what_if(txns: DataFrame, merchants: DataFrame, category: str, config: RiskConfig = STANDARD) -> DataFrame:
