@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.detection.scoring import score_ledger
 from txnrisk.period import RANGE_END, RANGE_START, RUN_TIME
 from txnrisk.plans import drill, erasure, inserts, intake, layout, merges, nightly, scan, scores, setup, summaries
+from txnrisk.plans.auditing import apply_account_changes
 from txnrisk.plans.inserts import ConstraintViolation, append_rows
 from txnrisk.sources import schemas
 from txnrisk.sources.schemas import ACCOUNTS, AUDIT_LOG, CUSTOMERS, FRAUD_FLAGS, MERCHANTS, SCAN_LOG, TXNS
@@ -179,6 +180,7 @@ def test_a_scan_that_cannot_read_its_input_is_logged_and_not_raised(store, tmp_p
         (intake.load_txn_feed, schemas.TXN_FEED, [intake.STATEMENT_LOG, TXNS]),
         (merges.merge_flag_reviews, schemas.FLAG_REVIEWS, [FRAUD_FLAGS]),
         (merges.merge_account_changes, schemas.ACCOUNT_CHANGES, [ACCOUNTS]),
+        (apply_account_changes, schemas.ACCOUNT_CHANGES, [ACCOUNTS, AUDIT_LOG]),
         (erasure.purge_transactions, schemas.DELETE_REQUESTS, [FRAUD_FLAGS, TXNS]),
         (erasure.delete_customers, schemas.DELETE_REQUESTS, [ACCOUNTS, CUSTOMERS]),
     ],

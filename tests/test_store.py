@@ -1,16 +1,18 @@
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from txnrisk.plans.upkeep import compact, unused_files
-from txnrisk.sources.schemas import Table, plain
-from txnrisk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
+from txnrisk.sources.schemas import TXNS, Table, plain
+from txnrisk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from txnrisk.sources.store import ConcurrentChange, Store, StoreError
 
-from .helpers import frame, keyed
+from .helpers import NOW, frame, keyed, payment
 
 LEFT = Table("left_table", ("k",), plain(k="bigint", v="string"))
 RIGHT = Table("right_table", ("k",), LEFT.fields)
@@ -112,3 +114,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
         assert file.exists()
         assert file.is_relative_to(urlparse(shared).path)
     assert not file.parent.exists()
+
+
+def test_a_cluster_must_name_its_checkpoint_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "anything")
+
+
+def test_stored_times_have_statistics_and_other_writes_are_left_alone(spark, tmp_path):
+    append(Store(spark, str(tmp_path)), TXNS, frame(spark, TXNS, [payment("only")]))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(TXNS.columns.index("txn_time")).statistics.max == NOW
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json_values
+from txnrisk.operators.sizing import spread
 from txnrisk.sources.schemas import ACCOUNT_DETAILS, ACCOUNTS, Field
 
 UPDATE = "UPDATE"
@@ -35,7 +36,7 @@ def account_updates(audit_log: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     A field that is null, missing or ill-typed reads as null, as does every field of an unreadable image.
     """
-    entries = audit_log.where((F.col("table_name") == ACCOUNTS.name) & (F.col("operation") == UPDATE))
+    entries = spread(audit_log.where((F.col("table_name") == ACCOUNTS.name) & (F.col("operation") == UPDATE)))
     types = {field.name: field.type for field in fields}
     for side in ("old", "new"):
         entries = json_values.with_json_object(entries, side, f"{side}_data", types)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.tables import literal_rows
 
-_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.")
+_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:

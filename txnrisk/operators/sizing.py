@@ -10,6 +10,9 @@ DEFAULT_GROUP_ROWS = 250_000
 # A compressed ledger row on disk.
 _BYTES_PER_ROW = 40
 
+_BYTES_WORTH_A_TASK = 256 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that are handled in one piece. It affects speed and memory, never results."""
@@ -18,11 +21,21 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every input behind `rows` is within one group's allowance, going by file sizes and without a job."""
-    limit = max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(inputs.apply(n).stats().sizeInBytes())) <= limit for n in range(inputs.size()))
+    return _largest_input_bytes(rows) <= max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """Deterministic `rows` that will be read several times: written to scratch, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows, label)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal `rows` out ahead of costly work on each, if their input is so modest that a single task might read it."""
+    size = _largest_input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+
+
+def _largest_input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))

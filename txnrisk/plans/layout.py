@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.detection.payments import TIME_ORDER, successful
 from txnrisk.functions.clock import TICK, as_utc, instant, utc_day
 from txnrisk.operators.slicing import find_hot_keys
+from txnrisk.session import timestamps_with_statistics
 from txnrisk.sources.schemas import TXNS, Table, plain
 from txnrisk.sources.store import Store, Writable
 
@@ -51,7 +52,8 @@ def write_account_timeline(store: Store, buckets: int | None = None) -> DataFram
         folder = change.new_folder(ACCOUNT_TIMELINE)
         name = _catalog_name(folder)
         writer = arranged.write.bucketBy(buckets, "account_id").sortBy(*_TIMELINE_ORDER)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        with timestamps_with_statistics(store.spark):
+            writer.saveAsTable(name, format="parquet", path=folder)
         store.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS account_id, merchant_id, txn_time")
         change.attach(ACCOUNT_TIMELINE, [folder])
         change.set_mark(_BUCKETS, buckets)

@@ -9,6 +9,7 @@ from txnrisk.functions import json_values
 from txnrisk.functions.keys import stable_uuid
 from txnrisk.functions.numbers import MONEY
 from txnrisk.operators.joins import lookup, narrowed_to, union_all
+from txnrisk.operators.sizing import spread
 from txnrisk.quality.constraints import first_violation, list_violations, value_violation
 from txnrisk.quality.defaults import default_value
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, MERCHANTS, Field, Generated, Table
@@ -20,7 +21,7 @@ UNREADABLE, INVALID, DUPLICATE, ORPHAN, STORED = "unreadable", "invalid", "dupli
 
 def check_signups(feed: DataFrame) -> DataFrame:
     """List each line's faults as `column_name` and `violation`. An unreadable line has only that one."""
-    return list_violations(_parsed(feed, TARGETS), ["line_id"], _violations(TARGETS)).distinct()
+    return list_violations(_parsed(spread(feed), TARGETS), ["line_id"], _violations(TARGETS)).distinct()
 
 
 def valid_signups(feed: DataFrame, table: Table) -> DataFrame:
@@ -35,7 +36,8 @@ def valid_signups(feed: DataFrame, table: Table) -> DataFrame:
 
 def offered_values(feed: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
     """The named text fields of each readable line for `table`, whether or not the line is otherwise valid."""
-    lines = json_values.with_json_object(feed.where(_is_for(table)), "json", "payload", dict.fromkeys(names, "string"))
+    lines = spread(feed.where(_is_for(table)))
+    lines = json_values.with_json_object(lines, "json", "payload", dict.fromkeys(names, "string"))
     return lines.select("line_id", *(F.col(f"json.{name}.value").alias(name) for name in names)).distinct()
 
 

@@ -1,10 +1,11 @@
 """Spark settings that the jobs count on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
-    # Spark's default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Splitting a join partition that holds a very busy key is worth an extra shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where one side's partitions turn out small, hashing it beats sorting both sides by long text keys.
@@ -33,6 +34,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
 
 def prepare(spark: SparkSession, settings: dict[str, str] = RUNTIME_SETTINGS) -> SparkSession:
     """Apply settings to a running session, leaving alone any that its owner has set."""
@@ -46,3 +49,16 @@ def build_session(app_name: str = "txnrisk", settings: dict[str, str] | None = N
     """Start or join a session. The master and its sizing come from `settings` or from spark-submit."""
     spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     return prepare(spark, RUNTIME_SETTINGS | OWN_SESSION_SETTINGS)
+
+
+@contextmanager
+def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps as microseconds inside the block. Time filters can skip no files in Spark's default encoding."""
+    if spark.conf.get(_TIMESTAMP_ENCODING, None) is not None:
+        yield
+        return
+    spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_TIMESTAMP_ENCODING)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
-from txnrisk.session import prepare
+from txnrisk.session import prepare, timestamps_with_statistics
 from txnrisk.sources.files import Location, OwnFolder, file_name
 from txnrisk.sources.schemas import STORED_TABLES, Table, plain
 from txnrisk.sources.scratch import scratch_folder, scratch_scope
@@ -244,7 +244,8 @@ class Change:
     def _write(self, table: Table, rows: DataFrame) -> str:
         path = self.new_folder(table)
         declared = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
-        declared.write.parquet(path, partitionBy=table.partition_by)
+        with timestamps_with_statistics(declared.sparkSession):
+            declared.write.parquet(path, partitionBy=table.partition_by)
         return path
 
 
