@@ -99,6 +99,6 @@ def _relevant(history: DataFrame, new: DataFrame, config: RiskConfig) -> DataFra
 
 
 def _flags(features: DataFrame, flagged_at: Column, config: RiskConfig) -> DataFrame:
-    scores = {rule.label: rule.score for rule in arrival_rules(config)}
-    scored = features.withColumns({"total_risk_score": sum_of(scores.values()), "rules_triggered": explain(scores)})
+    labels = explain({rule.label: rule.score for rule in arrival_rules(config)})
+    scored = features.withColumns({"total_risk_score": arrival_score(config), "rules_triggered": labels})
     return as_flags(scored.where(fails_arrival_check(config)), flagged_at, config)

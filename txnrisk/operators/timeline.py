@@ -15,7 +15,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from txnrisk.functions.clock import micros
 from txnrisk.functions.columns import any_of
@@ -116,7 +115,7 @@ def with_figures(
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     columns = [*rows.columns, *figures]
-    if isinstance(rows.schema[order[0]].dataType, TimestampType) and _only(figures, SpanSum):
+    if _only(figures, SpanSum):
         rows, order = rows.withColumn("_micros", F.unix_micros(order[0])), ["_micros", *order[1:]]
     if not hot:
         return _whole_keys(rows, keys, order, figures).select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
 from txnrisk.functions.numbers import MONEY_TOTAL, SCORE_MEAN
-from txnrisk.operators.joins import not_yet_in
+from txnrisk.operators.joins import not_yet_in, union_all
 from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import require_none
 from txnrisk.quality.constraints import check_unique
@@ -59,7 +59,7 @@ class RunningSummary:
             new = not_yet_in(change.read(self.counted), flags, "flag_id")
             new = reusable(new.select("flag_id", "transaction_id", "risk_score", "flagged_at").distinct(), "new-flags")
             added = flag_totals(new, change.read(TXNS), change.read(MERCHANTS), self.group_by())
-            both = added.withColumn("touched", F.lit(True)).unionByName(change.read(self.totals), True)
+            both = union_all([added.withColumn("touched", F.lit(True)), change.read(self.totals)])
             merged = both.groupBy(*self.totals.key).agg(
                 F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in sums)
             )
