@@ -29,11 +29,11 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, max_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal `rows` out ahead of costly work on each, if their input is so modest that a single task might read it."""
     size = _largest_input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size <= max_bytes else rows
 
 
 def _largest_input_bytes(rows: DataFrame) -> int:
