@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import bounds_of, members_of
 from txnrisk.llm.fm_index import NO_SYMBOL, FmIndex
-from txnrisk.llm.frames import Shared, in_parallel
+from txnrisk.llm.frames import Shared, in_parallel, unpacked
 from txnrisk.llm.spans import replace_spans
 from txnrisk.llm.words import LETTERS_AND_DIGITS, Words, by_shard, split_words
 from txnrisk.sources.scratch import materialize
@@ -56,10 +56,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     Items that share an id are listed once, and one with a null id hits but is not listed. Each row of `docs` is judged
     by its text alone.
     """
-    row = F.col("row")
-    for name, value in _verdicts(rule).items():
-        row = row.withField(name, value)
-    return _searched(docs, benchmark, rule).select(row.alias("row")).select("row.*")
+    return unpacked(_searched(docs, benchmark, rule), **_verdicts(rule))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:

@@ -46,6 +46,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The fields of `row` as columns, and the `results`: each in place of a field of its name, or else after them."""
+    fields = {name: F.col("row").getField(name) for name in rows.schema["row"].dataType.names}
+    columns = {name.lower() if name.lower() in results else name: value for name, value in fields.items()} | results
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing the value once however often the body uses it, also inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

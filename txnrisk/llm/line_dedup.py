@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
 from txnrisk.llm.edit_distance import MAX_EDITS, parity_sketch, within_edits
-from txnrisk.llm.frames import let, whole_quotient
+from txnrisk.llm.frames import let, unpacked, whole_quotient
 from txnrisk.operators.joins import lookup
 from txnrisk.operators.ranking import top_rows
 from txnrisk.sources.scratch import materialize
@@ -49,17 +49,13 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     stay. A null text stays null and has no lines. Rows with a null id have no place in that order: they stay whole and
     displace nothing. Rows that share an id count as one document, and lose a line only where all of them would.
     """
-    results = {"text": F.col("text"), "n_lines": F.col("n_lines"), "n_removed": F.col("n_removed")}
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return _cleaned(docs, matching).select(row.alias("row")).select("row.*")
+    return unpacked(_cleaned(docs, matching), **{name: F.col(name) for name in ("text", "n_lines", "n_removed")})
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """`dedup_lines` without its counts, and without the documents that it leaves nothing of."""
     left = _cleaned(docs, matching).where((F.col("n_removed") == 0) | F.col("kept").isNotNull())
-    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return unpacked(left, text=F.col("text"))
 
 
 def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import sum_of
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, whole_quotient
+from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, unpacked, whole_quotient
 from txnrisk.llm.words import WORD
 from txnrisk.sources.scratch import materialize
 
@@ -57,10 +57,8 @@ class Mix:
         text = F.col("row.text")
         rest = F.element_at(F.split(text, WORD, (F.col("taken") + 1).cast("int")), -1)
         cut = F.when(F.col("taken") < F.col("size"), F.left(text, F.length(text) - F.length(rest))).otherwise(text)
-        row = F.col("row").withField("text", cut)
-        for name in ("slot", "pass_no", "taken"):
-            row = row.withField(name, F.col(name))
-        return rows.join(copies, ["key", "origin"]).select(row.alias("row")).select("row.*")
+        placing = {name: F.col(name) for name in ("slot", "pass_no", "taken")}
+        return unpacked(rows.join(copies, ["key", "origin"]), text=cut, **placing)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

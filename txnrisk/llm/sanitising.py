@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows
+from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, unpacked
 from txnrisk.llm.identifiers import KINDS, find_identifiers
 from txnrisk.llm.spans import find_matches, replace_spans, with_slicer
 from txnrisk.operators.joins import MAX_BROADCAST_KEYS, lookup
@@ -74,8 +74,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     direct = F.transform("identifiers", lambda span: _ordered(span, span.kind, span.kind))
     spanned = found.withColumn("spans", computed_once(F.sort_array(F.concat(direct, _term_spans(text, policy)))))
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    row = F.col("row").withField("spans", spans).withField("sanitised", replace_spans(text, F.col("spans")))
-    return spanned.select(computed_once(row).alias("row")).select("row.*")
+    return unpacked(spanned, spans=spans, sanitised=replace_spans(text, F.col("spans")))
 
 
 def _distinct_terms() -> Column:
