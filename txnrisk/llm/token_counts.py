@@ -95,7 +95,9 @@ class TokenCounter(dict):
         if not text:
             return 0
         marked = self._normalizer.normalize(text) if self._normalizer else f" {text}".replace(" ", SPACE_MARK)
-        return sum(map(self.__getitem__, _WORD.findall(marked)))
+        # Where even the space is unknown, a run of unknown characters can reach from one word into the next.
+        words = _WORD.findall(marked) if SPACE_MARK in self._alphabet else filter(None, [marked])
+        return sum(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> int:
         if len(self) >= _REMEMBERED_WORDS:
