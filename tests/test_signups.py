@@ -40,6 +40,10 @@ def test_balances(spark):
         "NaN": "unreadable",
         "01": "unreadable",
         "1}, {": "unreadable",
+        "1}]": "unreadable",
+        "1}] junk {": "unreadable",
+        '1}, {"_seal": ""}] {': "unreadable",
+        '1, "_seal": [{}]': 1,
     }
     assert read_field(spark, "balance", list(expected)) == expected
 

@@ -19,16 +19,17 @@ def with_json_object(rows: DataFrame, name: str, text: str, types: dict[str, str
     is null if the field is omitted, null, of another kind, malformed or too large.
     """
     members = ", ".join(f"`{field}`: variant" for field in types)
-    # The parser stops after its first value; inside brackets, anything that follows the object is noticed.
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    bracketed = F.when(closed, F.concat(F.lit("["), text, F.lit("]")))
-    objects = F.from_json(bracketed, f"array<struct<{members}>>", _STRICT)
+    # The parser stops after its first value. It reaches a seal that no text can forge only past exactly one object.
+    closed, seal = F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.md5(text)
+    bracketed = F.when(closed, F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')))
+    values = F.from_json(bracketed, f"array<struct<{members}, _seal: string>>", _STRICT)
 
     def read(raw: Column) -> Column:
         return F.when(raw.isNotNull(), F.struct(*(_read(raw[field], types[field]).alias(field) for field in types)))
 
-    parsed = rows.withColumn(name, computed_once(F.transform(objects, read)))
-    return parsed.withColumn(name, F.when(F.size(name) == 1, F.get(name, 0)))
+    sealed = (F.size(name) == 2) & (F.get(name, 1)["_seal"] == seal)
+    parsed = rows.withColumn(name, computed_once(values))
+    return parsed.withColumn(name, computed_once(F.when(sealed, F.transform(F.slice(name, 1, 1), read)[0])))
 
 
 def is_omitted(field: Column) -> Column:
