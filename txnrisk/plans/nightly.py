@@ -32,8 +32,10 @@ def nightly_run(
             merge_flag_reviews(change, read_table(store.spark, feed_dir, FLAG_REVIEWS))
             change.set_mark(_REVIEWS_MERGED, run)
 
-    feed = stream_table(store.spark, feed_dir, TXN_FEED)
-    stream_insert_check(feed, store, Progress(progress_dir), config).awaitTermination()
+    # A checkpoint skips file names that it has seen, and the next night's feed may come under the same name. So each
+    # run has its own, and the statement log skips what an earlier one has decided.
+    progress = Progress(f"{progress_dir.rstrip('/')}/{as_utc(run_time):%Y%m%dT%H%M%S.%f}")
+    stream_insert_check(stream_table(store.spark, feed_dir, TXN_FEED), store, progress, config).awaitTermination()
 
     run_fraud_scan(store, run_time, config).raise_if_failed()
     return refresh_fraud_summary(store)
