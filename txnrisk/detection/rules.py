@@ -5,6 +5,7 @@ Spans include both their ends and every payment made at the same instant.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from txnrisk.detection import definitions
 from txnrisk.detection.definitions import Rule, with_features
 from txnrisk.detection.payments import TIME_ORDER, busy_accounts, payments_of, successful, with_watchlist
 from txnrisk.functions.columns import any_of
+from txnrisk.operators.joins import union_all
 from txnrisk.operators.sizing import reusable
 from txnrisk.operators.slicing import HotKeys, find_hot_keys
 from txnrisk.operators.timeline import SpanSum, with_figures
+from txnrisk.sources.scratch import materialize
 
 HIT_COLUMNS = ("transaction_id", "account_id", "amount", "txn_time")
 
@@ -100,8 +103,14 @@ def city_conflicts(txns: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
     """
     located = successful(txns).select("transaction_id", "account_id", "txn_time", "location_city").dropna()
     nearby = SpanSum(F.lit(1), config.travel_span, ahead=config.travel_span)
-    by_city = ["account_id", "location_city"]
-    counted = with_figures(located, ["account_id"], TIME_ORDER, {"anywhere": nearby})
-    counted = with_figures(counted, by_city, TIME_ORDER, {"same_city": nearby}, find_hot_keys(located, by_city))
+
+    def count_nearby(payments: DataFrame, hot: HotKeys) -> DataFrame:
+        everywhere = with_figures(payments, ["account_id"], TIME_ORDER, {"anywhere": nearby}, hot)
+        if hot:
+            everywhere = materialize(everywhere, "nearby-payments")
+        by_city = ["account_id", "location_city"]
+        return with_figures(everywhere, by_city, TIME_ORDER, {"same_city": nearby}, None if hot else hot)
+
+    counted = union_all(starmap(count_nearby, find_hot_keys(located, ["account_id"]).parts(located)))
     conflicts = F.col("anywhere") - F.col("same_city")
     return counted.where(conflicts > 0).select(*located.columns, conflicts.alias("conflicts"))

@@ -4,7 +4,7 @@ Samples decide only where the cuts fall. Every row lands in exactly one slice, w
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ class HotKeys:
         is_hot = identity.isin(*self.values)
         return rows.where(~is_hot | identity.isNull()), rows.where(is_hot)
 
+    def parts(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
+        """The two sides of `split`, each with its own busy keys, for work of several steps that should split once."""
+        if not self:
+            return [(rows, self)]
+        ordinary, busy = self.split(rows)
+        return [(ordinary, replace(self, values=())), (busy, self)]
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count a thin sample of the key columns to find the keys with more rows than one slice should hold.
@@ -91,7 +98,9 @@ class Slices:
         return self._with_cuts(rows).withColumn(name, F.coalesce(F.array_size("_cuts"), F.lit(0))).drop("_cuts")
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._cuts), self._keys, "left")
+        cuts = self._cuts.select(F.struct(*self._keys).alias("_key"), "_cuts")
+        # Inside a struct null equals null, so a key with a null part finds its cuts too.
+        return rows.join(F.broadcast(cuts), F.struct(*self._keys) == F.col("_key"), "left").drop("_key")
 
     def _count_cuts(self, rows: DataFrame, name: str, passed: Callable[[Column], Column]) -> DataFrame:
         """Binary search, one projection per step, which keeps it inside generated code."""
