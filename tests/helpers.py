@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from txnrisk.operators import sizing
 from txnrisk.sources.store import Change
 
 NOW = datetime(2024, 6, 1, tzinfo=UTC)
@@ -32,6 +33,14 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def nothing_small(spark):
+    """Plan as for huge tables: no input counts as small, and only what the library has counted is broadcast."""
+    huge = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    with settings(spark, huge), mock.patch.object(sizing, "_BYTES_PER_ROW", -1):
+        yield
+
+
 class Interrupted(Exception):
     pass
 
@@ -40,10 +49,10 @@ def failing_write(table):
     """Within this context, a job fails as soon as it has written rows of `table`."""
     attach = Change.attach
 
-    def attach_or_fail(change, target, paths):
+    def attach_or_fail(change, target, folders):
         if target.name == table.name:
             raise Interrupted(f"interrupted at {table.name}")
-        attach(change, target, paths)
+        attach(change, target, folders)
 
     return mock.patch.object(Change, "attach", attach_or_fail)
 

@@ -1,22 +1,43 @@
 """What the batch jobs leave in the store: after success, after failure and after a rerun."""
 
-import re
 from datetime import UTC, datetime
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.detection.scoring import score_ledger
+from txnrisk.operators import joins
+from txnrisk.operators.joins import union_all
+from txnrisk.operators.sizing import GROUP_ROWS_SETTING
 from txnrisk.period import RANGE_END, RANGE_START, RUN_TIME
 from txnrisk.plans import drill, erasure, inserts, intake, layout, merges, nightly, scan, scores, setup, summaries
-from txnrisk.plans.auditing import apply_account_changes
+from txnrisk.plans.auditing import CHANGE_LOG, OVERTAKEN, accounts_with_entries, apply_account_changes
 from txnrisk.plans.inserts import ConstraintViolation, append_rows
+from txnrisk.plans.views import register_views
 from txnrisk.sources import schemas
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.schemas import ACCOUNTS, AUDIT_LOG, CUSTOMERS, FRAUD_FLAGS, MERCHANTS, SCAN_LOG, TXNS
 from txnrisk.sources.store import Store
 from txnrisk.sources.tables import read_table
 
-from .helpers import MINUTE, NOW, Interrupted, bag, failing_write, final_plan, frame, keyed, payment, records
+from .event_log import recorded
+from .helpers import (
+    DAY,
+    MINUTE,
+    NOW,
+    Interrupted,
+    bag,
+    failing_write,
+    final_plan,
+    frame,
+    keyed,
+    nothing_small,
+    payment,
+    records,
+    settings,
+    write_file,
+)
 from .plain_results import assert_matches, plain_rows
 
 
@@ -46,7 +67,7 @@ def test_a_created_store_is_empty_and_a_loaded_one_equals_its_input(spark, store
 
 def test_sql_users_see_the_reports(spark, store, awkward_bank):
     summaries.refresh_fraud_summary(store)
-    views = [name for name in setup.register_views(store) if name.startswith("v_")]
+    views = [name for name in register_views(store).names if name.startswith("v_")]
     assert len(views) == 4
     for view in views:
         assert_matches(spark.sql(f"SELECT * FROM {view}"), awkward_bank, f"reports/{view.removeprefix('v_')}")
@@ -168,7 +189,7 @@ def test_the_scan_log_is_truthful_through_failure_retry_and_rerun(store, given,
 
 def test_a_scan_that_cannot_read_its_input_is_logged_and_not_raised(store, tmp_path):
     with store.change() as change:
-        change.attach(MERCHANTS, [str(tmp_path / "lost")])
+        change.attach(MERCHANTS, [Folder(str(tmp_path / "lost"))])
     record = scan.run_fraud_scan(store).record
     assert (record.status, record.rows_inserted) == ("FAILED", 0)
     assert "lost" in keyed(store.read(SCAN_LOG), "scan_id", "error_message")[record.scan_id]
@@ -247,30 +268,34 @@ def test_updated_scores_equal_scoring_everything(store, given, group_limit):
 
 def test_the_timeline_holds_the_successful_payments_and_a_rerun_replaces_it(store, given, group_limit):
     layout.write_account_timeline(store, buckets=3)
-    assert bag(layout.write_account_timeline(store, buckets=4)) == bag(given(TXNS).where("status = 'success'"))
+    layout.write_account_timeline(store, buckets=4)
+    assert bag(union_all(layout.payments_by_account(store))) == bag(given(TXNS).where("status = 'success'"))
 
 
 def test_scoring_the_timeline_needs_no_shuffle_even_in_a_new_catalog(spark, store, given):
     known = {table.name for table in spark.catalog.listTables()}
-    rows = layout.write_account_timeline(store).count()
+    layout.write_account_timeline(store)
+    rows = given(TXNS).where("status = 'success'").count()
     (name,) = {table.name for table in spark.catalog.listTables()} - known
     assert f"{rows} rows" in spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Statistics'").first().data_type
     spark.sql(f"DROP TABLE {name}")
-    assert "Exchange hashpartitioning" not in final_plan(score_ledger(layout.account_timeline(store), given(MERCHANTS)))
+    (timeline,) = layout.payments_by_account(store)
+    assert "Exchange hashpartitioning" not in final_plan(score_ledger(timeline, given(MERCHANTS)))
 
 
 def test_time_ranges_read_only_their_days_and_adjoin(store, given):
-    ledger = layout.write_daily_ledger(store)
-    plan = final_plan(layout.transactions_between(ledger, RANGE_START, RANGE_END))
-    assert re.search(r"PartitionFilters: \[[^]]* >= 2025-03-10[^]]* <= 2025-04-09", plan)
+    layout.write_daily_ledger(store)
+    read = {file.rpartition("/")[0] for file in layout.transactions_between(store, RANGE_START, RANGE_END).inputFiles()}
+    days = {time.date() for (time,) in bag(given(TXNS), "txn_time")}
+    assert 0 < len(read) == sum(RANGE_START.date() <= day <= RANGE_END.date() for day in days) < len(days)
     first, last = datetime(2020, 1, 1, tzinfo=UTC), datetime(2030, 1, 1, tzinfo=UTC)
-    earlier = layout.transactions_between(ledger, first, RANGE_START)
-    later = layout.transactions_between(ledger, RANGE_START, last)
+    earlier = layout.transactions_between(store, first, RANGE_START)
+    later = layout.transactions_between(store, RANGE_START, last)
     assert bag(earlier) + bag(later) == bag(given(TXNS))
     times = [row["txn_time"] for row in records(later)]
     assert times == sorted(times, reverse=True)
     assert times[-1] == RANGE_START
-    assert records(layout.transactions_between(ledger, RANGE_START, last, limit=3)) == records(later)[:3]
+    assert records(layout.transactions_between(store, RANGE_START, last, limit=3)) == records(later)[:3]
 
 
 @pytest.mark.parametrize("stop_at", [TXNS, SCAN_LOG, summaries.FRAUD_SUMMARY], ids=lambda table: table.name)
@@ -281,3 +306,111 @@ def test_the_nightly_run_resumes_after_a_stop(store, awkward_bank, tmp_path, sto
     summary = nightly.nightly_run(store, awkward_bank, str(tmp_path), RUN_TIME)
     assert_matches(summary, awkward_bank, "plans/nightly_summary")
     assert store.read(FRAUD_FLAGS).where("flag_id > 447 AND reviewed IS DISTINCT FROM false").isEmpty()
+
+
+def test_a_feed_file_that_is_replaced_between_two_nights_is_loaded_both_times(store, given, awkward_bank, tmp_path):
+    feed, feeds = given(schemas.TXN_FEED), tmp_path / "feeds"
+    write_file(feeds / "flag_reviews.parquet", schemas.FLAG_REVIEWS, [])
+    for night, side in enumerate(["<=", ">"]):
+        write_file(
+            feeds / "txn_feed.parquet", schemas.TXN_FEED, feed.where(f"statement_id {side} {2**35 + 600}").toArrow()
+        )
+        nightly.nightly_run(store, str(feeds), str(tmp_path / "progress"), RUN_TIME + night * DAY)
+    assert_matches(store.read(TXNS).exceptAll(given(TXNS)), awkward_bank, "plans/appended_payments")
+
+
+@pytest.mark.parametrize("limit", [1000, 7, 1])
+def test_a_rejected_statement_blocks_no_later_one_along_a_chain(spark, store, limit):
+    ids = [[f"c{n}", f"c{n + 1}"] for n in range(8)] + [["x", "x", "y"], ["y"], ["y", "z"], ["z", "c8"], ["z"]]
+    rows = [payment(name, statement_id=s, row_no=r) for s, names in enumerate(ids) for r, name in enumerate(names)]
+    with settings(spark, {GROUP_ROWS_SETTING: limit}):
+        intake.load_txn_feed(store, frame(spark, schemas.TXN_FEED, rows))
+    assert {number for (number,) in bag(intake.rejected_statements(store), "statement_id")} == {1, 3, 5, 7, 8, 10, 12}
+
+
+@pytest.mark.parametrize(
+    ("merge", "feed", "table", "statement"),
+    [
+        (merges.merge_flag_reviews, schemas.FLAG_REVIEWS, FRAUD_FLAGS, "plans/reviewed_flags"),
+        (merges.merge_account_changes, schemas.ACCOUNT_CHANGES, ACCOUNTS, "plans/merged_accounts"),
+    ],
+)
+def test_an_older_change_in_a_later_call_loses(store, given, awkward_bank, merge, feed, table, statement):
+    for side in (">=", "<"):
+        merge(store, given(feed).where(f"{feed.key[0]} {side} 60"))
+    assert_matches(store.read(table), awkward_bank, statement)
+
+
+def test_account_changes_can_come_in_parts_and_skipped_ones_keep_their_reason(store, given, awkward_bank):
+    changes = given(schemas.ACCOUNT_CHANGES)
+    apply_account_changes(store, changes.where("change_id < 40"))
+    straggler = store.read(CHANGE_LOG).where("reason IS NULL").orderBy("change_id").limit(1).drop("reason")
+    apply_account_changes(store, changes.union(straggler.withColumn("change_id", F.lit(-1))))
+    assert_matches(accounts_with_entries(store), awkward_bank, "plans/applied_account_changes")
+    reasons = keyed(store.read(CHANGE_LOG), "change_id", "reason")
+    assert len(reasons) == 91 and reasons[-1] == OVERTAKEN
+    assert {
+        "op: list", "new_row: required", "account_id: has payments", "account_id: duplicate"
+    } < set(reasons.values())
+
+
+def test_views_follow_the_jobs_of_any_handle_on_the_store(spark, store):
+    def shown():
+        return [spark.table(view).count() for view in ("v_high_risk_transactions", "mv_fraud_summary")]
+
+    register_views(store)
+    flags, _ = shown()
+    new_flags = scan.run_fraud_scan(Store.open(spark, store.root), RUN_TIME).flags
+    raised = new_flags.join(store.read(TXNS), "transaction_id").join(store.read(ACCOUNTS), "account_id").count()
+    assert raised and shown() == [flags + raised, 0]
+    assert summaries.refresh_fraud_summary(store).count() == shown()[1] > 0
+
+
+def test_loads_and_purges_keep_every_layout_current_and_leave_no_trace(store, given, group_limit):
+    def assert_layouts_hold_the_ledger():
+        ledger = store.read(TXNS)
+        assert bag(union_all(layout.payments_by_account(store))) == bag(ledger.where("status = 'success'"))
+        assert bag(store.read(layout.PAYMENTS_BY_ID)) == bag(ledger, *layout.PAYMENTS_BY_ID.columns)
+        assert None not in {folder.day for folder in store.snapshot().folders(TXNS)}
+        return set(bag(ledger, "transaction_id"))
+
+    layout.arrange_ledger(store)
+    loaded = set(bag(intake.load_txn_feed(store, given(schemas.TXN_FEED)), "transaction_id"))
+    scores.store_scores(store)
+    with failing_write(layout.PAYMENTS_BY_ID), pytest.raises(Interrupted):
+        erasure.purge_transactions(store, given(schemas.DELETE_REQUESTS))
+    before = assert_layouts_hold_the_ledger()
+    erasure.purge_transactions(store, given(schemas.DELETE_REQUESTS))
+    assert intake.load_txn_feed(store, given(schemas.TXN_FEED)).isEmpty()
+
+    purged, snapshot = before - assert_layouts_hold_the_ledger(), store.snapshot()
+    naming = [table for table in map(snapshot.table, snapshot.tables) if "transaction_id" in table.columns]
+    assert len(naming) == 7 and purged & loaded
+    assert not any(purged & set(bag(snapshot.read(table), "transaction_id")) for table in naming)
+
+
+@pytest.mark.parametrize("arranged", [False, True])
+def test_a_scan_with_too_many_reviews_to_broadcast(
+    spark, store, awkward_bank, tmp_path, monkeypatch, arranged, group_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    if arranged:
+        layout.arrange_ledger(store)
+    with nothing_small(spark), recorded(spark, tmp_path / "log") as work:
+        result = scan.run_fraud_scan(store, RUN_TIME)
+    result.raise_if_failed()
+    assert_matches(result.flags, awkward_bank, "plans/scan_flags")
+    if arranged:
+        assert not any("txns" in node.get("metadata", {}).get("Location", "") for node, _ in work.nodes())
+        for table, user in ((".account_timeline", "Window"), (".payments_by_id", "Join")):
+            ways_up = [above for node, above in work.nodes() if table in node["nodeName"] and user in str(above)]
+            assert ways_up and not any("Exchange" in takewhile(lambda n, u=user: u not in n, way) for way in ways_up)
+            assert not any("Window" in str(way).partition("'Exchange'")[2] for way in ways_up if user == "Window")
+
+
+def test_updating_scores_rewrites_only_the_weeks_that_change(spark, store):
+    scores.store_scores(store)
+    before = store.snapshot().folders(scores.RISK_SCORES)
+    latest = payment("new", RUN_TIME - 13 * DAY - NOW, statement_id=1, row_no=1)
+    assert scores.update_scores(store, frame(spark, schemas.TXN_FEED, [latest])).count() == 1
+    assert len(before) > 5 and set(before) - set(store.snapshot().folders(scores.RISK_SCORES)) == {before[-1]}

@@ -4,13 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.detection.payments import new_payments
+from txnrisk.detection.rules import city_conflicts
 from txnrisk.detection.scoring import risk_features
-from txnrisk.operators.joins import narrowed_to
+from txnrisk.operators import frequent, joins, slicing
+from txnrisk.operators.joins import broadcast_if_few, narrowed_to, not_yet_in
 from txnrisk.operators.sizing import GROUP_ROWS_SETTING
+from txnrisk.operators.timeline import Running, with_figures
+from txnrisk.reports.traffic import busiest_entities
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.synthetic import Sizes, generate_dimensions, generate_transactions
 
-from .helpers import NOW, final_plan, settings
+from .event_log import recorded
+from .helpers import NOW, bag, final_plan, keyed, settings
 
 SIZES = Sizes().times(120)
 SPREAD_OUT = {
@@ -55,3 +60,50 @@ def test_a_batch_of_rising_ids_lets_the_scan_skip_the_history(spark, ledger):
         plan = final_plan(narrowed_to(ledger.select("account_id"), spark.range(5, 9).toDF("account_id"), "account_id"))
     assert "GreaterThanOrEqual(account_id,5)" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("max_slices", [16_384, 8])
+def test_a_busy_key_with_a_null_part_is_spread_also_when_slices_must_grow(spark, ledger, monkeypatch, max_slices):
+    monkeypatch.setattr(slicing, "MAX_SLICES", max_slices)
+    rows = ledger.withColumns({"account_id": a_third("account_id", -1), "currency": F.lit(None).cast("string")})
+    key, order = ["account_id", "currency"], ["txn_time", "transaction_id"]
+    with settings(spark, SPREAD_OUT):
+        assert (slicing.find_hot_keys(rows, key).slice_rows > 2000) == (max_slices == 8)
+        counted = with_figures(rows, key, order, {"place": Running(F.sum, F.lit(1))})
+        busy = materialize(counted.withColumn("task", F.spark_partition_id()), "counted").where("account_id = -1")
+    places = keyed(busy, "place", "task")
+    assert sorted(places) == list(range(1, len(places) + 1))
+    assert max(bag(busy, "task").values()) < len(places) / 2
+
+
+def test_ordinary_accounts_pass_each_window_of_the_city_conflicts_once(spark, ledger, tmp_path):
+    txns = ledger.withColumns(
+        {"account_id": a_third("account_id", 7), "location_city": F.left("transaction_id", F.lit(1))}
+    )
+    with settings(
+        spark, SPREAD_OUT | {"spark.sql.maxMetadataStringLength": 1000}
+    ), recorded(spark, tmp_path / "log") as work:
+        sliced = bag(city_conflicts(txns))
+    scans = [above for node, above in work.nodes() if "/ledger-" in node.get("metadata", {}).get("Location", "")]
+    assert [(above.count("Window"), above.count("Exchange")) for above in scans if "Window" in above] == [(2, 1)]
+    assert sliced == bag(city_conflicts(txns))
+
+
+def test_lists_too_long_to_broadcast_are_joined_by_shuffle(spark, ledger, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    batch = spark.range(-2, 3).toDF("account_id")
+    with settings(spark, SPREAD_OUT):
+        unseen, joined = not_yet_in(ledger, batch, "account_id"), batch.join(broadcast_if_few(ledger), "account_id")
+        assert "Broadcast" not in final_plan(unseen) + final_plan(joined)
+        assert sorted(bag(unseen)) == [(-2,), (-1,), (0,)]
+
+
+def test_the_busiest_entities_are_counted_across_many_chunks(ledger, monkeypatch):
+    monkeypatch.setattr(frequent, "_CHUNK_ROWS", 700)
+    txns = ledger.withColumn("account_id", a_third("account_id", 7))
+    exact = keyed(txns.groupBy(F.col("merchant_id").cast("string")).count(), "merchant_id", "count")
+    found = busiest_entities(txns, min_share=0.1, error_share=0.01)
+    assert max(exact.values()) < 0.09 * SIZES.txns
+    assert keyed(found.where("entity_type IN ('account_id', 'merchant_id')"), "entity_key", "payments") == {
+        "7": txns.where("account_id = 7").count()
+    }

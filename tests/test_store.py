@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from txnrisk.plans.upkeep import compact, unused_files
+from txnrisk.functions.clock import EPOCH, micros
+from txnrisk.sources.folders import Period
 from txnrisk.sources.schemas import TXNS, Table, plain
 from txnrisk.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from txnrisk.sources.store import ConcurrentChange, Store, StoreError
 
-from .helpers import NOW, frame, keyed, payment
+from .helpers import DAY, NOW, TICK, frame, keyed, payment
 
 LEFT = Table("left_table", ("k",), plain(k="bigint", v="string"))
 RIGHT = Table("right_table", ("k",), LEFT.fields)
@@ -81,14 +82,40 @@ def test_a_job_whose_input_has_changed_is_refused(store, rows):
     assert (content(store), content(store, RIGHT)) == ({1: "quick"}, {})
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(store, rows):
+def test_an_upsert_replaces_adds_and_removes_by_key(store, rows):
     append(store, LEFT, rows({1: "a", 2: "b"}))
-    (untouched,) = store.read(LEFT).inputFiles()
     append(store, LEFT, rows({3: "c", 4: "d", None: "e"}))
     with store.change() as change:
-        change.upsert(LEFT, rows({3: "C", None: "E", 5: "F"}))
-    assert content(store) == {1: "a", 2: "b", 3: "C", 4: "d", None: "E", 5: "F"}
-    assert untouched in store.read(LEFT).inputFiles()
+        change.upsert(LEFT, rows({2: "gone", 3: "C", None: "E", 5: "F"}), keep=F.col("v") != "gone")
+    assert content(store) == {1: "a", 3: "C", 4: "d", None: "E", 5: "F"}
+
+
+@pytest.fixture
+def days(spark, store):
+    """A dated table of three days, and a function that tells which of their folders are still the same."""
+    rows = [payment("eve", -TICK), payment("dawn"), payment("dusk", DAY - TICK), payment("next", DAY)]
+    with store.change() as change:
+        change.replace(TXNS, frame(spark, TXNS, rows))
+    before = store.snapshot().folders(TXNS)
+    return lambda: [folder in store.snapshot().folders(TXNS) for folder in before]
+
+
+def test_upserts_and_deletes_rewrite_only_the_days_that_hold_their_rows(spark, store, days):
+    with store.change() as change:
+        change.upsert(TXNS, frame(spark, TXNS, [payment("dusk", DAY - TICK, 7), payment("timeless", txn_time=None)]))
+    assert days() == [True, False, True]
+    with store.change() as change:
+        change.delete_keys(TXNS, spark.sql("SELECT 'next' AS transaction_id"))
+    assert days() == [True, False, False]
+    assert keyed(store.read(TXNS), "transaction_id", "amount") == {"eve": 100, "dawn": 100, "dusk": 7, "timeless": 100}
+    assert ".parquet" not in repr(store.snapshot().tables)
+
+
+def test_late_rows_go_under_their_own_day_and_a_period_lists_only_its_days(spark, store, days):
+    append(store, TXNS, frame(spark, TXNS, [payment("late", TICK), payment("ancient", -25_000 * DAY)]))
+    that_day = store.read(TXNS, Period(micros(NOW + TICK - EPOCH), micros(NOW + DAY - TICK - EPOCH)))
+    assert (set(keyed(that_day, "transaction_id", "amount")), len(that_day.inputFiles())) == ({"late", "dusk"}, 2)
+    assert days() == [True] * 3 and store.read(TXNS).count() == 6
 
 
 def test_a_null_condition_deletes_nothing(store, rows):
@@ -98,13 +125,13 @@ def test_a_null_condition_deletes_nothing(store, rows):
     assert content(store) == {2: None, 3: "b"}
 
 
-def test_compacting_keeps_the_rows_and_lists_the_old_files(store, rows):
-    for k in range(5):
+def test_appended_folders_are_merged_once_and_then_left_alone(store, rows):
+    store.merge_every, seen = 3, []
+    for k in range(7):
         append(store, LEFT, rows({k: "x"}))
-    assert unused_files(store).isEmpty()
-    compact(store, store.snapshot().table(LEFT.name))
-    assert content(store) == dict.fromkeys(range(5), "x")
-    assert (len(store.read(LEFT).inputFiles()), unused_files(store).count()) == (1, 5)
+        seen.append(store.snapshot().folders(LEFT))
+    assert content(store) == dict.fromkeys(range(7), "x")
+    assert list(map(len, seen)) == [1, 2, 1, 2, 3, 2, 3] and seen[2][0] == seen[-1][0]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
@@ -123,8 +150,7 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(cluster, "anything")
 
 
-def test_stored_times_have_statistics_and_other_writes_are_left_alone(spark, tmp_path):
+def test_stored_times_have_statistics(spark, tmp_path):
     append(Store(spark, str(tmp_path)), TXNS, frame(spark, TXNS, [payment("only")]))
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(TXNS.columns.index("txn_time")).statistics.max == NOW
-    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None

@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from txnrisk.plans import auditing
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.schemas import ACCOUNT_CHANGES, AUDIT_LOG, FLAG_REVIEWS, FRAUD_FLAGS, TXN_FEED, TXNS, Table
 from txnrisk.sources.store import Change, Store
 from txnrisk.sources.tables import read_table, stream_parquet
@@ -109,7 +110,7 @@ class Inbox:
 
     def __init__(self, store, folder, start, feeds):
         self.store, self.folder, self.start, self.feeds = store, folder, start, feeds
-        self.delivered = 0
+        self.store.merge_every, self.delivered = 3, 0
 
     def deliver(self, *parts):
         self.delivered += 1
@@ -121,7 +122,7 @@ class Inbox:
     def catch_up(self):
         spark = self.store.spark
         sources = [stream_parquet(spark, feed, str(self.folder / feed.name), files_per_batch=1) for feed in self.feeds]
-        self.start(*sources, self.store, Progress(str(self.folder / "progress"), compact_every=3)).awaitTermination()
+        self.start(*sources, self.store, Progress(str(self.folder / "progress"))).awaitTermination()
 
 
 def split(data_dir, feed):
@@ -192,7 +193,7 @@ def test_the_bounded_check_reads_the_ledger_once_and_forgets(spark, sample_bank,
         inbox.deliver(part)
         inbox.catch_up()
         with store.change() as change:
-            change.attach(TXNS, [str(tmp_path / "unreadable")])
+            change.attach(TXNS, [Folder(str(tmp_path / "unreadable"))])
 
     checked = store.read(bounded_check.CHECKED_PAYMENTS)
     assert_matches(checked, sample_bank, "streaming/bounded_check_outcomes")

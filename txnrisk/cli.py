@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.catalog import named_queries
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.functions.clock import as_utc
-from txnrisk.plans import erasure, inserts, intake, layout, scan, scores, setup, upkeep
+from txnrisk.plans import erasure, inserts, intake, layout, scan, scores, setup, views
 from txnrisk.plans.auditing import apply_account_changes
-from txnrisk.plans.merges import merge_flag_reviews
+from txnrisk.plans.merges import merge_account_changes, merge_flag_reviews
 from txnrisk.plans.nightly import nightly_run
 from txnrisk.plans.summaries import refresh_fraud_summary
 from txnrisk.session import build_session
@@ -58,15 +58,15 @@ BATCH_JOBS = {
     "load-signups": Job(intake.load_master_feed, [MASTER_FEED], "Load JSON sign-ups, logging each in signup_log."),
     "load-payments": Job(intake.load_txn_feed, [TXN_FEED], "Load payment statements, logging each in statement_log."),
     "merge-reviews": Job(merge_flag_reviews, [FLAG_REVIEWS], "Merge analysts' decisions into fraud_flags."),
-    "merge-accounts": Job(apply_account_changes, [ACCOUNT_CHANGES], "Apply and audit changes to accounts."),
+    "merge-accounts": Job(merge_account_changes, [ACCOUNT_CHANGES], "Take over each account's last change, unchecked."),
+    "apply-changes": Job(apply_account_changes, [ACCOUNT_CHANGES], "Check, apply and audit changes to accounts."),
     "purge": Job(erasure.purge_transactions, [DELETE_REQUESTS], "Delete requested payments with their flags."),
     "erase-customers": Job(erasure.delete_customers, [DELETE_REQUESTS], "Erase customers, logging in erasure_log."),
     "refresh-summary": Job(refresh_fraud_summary, [], "Rebuild the monthly fraud_summary."),
     "store-rule-hits": Job(scores.store_rule_hits, [], "Store the hits of the standalone rules as rule_hits."),
     "store-scores": Job(scores.store_scores, [], "Store every payment's score as risk_scores."),
     "update-scores": Job(scores.update_scores, [TXN_FEED], "Update risk_scores for new payments."),
-    "arrange-by-day": Job(layout.write_daily_ledger, [], "Store the ledger by day as daily_ledger."),
-    "arrange-by-account": Job(layout.write_account_timeline, [], "Store payments by account as account_timeline."),
+    "arrange": Job(layout.arrange_ledger, [], "Keep the ledger also by account and by id, which the jobs then read."),
 }
 STREAMS = {
     "stream-payments": Job(stream_insert_check, [TXN_FEED], "Store and check payments as they arrive."),
@@ -132,20 +132,9 @@ def _nightly(spark: SparkSession, arguments: Namespace) -> None:
     nightly_run(Store.open(spark, arguments.store), arguments.feeds, arguments.progress, arguments.at, arguments.rules)
 
 
-def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge a table's small files."""
-    store = Store.open(spark, arguments.store)
-    upkeep.compact(store, store.snapshot().table(arguments.table))
-
-
-def _unused_files(spark: SparkSession, arguments: Namespace) -> None:
-    """List the data files that the current version no longer uses, for a retention policy to remove."""
-    _deliver(upkeep.unused_files(Store.open(spark, arguments.store)), arguments)
-
-
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over the store's tables and report views."""
-    setup.register_views(Store.open(spark, arguments.store), arguments.rules)
+    views.register_views(Store.open(spark, arguments.store), arguments.rules)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -217,8 +206,6 @@ def _parser() -> argparse.ArgumentParser:
             command = add(name, run, *parents, *([ruled] if job.applies_rules else []), purpose=job.purpose)
             for feed in job.feeds:
                 command.add_argument(feed.name, help="Parquet file or folder")
-    add("compact", _compact, on_store).add_argument("table")
-    add("unused-files", _unused_files, on_store, shown)
     add("sql", _sql, on_store, ruled, shown).add_argument("statement")
     query = add("query", _query, shown)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

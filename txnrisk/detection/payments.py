@@ -1,8 +1,9 @@
 """Which rows the rules look at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import all_of
 from txnrisk.operators.joins import broadcast_if_few, narrowed_to
 from txnrisk.operators.ranking import top_rows
 from txnrisk.operators.slicing import HotKeys, find_hot_keys
@@ -33,10 +34,19 @@ def with_watchlist(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     return payments.join(watchlist.withColumn("on_watchlist", F.lit(True)), "merchant_id", "left")
 
 
+def is_usable() -> Column:
+    """Whether a row of an unchecked payment feed is a successful payment with all that the rules need."""
+    complete = all_of(map(F.isnotnull, ["transaction_id", "account_id", "txn_time"]))
+    return (F.col("status") == "success") & (F.col("amount") > 0) & complete
+
+
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    return top_rows(feed, "transaction_id", ["statement_id", "row_no"])
+
+
 def new_payments(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """The usable successful rows of an unchecked payment feed whose id is not `known`, each as it first arrived."""
-    usable = successful(feed).where(F.col("amount") > 0).dropna(subset=["transaction_id", "account_id", "txn_time"])
-    # Picking the first arrivals before the join thins out a much repeated id ahead of the shuffle.
-    first_arrivals = top_rows(usable, "transaction_id", ["statement_id", "row_no"])
+    """The usable rows of an unchecked payment feed whose id is not `known`, each as it first arrived."""
+    usable = feed.where(is_usable())
     known_ids = narrowed_to(known.select("transaction_id"), usable, "transaction_id")
-    return first_arrivals.join(known_ids, "transaction_id", "left_anti")
+    # Picking the first arrivals before the join thins out a much repeated id ahead of the shuffle.
+    return first_arrivals(usable).join(known_ids, "transaction_id", "left_anti")

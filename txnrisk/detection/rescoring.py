@@ -8,8 +8,8 @@ from txnrisk.detection.definitions import with_features
 from txnrisk.detection.payments import TIME_ORDER, with_watchlist
 from txnrisk.detection.scoring import score_transactions, scoring_rules
 from txnrisk.functions.clock import shifted
+from txnrisk.operators.joins import broadcast_if_few
 from txnrisk.operators.ranking import top_rows
-from txnrisk.operators.slicing import find_hot_keys
 from txnrisk.sources.scratch import materialize
 
 
@@ -21,23 +21,14 @@ def earliest_new(new: DataFrame) -> DataFrame:
 def rescore(payments: DataFrame, since: DataFrame, merchants: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
     """Score `payments`, old and new together, from the times that `earliest_new` has found onwards.
 
-    No rule looks ahead in time, so earlier payments and other accounts keep their scores. Of a busy account's older
-    history only the few rows that a rule can still reach are shuffled. Further columns of `payments` are kept.
+    No rule looks ahead in time, so earlier payments and other accounts keep their scores. Of an account's older
+    history, each task passes on only the few rows that a rule can still reach. Further columns of `payments` are kept.
     """
-    if hot := find_hot_keys(payments, ["account_id"]):
-        (ordinary, busy), (_, busy_since) = hot.split(payments), hot.split(since)
-        busy = materialize(_within_reach(busy, busy_since, config), "within-reach")
-        payments, hot = ordinary.unionByName(busy), find_hot_keys(busy, ["account_id"])
-    touched = with_watchlist(payments.join(since, "account_id"), merchants)
-    features = with_features(touched, scoring_rules(config), hot)
-    return score_transactions(features.where("txn_time >= since").drop("since"), config)
-
-
-def _within_reach(busy: DataFrame, busy_since: DataFrame, config: RiskConfig) -> DataFrame:
-    """`busy_since` has one row for each busy account, and their number is bounded."""
-    payments = busy.join(F.broadcast(busy_since), "account_id")
+    touched = payments.join(broadcast_if_few(since), "account_id")
     longest_span = max(config.velocity_span, config.watchlist_span, config.round_span)
     in_a_span = F.col("txn_time") >= shifted("since", -longest_span)
     newest_first = [F.desc(name) for name in TIME_ORDER]
-    last_before = top_rows(payments.where(~in_a_span), "account_id", newest_first, config.amount_lookback)
-    return payments.where(in_a_span).unionByName(last_before).drop("since")
+    last_before = top_rows(touched.where(~in_a_span), "account_id", newest_first, config.amount_lookback)
+    within_reach = materialize(touched.where(in_a_span).unionByName(last_before), "within-reach")
+    features = with_features(with_watchlist(within_reach, merchants), scoring_rules(config))
+    return score_transactions(features.where("txn_time >= since").drop("since"), config)

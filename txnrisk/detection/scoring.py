@@ -12,8 +12,9 @@ from txnrisk.detection.definitions import Rule, explain, with_features
 from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
 from txnrisk.functions.clock import instant
 from txnrisk.functions.columns import computed_once, sum_of
-from txnrisk.operators.joins import broadcast_if_few, lookup
+from txnrisk.operators.joins import are_few, broadcast_if_few, colocated_lookup, lookup, union_all
 from txnrisk.operators.slicing import HotKeys
+from txnrisk.sources.scratch import materialize
 
 FEATURE_COLUMNS = (
     "txn_count_10m",
@@ -73,25 +74,45 @@ def score_ledger(
     return score_transactions(risk_features(txns, merchants, config, hot=hot), config)
 
 
-def flagged_ids(flags: DataFrame) -> DataFrame:
-    return broadcast_if_few(flags.select("transaction_id").distinct())
-
-
 def exclude_flagged(txns: DataFrame, flags: DataFrame) -> DataFrame:
     """The rows that have none of `flags`."""
-    return lookup(txns, flagged_ids(flags), "transaction_id", "left_anti")
+    return lookup(txns, broadcast_if_few(flags.select("transaction_id").distinct()), "transaction_id", "left_anti")
+
+
+def with_reviews(txns: DataFrame, flags: DataFrame, by_id: DataFrame | None = None) -> list[tuple[DataFrame, HotKeys]]:
+    """The successful payments, in parts of whole accounts with their busy ones, and whether each was `reviewed`.
 
+    A short list of reviews is broadcast. A long one finds its accounts in `by_id`, by default `txns`, and is dealt to
+    where each account's payments lie or must go for scoring anyway, so those are not moved for its sake.
+    """
+    reviews = flags.where("reviewed").select("transaction_id", "reviewed").distinct()
+    parts = busy_accounts(txns).parts(payments_of(txns))
+    if are_few(reviews):
+        return [(payments.join(F.broadcast(reviews), "transaction_id", "left"), hot) for payments, hot in parts]
+    owners = (txns if by_id is None else by_id).select("transaction_id", "account_id")
+    placed = materialize(reviews.join(owners, "transaction_id"), "placed-reviews")
 
-def exclude_reviewed(txns: DataFrame, flags: DataFrame) -> DataFrame:
-    """The rows without a flag that an analyst has reviewed."""
-    return exclude_flagged(txns, flags.where("reviewed"))
+    def marked(payments: DataFrame, hot: HotKeys) -> DataFrame:
+        if hot:
+            return payments.join(hot.split(placed)[1].drop("account_id"), "transaction_id", "left")
+        return colocated_lookup(payments, placed, "account_id", "transaction_id")
+
+    return [(marked(payments, hot), hot) for payments, hot in parts]
 
 
 def score_unreviewed(
-    txns: DataFrame, merchants: DataFrame, flags: DataFrame, config: RiskConfig = STANDARD
+    txns: DataFrame,
+    merchants: DataFrame,
+    flags: DataFrame,
+    config: RiskConfig = STANDARD,
+    by_id: DataFrame | None = None,
 ) -> DataFrame:
     """Scores as the batch scan sees them: reviewed payments are gone from their neighbours' history too."""
-    return score_ledger(exclude_reviewed(txns, flags), merchants, config, busy_accounts(txns))
+    features = [
+        with_features(with_watchlist(payments.where("reviewed IS NULL"), merchants), scoring_rules(config), hot)
+        for payments, hot in with_reviews(txns, flags, by_id)
+    ]
+    return score_transactions(union_all(features).drop("reviewed"), config)
 
 
 def is_high_risk(config: RiskConfig = STANDARD, score: str = "total_risk_score") -> Column:

@@ -1,19 +1,40 @@
-"""Dropping redelivered rows from a stream."""
+"""Telling the new rows of a stream from redelivered ones, however late those come, by Spark's keyed state.
 
-from collections.abc import Iterator
+A batch touches only the state of its own keys, so its cost does not depend on how many came before.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.operators.joins import lookup, union_all
+from txnrisk.sources.scratch import materialize
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Each row of a stream once, however late its copies come. The state holds one entry per distinct row.
+    """Each row of a stream once. All copies of a row must meet in one task, so each reader's are thinned out first."""
+    return stream.withColumn("_reader", F.spark_partition_id()).dropDuplicates().drop("_reader").dropDuplicates()
+
+
+@dataclass(frozen=True)
+class Sightings:
+    """A running count of each `key` among the `counted` rows. A key is new if the batch holds all its sightings."""
 
-    Spark sends all copies of a row to one task, so they are first thinned out where they are read.
-    """
-    return stream.mapInArrow(_distinct_in_batches, stream.schema).dropDuplicates()
+    key: str
+    counted: Column
 
+    def track(self, stream: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The stream along with its keys' counts, to be run in update mode. Keys in the `known` stream are not new."""
+        keys = [stream.where(self.counted).select(self.key, F.lit(True).alias("_live"))]
+        keys += [] if known is None else [known.select(self.key)]
+        counts = union_all(keys).groupBy(self.key).agg(F.count("*").alias("_sightings"), F.max("_live").alias("_live"))
+        return union_all([stream, counts.where("_live").drop("_live")])
 
-def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """From a batch of the tracked stream: all of its own rows, and the counted ones whose key is new."""
+        batch = materialize(batch, "batch")
+        rows = batch.where("_sightings IS NULL").drop("_sightings")
+        tallied = batch.where(F.isnotnull("_sightings") | self.counted).groupBy(self.key)
+        earlier = tallied.agg(F.sum(F.coalesce("_sightings", F.lit(-1))).alias("earlier"))
+        return rows, lookup(rows.where(self.counted), earlier.where("earlier = 0"), self.key, "left_semi")

@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import is_small
+from txnrisk.operators.sizing import input_buckets, is_small
 
 # About 100 MB of UUIDs in a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -22,12 +22,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def colocated_lookup(rows: DataFrame, table: DataFrame, owner: str, key: str) -> DataFrame:
+    """A left join on `owner` and `key`, unique in `table`, that leaves the rows partitioned by `owner` alone.
+
+    Spark's join would partition by both. A window over the two sides together can do with the one, so rows that are
+    bucketed by it stay where they are, and others move just once for this and for later work per owner.
+    """
+    # A union keeps its sides' partitioning only if their columns look alike, which a new name ensures.
+    own, other = (side.withColumnRenamed(owner, "_owner") for side in (rows.withColumn("_own", F.lit(True)), table))
+    if buckets := input_buckets(rows):
+        both = union_all([own, other.repartition(buckets, "_owner")])
+    else:
+        both = union_all([own, other]).repartition("_owner")
+    same_key = Window.partitionBy("_owner", key)
+    found = {name: F.max(name).over(same_key) for name in table.columns if name not in (owner, key)}
+    return both.withColumns(found).where("_own").drop("_own").withColumnRenamed("_owner", owner)
+
+
+def are_few(keys: DataFrame) -> bool:
+    """Whether a narrow table is short enough to be broadcast."""
+    return is_small(keys) or keys.count() <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark a narrow, filtered table for broadcast if it counts few enough rows; otherwise it is joined by shuffle.
 
     The planner sizes such a table by its unfiltered files, and would shuffle the ledger to meet a short list.
     """
-    return F.broadcast(keys) if not is_small(keys) and keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if not is_small(keys) and are_few(keys) else keys
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -21,7 +21,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every input behind `rows` is within one group's allowance, going by file sizes and without a job."""
-    return _largest_input_bytes(rows) <= max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
+    return input_bytes(rows) <= max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -31,11 +31,25 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
 
 def spread(rows: DataFrame, max_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal `rows` out ahead of costly work on each, if their input is so modest that a single task might read it."""
-    size = _largest_input_bytes(rows)
+    size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size <= max_bytes else rows
 
 
-def _largest_input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest input behind `rows`."""
+    return max(int(str(leaf.stats().sizeInBytes())) for leaf in _inputs(rows))
+
+
+def input_buckets(rows: DataFrame) -> int | None:
+    """The number of buckets, if `rows` come from one bucketed table."""
+    leaf, *others = _inputs(rows)
+    if others or leaf.nodeName() != "LogicalRelation" or leaf.catalogTable().isEmpty():
+        return None
+    buckets = leaf.catalogTable().get().bucketSpec()
+    return buckets.get().numBuckets() if buckets.isDefined() else None
+
+
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(n) for n in range(leaves.size())]

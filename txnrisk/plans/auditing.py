@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.audit.entries import audit_account_changes
 from txnrisk.functions.numbers import MONEY
-from txnrisk.operators.joins import not_yet_in
+from txnrisk.operators.joins import not_yet_in, union_all
 from txnrisk.plans.inserts import last_serial
-from txnrisk.plans.merges import merge_account_changes
+from txnrisk.plans.merges import LAST_CHANGES, merge_account_changes, with_overtaken
+from txnrisk.quality.account_changes import decide_account_changes
 from txnrisk.quality.defaults import assign_keys
-from txnrisk.sources.schemas import AUDIT_LOG, Table, plain
+from txnrisk.sources.schemas import ACCOUNT_CHANGES, ACCOUNTS, AUDIT_LOG, CUSTOMERS, TXNS, Table, plain
+from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Store, Writable
 
 # Which change each new entry came from.
 AUDITED_CHANGES = Table("audited_changes", ("change_id",), plain(change_id="bigint", log_id="bigint"))
+CHANGE_LOG = Table("account_change_log", ACCOUNT_CHANGES.key, ACCOUNT_CHANGES.pick() + plain(reason="string"))
+
+OVERTAKEN = "arrived after a later change was applied"
 
 
 def append_audit_entries(store: Writable, changes: DataFrame) -> None:
@@ -26,10 +31,30 @@ def append_audit_entries(store: Writable, changes: DataFrame) -> None:
 
 
 def apply_account_changes(store: Writable, changes: DataFrame) -> None:
-    """Bring the accounts up to date and audit the updates in one step, so that neither happens without the other."""
+    """Apply the changes in order and audit the updates in one step, so that neither happens without the other.
+
+    Every change is decided once. One that cannot be applied, or that comes after a later change to its account has
+    been, is kept in `CHANGE_LOG` with the `reason`.
+    """
     with store.change() as change:
-        merge_account_changes(change, changes)
-        append_audit_entries(change, changes)
+        new = not_yet_in(change.read(CHANGE_LOG), changes.distinct(), "change_id")
+        new = materialize(with_overtaken(change, LAST_CHANGES, new), "new-changes")
+        timely, overtaken = (new.where(side).drop("overtaken") for side in ("NOT overtaken", "overtaken"))
+        decided = decide_account_changes(timely, *(change.read(table) for table in (ACCOUNTS, CUSTOMERS, TXNS)))
+        logged = change.append(CHANGE_LOG, decided.unionByName(overtaken.withColumn("reason", F.lit(OVERTAKEN))))
+        applied = logged.where("reason IS NULL")
+        merge_account_changes(change, applied)
+        append_audit_entries(change, applied)
+
+
+def accounts_with_entries(store: Store) -> DataFrame:
+    """Each appended entry beside its account as it is now, and each account that has no such entry."""
+    entries = audited_changes(store).withColumn("account_id", F.col("record_id").try_cast("long"))
+    shown = ["account_id", "change_id", "log_id", "old_data", "new_data", "old_balance", "new_balance"]
+    accounts = store.read(ACCOUNTS)
+    # Two joins instead of a full outer one, in which Spark could not split a busy account.
+    unaudited = accounts.join(entries.select("account_id").distinct(), "account_id", "left_anti")
+    return union_all([entries.select(*shown).join(accounts, "account_id", "left"), unaudited])
 
 
 def audited_changes(store: Store) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup, union_all
-from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import reserve_used_keys
+from txnrisk.plans.intake import STATEMENT_LOG
+from txnrisk.sources.folders import ALWAYS, Period
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FRAUD_FLAGS, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Snapshot, Writable
@@ -18,20 +19,29 @@ ERASURE_LOG = Table(
 
 
 def purge_where(store: Writable, condition: Column) -> None:
-    """Delete the payments for which `condition` is true, and their flags."""
+    """Delete the payments for which `condition` is true, and whatever any table of the store says about them."""
     with store.change() as change:
-        _delete_flags(change, change.read(TXNS).where(condition))
+        _forget(change, change.read(TXNS).where(condition), _tables_of_payments(change))
         change.delete_where(TXNS, condition)
 
 
 def purge_transactions(store: Writable, requests: DataFrame) -> None:
-    """For each 'purge' request, delete its account's payments after `after_time`, of any status, and their flags."""
+    """For each 'purge' request, delete its account's payments after `after_time`, of any status.
+
+    Their flags go with them, as do their rows in the ledger's copies, in stored scores and in any other table.
+    """
     purges = requests.where("kind = 'purge'").groupBy(F.col("account_id").alias("purged_account"))
     requested = (F.col("account_id") == F.col("purged_account")) & (F.col("txn_time") > F.col("after_time"))
     with store.change() as change:
         cutoffs = materialize(purges.agg(F.min("after_time").alias("after_time")), "purge-cutoffs")
-        _delete_flags(change, change.read(TXNS).join(cutoffs, requested, "left_semi"))
-        change.delete_matching(TXNS, cutoffs, requested)
+        since = Period.around(cutoffs, "after_time", ahead=None)
+        # Tables that know a payment's account and time meet the short list of requests, not the long one of ids.
+        tables = [TXNS, *_tables_of_payments(change)]
+        timed = [t for t in tables if {"account_id", "txn_time"} <= set(t.columns) and t.name != STATEMENT_LOG.name]
+        purged = change.read(TXNS, since).join(cutoffs, requested, "left_semi")
+        _forget(change, purged, [table for table in tables if table not in timed])
+        for table in timed:
+            change.delete_matching(table, cutoffs, requested, since if table.layout.dated_by == "txn_time" else ALWAYS)
 
 
 def purge_report(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -84,6 +94,24 @@ def delete_customers(store: Writable, requests: DataFrame) -> DataFrame:
         return decisions
 
 
-def _delete_flags(change: Change, payments: DataFrame) -> None:
+def _tables_of_payments(change: Change) -> list[Table]:
+    """All tables but the ledger that name payments."""
+    snapshot = change.snapshot()
+    tables = [snapshot.table(name) for name in snapshot.tables if name != TXNS.name]
+    return [table for table in tables if "transaction_id" in table.columns]
+
+
+def _forget(change: Change, payments: DataFrame, tables: list[Table]) -> None:
+    """Delete the payments' rows from `tables`. The statement log keeps their places, so no rerun brings them back."""
+    ids = materialize(payments.select("transaction_id"), "purged-ids")
+
+    def blanked(log: DataFrame) -> DataFrame:
+        marked = log.join(ids.withColumn("purged", F.lit(True)), "transaction_id", "left")
+        return marked.withColumns({name: F.when(F.isnull("purged"), F.col(name)) for name in TXNS.columns})
+
     reserve_used_keys(change, FRAUD_FLAGS)
-    change.delete_keys(FRAUD_FLAGS, reusable(payments.select("transaction_id"), "purged-ids"))
+    for table in tables:
+        if table.name == STATEMENT_LOG.name:
+            change.rewrite(table, lambda _: True, blanked)
+        else:
+            change.delete_keys(table, ids)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.arrival import check_new_transactions
+from txnrisk.plans.layout import append_payments
 from txnrisk.quality import constraints
 from txnrisk.quality.defaults import apply_defaults, assign_keys, highest_key
 from txnrisk.sources.schemas import FRAUD_FLAGS, STORED_TABLES, TXNS, Generated, Table
@@ -36,7 +37,7 @@ def append_rows(
         typed = offered.select(*(F.col(field.name).cast(field.type) for field in table.fields))
         for problem, findings in _key_checks(change, table, typed):
             require_none(findings, f"{table.name}: {problem}")
-        return change.append(table, typed)
+        return append_payments(change, typed) if table is TXNS else change.append(table, typed)
 
 
 def insert_transactions(

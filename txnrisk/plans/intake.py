@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup, narrowed_to, not_yet_in
 from txnrisk.plans.inserts import append_derived
+from txnrisk.plans.layout import append_payments, payments_by_id
 from txnrisk.quality.signups import DUPLICATE, STORED, decide_signups
 from txnrisk.quality.statements import ACCEPTED, INVALID, decide_statements
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, MASTER_FEED, MERCHANTS, TXN_FEED, TXNS, Table, plain
@@ -25,7 +26,7 @@ SIGNUP_LOG = Table(
 def load_txn_feed(store: Writable, feed: DataFrame) -> DataFrame:
     """Append the feed's sound statements to the ledger, however late they are, and return the rows as stored."""
     with store.change() as change:
-        return change.append(TXNS, admit_statements(change, feed))
+        return append_payments(change, admit_statements(change, feed))
 
 
 def admit_statements(change: Change, feed: DataFrame) -> DataFrame:
@@ -33,15 +34,12 @@ def admit_statements(change: Change, feed: DataFrame) -> DataFrame:
 
     Copies of rows that were decided before are skipped. Any other row of such a statement is logged as too late.
     """
-    log = change.read(STATEMENT_LOG)
-    logged_rows = narrowed_to(log.select(*TXN_FEED.key), feed, "statement_id")
-    settled = logged_rows.select("statement_id").distinct()
-    decided = decide_statements(
-        lookup(feed, settled, "statement_id", "left_anti"),
-        *(change.read(table) for table in (TXNS, ACCOUNTS, MERCHANTS)),
-        claimed=log.where(F.col("outcome") != INVALID),
-    )
-    stragglers = lookup(feed, settled, "statement_id").join(logged_rows, list(TXN_FEED.key), "left_anti").distinct()
+    logged_rows = narrowed_to(change.read(STATEMENT_LOG).select(*TXN_FEED.key), feed, "statement_id")
+    settled = logged_rows.groupBy("statement_id").agg(F.lit(True).alias("settled"))
+    unlogged = feed.distinct().join(logged_rows, list(TXN_FEED.key), "left_anti")
+    unlogged = materialize(lookup(unlogged, settled, "statement_id", "left"), "new-feed-rows")
+    new, stragglers = (unlogged.where(side).drop("settled") for side in ("settled IS NULL", "settled"))
+    decided = decide_statements(new, payments_by_id(change), change.read(ACCOUNTS), change.read(MERCHANTS))
     too_late = stragglers.withColumns({"outcome": F.lit(INVALID), "reason": F.lit(TOO_LATE)})
     decided = materialize(decided.unionByName(too_late), "decided-statements")
     accepted = F.col("outcome") == ACCEPTED

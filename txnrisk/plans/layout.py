@@ -1,77 +1,124 @@
-"""Arranging the ledger on disk for the ways in which it is read: by day, and by account."""
+"""Arranging the ledger for the ways in which it is read: by day, by account and by payment id.
 
+The ledger itself lies by day. The other two are copies: once a store has them, every load and purge changes them
+together with the ledger, and the jobs read them in its place.
+"""
+
+import math
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.detection.payments import TIME_ORDER, successful
-from txnrisk.functions.clock import TICK, as_utc, instant, utc_day
-from txnrisk.operators.slicing import find_hot_keys
-from txnrisk.session import timestamps_with_statistics
-from txnrisk.sources.schemas import TXNS, Table, plain
-from txnrisk.sources.store import Store, Writable
-
-DAILY_LEDGER = Table("daily_ledger", TXNS.key, TXNS.pick() + plain(txn_date="date"), partition_by="txn_date")
-ACCOUNT_TIMELINE = Table("account_timeline", TXNS.key, TXNS.pick())
-
-_TIMELINE_ORDER = ("account_id", *TIME_ORDER)
-_BUCKETS = "account_timeline:buckets"
+from txnrisk.detection.payments import TIME_ORDER, busy_accounts, successful
+from txnrisk.functions.clock import EPOCH, as_utc, micros
+from txnrisk.operators.sizing import input_bytes
+from txnrisk.sources.folders import Period, catalog_entry
+from txnrisk.sources.schemas import TXNS, Layout, Table
+from txnrisk.sources.store import Change, Writable
+
+ACCOUNT_TIMELINE = Table("account_timeline", TXNS.key, TXNS.pick(), Layout(bucket_by="account_id", then_by=TIME_ORDER))
+# One task reads a whole bucket, so the timelines of the busiest accounts lie apart, cut by time.
+BUSY_TIMELINE = Table("busy_account_timeline", TXNS.key, TXNS.pick(), Layout("txn_time", folder_days=7))
+PAYMENTS_BY_ID = Table(
+    "payments_by_id",
+    TXNS.key,
+    TXNS.pick("transaction_id", "account_id", "merchant_id", "amount", "txn_time"),
+    Layout(bucket_by="transaction_id"),
+)
+
+_BUSY_ACCOUNTS = "account_timeline:busy_accounts"
+_BUCKET_BYTES = 256 * 2**20
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
+
+
+def arrange_ledger(store: Writable) -> None:
+    """Write all three layouts in one step."""
+    with store.change() as change:
+        write_account_timeline(change)
+        write_payments_by_id(change)
+        write_daily_ledger(change)
 
 
-def write_daily_ledger(store: Writable) -> DataFrame:
-    """Store the ledger in one folder per UTC day, in evenly sized files however busy a day is."""
+def write_daily_ledger(store: Writable) -> None:
+    """Put whatever part of the ledger is not yet there into one folder per UTC day, in evenly sized files."""
     with store.change() as change:
-        dated = change.read(TXNS).withColumn("txn_date", utc_day("txn_time"))
-        return change.replace(DAILY_LEDGER, dated.hint("rebalance", "txn_date"))
+        change.rewrite(TXNS, lambda folder: folder.day is None, lambda rows: rows)
 
 
-def transactions_between(
-    daily_ledger: DataFrame, start: datetime, end: datetime, limit: int | None = None
-) -> DataFrame:
+def transactions_between(store: Writable, start: datetime, end: datetime, limit: int | None = None) -> DataFrame:
     """The payments from `start` up to but not including `end`, newest first. Only their days are read."""
-    days = F.col("txn_date").between(as_utc(start).date(), (as_utc(end) - TICK).date())
-    rows = daily_ledger.where(days & (F.col("txn_time") >= instant(start)) & (F.col("txn_time") < instant(end)))
-    newest_first = rows.select(*TXNS.columns).orderBy(*map(F.desc, TIME_ORDER))
+    rows = store.read(TXNS, Period(micros(as_utc(start) - EPOCH), micros(as_utc(end) - EPOCH) - 1))
+    newest_first = rows.orderBy(*map(F.desc, TIME_ORDER))
     return newest_first if limit is None else newest_first.limit(limit)
 
 
-def write_account_timeline(store: Store, buckets: int | None = None) -> DataFrame:
+def write_account_timeline(store: Writable, buckets: int | None = None) -> None:
     """Store the successful payments bucketed by account and sorted by time, so that scoring them needs no shuffle.
 
-    The table's statistics go into Spark's catalog. A busy account's bucket is written by many tasks, a time range each.
+    By default the number of buckets follows the ledger's size. The table's statistics go into Spark's catalog.
     """
-    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     with store.change() as change:
-        payments = successful(change.read(TXNS))
-        arranged = payments.repartition(buckets, "account_id")
-        if hot := find_hot_keys(payments, ["account_id"]):
-            ordinary, busy = hot.split(payments)
-            arranged = ordinary.repartition(buckets, "account_id").union(busy.repartitionByRange(*_TIMELINE_ORDER))
-
-        folder = change.new_folder(ACCOUNT_TIMELINE)
-        name = _catalog_name(folder)
-        writer = arranged.write.bucketBy(buckets, "account_id").sortBy(*_TIMELINE_ORDER)
-        with timestamps_with_statistics(store.spark):
-            writer.saveAsTable(name, format="parquet", path=folder)
-        store.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS account_id, merchant_id, txn_time")
-        change.attach(ACCOUNT_TIMELINE, [folder])
-        change.set_mark(_BUCKETS, buckets)
-    return account_timeline(store)
-
-
-def account_timeline(store: Store) -> DataFrame:
-    """The stored timeline. Spark learns of buckets only through its catalog, so it is entered there if need be."""
-    snapshot = store.snapshot()
-    (folder,) = snapshot.paths(snapshot.table(ACCOUNT_TIMELINE.name))
-    store.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({ACCOUNT_TIMELINE.ddl}) USING parquet"
-        f" CLUSTERED BY (account_id) SORTED BY ({', '.join(_TIMELINE_ORDER)}) INTO {snapshot.marks[_BUCKETS]} BUCKETS"
-        " LOCATION :folder",
-        args={"folder": folder},
-    )
-    return store.spark.table(_catalog_name(folder))
-
-
-def _catalog_name(folder: str) -> str:
-    return f"{ACCOUNT_TIMELINE.name}_{folder.rpartition('-')[2]}"
+        ledger = change.read(TXNS)
+        change.set_mark(_BUSY_ACCOUNTS, list(busy_accounts(ledger).values))
+        table, (ordinary, busy) = _with_buckets(ACCOUNT_TIMELINE, ledger, buckets), _by_business(change, ledger)
+        change.replace(table, ordinary)
+        change.attach(BUSY_TIMELINE, [])
+        if change.mark(_BUSY_ACCOUNTS):
+            change.replace(BUSY_TIMELINE, busy)
+        name = catalog_entry(change.spark, table, [folder.path for folder in change.snapshot().folders(table)])
+        change.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS account_id, merchant_id, txn_time")
+
+
+def write_payments_by_id(store: Writable, buckets: int | None = None) -> None:
+    """Store what flags and loads ask about a payment, bucketed by its id, so that only their side of a join moves."""
+    with store.change() as change:
+        ledger = change.read(TXNS)
+        change.replace(_with_buckets(PAYMENTS_BY_ID, ledger, buckets), ledger)
+
+
+def payments_by_account(store: Writable) -> list[DataFrame]:
+    """The successful payments in parts that each hold whole accounts: from the timeline, or else from the ledger."""
+    with store.change() as change:
+        if not change.has(ACCOUNT_TIMELINE):
+            return [successful(change.read(TXNS))]
+        return [change.read(ACCOUNT_TIMELINE), *([change.read(BUSY_TIMELINE)] if change.mark(_BUSY_ACCOUNTS) else [])]
+
+
+def payments_by_id(change: Change) -> DataFrame:
+    """All payments with the columns of `PAYMENTS_BY_ID`: from that table, or else from the ledger."""
+    return change.read(PAYMENTS_BY_ID if change.has(PAYMENTS_BY_ID) else TXNS).select(*PAYMENTS_BY_ID.columns)
+
+
+def append_payments(change: Change, rows: DataFrame) -> DataFrame:
+    """Add sound rows to the ledger and to its copies, and return them as stored."""
+    stored, current = change.append(TXNS, rows), change.snapshot()
+    if change.has(PAYMENTS_BY_ID):
+        change.append(current.table(PAYMENTS_BY_ID.name), stored)
+    if change.has(ACCOUNT_TIMELINE):
+        ordinary, busy = _by_business(change, stored)
+        change.append(current.table(ACCOUNT_TIMELINE.name), ordinary)
+        if change.mark(_BUSY_ACCOUNTS):
+            change.append(BUSY_TIMELINE, busy)
+    return stored
+
+
+def rewrite_copies(change: Change) -> None:
+    """Write afresh the copies that the store has, after the whole ledger was replaced."""
+    if change.has(ACCOUNT_TIMELINE):
+        write_account_timeline(change)
+    if change.has(PAYMENTS_BY_ID):
+        write_payments_by_id(change)
+
+
+def _by_business(change: Change, txns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The successful payments of ordinary accounts, and those of the accounts that were busy at the last full write."""
+    is_busy = F.col("account_id").isin(change.mark(_BUSY_ACCOUNTS))
+    return successful(txns).where(~is_busy), successful(txns).where(is_busy)
+
+
+def _with_buckets(table: Table, ledger: DataFrame, buckets: int | None) -> Table:
+    by_size = max(math.ceil(input_bytes(ledger) / _BUCKET_BYTES), ledger.sparkSession.sparkContext.defaultParallelism)
+    return replace(table, layout=replace(table.layout, buckets=buckets or min(by_size, _MAX_BUCKETS)))

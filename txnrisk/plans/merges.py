@@ -1,6 +1,6 @@
 """Bringing stored tables up to date from their change feeds.
 
-The latest of the given changes to a row wins, so a feed that delivers out of order must be passed whole each time.
+The store remembers the last change merged into each row, so an older one that comes in a later call is ignored.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from txnrisk.operators.ranking import latest_rows
 from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import reserve_used_keys
-from txnrisk.sources.schemas import ACCOUNTS, FRAUD_FLAGS
-from txnrisk.sources.store import Writable
+from txnrisk.sources.schemas import ACCOUNT_CHANGES, ACCOUNTS, FLAG_REVIEWS, FRAUD_FLAGS, Table
+from txnrisk.sources.store import Change, Writable
+
+LAST_REVIEWS = Table("last_flag_reviews", FRAUD_FLAGS.key, FLAG_REVIEWS.pick("flag_id", "review_id"))
+LAST_CHANGES = Table("last_account_changes", ACCOUNTS.key, ACCOUNT_CHANGES.pick("account_id", "change_id"))
 
 
 def merge_flag_reviews(store: Writable, reviews: DataFrame) -> None:
     """Give each flag the state and notes of its latest review, even false or null ones. Unknown flags are ignored."""
     decided = ["reviewed", "reviewer_notes"]
-    latest = latest_rows(reviews, "flag_id", "review_id").select("flag_id", *decided)
     with store.change() as change:
-        change.upsert(FRAUD_FLAGS, change.read(FRAUD_FLAGS).drop(*decided).join(latest, "flag_id"))
+        latest = with_overtaken(change, LAST_REVIEWS, latest_rows(reviews, "flag_id", "review_id"))
+        news = latest.where("NOT overtaken").select("flag_id", "review_id", *decided)
+        merged = reusable(change.read(FRAUD_FLAGS).drop(*decided).join(news, "flag_id"), "reviewed-flags")
+        change.upsert(LAST_REVIEWS, merged)
+        change.upsert(FRAUD_FLAGS, merged)
 
 
 def merge_account_changes(store: Writable, changes: DataFrame) -> None:
@@ -26,8 +32,15 @@ def merge_account_changes(store: Writable, changes: DataFrame) -> None:
     deletes = F.col("op") == "DELETE"
     usable = changes.where(deletes | (F.col("op").isin("INSERT", "UPDATE") & F.isnotnull("new_row")))
     with store.change() as change:
-        latest = latest_rows(usable, "account_id", "change_id").select("account_id", "op", "new_row.*")
-        latest = reusable(latest, "latest-changes")
+        latest = with_overtaken(change, LAST_CHANGES, latest_rows(usable, "account_id", "change_id"))
+        news = reusable(latest.where("NOT overtaken").select("account_id", "change_id", "op", "new_row.*"), "changes")
         reserve_used_keys(change, ACCOUNTS)
-        change.delete_keys(ACCOUNTS, latest.select("account_id"))
-        change.append(ACCOUNTS, latest.where(~deletes))
+        change.upsert(LAST_CHANGES, news)
+        change.upsert(ACCOUNTS, news, keep=~deletes)
+
+
+def with_overtaken(change: Change, last_merged: Table, rows: DataFrame) -> DataFrame:
+    """Add `overtaken`: whether this change to a row, or a later one, has been merged already."""
+    key, sequence = last_merged.columns
+    compared = rows.join(change.read(last_merged).withColumnRenamed(sequence, "_last"), key, "left")
+    return compared.withColumn("overtaken", (F.col(sequence) <= F.col("_last")).eqNullSafe(True)).drop("_last")

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import instant
+from txnrisk.operators.joins import union_all
 from txnrisk.period import RANGE_END, RANGE_START, RUN_TIME, SUMMARY_BUILT
-from txnrisk.plans import drill, erasure, intake, layout, merges, nightly, scan, scores, setup, summaries
-from txnrisk.reports.customers import account_activity
+from txnrisk.plans import auditing, drill, erasure, intake, layout, merges, nightly, scan, scores, setup, summaries
+from txnrisk.plans.views import register_views, report_totals
+from txnrisk.reports.customers import account_activity, daily_account_totals
+from txnrisk.session import sibling_session
 from txnrisk.sources import schemas
-from txnrisk.sources.scratch import scratch_folder
+from txnrisk.sources.scratch import materialize, scratch_folder
 from txnrisk.sources.store import Store
 from txnrisk.sources.tables import read_table
 
@@ -20,9 +23,10 @@ _NEW_FLAG_COLUMNS = ("transaction_id", "flag_id", "rule_triggered", "risk_score"
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven tables into a new store, open it to SQL, and count each column's rows and nulls."""
     store = Store(spark, scratch_folder(spark, "store"))
-    setup.create_tables(store)
-    setup.load_tables(store, data_dir)
-    setup.register_views(store)
+    with store.change() as change:
+        setup.create_tables(change)
+        setup.load_tables(change, data_dir)
+    register_views(store)
     return setup.profile_store(store)
 
 
@@ -92,14 +96,50 @@ def incremental_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the successful payments by account and time, and describe each account from that table."""
-    return account_activity(layout.write_account_timeline(Store.working_copy(spark, data_dir)))
+    store = Store.working_copy(spark, data_dir)
+    layout.write_account_timeline(store)
+    return union_all(map(account_activity, layout.payments_by_account(store)))
 
 
 def transactions_between(
     spark: SparkSession, data_dir: str, start: datetime = RANGE_START, end: datetime = RANGE_END
 ) -> DataFrame:
     """Store the ledger by day, and fetch the payments from `start` until just before `end`."""
-    return layout.transactions_between(layout.write_daily_ledger(Store.working_copy(spark, data_dir)), start, end)
+    store = Store.working_copy(spark, data_dir)
+    layout.write_daily_ledger(store)
+    return layout.transactions_between(store, start, end)
+
+
+def maintain_ledger_layouts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Arrange the ledger, then load, purge and scan it, and show each account's days as the layouts have them."""
+    store = Store.working_copy(spark, data_dir)
+    layout.arrange_ledger(store)
+    intake.load_txn_feed(store, read_table(spark, data_dir, schemas.TXN_FEED))
+    erasure.purge_transactions(store, read_table(spark, data_dir, schemas.DELETE_REQUESTS))
+    result = scan.run_fraud_scan(store, run_time)
+    result.raise_if_failed()
+    flagged = result.flags.join(store.read(layout.PAYMENTS_BY_ID), "transaction_id")
+    return daily_account_totals(store.read(schemas.TXNS), union_all(layout.payments_by_account(store)), flagged)
+
+
+def live_report_views(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Offer the report views once, and total them at the start and after a scan, a purge, an erasure and a refresh."""
+    # Views are shared by name, and other work in the caller's session could replace them between two stages.
+    spark = sibling_session(spark)
+    store, requests = Store.working_copy(spark, data_dir), read_table(spark, data_dir, schemas.DELETE_REQUESTS)
+    summaries.refresh_fraud_summary(store)
+    stages = [
+        lambda: register_views(store),
+        lambda: scan.run_fraud_scan(store, run_time).raise_if_failed(),
+        lambda: erasure.purge_transactions(store, requests),
+        lambda: erasure.delete_customers(store, requests),
+        lambda: summaries.refresh_fraud_summary(store),
+    ]
+    totals = []
+    for number, stage in enumerate(stages):
+        stage()
+        totals.append(materialize(report_totals(spark).select(F.lit(number).alias("stage_no"), "*"), "totals"))
+    return union_all(totals)
 
 
 def purge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +168,10 @@ def merge_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.working_copy(spark, data_dir)
     merges.merge_account_changes(store, read_table(spark, data_dir, schemas.ACCOUNT_CHANGES))
     return store.read(schemas.ACCOUNTS)
+
+
+def apply_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the account changes that are sound, audit the updates, and show the new entries beside the accounts."""
+    store = Store.working_copy(spark, data_dir)
+    auditing.apply_account_changes(store, read_table(spark, data_dir, schemas.ACCOUNT_CHANGES))
+    return auditing.accounts_with_entries(store)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.scoring import new_flags, score_ledger, score_unreviewed
+from txnrisk.operators.joins import union_all
 from txnrisk.plans.inserts import append_derived, last_serial
-from txnrisk.sources.schemas import FRAUD_FLAGS, MERCHANTS, SCAN_LOG, TXNS
+from txnrisk.plans.layout import payments_by_account, payments_by_id
+from txnrisk.sources.schemas import FRAUD_FLAGS, MERCHANTS, SCAN_LOG
 from txnrisk.sources.store import Change, Store, Writable
 from txnrisk.sources.tables import literal_rows
 
@@ -48,7 +50,7 @@ class ScanResult:
 def flag_high_risk(store: Writable, now: datetime | None = None, config: RiskConfig = STANDARD) -> DataFrame:
     """Score all successful payments, reviewed or not, append the new flags and return them as stored."""
     with store.change() as change:
-        scored = score_ledger(change.read(TXNS), change.read(MERCHANTS), config)
+        scored = union_all(score_ledger(part, change.read(MERCHANTS), config) for part in payments_by_account(change))
         return append_derived(change, FRAUD_FLAGS, new_flags(scored, change.read(FRAUD_FLAGS), now, config))
 
 
@@ -66,8 +68,9 @@ def run_fraud_scan(
     started = datetime.now(UTC)
     try:
         with store.change() as change:
-            flags = change.read(FRAUD_FLAGS)
-            scored = score_unreviewed(change.read(TXNS), change.read(MERCHANTS), flags, config)
+            flags, merchants, by_id = change.read(FRAUD_FLAGS), change.read(MERCHANTS), payments_by_id(change)
+            parts = payments_by_account(change)
+            scored = union_all(score_unreviewed(part, merchants, flags, config, by_id) for part in parts)
             raised = append_derived(change, FRAUD_FLAGS, new_flags(scored, flags, now or started, config))
             if before_publishing:
                 before_publishing(raised)

@@ -8,7 +8,8 @@ from txnrisk.detection.rescoring import earliest_new, rescore
 from txnrisk.detection.rules import HIT_COLUMNS, all_rule_hits
 from txnrisk.detection.scoring import score_ledger
 from txnrisk.operators.joins import union_all
-from txnrisk.sources.schemas import MERCHANTS, TXNS, Table, plain
+from txnrisk.plans.layout import payments_by_account, payments_by_id
+from txnrisk.sources.schemas import MERCHANTS, TXNS, Layout, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Writable
 
@@ -18,7 +19,10 @@ RULE_HITS = Table(
 
 # A score is kept with the columns it was computed from, so that updating it needs no join to the ledger.
 RISK_SCORES = Table(
-    "risk_scores", TXNS.key, TXNS.pick(*PAYMENT_COLUMNS) + plain(total_risk_score="int", rules_triggered="string")
+    "risk_scores",
+    TXNS.key,
+    TXNS.pick(*PAYMENT_COLUMNS) + plain(total_risk_score="int", rules_triggered="string"),
+    Layout("txn_time", folder_days=7),
 )
 SCORE_CHANGES = Table("score_changes", (), RISK_SCORES.fields + plain(old_score="int"))
 
@@ -26,23 +30,26 @@ SCORE_CHANGES = Table("score_changes", (), RISK_SCORES.fields + plain(old_score=
 def store_rule_hits(store: Writable, config: RiskConfig = STANDARD) -> DataFrame:
     """Replace the table of standalone rule hits and return it as stored."""
     with store.change() as change:
-        return change.replace(RULE_HITS, all_rule_hits(change.read(TXNS), change.read(MERCHANTS), config))
+        hits = [all_rule_hits(part, change.read(MERCHANTS), config) for part in payments_by_account(change)]
+        return change.replace(RULE_HITS, union_all(hits))
 
 
 def store_scores(store: Writable, config: RiskConfig = STANDARD) -> DataFrame:
     """Replace the score table with the scores of the whole ledger and return it as stored."""
     with store.change() as change:
-        return change.replace(RISK_SCORES, score_ledger(change.read(TXNS), change.read(MERCHANTS), config))
+        scores = [score_ledger(part, change.read(MERCHANTS), config) for part in payments_by_account(change)]
+        return change.replace(RISK_SCORES, union_all(scores))
 
 
 def update_scores(store: Writable, feed: DataFrame, config: RiskConfig = STANDARD) -> DataFrame:
     """Add the feed's new payments to the score table, and revise the stored scores whose labels they change.
 
-    Returns those rows as logged, with their `old_score`, which is null for a new payment.
+    Returns those rows as logged, with their `old_score`, which is null for a new payment. Only the weeks that
+    they lie in are written again.
     """
     with store.change() as change:
         scores = change.read(RISK_SCORES)
-        known = scores.select("transaction_id").union(change.read(TXNS).select("transaction_id"))
+        known = scores.select("transaction_id").union(payments_by_id(change).select("transaction_id"))
         new = materialize(new_payments(feed, known).select(*PAYMENT_COLUMNS), "new-payments")
         earlier = scores.withColumnsRenamed({"total_risk_score": "old_score", "rules_triggered": "old_rules"})
         rescored = rescore(union_all([earlier, new]), earliest_new(new), change.read(MERCHANTS), config)

@@ -1,17 +1,14 @@
-"""Creating a store, filling it and opening it to SQL users."""
+"""Creating a store and filling it."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.operators.joins import union_all
-from txnrisk.plans.summaries import FRAUD_SUMMARY
-from txnrisk.reports import flags as flag_reports
-from txnrisk.reports.customers import customer_risk_profile
+from txnrisk.plans.layout import rewrite_copies
 from txnrisk.sources import synthetic
-from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FRAUD_FLAGS, MERCHANTS, STORED_TABLES, TXNS
+from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, MERCHANTS, STORED_TABLES, TXNS
 from txnrisk.sources.store import Store, Writable
 from txnrisk.sources.tables import read_table
 from txnrisk.tuning.scenarios import SCENARIOS, inject_scenarios
@@ -30,6 +27,7 @@ def load_tables(store: Writable, data_dir: str) -> None:
     with store.change() as change:
         for table in STORED_TABLES.values():
             change.replace(table, read_table(change.spark, data_dir, table))
+        rewrite_copies(change)
 
 
 def seed_store(store: Writable, sizes: synthetic.Sizes, now: datetime, seed: int = 0) -> None:
@@ -46,30 +44,7 @@ def seed_store(store: Writable, sizes: synthetic.Sizes, now: datetime, seed: int
     with store.change() as change:
         for table, rows in {CUSTOMERS: customers, ACCOUNTS: accounts, MERCHANTS: merchants, TXNS: txns}.items():
             change.replace(table, rows)
-
-
-def register_views(store: Store, config: RiskConfig = STANDARD) -> list[str]:
-    """Offer all tables, the four reports and the stored summary to `spark.sql`, and return their names.
-
-    The views show the version that is current now; register them again to move on to a later one.
-    """
-    snapshot = store.snapshot()
-    views = {name: snapshot.read(snapshot.table(name)) for name in snapshot.tables}
-    customers, accounts, merchants, txns, flags = (
-        views[table.name] for table in (CUSTOMERS, ACCOUNTS, MERCHANTS, TXNS, FRAUD_FLAGS)
-    )
-    views |= {
-        "v_high_risk_transactions": flag_reports.high_risk_transactions(
-            flags, txns, accounts, customers, merchants, config
-        ),
-        "v_fraud_by_merchant_category": flag_reports.fraud_by_merchant_category(flags, txns, merchants),
-        "v_customer_risk_profile": customer_risk_profile(customers, accounts, txns, flags),
-        "v_daily_fraud_trend": flag_reports.daily_fraud_trend(flags),
-        "mv_fraud_summary": snapshot.read(FRAUD_SUMMARY),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+        rewrite_copies(change)
 
 
 def profile_store(store: Store) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
 from txnrisk.functions.numbers import MONEY_TOTAL, SCORE_MEAN
-from txnrisk.operators.joins import not_yet_in, union_all
+from txnrisk.operators.joins import narrowed_to, not_yet_in, union_all
 from txnrisk.operators.sizing import reusable
 from txnrisk.plans.inserts import require_none
+from txnrisk.plans.layout import payments_by_id
 from txnrisk.quality.constraints import check_unique
 from txnrisk.reports.flags import by_month_and_category, flag_totals, monthly_fraud_summary, with_average_score
-from txnrisk.sources.schemas import FRAUD_FLAGS, MERCHANTS, TXNS, Field, Table, plain
+from txnrisk.sources.schemas import FRAUD_FLAGS, MERCHANTS, Field, Table, plain
 from txnrisk.sources.store import Writable
 
 _MONTH_AND_CATEGORY = plain(month="timestamp", merchant_category="string")
@@ -30,7 +31,7 @@ FRAUD_SUMMARY = Table(
 def refresh_fraud_summary(store: Writable) -> DataFrame:
     """Rebuild the monthly summary and return it as stored. Readers keep the old one until the new one has passed."""
     with store.change() as change:
-        rows = monthly_fraud_summary(change.read(FRAUD_FLAGS), change.read(TXNS), change.read(MERCHANTS))
+        rows = monthly_fraud_summary(change.read(FRAUD_FLAGS), payments_by_id(change), change.read(MERCHANTS))
         summary = change.replace(FRAUD_SUMMARY, rows)
         require_none(check_unique(summary, FRAUD_SUMMARY.key), "the summary repeats a month and category")
         return summary
@@ -58,12 +59,10 @@ class RunningSummary:
         with store.change() as change:
             new = not_yet_in(change.read(self.counted), flags, "flag_id")
             new = reusable(new.select("flag_id", "transaction_id", "risk_score", "flagged_at").distinct(), "new-flags")
-            added = flag_totals(new, change.read(TXNS), change.read(MERCHANTS), self.group_by())
-            both = union_all([added.withColumn("touched", F.lit(True)), change.read(self.totals)])
-            merged = both.groupBy(*self.totals.key).agg(
-                F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in sums)
-            )
-            change.upsert(self.totals, merged.where("touched"))
+            flagged = narrowed_to(payments_by_id(change), new, "transaction_id")
+            added = flag_totals(new, flagged, change.read(MERCHANTS), self.group_by())
+            both = union_all([added, change.read(self.totals)]).groupBy(*self.totals.key)
+            change.replace(self.totals, both.agg(*(F.sum(name).alias(name) for name in sums)))
             change.append(self.counted, new)
 
     def read(self, store: Writable) -> DataFrame:

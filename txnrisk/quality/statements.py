@@ -1,57 +1,91 @@
 """Deciding which insert statements of the payment feed may enter the ledger. Each is accepted whole or not at all."""
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import lookup, narrowed_to, not_yet_in, union_all
+from txnrisk.operators.sizing import max_group_rows
 from txnrisk.quality.constraints import first_violation, row_violations
 from txnrisk.sources.schemas import TXNS
 from txnrisk.sources.scratch import materialize
+from txnrisk.sources.tables import literal_rows
 
 ACCEPTED, INVALID, DUPLICATE = "accepted", "invalid", "duplicate"
 
+_CLAIM = ("statement_id", "row_no", "transaction_id")
+
 
-def decide_statements(
-    feed: DataFrame, txns: DataFrame, accounts: DataFrame, merchants: DataFrame, claimed: DataFrame
-) -> DataFrame:
-    """Each distinct feed row with its statement's `outcome`, and the `reason` if that is a rejection.
+def decide_statements(feed: DataFrame, txns: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Each row of a feed without copies, with its statement's `outcome`, and the `reason` if that is a rejection.
 
-    A statement is 'invalid' if one of its rows breaks a constraint, names an unknown account or merchant, or has the
-    id of a payment that was stored by other means. A valid statement claims its ids for good, accepted or not. It is
-    a 'duplicate' if one was claimed before, by an earlier row or, in earlier loads, as listed in `claimed`. So the
-    outcome does not depend on how statements are grouped into loads.
+    A statement is 'invalid' if one of its rows breaks a constraint, names an unknown account or merchant, or has an id
+    that is stored already or that it holds twice. It is a 'duplicate' if an earlier statement of this feed was accepted
+    with one of its ids. A rejected statement blocks no later one, so how statements are grouped into loads does not
+    change which are accepted.
     """
-    claimed = narrowed_to(claimed.select("transaction_id"), feed, "transaction_id").distinct()
     ledger_ids = narrowed_to(txns.select("transaction_id"), feed, "transaction_id")
-    stored = feed.join(ledger_ids, "transaction_id", "left_semi")
+    uses = feed.groupBy("statement_id", "transaction_id").agg(F.max("row_no").alias("row_no"), F.count("*").alias("n"))
     faults = [
         feed.withColumn("fault", first_violation(row_violations(TXNS))).where("fault IS NOT NULL"),
         _blame(not_yet_in(accounts, feed.dropna(subset="account_id"), "account_id"), "account_id: orphan"),
         _blame(not_yet_in(merchants, feed.dropna(subset="merchant_id"), "merchant_id"), "merchant_id: orphan"),
-        _blame(lookup(stored, claimed, "transaction_id", "left_anti"), "transaction_id: already stored"),
-    ]
-    invalid = materialize(_rejections(faults, INVALID), "invalid-statements")
-
-    valid = feed.join(invalid, "statement_id", "left_anti")
-    arrival = F.struct("statement_id", "row_no")
-    claims = valid.groupBy("transaction_id").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    repeats = [
-        lookup(valid, claims.where("first != last"), "transaction_id").where(arrival > F.col("first")),
-        lookup(valid, claimed, "transaction_id"),
+        _blame(feed.join(ledger_ids, "transaction_id", "left_semi"), "transaction_id: already stored"),
+        _blame(uses.where("n > 1"), "transaction_id: duplicate"),
     ]
-    duplicate = _rejections([_blame(rows, "transaction_id: duplicate") for rows in repeats], DUPLICATE)
-    rejections = invalid.union(duplicate).withColumnRenamed("statement_id", "rejected")
-    decided = feed.distinct().join(rejections, F.col("statement_id").eqNullSafe(F.col("rejected")), "left")
-    return decided.drop("rejected").fillna({"outcome": ACCEPTED})
+    invalid = materialize(_rejections(union_all(faults), INVALID), "invalid-statements")
+
+    beaten = _beaten_claims(feed.select(*_CLAIM).join(invalid, "statement_id", "left_anti"))
+    duplicate = _rejections(_blame(beaten, "transaction_id: duplicate"), DUPLICATE)
+    return feed.join(invalid.union(duplicate), "statement_id", "left").fillna({"outcome": ACCEPTED})
+
+
+def _beaten_claims(claims: DataFrame) -> DataFrame:
+    """For each statement that loses an id to an earlier accepted one, a row that does so.
+
+    The earliest contested claims, a bounded number, are played through in order, which settles chains of any length.
+    If there are more, every statement that comes first for all its ids wins as well. The winners' rivals are out, and
+    the others are looked at again.
+    """
+    spark, limit, beaten = claims.sparkSession, max_group_rows(claims.sparkSession), []
+    while True:
+        rivals = claims.groupBy("transaction_id").agg(F.min("statement_id").alias("first"), F.count("*").alias("n"))
+        claims = materialize(lookup(claims, rivals.where("n > 1"), "transaction_id"), "contested-claims")
+        earliest = claims.select(*_CLAIM).orderBy(*_CLAIM).limit(limit + 1).collect()
+        cut_short = earliest[-1].statement_id if len(earliest) > limit else None
+        won, lost = _play_through([claim for claim in earliest if claim.statement_id != cut_short])
+        if cut_short is None:
+            return union_all([*beaten, literal_rows(spark, lost, "statement_id bigint, row_no int")])
+
+        leading = claims.groupBy("statement_id").agg(F.min("first").alias("first")).where("first = statement_id")
+        winners = leading.select("statement_id").union(literal_rows(spark, won, "statement_id bigint"))
+        taken = claims.join(winners, "statement_id", "left_semi").select("transaction_id")
+        others = claims.select(*_CLAIM).join(winners, "statement_id", "left_anti")
+        beaten.append(materialize(others.join(taken, "transaction_id", "left_semi"), "beaten-claims"))
+        claims = others.join(beaten[-1], "statement_id", "left_anti")
+
+
+def _play_through(claims: list[tuple[int, int, str]]) -> tuple[list[tuple[int]], list[tuple[int, int]]]:
+    """The statements that win, and the rows that lose, when the ordered `claims` are decided one after another."""
+    taken, won, lost = set(), [], []
+    for statement, rows in groupby(claims, itemgetter(0)):
+        ids = {transaction_id: row_no for _, row_no, transaction_id in rows}
+        if clashes := taken.intersection(ids):
+            lost.append((statement, min(map(ids.get, clashes))))
+        else:
+            taken.update(ids)
+            won.append((statement,))
+    return won, lost
 
 
 def _blame(rows: DataFrame, fault: str) -> DataFrame:
-    return rows.withColumn("fault", F.lit(fault))
+    return rows.select("statement_id", "row_no", F.lit(fault).alias("fault"))
 
 
-def _rejections(faulty_rows: list[DataFrame], outcome: str) -> DataFrame:
+def _rejections(faults: DataFrame, outcome: str) -> DataFrame:
     """One row per statement with a faulty row, blaming the first."""
-    faults = union_all(rows.select("statement_id", "row_no", "fault") for rows in faulty_rows)
     first = F.min(F.struct("row_no", "fault"))
     reason = F.format_string("row %d, %s", first["row_no"], first["fault"])
     return faults.groupBy("statement_id").agg(F.lit(outcome).alias("outcome"), reason.alias("reason"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.payments import TIME_ORDER, successful
-from txnrisk.functions.clock import DAY, instant, micros, micros_between
+from txnrisk.functions.clock import DAY, instant, micros, micros_between, utc_day
 from txnrisk.functions.numbers import money_total
+from txnrisk.operators.joins import union_all
 from txnrisk.operators.timeline import Shifted, with_figures
 
 # A customer is at the first level whose flagged share they exceed or whose top score they reach; otherwise LOW.
@@ -89,6 +90,27 @@ def account_activity(payments: DataFrame) -> DataFrame:
     )
 
 
+def daily_account_totals(txns: DataFrame, successes: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per account and UTC day: the number and amount of `txns` and of `successes`, and the flags and their points."""
+    parts = [
+        txns.select("account_id", "txn_time", "amount"),
+        successes.select("account_id", "txn_time", F.col("amount").alias("successful")),
+        flagged.select("account_id", "txn_time", "risk_score"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy("account_id", utc_day("txn_time").alias("txn_day"))
+        .agg(
+            F.count("amount").alias("payments"),
+            money_total("amount").alias("total_amount"),
+            F.count("successful").alias("successful_payments"),
+            money_total("successful").alias("successful_amount"),
+            F.count("risk_score").alias("new_flags"),
+            F.coalesce(F.sum("risk_score"), F.lit(0)).alias("new_flag_points"),
+        )
+    )
+
+
 def _risk_level(payments: Column, flags: Column, top_score: Column) -> Column:
     reached = [F.when((flags > payments * share) | (top_score >= score), level) for level, share, score in RISK_LEVELS]
     return F.coalesce(*reached, F.lit("LOW"))

@@ -1,8 +1,5 @@
 """Spark settings that the jobs count on."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
@@ -14,11 +11,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A JSON object that repeats a key is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
-# Preferences that would be intrusive in a session that is shared with other work.
-OWN_SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # By default a table of many day folders is listed with a task for each, which takes longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Time filters can skip no files in Spark's default encoding.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has no watermark to bound it, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +22,9 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Preferences that would be intrusive in a session that is shared with other work.
+OWN_SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One batch of a stream generates more classes than the default cache of 100 keeps for the next.
@@ -34,8 +33,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
-
 
 def prepare(spark: SparkSession, settings: dict[str, str] = RUNTIME_SETTINGS) -> SparkSession:
     """Apply settings to a running session, leaving alone any that its owner has set."""
@@ -51,14 +48,10 @@ def build_session(app_name: str = "txnrisk", settings: dict[str, str] | None = N
     return prepare(spark, RUNTIME_SETTINGS | OWN_SESSION_SETTINGS)
 
 
-@contextmanager
-def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps as microseconds inside the block. Time filters can skip no files in Spark's default encoding."""
-    if spark.conf.get(_TIMESTAMP_ENCODING, None) is not None:
-        yield
-        return
-    spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_TIMESTAMP_ENCODING)
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but views of its own."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

@@ -8,10 +8,6 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
-def file_name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
 class Location:
     """A file or folder on one of the cluster's file systems."""
 
@@ -34,6 +30,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def children(self) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -1,6 +1,7 @@
 """The bank's tables and feeds: their columns, types, defaults and constraints."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from enum import Enum, auto
 
@@ -36,14 +37,30 @@ class Field:
         return self.default in (Generated.UUID, Generated.SERIAL)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a stored table lies: in a folder per `folder_days` of its time `dated_by`, or in sorted `buckets`."""
+
+    dated_by: str | None = None
+    folder_days: int = 1
+    bucket_by: str | None = None
+    then_by: Sequence[str] = ()
+    buckets: int = 1
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table or feed. One that is partitioned into folders by a column is always written as a whole."""
+    """A table or feed."""
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
-    partition_by: str | None = None
+    layout: Layout = Layout()
+
+    @property
+    def unbucketed(self) -> "Table":
+        """The table for readers that have no use for its buckets."""
+        return replace(self, layout=replace(self.layout, bucket_by=None))
 
     @property
     def columns(self) -> list[str]:
@@ -124,6 +141,7 @@ TXNS = Table(
         Field("location_country", "string", max_length=100),
         Field("status", "string", required=True, allowed=("success", "failed", "pending", "reversed")),
     ),
+    layout=Layout(dated_by="txn_time"),
 )
 
 FRAUD_FLAGS = Table(
@@ -231,3 +249,13 @@ DELETE_REQUESTS = Table(
         after_time="timestamp",
     ),
 )
+
+# These two come from outside the bank: a card gateway's log of all attempts, and holders' claims against payments.
+
+CARD_ATTEMPTS = Table("card_attempts", TXNS.key, TXNS.pick())
+
+CHARGEBACKS = Table(
+    "chargebacks",
+    key=("chargeback_id",),
+    fields=plain(chargeback_id="bigint", transaction_id="string", raised_at="timestamp", reason="string"),
+)

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.session import timestamps_with_statistics
+from txnrisk.session import prepare
 from txnrisk.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,9 +27,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to scratch and read them back: computed once, cut from their lineage and of a known size."""
-    path = scratch_folder(rows.sparkSession, label)
-    with timestamps_with_statistics(rows.sparkSession):
-        rows.write.parquet(path)
+    path = scratch_folder(prepare(rows.sparkSession), label)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,28 +1,31 @@
-"""The bank's tables as Parquet folders, published together by a small numbered manifest.
+"""The bank's tables as Parquet folders, switched all at once by a small numbered manifest.
 
-Jobs only ever write new folders. A manifest then lists the paths that make up each table, so readers see all of a
-job's writes or none, and a failed job needs no clean-up.
+Jobs only ever write new folders. A manifest then lists the folders that make up each table, so readers see all of a
+job's writes or none, and a failed job needs no clean-up. It names no files; those are Spark's business.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
-from txnrisk.session import prepare, timestamps_with_statistics
-from txnrisk.sources.files import Location, OwnFolder, file_name
-from txnrisk.sources.schemas import STORED_TABLES, Table, plain
+from txnrisk.session import prepare
+from txnrisk.sources.files import Location, OwnFolder
+from txnrisk.sources.folders import ALWAYS, Folder, Period, days_of, read_folders, write_folders
+from txnrisk.sources.schemas import STORED_TABLES, Layout, Table, plain
 from txnrisk.sources.scratch import scratch_folder, scratch_scope
-from txnrisk.sources.tables import read_parquet, table_path
+from txnrisk.sources.tables import table_path
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
+# By name: the root of a store, and what to call after this process has published to it.
+_watchers: dict[str, tuple[str, Callable[[], object]]] = {}
+
 
 class StoreError(RuntimeError):
     """A store cannot do what was asked of it."""
@@ -41,26 +44,28 @@ class Snapshot:
     tables: dict[str, dict[str, Any]]
     marks: dict[str, Any]
 
-    def paths(self, table: Table) -> list[str]:
-        return self.tables[table.name]["paths"] if table.name in self.tables else []
+    def folders(self, table: Table) -> list[Folder]:
+        return [Folder(*folder) for folder in self.tables.get(table.name, {}).get("folders", [])]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        return read_parquet(self.spark, table, *self.paths(table))
+    def read(self, table: Table, period: Period = ALWAYS) -> DataFrame:
+        """The table's rows, or those of a dated table in `period`. A table that was never written is empty."""
+        stored = self.table(table.name) if table.layout.bucket_by and table.name in self.tables else table
+        return read_folders(self.spark, stored, self.folders(table), period)
 
     def table(self, name: str) -> Table:
-        """The columns and partitioning that a table was written with."""
+        """The columns and layout that a table was written with."""
         if name not in self.tables:
             raise StoreError(f"there is no table {name}; the store has {', '.join(sorted(self.tables))}")
-        return Table(name, (), plain(**self.tables[name]["columns"]), self.tables[name]["partition_by"])
+        return Table(name, (), plain(**self.tables[name]["columns"]), Layout(**self.tables[name]["layout"]))
 
 
 class Store:
-    """The tables under one root folder."""
+    """The tables under one root folder. The folders of every `merge_every` appends to a table are merged."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 25):
         self.spark = prepare(spark)
         self.root = Location(spark, root).qualified()
+        self.merge_every = merge_every
         self._known_version = 0
 
     @classmethod
@@ -77,7 +82,7 @@ class Store:
         store = cls(spark, scratch_folder(spark, "store"))
         with store.change() as change:
             for table in STORED_TABLES.values():
-                change.attach(table, [table_path(data_dir, table)])
+                change.attach(table, [Folder(table_path(data_dir, table))])
         return store
 
     def snapshot(self) -> Snapshot:
@@ -85,8 +90,8 @@ class Store:
         manifest = json.loads(self._manifest(version).read_text()) if version else {"tables": {}, "marks": {}}
         return Snapshot(self.spark, version, **manifest)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot().read(table)
+    def read(self, table: Table, period: Period = ALWAYS) -> DataFrame:
+        return self.snapshot().read(table, period)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -100,9 +105,18 @@ class Store:
             raise
         change.commit()
 
+    def watch(self, name: str, callback: Callable[[], object]) -> None:
+        """Call back whenever this process has changed the store, in place of any earlier watcher of that name."""
+        _watchers[name] = (self.root, callback)
+
     def publish(self, version: int, tables: dict[str, dict[str, Any]], marks: dict[str, Any]) -> bool:
         """Write the manifest of `version`. Returns False if another job has taken that number."""
-        return self._manifest(version).publish_text(json.dumps({"tables": tables, "marks": marks}, indent=1))
+        if not self._manifest(version).publish_text(json.dumps({"tables": tables, "marks": marks})):
+            return False
+        for root, callback in list(_watchers.values()):
+            if root == self.root:
+                callback()
+        return True
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:012d}.json")
@@ -120,7 +134,10 @@ class Store:
 
 
 class Change:
-    """Unpublished writes on top of one snapshot. Its reads see its own writes."""
+    """Unpublished writes on top of one snapshot. Its reads see its own writes.
+
+    A delete rewrites the folders that may hold its rows: of a dated table those of their days, of another all.
+    """
 
     def __init__(self, store: Store):
         self.spark = store.spark
@@ -130,22 +147,24 @@ class Change:
         self._used: set[str] = set()
         self._tables: dict[str, dict[str, Any]] = {}
         self._marks: dict[str, Any] = {}
-        self._folders: list[OwnFolder] = []
+        self._written: list[OwnFolder] = []
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """A job that is handed a change instead of a store takes part in it, so jobs can be published together."""
         yield self
 
-    def paths(self, table: Table) -> list[str]:
-        self._used.add(table.name)
-        return self._applied_to(self._base).paths(table)
+    def snapshot(self) -> Snapshot:
+        return self._applied_to(self._base)
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._using(table).tables
 
-    def read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, table, *self.paths(table))
+    def read(self, table: Table, period: Period = ALWAYS) -> DataFrame:
+        return self._using(table).read(table, period)
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self._applied_to(self._base).marks.get(name, default)
+        return self.snapshot().marks.get(name, default)
 
     def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
@@ -154,63 +173,55 @@ class Change:
         """Forget all tables and marks."""
         self._from_scratch, self._tables, self._marks = True, {}, {}
 
-    def attach(self, table: Table, paths: list[str]) -> None:
-        """Make existing Parquet files or folders the whole table."""
+    def attach(self, table: Table, folders: Iterable[Folder]) -> None:
+        """Make existing Parquet folders the whole table."""
         columns = {field.name: field.type for field in table.fields}
-        self._tables[table.name] = {"columns": columns, "partition_by": table.partition_by, "paths": paths}
-
-    def new_folder(self, table: Table) -> str:
-        """A place to write rows of `table` to. It is removed again if the change fails."""
-        self._folders.append(OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}"))
-        return self._folders[-1].path
+        self._tables[table.name] = {"columns": columns, "layout": asdict(table.layout), "folders": list(folders)}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, unchecked, and return them as written."""
-        path = self._write(table, rows)
-        self.attach(table, [*self.paths(table), path])
-        return read_parquet(self.spark, table, path)
+        """Add rows, unchecked, and return them as written. They are split by day if the table's other rows are."""
+        stored = self._using(table).folders(table)
+        written = self._write(table, rows, by_day=any(folder.day is not None for folder in stored))
+        stored += [folder._replace(appended_in=self._base.version + 1) for folder in written]
+        self.attach(table, stored)
+        if len({folder.appended_in for folder in stored} - {None}) >= self._store.merge_every:
+            self.rewrite(table, lambda folder: folder.appended_in is not None, lambda rows: rows.hint("rebalance"))
+        return read_folders(self.spark, table.unbucketed, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        path = self._write(table, rows)
-        self.attach(table, [path])
-        return read_parquet(self.spark, table, path)
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in place of any stored ones with the same key, and return them as written."""
-        path = self._write(table, rows)
-        written = read_parquet(self.spark, table, path)
-        self.delete_keys(table, written.select(*table.key))
-        self.attach(table, [*self.paths(table), path])
-        return written
+        written = self._write(table, rows)
+        self.attach(table, written)
+        return read_folders(self.spark, table.unbucketed, written)
+
+    def upsert(self, table: Table, rows: DataFrame, keep: Column | None = None) -> None:
+        """Store `rows` in place of any with the same key and time; those that fail `keep` only remove theirs.
+
+        The rows are read more than once, so they should be cheap to compute.
+        """
+        added = (rows if keep is None else rows.where(keep)).select(*table.columns)
+        targets, agree = _agreement(rows.select(*table.key))
+        self._rewrite_days(table, rows, lambda stored: stored.join(targets, agree, "left_anti").unionByName(added))
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Remove the rows for which `condition` is true; those for which it is null stay."""
-        self._delete(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+        doomed = self.read(table).where(condition)
+        self._rewrite_days(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
-    def delete_matching(self, table: Table, targets: DataFrame, matches: Column) -> None:
-        """Remove the rows that join to `targets` on `matches`."""
-        self._delete(
-            table,
-            lambda rows: rows.join(targets, matches, "left_semi"),
-            lambda rows: rows.join(targets, matches, "left_anti"),
-        )
+    def delete_matching(self, table: Table, targets: DataFrame, matches: Column, period: Period = ALWAYS) -> None:
+        """Remove the rows that join to `targets` on `matches`. If they all lie in a `period`, only that is searched."""
+        doomed = self.read(table, period).join(targets, matches, "left_semi")
+        self._rewrite_days(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"))
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with some row of `keys` in all of its columns, null agreeing with null."""
-        targets = keys.toDF(*(f"_target_{name}" for name in keys.columns))
-        agree = all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
-        self.delete_matching(table, targets, agree)
-
-    def rewrite_files(self, table: Table, names: set[str], transform: RowFilter) -> None:
-        """Replace the table's files of these names by what `transform` makes of their rows."""
-        files = self.read(table).inputFiles()
-        if chosen := [unquote(file) for file in files if file_name(file) in names]:
-            rewritten = self._write(table, transform(read_parquet(self.spark, table, *chosen)))
-            self.attach(table, [*sorted(set(map(unquote, files)) - set(chosen)), rewritten])
+        self.delete_matching(table, *_agreement(keys))
 
-    def written_tables(self) -> list[Table]:
-        return [self._applied_to(self._base).table(name) for name in self._tables]
+    def rewrite(self, table: Table, is_chosen: Callable[[Folder], bool], transform: RowFilter) -> None:
+        """Replace the chosen folders by what `transform` makes of their rows, split by day if the table is dated."""
+        stored = self._using(table).folders(table)
+        written = self._write(table, transform(read_folders(self.spark, table, list(filter(is_chosen, stored)))))
+        self.attach(table, [*(folder for folder in stored if not is_chosen(folder)), *written])
 
     def commit(self) -> None:
         """Publish on top of the latest version, provided that no table used here has changed in the meantime."""
@@ -225,28 +236,30 @@ class Change:
                 return
 
     def abandon(self) -> None:
-        for folder in self._folders:
+        for folder in self._written:
             folder.remove()
 
+    def _using(self, table: Table) -> Snapshot:
+        self._used.add(table.name)
+        return self.snapshot()
+
     def _applied_to(self, base: Snapshot) -> Snapshot:
         tables, marks = ({}, {}) if self._from_scratch else (base.tables, base.marks)
         return Snapshot(self.spark, base.version + 1, tables | self._tables, marks | self._marks)
 
-    def _delete(self, table: Table, doomed: RowFilter, surviving: RowFilter) -> None:
-        """Rewrite only the files that hold doomed rows."""
-        stored = self.read(table)
-        names = set(map(file_name, stored.inputFiles()))
-        if len(names) > 1:
-            hits = doomed(stored.withColumn("_file", F.col("_metadata.file_name")))
-            names = {name for (name,) in hits.select("_file").distinct().collect()}
-        self.rewrite_files(table, names, surviving)
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = self.new_folder(table)
-        declared = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
-        with timestamps_with_statistics(declared.sparkSession):
-            declared.write.parquet(path, partitionBy=table.partition_by)
-        return path
+    def _rewrite_days(self, table: Table, affected: DataFrame, transform: RowFilter) -> None:
+        is_dated = any(folder.day is not None for folder in self._using(table).folders(table))
+        days = {None, *(days_of(affected, table.layout) if is_dated else ())}
+        self.rewrite(table, lambda folder: folder.day in days, transform)
+
+    def _write(self, table: Table, rows: DataFrame, by_day: bool = True) -> list[Folder]:
+        self._written.append(OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}"))
+        return write_folders(table, rows, self._written[-1], by_day)
+
+
+def _agreement(keys: DataFrame) -> tuple[DataFrame, Column]:
+    targets = keys.toDF(*(f"_target_{name}" for name in keys.columns))
+    return targets, all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
 
 
 Writable = Store | Change

@@ -1,6 +1,7 @@
 """The arrival check from a bounded memory instead of the ledger, at the price of setting very late payments aside.
 
 The memory is a table rather than keyed streaming state, which would hold a busy account's whole month in one row.
+Only the ids, which must be remembered for good, are in keyed state.
 """
 
 from datetime import timedelta
@@ -11,15 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.arrival import HISTORY_COLUMNS, arrival_features, fails_arrival_check, history_reach
-from txnrisk.detection.payments import new_payments, successful
+from txnrisk.detection.payments import successful
 from txnrisk.functions.clock import DAY, micros
 from txnrisk.functions.numbers import MONEY_MEAN
 from txnrisk.operators.joins import lookup, union_all
 from txnrisk.operators.timeline import Running, with_figures
+from txnrisk.sources.files import OwnFolder
 from txnrisk.sources.schemas import TXN_FEED, TXNS, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Store
-from txnrisk.streaming.runner import Progress, start_stream
+from txnrisk.streaming.runner import Progress, start_payment_stream
 
 CHECKED_PAYMENTS = Table(
     "checked_payments",
@@ -28,11 +30,11 @@ CHECKED_PAYMENTS = Table(
 )
 LATE_PAYMENTS = Table("late_payments", TXNS.key, TXN_FEED.pick())
 MEMORY = Table("check_memory", (), TXNS.pick(*HISTORY_COLUMNS))
-INHERITED_IDS = Table("check_inherited_ids", TXNS.key, TXNS.pick("transaction_id"))
 
 # Both in microseconds: the latest arrival so far, and the time before which the memory holds nothing.
 _CLOCK = "bounded_check:clock"
 _HORIZON = "bounded_check:horizon"
+_INHERITED_IDS = "bounded_check:inherited_ids"
 
 
 def stream_bounded_insert_check(
@@ -42,21 +44,20 @@ def stream_bounded_insert_check(
 
     The feed must deliver whole statements in `statement_id` order. A payment is late, and goes to `LATE_PAYMENTS`
     instead of the memory, if it was made more than `lateness` before the latest arrival up to its statement. The
-    ledger is read once, for the first batch.
+    ledger is read only at the first start, for its ids and for its recent payments.
     """
     retention = micros(lateness) + history_reach(config)
 
-    def apply(change: Change, batch: DataFrame) -> None:
+    def apply(change: Change, batch: DataFrame, new: DataFrame) -> None:
         arrived = F.unix_micros("received_at")
         first_arrival, last_arrival = batch.agg(F.min(arrived), F.max(arrived)).first()
         if first_arrival is None:
             return
         if change.mark(_CLOCK) is None:
-            _take_over_ledger(change, first_arrival - retention)
+            _keep_from(change, successful(change.read(TXNS)), first_arrival - retention)
         clock = change.mark(_CLOCK, first_arrival)
 
-        known = change.read(INHERITED_IDS).union(change.read(CHECKED_PAYMENTS).select("transaction_id"))
-        new = lookup(new_payments(batch, known), _clocks(batch, clock), "statement_id")
+        new = lookup(new, _clocks(batch, clock), "statement_id")
         is_late = F.unix_micros("txn_time") < F.col("clock") - micros(lateness)
         new = materialize(new.withColumn("is_late", is_late), "new-payments")
         late, timely = new.where("is_late"), new.where("NOT is_late")
@@ -69,13 +70,16 @@ def stream_bounded_insert_check(
         change.set_mark(_CLOCK, max(clock, last_arrival))
         _remember(change, timely, horizon=change.mark(_CLOCK) - retention)
 
-    return start_stream(feed, store, progress, apply)
+    return start_payment_stream(feed, store, progress, apply, known=_inherited_ids(store, progress))
 
 
-def _take_over_ledger(change: Change, horizon: int) -> None:
-    ledger = change.read(TXNS)
-    change.replace(INHERITED_IDS, ledger)
-    _keep_from(change, successful(ledger), horizon)
+def _inherited_ids(store: Store, progress: Progress) -> DataFrame:
+    """The ledger's ids at the first start, as a stream that hands them to the state with the first batch."""
+    with store.change() as change:
+        if change.mark(_INHERITED_IDS) is None:
+            change.set_mark(_INHERITED_IDS, OwnFolder(store.spark, progress.folder, "inherited-ids").qualified())
+            change.read(TXNS).select("transaction_id").write.parquet(change.mark(_INHERITED_IDS))
+    return store.spark.readStream.schema("transaction_id string").parquet(change.mark(_INHERITED_IDS))
 
 
 def _remember(change: Change, payments: DataFrame, horizon: int) -> None:

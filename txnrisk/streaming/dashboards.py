@@ -10,7 +10,8 @@ from txnrisk.functions.clock import HOUR, MINUTE, micros, micros_between, period
 from txnrisk.operators.copies import distinct_stream
 from txnrisk.operators.joins import union_all
 from txnrisk.plans.summaries import RunningSummary
-from txnrisk.sources.schemas import FRAUD_FLAGS, Table, plain
+from txnrisk.sources.folders import Period
+from txnrisk.sources.schemas import FRAUD_FLAGS, TXN_FEED, Layout, Table, plain
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Store
 from txnrisk.streaming.runner import Progress, start_stream
@@ -22,13 +23,26 @@ CATEGORY_TREND = RunningSummary(
 )
 
 _FLAG_DETAILS = ("transaction_id", "risk_score", "flagged_at")
-LIVE_QUEUE = Table("live_queue", FRAUD_FLAGS.key, FRAUD_FLAGS.pick("flag_id", *_FLAG_DETAILS) + plain(reviews="bigint"))
+LIVE_QUEUE = Table(
+    "live_queue",
+    FRAUD_FLAGS.key,
+    FRAUD_FLAGS.pick("flag_id", *_FLAG_DETAILS) + plain(reviews="bigint"),
+    Layout("flagged_at", folder_days=7),
+)
 
 _HOURLY_COUNTS = ("delivered_rows", "distinct_rows", "statements", "late_rows")
 FEED_HEALTH = Table(
     "feed_health",
     ("received_hour",),
     plain(received_hour="timestamp", **dict.fromkeys(_HOURLY_COUNTS, "bigint"), max_delay_micros="bigint"),
+    Layout("received_hour", folder_days=7),
+)
+# How often a feed row had been delivered by each batch that held it.
+DELIVERIES = Table(
+    "feed_deliveries",
+    (),
+    TXN_FEED.pick(*TXN_FEED.key) + plain(received_hour="timestamp", delay="bigint", deliveries="bigint"),
+    Layout("received_hour"),
 )
 
 
@@ -58,10 +72,9 @@ def stream_review_queue(flags: DataFrame, reviews: DataFrame, store: Store, prog
     )
 
     def apply(change: Change, updated: DataFrame) -> None:
-        updated = materialize(updated, "flag-states")
         reviewed = F.when(F.col("reviews") > 0, F.col("decision")).otherwise(F.col("flag.reviewed"))
-        change.delete_keys(LIVE_QUEUE, updated.select("flag_id"))
-        change.append(LIVE_QUEUE, updated.where(F.isnotnull("flag") & ~reviewed).select("flag_id", "flag.*", "reviews"))
+        is_open = F.isnotnull("flag") & ~reviewed
+        change.upsert(LIVE_QUEUE, materialize(updated.select("*", "flag.*"), "flag-states"), keep=is_open)
 
     return start_stream(states, store, progress, apply, output_mode="update")
 
@@ -70,18 +83,20 @@ def stream_feed_health(
     feed: DataFrame, store: Store, progress: Progress, late_after: timedelta = 10 * MINUTE
 ) -> StreamingQuery:
     """Keep `FEED_HEALTH`: per hour of arrival, the rows delivered and, with copies removed, their number and delay."""
-    rows = feed.select(
-        period_start("received_at", HOUR).alias("received_hour"),
-        "statement_id",
-        "row_no",
-        micros_between("txn_time", "received_at").alias("delay"),
-    )
-    is_late = (F.col("delay") > micros(late_after)).cast("int")
-    tallies = [
-        rows.withColumn("delivered_rows", F.lit(1)),
-        distinct_stream(rows).withColumns({"distinct_rows": F.lit(1), "late_rows": is_late}),
-        distinct_stream(rows.select("received_hour", "statement_id")).withColumn("statements", F.lit(1)),
-    ]
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _HOURLY_COUNTS]
-    hours = union_all(tallies).groupBy("received_hour").agg(*counts, F.max("delay").alias("max_delay_micros"))
-    return start_stream(hours, store, progress, lambda change, updated: change.upsert(FEED_HEALTH, updated), "update")
+    hour, delay = period_start("received_at", HOUR), micros_between("txn_time", "received_at")
+    rows = feed.select(*TXN_FEED.key, hour.alias("received_hour"), delay.alias("delay"))
+
+    def apply(change: Change, updated: DataFrame) -> None:
+        hours = Period.around(change.append(DELIVERIES, updated), "received_hour")
+        distinct = change.read(DELIVERIES, hours).groupBy(*rows.columns).agg(F.max("deliveries").alias("deliveries"))
+        figures = distinct.groupBy("received_hour").agg(
+            F.sum("deliveries").alias("delivered_rows"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("statement_id").alias("statements"),
+            F.count_if(F.col("delay") > micros(late_after)).alias("late_rows"),
+            F.max("delay").alias("max_delay_micros"),
+        )
+        change.upsert(FEED_HEALTH, materialize(figures, "hourly-figures"))
+
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))
+    return start_stream(counts, store, progress, apply, output_mode="update")

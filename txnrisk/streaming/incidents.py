@@ -8,20 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.audit.entries import UPDATE
 from txnrisk.config import STANDARD, RiskConfig
-from txnrisk.detection.payments import new_payments
 from txnrisk.detection.rescoring import earliest_new
 from txnrisk.functions.clock import DAY, micros, period_start, shifted
 from txnrisk.functions.columns import any_of
 from txnrisk.functions.numbers import MONEY, MONEY_TOTAL
 from txnrisk.operators.joins import not_yet_in, union_all
 from txnrisk.operators.sessions import cell_sessions
-from txnrisk.sources.schemas import ACCOUNT_CHANGES, TXNS, Table, plain
+from txnrisk.sources.folders import Period
+from txnrisk.sources.schemas import ACCOUNT_CHANGES, TXNS, Layout, Table, plain
+from txnrisk.sources.scratch import materialize
 from txnrisk.sources.store import Change, Store, Writable
-from txnrisk.streaming.runner import Progress, start_stream
+from txnrisk.streaming.runner import Progress, start_payment_stream
 
 _PAYMENT = TXNS.pick("transaction_id", "account_id", "txn_time", "amount")
 
-BURST_PAYMENTS = Table("burst_payments", TXNS.key, _PAYMENT)
 PAYMENT_RUNS = Table(
     "payment_runs",
     ("account_id", "burst_start"),
@@ -33,14 +33,18 @@ PAYMENT_RUNS = Table(
         total_amount=MONEY_TOTAL,
         max_amount=MONEY,
     ),
+    Layout("burst_end"),
 )
 
 # A change to one of these, rather than to the balance, may mean that an account was taken over.
 SENSITIVE_FIELDS = ("customer_id", "account_type", "currency", "is_active")
 
-WATCHED_PAYMENTS = Table("watched_payments", TXNS.key, _PAYMENT)
+WATCHED_PAYMENTS = Table("watched_payments", TXNS.key, _PAYMENT, Layout("txn_time"))
 SENSITIVE_CHANGES = Table(
-    "sensitive_changes", ACCOUNT_CHANGES.key, ACCOUNT_CHANGES.pick("change_id", "account_id", "changed_at")
+    "sensitive_changes",
+    ACCOUNT_CHANGES.key,
+    ACCOUNT_CHANGES.pick("change_id", "account_id", "changed_at"),
+    Layout("changed_at"),
 )
 PAYMENTS_AFTER_CHANGE = Table(
     "payments_after_change",
@@ -68,16 +72,17 @@ def stream_payment_bursts(
     """
     gap = config.velocity_span
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        new = change.append(BURST_PAYMENTS, new_payments(batch, change.read(BURST_PAYMENTS)))
+    def apply(change: Change, _: DataFrame, new: DataFrame) -> None:
+        new = materialize(new.select("account_id", "txn_time", "amount"), "new-payments")
+        recent = Period.around(new, "txn_time", back=gap, ahead=None)
         since = earliest_new(new).withColumnRenamed("account_id", "touched")
         in_reach = (F.col("account_id") == F.col("touched")) & (F.col("burst_end") >= shifted("since", -gap))
         singles = new.select("account_id", "txn_time", "txn_time", F.lit(1), "amount", "amount")
-        runs = change.read(PAYMENT_RUNS).join(since, in_reach, "left_semi").union(singles)
-        change.delete_matching(PAYMENT_RUNS, since, in_reach)
+        runs = change.read(PAYMENT_RUNS, recent).join(since, in_reach, "left_semi").union(singles)
+        change.delete_matching(PAYMENT_RUNS, since, in_reach, recent)
         change.append(PAYMENT_RUNS, _merge_runs(runs, gap))
 
-    return start_stream(feed, store, progress, apply)
+    return start_payment_stream(feed, store, progress, apply)
 
 
 def payment_bursts(store: Writable, config: RiskConfig = STANDARD) -> DataFrame:
@@ -95,18 +100,19 @@ def stream_payments_after_account_change(
     differs = any_of(~F.col("old_row")[name].eqNullSafe(F.col("new_row")[name]) for name in SENSITIVE_FIELDS)
     sensitive = changes.where((F.col("op") == UPDATE) & differs).select(*SENSITIVE_CHANGES.columns)
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        old_changes, old_payments = change.read(SENSITIVE_CHANGES), change.read(WATCHED_PAYMENTS)
+    def apply(change: Change, batch: DataFrame, new: DataFrame) -> None:
+        added_payments = change.append(WATCHED_PAYMENTS, new)
+        old_changes = change.read(SENSITIVE_CHANGES, Period.around(added_payments, "txn_time", back=span))
         delivered = batch.select(*SENSITIVE_CHANGES.columns).where("change_id IS NOT NULL").distinct()
-        added_changes = change.append(SENSITIVE_CHANGES, not_yet_in(old_changes, delivered, "change_id"))
-        added_payments = change.append(WATCHED_PAYMENTS, new_payments(batch, old_payments))
+        covered = Period.around(delivered, "changed_at", ahead=span)
+        unseen = not_yet_in(change.read(SENSITIVE_CHANGES, covered), delivered, "change_id")
         matches = [
-            _payments_after(added_changes, change.read(WATCHED_PAYMENTS), span),
+            _payments_after(change.append(SENSITIVE_CHANGES, unseen), change.read(WATCHED_PAYMENTS, covered), span),
             _payments_after(old_changes, added_payments, span),
         ]
         change.append(PAYMENTS_AFTER_CHANGE, union_all(matches))
 
-    return start_stream(union_all([feed, sensitive]), store, progress, apply)
+    return start_payment_stream(union_all([feed, sensitive]), store, progress, apply)
 
 
 def _merge_runs(runs: DataFrame, gap: timedelta) -> DataFrame:

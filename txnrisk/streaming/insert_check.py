@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.config import STANDARD, RiskConfig
-from txnrisk.detection.arrival import check_statements
+from txnrisk.detection.arrival import check_statements, history_reach
+from txnrisk.functions.clock import TICK
 from txnrisk.plans.inserts import append_derived
 from txnrisk.plans.intake import admit_statements
+from txnrisk.plans.layout import append_payments
+from txnrisk.sources.folders import Period
 from txnrisk.sources.schemas import FRAUD_FLAGS, TXNS
 from txnrisk.sources.store import Change, Store
 from txnrisk.streaming.runner import Progress, start_stream
@@ -23,7 +26,8 @@ def stream_insert_check(
 
     def apply(change: Change, batch: DataFrame) -> None:
         accepted = admit_statements(change, batch)
-        append_derived(change, FRAUD_FLAGS, check_statements(accepted, change.read(TXNS), config))
-        change.append(TXNS, accepted)
+        history = change.read(TXNS, Period.around(accepted, "txn_time", back=history_reach(config) * TICK))
+        append_derived(change, FRAUD_FLAGS, check_statements(accepted, history, config))
+        append_payments(change, accepted)
 
     return start_stream(feed, store, progress, apply)

@@ -9,16 +9,20 @@ from txnrisk.detection.payments import PAYMENT_COLUMNS, payments_of
 from txnrisk.detection.rescoring import earliest_new, rescore
 from txnrisk.detection.scoring import is_high_risk
 from txnrisk.operators.joins import not_yet_in
-from txnrisk.sources.schemas import MERCHANTS, TXNS, Table, plain
+from txnrisk.sources.folders import Period
+from txnrisk.sources.schemas import MERCHANTS, TXNS, Layout, Table, plain
 from txnrisk.sources.store import Change, Store
 from txnrisk.streaming.runner import Progress, start_stream
 
+_BY_WEEK = Layout("txn_time", folder_days=7)
+
 HIGH_RISK_PAYMENTS = Table(
     "high_risk_payments",
     TXNS.key,
     TXNS.pick("transaction_id", "account_id", "txn_time") + plain(total_risk_score="int", rules_triggered="string"),
+    _BY_WEEK,
 )
-STREAMED_PAYMENTS = Table("streamed_payments", TXNS.key, TXNS.pick(*PAYMENT_COLUMNS))
+STREAMED_PAYMENTS = Table("streamed_payments", TXNS.key, TXNS.pick(*PAYMENT_COLUMNS), _BY_WEEK)
 
 
 def stream_risk_scores(
@@ -30,11 +34,12 @@ def stream_risk_scores(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        unseen = not_yet_in(change.read(STREAMED_PAYMENTS), payments_of(batch), "transaction_id").distinct()
+        recent = Period.around(batch, "txn_time", ahead=None)
+        unseen = not_yet_in(change.read(STREAMED_PAYMENTS, recent), payments_of(batch), "transaction_id").distinct()
         since = earliest_new(change.append(STREAMED_PAYMENTS, unseen))
         rescored = rescore(change.read(STREAMED_PAYMENTS), since, change.read(MERCHANTS), config)
         outdated = (F.col("account_id") == F.col("touched")) & (F.col("txn_time") >= F.col("since"))
-        change.delete_matching(HIGH_RISK_PAYMENTS, since.withColumnRenamed("account_id", "touched"), outdated)
+        change.delete_matching(HIGH_RISK_PAYMENTS, since.withColumnRenamed("account_id", "touched"), outdated, recent)
         change.append(HIGH_RISK_PAYMENTS, rescored.where(is_high_risk(config)))
 
     return start_stream(txns, store, progress, apply)

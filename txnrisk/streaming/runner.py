@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.plans.upkeep import compact
+from txnrisk.detection.payments import first_arrivals, is_usable
+from txnrisk.operators.copies import Sightings
 from txnrisk.sources.store import Change, Store
 
 
@@ -14,13 +15,12 @@ from txnrisk.sources.store import Change, Store
 class Progress:
     """Where a stream keeps its checkpoint, and how it is paced.
 
-    With an `interval` such as '30 seconds' it runs until it is stopped; without, until it has caught up. Every
-    `compact_every` batches, it merges the small files of the tables that it writes.
+    With an `interval` such as '30 seconds' it runs until it is stopped; without, until it has caught up. The
+    checkpoint also holds what the stream has seen, so it must be kept for as long as the stream's tables are.
     """
 
     folder: str
     interval: str | None = None
-    compact_every: int = 25
 
 
 def start_stream(
@@ -38,9 +38,6 @@ def start_stream(
             if batch_id > change.mark(mark, -1):
                 apply(change, batch)
                 change.set_mark(mark, batch_id)
-                if (batch_id + 1) % progress.compact_every == 0:
-                    for table in change.written_tables():
-                        compact(change, table)
             else:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -48,3 +45,20 @@ def start_stream(
     pace = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**pace)
     return writer.option("checkpointLocation", progress.folder).start()
+
+
+def start_payment_stream(
+    feed: DataFrame,
+    store: Store,
+    progress: Progress,
+    apply: Callable[[Change, DataFrame, DataFrame], object],
+    known: DataFrame | None = None,
+) -> StreamingQuery:
+    """`start_stream`, handing `apply` also the batch's new payments: usable, first of their id, and not `known`."""
+    sightings = Sightings("transaction_id", is_usable())
+
+    def apply_with_new(change: Change, batch: DataFrame) -> None:
+        rows, unseen = sightings.split(batch)
+        apply(change, rows, first_arrivals(unseen))
+
+    return start_stream(sightings.track(feed, known), store, progress, apply_with_new, output_mode="update")

@@ -7,7 +7,8 @@ from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection import definitions, scoring
 from txnrisk.detection.definitions import with_features
 from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
-from txnrisk.operators.joins import broadcast_if_few, lookup
+from txnrisk.operators.joins import broadcast_if_few, union_all
+from txnrisk.operators.slicing import HotKeys
 
 
 def review_effect_on_scores(
@@ -17,16 +18,16 @@ def review_effect_on_scores(
 
     The second scoring runs on the output of the first, where each account's payments are together already.
     """
-    rules, hot = scoring.scoring_rules(config), busy_accounts(txns)
 
-    def with_score(payments: DataFrame, name: str) -> DataFrame:
-        scored = scoring.score_transactions(with_features(payments, rules, hot), config)
+    def with_score(payments: DataFrame, hot: HotKeys, name: str) -> DataFrame:
+        scored = scoring.score_transactions(with_features(payments, scoring.scoring_rules(config), hot), config)
         total, labels = F.col("total_risk_score"), F.col("rules_triggered")
         return scored.select(*payments.columns, total.alias(f"{name}_score"), labels.alias(f"{name}_rules"))
 
-    reviewed = scoring.flagged_ids(flags.where("reviewed")).withColumn("reviewed", F.lit(True))
-    payments = lookup(with_watchlist(payments_of(txns), merchants), reviewed, "transaction_id", "left")
-    both = with_score(with_score(payments, "full").where("reviewed IS NULL"), "scan")
+    both = union_all(
+        with_score(with_score(with_watchlist(payments, merchants), hot, "full").where("reviewed IS NULL"), hot, "scan")
+        for payments, hot in scoring.with_reviews(txns, flags)
+    )
     return both.where("full_rules != scan_rules").select(
         "transaction_id", "account_id", "full_score", "full_rules", "scan_score", "scan_rules"
     )
