@@ -12,6 +12,8 @@ from txnrisk.detection.definitions import is_round
 from txnrisk.detection.scoring import SCORE_COLUMNS
 from txnrisk.functions.clock import instant
 from txnrisk.models import behaviour
+from txnrisk.operators.joins import narrowed_to
+from txnrisk.operators.sizing import reusable
 from txnrisk.sources.schemas import ACCOUNTS, MERCHANTS
 from txnrisk.sources.scratch import materialize
 
@@ -35,7 +37,9 @@ def alert_triage(
     `split_name` is 'train' for judged payments made before `training_end`, 'test' for later ones, and otherwise
     'unlabelled'. Only training verdicts are learned from; unless both kinds occur, every probability is one half.
     """
-    flagged = behaviour.described_payments(txns, merchants, config).join(verdicts, "transaction_id")
+    flagged_accounts = narrowed_to(txns, verdicts, "transaction_id").select("account_id").distinct()
+    histories = narrowed_to(txns, reusable(flagged_accounts, "flagged-accounts"), "account_id")
+    flagged = behaviour.described_payments(histories, merchants, config).join(verdicts, "transaction_id")
     judged = F.when(F.col("txn_time") < instant(training_end), "train").otherwise("test")
     examples = flagged.join(accounts.select("account_id", "account_type"), "account_id", "left").select(
         "transaction_id",
