@@ -20,6 +20,8 @@ TABLES = [
     schemas.ACCOUNT_CHANGES,
     schemas.FLAG_REVIEWS,
     schemas.DELETE_REQUESTS,
+    schemas.CARD_ATTEMPTS,
+    schemas.CHARGEBACKS,
 ]
 
 CLOSE = datetime(2025, 7, 1, tzinfo=UTC)
@@ -59,6 +61,8 @@ class _Inventor(random.Random):
             "account_changes": self.redelivered(self.account_change(n) for n in range(90)),
             "flag_reviews": self.redelivered(self.review(n) for n in range(170)),
             "delete_requests": self.redelivered(self.delete_request(n) for n in range(40)),
+            "card_attempts": [self.attempt(f"{'fa'[n % 2]}{n}") for n in range(500)],
+            "chargebacks": self.redelivered(self.chargeback(n) for n in range(110)),
         }
 
     def one(self, *values):
@@ -238,3 +242,14 @@ class _Inventor(random.Random):
             "account_id": self.mostly(self.payer(), None, 999),
             "after_time": self.mostly(self.past(), None),
         }
+
+    def attempt(self, name):
+        return self.payment(name, self.past()) | {"status": self.mostly("failed", "success", "pending", "Failed")}
+
+    def chargeback(self, number):
+        return {
+            "chargeback_id": number,
+            "transaction_id": self.mostly(f"f{self.randrange(124)}", None, "x4"),
+            "raised_at": self.past(),
+            "reason": self.mostly("fraud", None, "Fraud", "fraud ", "duplicate", share=0.3),
+        }

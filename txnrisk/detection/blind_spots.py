@@ -1,4 +1,4 @@
-"""Patterns that the six rules cannot see, as they ignore a payment's direction and device and judge amounts singly.
+"""Patterns that the six rules cannot see, as they ignore direction, devices and failures and judge amounts singly.
 
 These searches raise no flags and add no points; they show what a further rule would find.
 """
@@ -13,8 +13,10 @@ from txnrisk.detection.payments import TIME_ORDER, successful
 from txnrisk.detection.rules import HIT_COLUMNS
 from txnrisk.functions.clock import DAY, MINUTE, micros, micros_between
 from txnrisk.functions.numbers import MONEY_TOTAL
+from txnrisk.operators.joins import not_yet_in
 from txnrisk.operators.ranking import top_rows
 from txnrisk.operators.sizing import reusable
+from txnrisk.operators.slicing import find_hot_keys
 from txnrisk.operators.timeline import Running, Shifted, SpanSum, with_figures
 
 
@@ -56,3 +58,30 @@ def new_device_payments(txns: DataFrame, settled_after: timedelta = 30 * DAY) ->
     figures = {"device_no": Running(F.sum, F.lit(1)), "first_device_time": Running(F.min, F.col("txn_time"))}
     numbered = with_figures(debuts, ["account_id"], TIME_ORDER, figures)
     return numbered.where(micros_between("first_device_time", "txn_time") > micros(settled_after))
+
+
+def card_testing(
+    txns: DataFrame, attempts: DataFrame, within: timedelta = 10 * MINUTE, min_failures: int = 3
+) -> DataFrame:
+    """Successful payments that end a run of `min_failures` or more failed attempts, each at most `within` earlier.
+
+    `attempts` is a gateway's log; where it repeats a ledger row, the ledger is right. A failure counts for the
+    account's next success only, also for one at the same instant. Other statuses neither count nor end a run.
+    """
+    columns = ["transaction_id", "account_id", "merchant_id", "amount", "txn_time", "status"]
+    ledger, log = txns.select(*columns), attempts.select(*columns)
+    rows = ledger.unionByName(not_yet_in(ledger, log, "transaction_id")).where("status IN ('success', 'failed')")
+    rows = rows.withColumns({"age": -F.unix_micros("txn_time"), "failed": F.col("status") == "failed"})
+
+    # Going back in time, the earliest success seen so far is the next one.
+    success = F.when(~F.col("failed"), F.struct(*TIME_ORDER, "amount"))
+    backwards, hot = ["age", "failed", "transaction_id"], find_hot_keys(ledger.union(log), ["account_id"])
+    failures = with_figures(rows, ["account_id"], backwards, {"next": Running(F.min, success)}, hot).where("failed")
+    in_time = failures.where(micros_between("txn_time", "next.txn_time") <= micros(within))
+    figures = {
+        "failed_attempts": F.count("*"),
+        "first_failed_at": F.min("txn_time"),
+        "merchants_tried": F.count_distinct("merchant_id"),
+    }
+    runs = in_time.groupBy("account_id", "next").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return runs.where(F.col("failed_attempts") >= min_failures).select("*", "next.*").select(*HIT_COLUMNS, *figures)

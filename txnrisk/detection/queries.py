@@ -1,14 +1,15 @@
 """Rules and scores over a folder of input tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.detection import arrival, blind_spots, rules, scoring
 from txnrisk.detection.payments import new_payments
+from txnrisk.functions.clock import MINUTE
 from txnrisk.operators.sizing import reusable
 from txnrisk.period import RUN_TIME
-from txnrisk.sources.schemas import ACCOUNTS, MERCHANTS, TXN_FEED, TXNS
+from txnrisk.sources.schemas import ACCOUNTS, CARD_ATTEMPTS, MERCHANTS, TXN_FEED, TXNS
 from txnrisk.sources.tables import read_table, read_tables
 
 
@@ -82,6 +83,13 @@ def new_device_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.new_device_payments(read_table(spark, data_dir, TXNS))
 
 
+def card_testing(
+    spark: SparkSession, data_dir: str, within: timedelta = 10 * MINUTE, min_failures: int = 3
+) -> DataFrame:
+    """Successful payments straight after a run of failed attempts, as when stolen card details are tried out."""
+    return blind_spots.card_testing(*read_tables(spark, data_dir, TXNS, CARD_ATTEMPTS), within, min_failures)
+
+
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history figures behind each successful payment's score."""
     features = scoring.risk_features(*read_tables(spark, data_dir, TXNS, MERCHANTS))

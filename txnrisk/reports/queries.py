@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.period import BOOKS_CLOSED
-from txnrisk.reports import casework, customers, flags, merchants, traffic
-from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, FLAG_REVIEWS, FRAUD_FLAGS, MERCHANTS, TXNS
+from txnrisk.reports import casework, customers, flags, losses, merchants, traffic
+from txnrisk.sources.schemas import ACCOUNTS, CHARGEBACKS, CUSTOMERS, FLAG_REVIEWS, FRAUD_FLAGS, MERCHANTS, TXNS
 from txnrisk.sources.tables import read_table, read_tables
 
 
@@ -74,3 +74,13 @@ def flag_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the analysts keep up: flags opened, closed and waiting per day."""
     return casework.review_backlog_by_day(*read_tables(spark, data_dir, FRAUD_FLAGS, FLAG_REVIEWS))
+
+
+def missed_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the fraud that holders claim was flagged in time, late or never, by month and merchant category."""
+    return losses.missed_fraud_losses(*read_tables(spark, data_dir, TXNS, CHARGEBACKS, FRAUD_FLAGS, MERCHANTS))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more of a merchant's payers than usual are defrauded soon after, a sign that card details leak there."""
+    return losses.compromised_merchants(*read_tables(spark, data_dir, TXNS, CHARGEBACKS))

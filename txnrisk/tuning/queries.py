@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.detection.scoring import score_ledger
 from txnrisk.period import BOOKS_CLOSED
 from txnrisk.reports.casework import payment_verdicts
-from txnrisk.sources.schemas import ACCOUNTS, FLAG_REVIEWS, FRAUD_FLAGS, MERCHANTS, TXNS
+from txnrisk.sources.schemas import ACCOUNTS, CHARGEBACKS, FLAG_REVIEWS, FRAUD_FLAGS, MERCHANTS, TXNS
 from txnrisk.sources.tables import read_table, read_tables
-from txnrisk.tuning import backtests, monitors, scenarios, what_if
+from txnrisk.tuning import backtests, candidates, monitors, scenarios, what_if
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +74,10 @@ def planted_scenario_backtest(spark: SparkSession, data_dir: str, now: datetime
     return scenarios.backtest_scenarios(txns, merchants, scenarios.spread_scenarios(accounts), now)
 
 
+def mine_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of traits that many frauds under the flag threshold share, and how much likelier they make fraud."""
+    return candidates.mine_rule_candidates(*read_tables(spark, data_dir, TXNS, ACCOUNTS, MERCHANTS, CHARGEBACKS))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_ledger(*read_tables(spark, data_dir, TXNS, MERCHANTS))
