@@ -1,7 +1,7 @@
 """The named queries: functions of a session and a folder of input tables, kept in each package's `queries` module."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 PACKAGES = ("detection", "quality", "reports", "audit", "tuning", "networks", "models", "plans", "streaming")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [import_module(f"txnrisk.{package}.queries") for package in PACKAGES]
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    modules = [import_module(f"txnrisk.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules
