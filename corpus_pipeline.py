@@ -5,6 +5,8 @@ last return the columns that they were given. Odd rows fare as the stage's opera
 empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from txnrisk.llm.mixing import cyclic_weights, mix_sources
 from txnrisk.llm.quality import fit_quality_model, keep_good_documents
 from txnrisk.llm.settings import SOURCE_WEIGHTS, held_out_of_quality_model
 from txnrisk.llm.simhash import drop_near_duplicates
+from txnrisk.session import build_session
 from txnrisk.sources.scratch import materialize
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input).write.parquet(arguments.output)
