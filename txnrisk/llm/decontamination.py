@@ -47,7 +47,9 @@ class _Windows:
     item_ids: pa.ListArray
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Add `n_words`, `n_hit`, `contaminated`, the sorted `item_ids` that occur, as strings, and the `spans` to remove.
 
     `benchmark` holds `item_id` and `text`. Words are runs of digits, letters and non-ASCII characters, with A-Z in
@@ -59,7 +61,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     return unpacked(_searched(docs, benchmark, rule), **_verdicts(rule))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged."""
     return _searched(docs, benchmark, rule).where(~_verdicts(rule)["contaminated"]).select("row.*")
 
@@ -84,9 +88,9 @@ def _verdicts(rule: ContaminationRule) -> dict[str, Column]:
 def _searched(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Each whole `row`, and what all blocks of the benchmark have `found` in it."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
-    blocks = (items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0) // rule.block_bytes + 1
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
     rows = in_parallel(docs).select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for block in range(blocks):
+    for block in range(blocks := size // rule.block_bytes + 1):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
         windows = Shared(docs.sparkSession, _windows_of(chosen, rule.window_words))
         search = by_shard(partial(_search_shard, windows), _FINDINGS, rule.shard_bytes)

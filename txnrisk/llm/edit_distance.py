@@ -54,7 +54,7 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     last_diagonal = _shifted(F.lit(1).cast("long"), surplus + max_edits)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        return F.struct(rises, falls, distance).cast("struct<rises: bigint, falls: bigint, distance: int>")
 
     def unchanged_diagonals(before: Column, equal: Column) -> Column:
         carried = (equal.bitwiseAND(before.rises) + before.rises).bitwiseXOR(before.rises)

@@ -67,7 +67,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     risky = _broadcast_if_short(materialize(revealing_terms(docs, policy), "terms"))
     present = in_parallel(docs.select("doc_id", "text")).select(document_key(), "text").select("key", _distinct_terms())
     disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("disclosures")
-    marked = in_parallel(keyed_rows(docs)).join(present.join(risky, "term").groupBy("key").agg(disclosures), "key", "left")
+    exposed = present.join(risky, "term").groupBy("key").agg(disclosures)
+    marked = in_parallel(keyed_rows(docs)).join(exposed, "key", "left")
 
     text = F.col("row.text")
     found = marked.withColumn("identifiers", computed_once(find_identifiers(text)))

@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules, and the others by logistic regression on hashed character n-grams."""
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     path. Of equally long rules the first listed wins.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
     name = verdict = F.when(F.lit(False), "")
     for rule in sorted(rules, key=lambda rule: -len(rule.name)):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
