@@ -23,7 +23,7 @@ from txnrisk.sources.tables import read_table, stream_parquet
 from txnrisk.streaming import account_audit, bounded_check, dashboards, incidents, insert_check, risk_scores
 from txnrisk.streaming.runner import Progress
 
-from .helpers import DAY, MINUTE, Interrupted, arrow_table, bag, failing_write, keyed, payment, records, write_file
+from .helpers import DAY, MINUTE, Interrupted, arrow_table, bag, failing_write, keyed, payment, records, settings, write_file
 from .plain_results import assert_matches
 
 PARTS = 4
@@ -122,7 +122,9 @@ class Inbox:
     def catch_up(self):
         spark = self.store.spark
         sources = [stream_parquet(spark, feed, str(self.folder / feed.name), files_per_batch=1) for feed in self.feeds]
-        self.start(*sources, self.store, Progress(str(self.folder / "progress"))).awaitTermination()
+        # Every partition opens a state store of its own, which is most of a small batch's time.
+        with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+            self.start(*sources, self.store, Progress(str(self.folder / "progress"))).awaitTermination()
 
 
 def split(data_dir, feed):

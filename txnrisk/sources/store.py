@@ -179,9 +179,9 @@ class Change:
         self._tables[table.name] = {"columns": columns, "layout": asdict(table.layout), "folders": list(folders)}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, unchecked, and return them as written. They are split by day if the table's other rows are."""
+        """Add rows, unchecked, and return them as written. They go by day unless all stored rows lie undated."""
         stored = self._using(table).folders(table)
-        written = self._write(table, rows, by_day=any(folder.day is not None for folder in stored))
+        written = self._write(table, rows, by_day=not stored or any(folder.day is not None for folder in stored))
         stored += [folder._replace(appended_in=self._base.version + 1) for folder in written]
         self.attach(table, stored)
         if len({folder.appended_in for folder in stored} - {None}) >= self._store.merge_every:

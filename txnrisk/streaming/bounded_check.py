@@ -75,11 +75,12 @@ def stream_bounded_insert_check(
 
 def _inherited_ids(store: Store, progress: Progress) -> DataFrame:
     """The ledger's ids at the first start, as a stream that hands them to the state with the first batch."""
-    with store.change() as change:
-        if change.mark(_INHERITED_IDS) is None:
-            change.set_mark(_INHERITED_IDS, OwnFolder(store.spark, progress.folder, "inherited-ids").qualified())
-            change.read(TXNS).select("transaction_id").write.parquet(change.mark(_INHERITED_IDS))
-    return store.spark.readStream.schema("transaction_id string").parquet(change.mark(_INHERITED_IDS))
+    if (folder := store.snapshot().marks.get(_INHERITED_IDS)) is None:
+        folder = OwnFolder(store.spark, progress.folder, "inherited-ids").qualified()
+        with store.change() as change:
+            change.read(TXNS).select("transaction_id").write.parquet(folder)
+            change.set_mark(_INHERITED_IDS, folder)
+    return store.spark.readStream.schema("transaction_id string").parquet(folder)
 
 
 def _remember(change: Change, payments: DataFrame, horizon: int) -> None:

@@ -39,12 +39,12 @@ PAYMENT_RUNS = Table(
 # A change to one of these, rather than to the balance, may mean that an account was taken over.
 SENSITIVE_FIELDS = ("customer_id", "account_type", "currency", "is_active")
 
-WATCHED_PAYMENTS = Table("watched_payments", TXNS.key, _PAYMENT, Layout("txn_time"))
+WATCHED_PAYMENTS = Table("watched_payments", TXNS.key, _PAYMENT, Layout("txn_time", folder_days=7))
 SENSITIVE_CHANGES = Table(
     "sensitive_changes",
     ACCOUNT_CHANGES.key,
     ACCOUNT_CHANGES.pick("change_id", "account_id", "changed_at"),
-    Layout("changed_at"),
+    Layout("changed_at", folder_days=7),
 )
 PAYMENTS_AFTER_CHANGE = Table(
     "payments_after_change",
