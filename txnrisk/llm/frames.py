@@ -50,7 +50,8 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The fields of `row` as columns, and the `results`: each in place of a field of its name, or else after them."""
     fields = {name: F.col("row").getField(name) for name in rows.schema["row"].dataType.names}
     columns = {name.lower() if name.lower() in results else name: value for name, value in fields.items()} | results
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    # Named only afterwards, or a result could refer to a neighbour in the list instead of to a working column.
+    return rows.select(*(value.alias(f"_{place}") for place, value in enumerate(columns.values()))).toDF(*columns)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
