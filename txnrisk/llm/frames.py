@@ -37,8 +37,11 @@ def in_parallel(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What tells documents apart where ids may be null or repeated. Equal keys join, null ids included."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    """What tells documents apart where ids may be null or repeated. Equal keys join, null ids included.
+
+    It has the type that it reads back with from Parquet, or a join would cast it and forget its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: MixBudget = MixBudg
 
 def _origin(source: str) -> Column:
     """The source inside a struct, where null equals null."""
-    return F.struct(F.col(source).alias("source")).alias("origin")
+    return F.struct(source).cast("struct<source: string>").alias("origin")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: MixBudget) -> DataFrame:
