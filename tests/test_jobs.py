@@ -275,7 +275,7 @@ def test_the_timeline_holds_the_successful_payments_and_a_rerun_replaces_it(stor
 def test_scoring_the_timeline_needs_no_shuffle_even_in_a_new_catalog(spark, store, given):
     known = {table.name for table in spark.catalog.listTables()}
     layout.write_account_timeline(store)
-    rows = given(TXNS).where("status = 'success'").count()
+    rows = layout.payments_by_account(store)[0].count()
     (name,) = {table.name for table in spark.catalog.listTables()} - known
     assert f"{rows} rows" in spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Statistics'").first().data_type
     spark.sql(f"DROP TABLE {name}")

@@ -23,7 +23,19 @@ from txnrisk.sources.tables import read_table, stream_parquet
 from txnrisk.streaming import account_audit, bounded_check, dashboards, incidents, insert_check, risk_scores
 from txnrisk.streaming.runner import Progress
 
-from .helpers import DAY, MINUTE, Interrupted, arrow_table, bag, failing_write, keyed, payment, records, settings, write_file
+from .helpers import (
+    DAY,
+    MINUTE,
+    Interrupted,
+    arrow_table,
+    bag,
+    failing_write,
+    keyed,
+    payment,
+    records,
+    settings,
+    write_file,
+)
 from .plain_results import assert_matches
 
 PARTS = 4

@@ -99,8 +99,10 @@ def catalog_entry(spark: SparkSession, table: Table, paths: Sequence[str]) -> st
         f" INTO {layout.buckets} BUCKETS LOCATION :path0",
         args=locations,
     )
-    partitions = " ".join(f"PARTITION (folder_no = {number}) LOCATION :path{number}" for number in range(len(paths)))
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", args=locations)
+    # Altering a table discards its statistics, so a complete entry is left alone.
+    if len(spark.sql(f"SHOW PARTITIONS {name}").collect()) < len(paths):
+        partitions = " ".join(f"PARTITION (folder_no = {n}) LOCATION :path{n}" for n in range(len(paths)))
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", args=locations)
     return name
 
 

@@ -157,6 +157,7 @@ FRAUD_FLAGS = Table(
         Field("reviewed", "boolean", default=False),
         Field("reviewer_notes", "string"),
     ),
+    layout=Layout(dated_by="flagged_at", folder_days=7),
 )
 
 AUDIT_LOG = Table(
