@@ -13,7 +13,7 @@ No task holds the model. Spark shuffles between three kinds of groups, of which
 In the end the cells average the predictions of the last sweeps and answer the shards, which add them up by document.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -87,19 +87,24 @@ def score_texts(docs: DataFrame, held_out: Column, model: PitmanYor = PitmanYor(
 
     # Sorted input makes a retried task cut the same shards. All steps below read this one shuffle of the corpus.
     ordered = in_parallel(texts).sortWithinPartitions(*texts.columns)
-    sent = dealt(ordered.mapInArrow(sampler.cut_shards, PARCELS)).withColumn("for_cell", computed_once(F.col("to") >= 0))
-    bigrams, documents = (sent.where(side).drop("for_cell") for side in ("for_cell", "NOT for_cell"))
+    documents, bigrams = _apart(dealt(ordered.mapInArrow(sampler.cut_shards, PARCELS)))
     nothing = docs.sparkSession.range(0).selectExpr("id AS to", "id AS sender", "binary('') AS payload")
-    words = dealt(_meet(bigrams, nothing, sampler.list_words))
+    words, dishes = _apart(dealt(_meet(bigrams, nothing, sampler.list_words)))
     totals = [dealt(_meet(words, nothing, partial(sampler.add_up, 0)))]
     for sweep in range(1, model.burn_in + model.samples + 1):
-        tallies = dealt(_meet(bigrams, totals[-1], sampler.reseat))
+        tallies = dealt(_meet(dishes, totals[-1], sampler.reseat))
         totals.append(dealt(_meet(words, tallies, partial(sampler.add_up, sweep))))
     answers = dealt(_meet(bigrams, union_all(totals[model.burn_in :]), sampler.predict))
     scores = _meet(documents, answers, _score_documents, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _apart(parcels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parcels for shards or desks, which are numbered down from -1, and those for cells, from the same shuffle."""
+    marked = parcels.withColumn("for_cell", computed_once(F.col("to") >= 0))
+    return marked.where("NOT for_cell").drop("for_cell"), marked.where("for_cell").drop("for_cell")
+
+
 def _meet(held: DataFrame, news: DataFrame, step: Callable[..., pa.Table], returns: str = PARCELS) -> DataFrame:
     """Call `step` with each group's number, the parcels that it holds throughout, and those that it has just got."""
 
@@ -124,6 +129,10 @@ class _Cell:
         self.context, self.word = np.divmod(dishes, len(desk))
         self.customers = _sums(self.requested, joined(contents, "counts"), len(dishes))
 
+    @property
+    def dishes(self) -> Arrays:
+        return {"context": self.context, "word": self.word, "customers": self.customers}
+
     def by_spelling(self, role: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         return _sums(role, amounts, len(self.spellings))
 
@@ -143,13 +152,15 @@ class _Sampler:
     desks: int
 
     def cut_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Shards are numbered downwards from -1, apart from the cells."""
         parts = (batch[part] for batch in batches for part in shards(batch["text"], self.model.group_bytes))
         for number, docs in enumerate(parts, start=TaskContext.get().partitionId() << 32):
             yield from pack(~number, self._bigram_parcels(~number, docs)).to_batches()
 
     def list_words(self, number: int, bigrams: pa.Table, _: pa.Table) -> pa.Table:
-        """Tell the desks which words a cell uses. All later parcels between them keep to this order."""
+        """Tell the desks which words a cell uses. All later parcels between them keep to this order.
+
+        For the sweeps, the cell keeps only the dishes of several customers, and the tables of all those who eat alone.
+        """
         cell = _Cell(bigrams, self.desks)
         data, bounds = buffers(cell.spellings)
         facts = {
@@ -158,17 +169,25 @@ class _Sampler:
             "as_word": cell.uses(cell.word),
         }
         parts = zip(_cut(facts, cell.desk_bounds), _cut({"spellings": data}, bounds[cell.desk_bounds]), strict=True)
-        return pack(number, enumerate(numbers | spellings for numbers, spellings in parts))
+        dishes = {name: values[cell.customers > 1] for name, values in cell.dishes.items()} | {
+            "opened": cell.by_spelling(cell.context, cell.customers == 1),
+            "sent_up": cell.by_spelling(cell.word, cell.customers == 1),
+            "desk_bounds": cell.desk_bounds,
+        }
+        return pack(number, [(number, dishes), *_to_desks(numbers | spellings for numbers, spellings in parts)])
 
-    def reseat(self, number: int, bigrams: pa.Table, totals: pa.Table) -> pa.Table:
+    def reseat(self, number: int, kept: pa.Table, totals: pa.Table) -> pa.Table:
         """One sweep over a cell. The desks get its tables, and the parent's opening weight, which all cells agree on."""
-        cell, (_, news) = _Cell(bigrams, self.desks), unpack(totals)
-        tables = self._seating(number, cell, news)
-        tallies = {"opened": cell.by_spelling(cell.context, tables), "sent_up": cell.by_spelling(cell.word, tables)}
+        (dishes,), news = unpack(kept)[1], unpack(totals)[1]
+        tables = self._seating(number, dishes, news)
+        tallies = {
+            name: dishes[name] + _sums(dishes[role], tables, len(dishes[name]))
+            for name, role in (("opened", "context"), ("sent_up", "word"))
+        }
         discount, random = self.model.parent_discount, self._random(0, news[0]["sweep"][0])
         opening = discount * random.gamma(self.model.parent_strength / discount + _total(news, "all_parent_tables"))
         shared = {"parent_opening": np.array([opening / (_total(news, "vocabulary") + 1)])}
-        return pack(number, enumerate(part | shared for part in _cut(tallies, cell.desk_bounds)))
+        return pack(number, _to_desks(part | shared for part in _cut(tallies, dishes["desk_bounds"])))
 
     def add_up(self, sweep: int, number: int, words: pa.Table, tallies: pa.Table) -> pa.Table:
         """A desk's totals after a sweep and its draws for the next. Before the first, a power law stands in."""
@@ -180,7 +199,7 @@ class _Sampler:
             _sums(entries, joined(news, name), size) if news else np.ceil(counts**model.discount).astype(np.int64)
             for name in ("opened", "sent_up")
         )
-        random, parent_opening = self._random(1, sweep, number), news[0]["parent_opening"][0] if news else 0.0
+        random, parent_opening = self._random(1, sweep, ~number), news[0]["parent_opening"][0] if news else 0.0
         parent_tables = draw_tables(sent_up, np.full(size, parent_opening), model.parent_discount, random)
         openings = model.discount * random.gamma(model.strength / model.discount + opened)
         shares = random.gamma(sent_up - model.parent_discount * parent_tables + parent_opening * (counts > 0))
@@ -207,7 +226,7 @@ class _Sampler:
         }
         shared = {name: np.atleast_1d(np.sum(values)) for name, values in summed.items()}
         parts = _cut(replies, bounds_of([len(arrays["counts"]) for arrays in lists]))
-        return pack(sweep * self.desks + number, zip(cells, (part | shared for part in parts), strict=True))
+        return pack(sweep * self.desks + ~number, zip(cells, (part | shared for part in parts), strict=True))
 
     def predict(self, number: int, bigrams: pa.Table, totals: pa.Table) -> pa.Table:
         """Answer each shard's bigrams with their mean probability. The kept seatings are drawn again from their seeds."""
@@ -219,7 +238,7 @@ class _Sampler:
             unseated = model.parent_strength + model.parent_discount * _total(after, "all_parent_tables")
             seated = joined(after, "sent_up") - model.parent_discount * joined(after, "parent_tables")
             parent = (seated + unseated / (vocabulary + 1)) / (model.parent_strength + _total(after, "all_sent_up"))
-            joining = cell.customers - model.discount * self._seating(number, cell, before)
+            joining = cell.customers - model.discount * self._seating(number, cell.dishes, before)
             opening = model.strength + model.discount * joined(after, "opened")[cell.context]
             mean += (joining + opening * parent[cell.word]) / (model.strength + counts[cell.context]) / model.samples
         answers = {"scores": np.log10(mean).astype(np.float32)[cell.requested], "counts": counts[cell.word][cell.requested]}
@@ -259,10 +278,11 @@ class _Sampler:
         places = squares << 24 | scramble(contexts * 3 + words) >> 40
         return (places * self.cells // (_STRIPES**2 << 24)).astype(np.min_scalar_type(self.cells))
 
-    def _seating(self, number: int, cell: _Cell, totals: list[Arrays]) -> np.ndarray:
+    def _seating(self, number: int, dishes: Arrays, totals: list[Arrays]) -> np.ndarray:
         parent = joined(totals, "shares") / max(_total(totals, "all_shares"), np.finfo(float).tiny)
-        weights = joined(totals, "openings")[cell.context] * parent[cell.word]
-        return draw_tables(cell.customers, weights, self.model.discount, self._random(2, totals[0]["sweep"][0], number))
+        weights = joined(totals, "openings")[dishes["context"]] * parent[dishes["word"]]
+        random = self._random(2, totals[0]["sweep"][0], number)
+        return draw_tables(dishes["customers"], weights, self.model.discount, random)
 
     def _random(self, *stream: int) -> np.random.Generator:
         return np.random.default_rng([self.model.seed, *stream])
@@ -288,6 +308,10 @@ def _score_documents(_: int, documents: pa.Table, answers: pa.Table) -> pa.Table
     )
 
 
+def _to_desks(contents: Iterable[Arrays]) -> Iterator[tuple[int, Arrays]]:
+    return ((~desk, arrays) for desk, arrays in enumerate(contents))
+
+
 def _sums(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(groups, amounts, size).astype(np.int64)
 
