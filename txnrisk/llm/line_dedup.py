@@ -64,7 +64,8 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = lines.where(_is_written(F.col("line")))
     digests = lines.select(*_PLACE, F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("rehash"))
     distinct = materialize(top_rows(digests, ["hash", "rehash"], _PLACE).drop("rehash"), "lines")
-    hits = _tiled(_segment_hits(lines, matching).join(distinct, _PLACE, "left_semi"), matching)
+    # Written first, or the optimizer would weed out the exact copies among all probes instead of among the few hits.
+    hits = _tiled(materialize(_segment_hits(lines, matching), "hits").join(distinct, _PLACE, "left_semi"), matching)
 
     # The optimizer cannot prune a row inside an array, so fetching lines and rewriting texts share one shuffle.
     sealed, row = F.array(F.struct("*")).alias("sealed"), F.element_at("sealed", 1)
@@ -123,7 +124,6 @@ def _segment_hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _tiled(hits: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document, its lines with hits; per line, the segments that it hit and how many `tiles` each is cut into."""
-    hits = materialize(hits, "hits")
     tiles = F.greatest(F.ceil(F.count_if("own") / matching.max_bucket_lines), F.lit(1)).alias("tiles")
     sized = lookup(hits, hits.groupBy("segment").agg(tiles), "segment")
     by_line = sized.groupBy(*_PLACE).agg(F.collect_set(F.struct("segment", "tiles")).alias("hits"))
