@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from txnrisk.llm import queries
 from txnrisk.sources.scratch import materialize
 
 from ..helpers import bag, keyed, records
@@ -72,3 +73,13 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, folde
     kept = bag(output, "doc_id", "score", "row", "key", "n_hit", "size")
     assert {row[1:] for row in kept} == {("mine",) * 5} and 7 in {row[0] for row in kept}
     assert not stage(spark, docs.limit(0), folder).collect()
+
+
+def test_results_survive_the_loss_of_all_shuffle_output(spark, folder):
+    """Each frame is computed, loses what its executors hold, and is computed again from the stages that are left."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for query in (queries.language_model_scores, queries.source_mix):
+        result = query(spark, folder)
+        first = Counter(result.collect())
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert Counter(result.collect()) == first

@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: scoring, de-duplication, sanitising, search and mixing.
 
 Operators take documents with the columns `doc_id` (bigint) and `text`. Those that return the input rows keep every
-other column, except that a column named like one of their results is replaced by it.
+other column, except that a column named like one of their results is replaced by it. Texts of any length are read
+whole, and an empty table gives an empty result.
 """
 
 import sys

@@ -56,7 +56,7 @@ def find_contamination(
     lower case. An item shorter than a window is one window; a null or wordless text has none. Overlapping and adjacent
     hits are merged into spans, which give their `first_word` and `n_words`, and their `start` and `end` in code points.
     Items that share an id are listed once, and one with a null id hits but is not listed. Each row of `docs` is judged
-    by its text alone.
+    by its whole text alone. Input columns named like the added ones are replaced; no rows give no rows.
     """
     return unpacked(_searched(docs, benchmark, rule), **_verdicts(rule))
 

@@ -36,6 +36,11 @@ def in_parallel(docs: DataFrame) -> DataFrame:
     return spread(docs, _ONE_TASK_BYTES)
 
 
+def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """Only `doc_id`, `text` and the `others`, ready for costly work on each text."""
+    return in_parallel(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others))
+
+
 def document_key() -> Column:
     """What tells documents apart where ids may be null or repeated. Equal keys join, null ids included.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
 from txnrisk.llm.arrays import bounds_of, scramble
-from txnrisk.llm.frames import in_parallel
+from txnrisk.llm.frames import texts_of
 from txnrisk.llm.parcels import PARCELS, Arrays, joined, pack, unpack
 from txnrisk.llm.seating import draw_tables
 from txnrisk.llm.words import buffers, from_spaced, hash_spellings, shards, split_words
@@ -36,6 +36,7 @@ from txnrisk.operators.joins import union_all
 _END = b"END "
 _STRIPES = 8
 _CELLS_PER_DESK = 4
+_BYTES_WORTH_A_CELL = 2**19
 # How a cell uses a word, as a context or as a dish: not at all, only to score, or also to seat several customers.
 _UNUSED, _SCORED, _SEATED = range(3)
 _SCORES = (
@@ -75,18 +76,20 @@ def score_texts(docs: DataFrame, held_out: Column, model: PitmanYor = PitmanYor(
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training), `train_tokens`, the log10 probabilities
     `base_score` under add-one unigrams and `score` under the model, and the model's `perplexity`. Rows with null or
     repeated ids count like any other. Without training rows every token is the unknown word, and scores are 0. The
-    draws repeat for the same seed and the same partitioning of the input.
+    draws repeat for the same seed and the same partitioning of the input. Other columns are ignored, and no rows give
+    no rows.
     """
-    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    cells = max(size // model.group_bytes + 1, min(docs.sparkSession.sparkContext.defaultParallelism, size >> 19))
+    texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    cells = max(size // model.group_bytes + 1, min(cores, size // _BYTES_WORTH_A_CELL))
     sampler = _Sampler(model, cells, cells // _CELLS_PER_DESK + 1)
 
     def dealt(parcels: DataFrame) -> DataFrame:
         return parcels.repartition(cells, "to")
 
     # Sorted input makes a retried task cut the same shards. All steps below read this one shuffle of the corpus.
-    ordered = in_parallel(texts).sortWithinPartitions(*texts.columns)
+    ordered = texts.sortWithinPartitions(*texts.columns)
     documents, bigrams = _apart(dealt(ordered.mapInArrow(sampler.cut_shards, PARCELS)))
     nothing = docs.sparkSession.range(0).selectExpr("id AS to", "id AS sender", "binary('') AS payload")
     words, dishes = _apart(dealt(_meet(bigrams, nothing, sampler.list_words)))
@@ -177,7 +180,7 @@ class _Sampler:
         return pack(number, [(number, dishes), *_to_desks(numbers | spellings for numbers, spellings in parts)])
 
     def reseat(self, number: int, kept: pa.Table, totals: pa.Table) -> pa.Table:
-        """One sweep over a cell. The desks get its tables, and the parent's opening weight, which all cells agree on."""
+        """One sweep over a cell. The desks get its tables, and the parent's opening weight that all cells share."""
         (dishes,), news = unpack(kept)[1], unpack(totals)[1]
         tables = self._seating(number, dishes, news)
         tallies = {
@@ -229,7 +232,7 @@ class _Sampler:
         return pack(sweep * self.desks + ~number, zip(cells, (part | shared for part in parts), strict=True))
 
     def predict(self, number: int, bigrams: pa.Table, totals: pa.Table) -> pa.Table:
-        """Answer each shard's bigrams with their mean probability. The kept seatings are drawn again from their seeds."""
+        """Answer each shard's bigrams with their mean probability. The kept seatings are redrawn from their seeds."""
         model, cell, (_, news) = self.model, _Cell(bigrams, self.desks), unpack(totals)
         sweeps = [news[first : first + self.desks] for first in range(0, len(news), self.desks)]
         counts, vocabulary = joined(sweeps[0], "counts"), _total(sweeps[0], "vocabulary")
@@ -241,7 +244,8 @@ class _Sampler:
             joining = cell.customers - model.discount * self._seating(number, cell.dishes, before)
             opening = model.strength + model.discount * joined(after, "opened")[cell.context]
             mean += (joining + opening * parent[cell.word]) / (model.strength + counts[cell.context]) / model.samples
-        answers = {"scores": np.log10(mean).astype(np.float32)[cell.requested], "counts": counts[cell.word][cell.requested]}
+        scores = np.log10(mean).astype(np.float32)
+        answers = {"scores": scores[cell.requested], "counts": counts[cell.word][cell.requested]}
         shared = {"corpus": np.array([_total(sweeps[0], "tokens"), vocabulary])}
         return pack(number, zip(cell.shards, (part | shared for part in _cut(answers, cell.shard_bounds)), strict=True))
 

@@ -48,6 +48,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     Lines end at line feeds and are ordered by `doc_id` and position, so the first of a kind stays. Blank lines always
     stay. A null text stays null and has no lines. Rows with a null id have no place in that order: they stay whole and
     displace nothing. Rows that share an id count as one document, and lose a line only where all of them would.
+    Lines of any length are compared whole. Input columns named like the counts are replaced; no rows give no rows.
     """
     return unpacked(_cleaned(docs, matching), **{name: F.col(name) for name in ("text", "n_lines", "n_removed")})
 
@@ -71,7 +72,8 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     sealed, row = F.array(F.struct("*")).alias("sealed"), F.element_at("sealed", 1)
     corpus = placed.select("doc_id", sealed).repartition("doc_id")
     near = _near_repeats(_with_lines(hits, corpus.select("doc_id", row["text"].alias("text"))), matching)
-    kept = distinct.join(near, [*_PLACE, "hash"], "left_anti").groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
+    originals = distinct.join(near, [*_PLACE, "hash"], "left_anti")
+    kept = originals.groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
     unplaced = docs.where("doc_id IS NULL").select("doc_id", sealed)
     marked = corpus.join(kept, "doc_id", "left").unionByName(unplaced, allowMissingColumns=True)
     return _rewritten(marked.select("doc_id", "kept", row.alias("row")))

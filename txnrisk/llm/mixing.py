@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import sum_of
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, unpacked, whole_quotient
+from txnrisk.llm.frames import document_key, keyed_rows, texts_of, unpacked, whole_quotient
 from txnrisk.llm.words import WORD
 from txnrisk.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ class Mix:
         return used.select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: a row per document and `pass_no`, its text cut to the words `taken`, and its first `slot`."""
+        """The mixed corpus: a row per document and `pass_no`, cut to the words `taken`, with its first `slot`."""
         copies = self.pieces.groupBy("row_no", "key", "origin", "size", "pass_no")
         copies = copies.agg(F.min("slot").alias("slot"), F.sum("n_words").alias("taken"))
         rows = keyed_rows(self.docs).withColumn("origin", _origin("row.source")).dropDuplicates(["key", "origin"])
@@ -73,10 +73,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: MixBudget = MixBudg
     Sizes are counted in words; a null text has none and is never taken. Targets follow the weights, but stop at
     `max_passes` times a source's size, the excess being shared among the others. Each source gives its target rounded
     to a word. Null is a source like any other, and one without a positive weight gives nothing. Rows with null or
-    repeated ids are documents of their own. Reruns agree however the input is partitioned.
+    repeated ids are documents of their own. Reruns agree however the input is partitioned. A long document spans
+    several blocks, and the last one of a source is cut short. Other columns play no part; no rows give an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    measured = in_parallel(docs.select("doc_id", "text", "source")).select(document_key(), _origin("source"), size)
+    measured = texts_of(docs, "source").select(document_key(), _origin("source"), size)
     measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()), "sizes")
     sources = materialize(_targets(measured, weights, budget), "sources")
     sizes = measured.join(sources, "origin")
@@ -103,10 +104,10 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: MixBudget) -> DataFra
     target = F.when(weight.isNotNull(), F.least(room, weight * F.max("level").over(whole))).otherwise(0.0)
     quotas = levelled.withColumn("target", target).withColumn("quota", F.round("target").cast("long"))
 
-    blocks, listing = whole_quotient(F.col("quota") + budget.block_words - 1, budget.block_words), Window.orderBy("origin")
-    end = F.sum(blocks).over(listing)
-    numbered = [F.row_number().over(listing).alias("source_no"), (end - blocks).alias("first_point"), end.alias("end_point")]
-    return quotas.select("origin", "source_size", "target", "quota", *numbered)
+    blocks = whole_quotient(F.col("quota") + budget.block_words - 1, budget.block_words)
+    number, end = (figure.over(Window.orderBy("origin")) for figure in (F.row_number(), F.sum(blocks)))
+    numbered = quotas.withColumns({"source_no": number, "first_point": end - blocks, "end_point": end})
+    return numbered.drop("weight", "level")
 
 
 def _slots(sources: DataFrame) -> DataFrame:

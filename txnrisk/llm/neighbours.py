@@ -51,6 +51,7 @@ def nearest_neighbours(
     Both inputs hold `vec_id` and `embedding`. A query is not matched with its own id, nor with vectors of another
     length. It gets all candidates if there are fewer, and ties go to the lower id. Rows take no part if their id is
     null or their vector is null, zero or not finite throughout. Of rows that share an id, the lowest vector counts.
+    Other columns are ignored, and without vectors or queries the result is empty.
     """
     indexed, asked = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
     blocks = {

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import Shared, in_parallel
+from txnrisk.llm.frames import Shared, in_parallel, texts_of
 from txnrisk.llm.learning import bounded_sample, minimise, sigmoid
 from txnrisk.llm.word_vectors import learn_word_vectors, pool, pooled_width
 from txnrisk.llm.words import by_shard
@@ -64,7 +64,7 @@ def fit_quality_model(
     known = labels.select("doc_id", F.col("quality").cast("double")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.avg("quality").alias("target")), ["doc_id"], max_examples)
     features = by_shard(partial(_pooled_lists, vectors), "array<float>")
-    labelled = in_parallel(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     pooled = labelled.select("doc_id", "target", features("text").alias("features"))
     examples = bounded_sample(pooled, ["doc_id", "features"], max_examples).toArrow()
 
@@ -80,7 +80,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole text is good, and `predicted`, 1 from 0.5 upwards and else 0.
 
     Only the text counts, so rows with null or repeated ids are scored like others. Null, empty and blank texts all get
-    the network's answer to a zero vector.
+    the network's answer to a zero vector. Input columns of these two names are replaced; no rows give no rows.
     """
     shared = Shared(docs.sparkSession, model)
 

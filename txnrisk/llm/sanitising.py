@@ -5,13 +5,14 @@ part of that, their pointwise mutual information. The ratio of the two is the te
 only with the entity and is as good as naming it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, unpacked
+from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, texts_of, unpacked
 from txnrisk.llm.identifiers import KINDS, find_identifiers
 from txnrisk.llm.spans import find_matches, replace_spans, with_slicer
 from txnrisk.operators.joins import MAX_BROADCAST_KEYS, lookup
@@ -41,7 +42,7 @@ class DisclosurePolicy:
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each lower-case `term` that discloses too much of some identifier in the corpus, and its highest `disclosure`."""
-    texts = in_parallel(docs.select("doc_id", "text"))
+    texts = texts_of(docs)
     contexts = materialize(_contexts(texts, policy.context_chars), "contexts")
     entities = contexts.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
     supported = lookup(contexts, entities.where(F.col("with_entity") >= policy.min_support), "entity")
@@ -62,10 +63,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     An identifier becomes its kind, such as `<email>`. A revealing term, wherever else it occurs, is generalised to
     `<name>`, `<number>` or `<word>`, or becomes `<removed>`. Spans count code points, exclude their end and are
     ordered by start, then by kind. Identifiers of different kinds may overlap. A null text has no spans and stays
-    null. Every row is returned, also with a null or repeated id.
+    null. Every row is returned, also with a null or repeated id, and texts are searched whole. Input columns of
+    these two names are replaced; no rows give no rows.
     """
     risky = _broadcast_if_short(materialize(revealing_terms(docs, policy), "terms"))
-    present = in_parallel(docs.select("doc_id", "text")).select(document_key(), "text").select("key", _distinct_terms())
+    present = texts_of(docs).select(document_key(), "text").select("key", _distinct_terms())
     disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("disclosures")
     exposed = present.join(risky, "term").groupBy("key").agg(disclosures)
     marked = in_parallel(keyed_rows(docs)).join(exposed, "key", "left")
@@ -85,7 +87,7 @@ def _distinct_terms() -> Column:
 def _contexts(texts: DataFrame, reach: int) -> DataFrame:
     """Each distinct list of `terms` within `reach` of an `entity`, with the first document that holds it."""
 
-    def around(part):
+    def around(part: Callable[[Column, Column], Column]) -> Column:
         def context(span: Column) -> Column:
             # One character more on each side, and without the outermost pieces, leaves only whole terms.
             start = F.greatest(span.start - reach, F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from txnrisk.llm.arrays import members_of
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows
+from txnrisk.llm.frames import document_key, keyed_rows, texts_of
 from txnrisk.llm.hamming_trie import Tries
 from txnrisk.llm.words import buffers, by_shard, split_words
 from txnrisk.operators.batches import group_starts, whole_groups
@@ -33,6 +33,7 @@ def near_duplicate_groups(
     case. A text of fewer words is one shingle, and one of none, or a null, has fingerprint zero. Fingerprints that
     differ in at most `max_distance` bits are linked. Rows with null or repeated ids link like any other; a component
     has a null id only if all its rows do. `max_leaves` bounds the tries of a task and never affects the result.
+    Texts count whole, other columns are ignored, and no rows give no rows.
     """
     members = _members(docs, shingle_words, max_distance, max_leaves)
     lowest = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
@@ -77,8 +78,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_leaves:
     if shingle_words < 1 or not 0 <= max_distance <= 32:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 32")
     fingerprint = by_shard(partial(_fingerprints, shingle_words=shingle_words), "bigint")
-    texts = in_parallel(docs.select("doc_id", "text"))
-    rows = materialize(texts.select(document_key(), fingerprint("text").alias("print")), "fingerprints")
+    rows = materialize(texts_of(docs).select(document_key(), fingerprint("text").alias("print")), "fingerprints")
     edges = link_fingerprints(materialize(rows.select("print").distinct(), "prints"), max_distance, max_leaves)
     linked = lookup(rows, connected_components(edges).withColumnRenamed("node", "print"), "print", "left")
     return materialize(linked.withColumn("component", F.coalesce("component", "print")), "members")

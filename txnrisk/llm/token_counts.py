@@ -64,7 +64,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add `n_tokens`, the number of pieces in the whole text's most probable segmentation, without special tokens.
 
     Of two equally probable segmentations the one with the longer last piece wins, at every position, as it does in
-    SentencePiece. Null and empty texts have none. Each row is counted by itself, whatever its id.
+    SentencePiece. Null and empty texts have none. Each row is counted by itself, whatever its id. An input column of
+    that name is replaced; no rows give no rows.
     """
     shared = Shared(docs.sparkSession, vocabulary)
 
@@ -74,7 +75,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
-    return in_parallel(docs).withColumn("n_tokens", counts("text"))
+    return in_parallel(docs).withColumn("n_tokens", counts(F.col("text").cast("string")))
 
 
 class TokenCounter(dict):

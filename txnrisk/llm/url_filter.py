@@ -90,7 +90,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 5000) -> UrlModel:
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
     """`apply_rules` and the model's `block_probability`. Where no rule fits, one above 0.5 blocks and others allow.
 
-    Each row is judged by its URL alone, so null and repeated values in other columns change nothing.
+    Each row is judged by its URL alone, so null and repeated values in other columns change nothing. URLs of any
+    length count whole. Input columns named like the five added ones are replaced; no rows give no rows.
     """
     probability = by_shard(model.block_probabilities, "double", shard_bytes=2**19)(*_model_inputs())
     scored = apply_rules(pages, rules).withColumn("block_probability", probability)

@@ -12,6 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import in_parallel
 from txnrisk.llm.words import PUNCTUATION_APART, shards, split_words
@@ -28,7 +29,8 @@ def learn_word_vectors(docs: DataFrame, rows: int = 2**14, dimensions: int = 64,
         raise ValueError("dimensions must be between 1 and 256")
     names = ["row", *(f"d{n}" for n in range(dimensions))]
     add_up = partial(_sum_neighbours, names=names, rows=rows, window=window)
-    partial_sums = in_parallel(docs.select("text")).mapInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
+    texts = in_parallel(docs.select(F.col("text").cast("string")))
+    partial_sums = texts.mapInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
     used, *sums = partial_sums.groupBy("row").sum(*names[1:]).toArrow().columns
     table = np.zeros((rows, dimensions))
     table[used.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])

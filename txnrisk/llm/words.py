@@ -90,14 +90,15 @@ def shards(texts: pa.Array, shard_bytes: int = SHARD_BYTES) -> Iterator[slice]:
 
 
 def by_shard(function: Callable[..., pa.Array], returns: str, shard_bytes: int = SHARD_BYTES) -> Callable[..., Column]:
-    """`function` as a Spark function of a text column, and any further columns, that is called shard by shard."""
+    """`function` as a Spark function of a text, null being empty, and any further columns, called shard by shard."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = shards(columns[0], shard_bytes)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     # The results repeat; the mark only keeps the optimizer from computing them once more for a filter.
-    return F.arrow_udf(apply, returns).asNondeterministic()
+    udf = F.arrow_udf(apply, returns).asNondeterministic()
+    return lambda text, *others: udf(F.coalesce(text, F.lit("")), *others)
 
 
 def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
