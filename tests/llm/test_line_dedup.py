@@ -11,6 +11,7 @@ from txnrisk.llm import line_dedup
 from txnrisk.llm.edit_distance import parity_sketch, within_edits
 from txnrisk.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 
+from ..event_log import recorded
 from ..helpers import bag, final_plan, keyed, settings
 from .corpus import ODD_ROWS, documents, prose, runs_python, with_columns_named
 
@@ -85,6 +86,18 @@ def test_lines_worked_out_by_hand(spark):
     assert set(keyed(drop_repeated_lines(docs), "doc_id", "text")) == {0, 1, 2}
 
 
+def test_lines_that_only_share_an_opening_are_not_all_compared(spark, tmp_path):
+    chance, shuffled = random.Random(3), []
+    for count in (300, 1200):
+        texts = [f"Posted in the forum by {prose(chance, 9, 10**4)}"[:59] for _ in range(count)]
+        docs = documents(spark, [*texts, f"{texts[7][:20]}é{texts[7][21:-1]}"])
+        with recorded(spark, tmp_path / str(count)) as work:
+            cut = dedup_lines(docs, LineMatching(max_bucket_lines=10)).where("n_removed > 0")
+            assert list(keyed(cut, "doc_id", "text")) == [count]
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_very_long_lines_and_texts(spark):
     line = prose(random.Random(1), 30_000)
     texts = [line, f"é{line[1:-1]}", f"é{line[1:-2]}", "\n".join(f"{n % 20_000}" for n in range(50_000))]

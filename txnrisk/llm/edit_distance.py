@@ -29,6 +29,20 @@ def parity_sketch(text: Column) -> Column:
     )
 
 
+def strands(text: Column, max_edits: int) -> Column:
+    """Hashes of the text thinned to each of some classes of characters. Texts within `max_edits` share one of them.
+
+    An edit touches at most two classes, and there is one more class than the edits can touch.
+    """
+    classes = 2 * max_edits + 1
+
+    def strand(characters: Column, kept: Column) -> Column:
+        return F.xxhash64(kept, F.filter(characters, lambda character: F.ascii(character) % classes == kept))
+
+    numbers = F.lit(list(range(classes)))
+    return let(F.split(text, ""), lambda characters: F.transform(numbers, lambda kept: strand(characters, kept)))
+
+
 def _reversed_rests(pair: Column) -> Column:
     """Both strings without the start that they share, backwards. Done twice, it trims both ends."""
     shorter = F.least(F.length(pair[0]), F.length(pair[1]))

@@ -3,6 +3,9 @@
 A line is cut into one segment more than the edits allowed, so a line near it holds one of them untouched and hardly
 moved. Segments are indexed by length band and segment number, and each line probes the index with the few substrings
 that could be such a segment. The join runs first on hashes alone, and then with the texts of the lines that it found.
+
+Very many different lines may share a segment, such as a template's opening. They are sorted further by their strands,
+which parts those that differ much elsewhere. What is still too large then is cut into tiles, for as many tasks.
 """
 
 from dataclasses import dataclass
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
-from txnrisk.llm.edit_distance import MAX_EDITS, parity_sketch, within_edits
+from txnrisk.llm.edit_distance import MAX_EDITS, parity_sketch, strands, within_edits
 from txnrisk.llm.frames import let, unpacked, whole_quotient
 from txnrisk.operators.joins import lookup
 from txnrisk.operators.ranking import top_rows
@@ -66,12 +69,16 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     digests = lines.select(*_PLACE, F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("rehash"))
     distinct = materialize(top_rows(digests, ["hash", "rehash"], _PLACE).drop("rehash"), "lines")
     # Written first, or the optimizer would weed out the exact copies among all probes instead of among the few hits.
-    hits = _tiled(materialize(_segment_hits(lines, matching), "hits").join(distinct, _PLACE, "left_semi"), matching)
+    hits = materialize(_segment_hits(lines, matching), "hits").join(distinct, _PLACE, "left_semi")
+    sizes = hits.groupBy("segment").agg((F.count_if("own") > matching.max_bucket_lines).alias("crowded"))
+    crowded = materialize(sizes.where("crowded"), "crowded")
 
     # The optimizer cannot prune a row inside an array, so fetching lines and rewriting texts share one shuffle.
     sealed, row = F.array(F.struct("*")).alias("sealed"), F.element_at("sealed", 1)
     corpus = placed.select("doc_id", sealed).repartition("doc_id")
-    near = _near_repeats(_with_lines(hits, corpus.select("doc_id", row["text"].alias("text"))), matching)
+    suspects = _with_lines(hits.join(crowded, "segment", "left"), corpus.select("doc_id", row["text"].alias("text")))
+    sides = _index_and_probes(suspects, matching)
+    near = _near_repeats(*(sides if crowded.isEmpty() else _split_crowded(*sides, matching)), matching)
     originals = distinct.join(near, [*_PLACE, "hash"], "left_anti")
     kept = originals.groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
     unplaced = docs.where("doc_id IS NULL").select("doc_id", sealed)
@@ -124,34 +131,47 @@ def _segment_hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return lookup(probes.select(*_PLACE, "segment", own), index, "segment").where("shared OR NOT own").drop("shared")
 
 
-def _tiled(hits: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per document, its lines with hits; per line, the segments that it hit and how many `tiles` each is cut into."""
-    tiles = F.greatest(F.ceil(F.count_if("own") / matching.max_bucket_lines), F.lit(1)).alias("tiles")
-    sized = lookup(hits, hits.groupBy("segment").agg(tiles), "segment")
-    by_line = sized.groupBy(*_PLACE).agg(F.collect_set(F.struct("segment", "tiles")).alias("hits"))
-    return by_line.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "hits")).alias("suspects"))
-
-
 def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `line` that has `hits`, which list the segments that it met and whether they are `crowded`."""
+    by_line = hits.groupBy(*_PLACE).agg(F.collect_set(F.struct("segment", "crowded")).alias("hits"))
+    by_document = by_line.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "hits")).alias("suspects"))
+
     def fetch(lines: Column) -> Column:
         return F.transform("suspects", lambda suspect: suspect.withField("line", F.get(lines, suspect.line_no)))
 
-    return texts.join(hits, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), fetch)))
+    return texts.join(by_document, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), fetch)))
 
 
-def _near_repeats(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines with an earlier one in reach. A probe stops at its first match, so no pairs are ever listed."""
+def _index_and_probes(suspects: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The lines under each of their own segments, and under each that they met."""
     measures = F.struct(F.length("line").alias("length"), parity_sketch(F.col("line")).alias("sketch"))
     lines = suspects.select("*", F.inline(F.array(measures))).where(F.col("length") >= matching.min_length)
-    tiles = F.coalesce(F.try_element_at(F.map_from_entries("hits"), "segment"), F.lit(1))
-    compared = [*_PLACE, "segment", "tile", "sketch", "line"]
-    index = lines.select("*", _own_segments(matching)).withColumn("tile", F.pmod(F.xxhash64("line"), tiles))
-    probes = lines.select("*", F.inline("hits")).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    crowded = F.try_element_at(F.map_from_entries("hits"), "segment")
+    index = lines.select("*", _own_segments(matching)).withColumn("crowded", crowded)
+    return index.drop("hits"), lines.select("*", F.inline("hits")).drop("hits")
 
+
+def _split_crowded(index: DataFrame, probes: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """Refine each crowded `segment` by strand and by tile. A line is indexed in one tile, and probes them all."""
+    by_strand = F.transform(strands(F.col("line"), matching.max_edits), lambda strand: F.xxhash64("segment", strand))
+    refined = F.explode(F.when(F.col("crowded"), by_strand).otherwise(F.array("segment")))
+    index, probes = index.withColumn("segment", refined), probes.withColumn("segment", refined)
+
+    needed = F.ceil(F.count("*") / matching.max_bucket_lines).alias("tiles")
+    overfull = index.where("crowded").groupBy("segment").agg(needed).where("tiles > 1")
+    index, probes = (lookup(side, overfull, "segment", "left").fillna({"tiles": 1}) for side in (index, probes))
+    index = index.withColumn("tile", F.pmod(F.xxhash64("line"), F.col("tiles")))
+    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = F.xxhash64("segment", "tile")
+    return index.withColumn("segment", tiled), probes.withColumn("segment", tiled)
+
+
+def _near_repeats(index: DataFrame, probes: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines with an earlier one in reach. A probe stops at its first match, so no pairs are ever listed."""
+    compared = [*_PLACE, "segment", "sketch", "line"]
     earlier = {name: F.col(f"earlier_{name}") for name in compared}
     matches = (
         (F.col("segment") == earlier["segment"])
-        & (F.col("tile") == earlier["tile"])
         & (F.array(*map(earlier.get, _PLACE)) < F.array(*_PLACE))
         & (F.bit_count(F.col("sketch").bitwiseXOR(earlier["sketch"])) <= 2 * matching.max_edits)
         & within_edits(F.col("line"), earlier["line"], matching.max_edits)
