@@ -83,7 +83,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     kept = originals.groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
     unplaced = docs.where("doc_id IS NULL").select("doc_id", sealed)
     marked = corpus.join(kept, "doc_id", "left").unionByName(unplaced, allowMissingColumns=True)
-    return _rewritten(marked.select("doc_id", "kept", row.alias("row")))
+    return _rewritten(marked, row)
 
 
 def _is_written(line: Column) -> Column:
@@ -181,14 +181,14 @@ def _near_repeats(index: DataFrame, probes: DataFrame, matching: LineMatching) -
     return near.select(*_PLACE, F.xxhash64("line").alias("hash"))
 
 
-def _rewritten(marked: DataFrame) -> DataFrame:
+def _rewritten(marked: DataFrame, row: Column) -> DataFrame:
     """Put each text together again from its `kept` line numbers and the lines that are never removed."""
     lines = F.col("lines")
     numbers = F.transform(lines, lambda _, number: number)
     exempt = F.filter(numbers, lambda number: F.col("doc_id").isNull() | ~_is_written(lines[number]))
     staying = F.sort_array(F.array_union(exempt, F.coalesce("kept", exempt)))
     remaining = F.array_compact(F.transform(staying, lambda number: F.get(lines, number)))
-    cut = marked.withColumn("lines", computed_once(F.split("row.text", "\n"))).withColumn("remaining", remaining)
+    cut = marked.withColumn("lines", computed_once(F.split(row["text"], "\n"))).withColumn("remaining", remaining)
     before, after = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "remaining"))
-    text = F.array_join("remaining", "\n")
-    return cut.select("row", "kept", text.alias("text"), before.alias("n_lines"), (before - after).alias("n_removed"))
+    text = F.array_join("remaining", "\n").alias("text")
+    return cut.select(row.alias("row"), "kept", text, before.alias("n_lines"), (before - after).alias("n_removed"))

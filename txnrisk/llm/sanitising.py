@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import computed_once
-from txnrisk.llm.frames import document_key, in_parallel, keyed_rows, texts_of, unpacked
+from txnrisk.llm.frames import document_key, in_parallel, texts_of, unpacked
 from txnrisk.llm.identifiers import KINDS, find_identifiers
 from txnrisk.llm.spans import find_matches, replace_spans, with_slicer
 from txnrisk.operators.joins import MAX_BROADCAST_KEYS, lookup
@@ -70,14 +70,17 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     present = texts_of(docs).select(document_key(), "text").select("key", _distinct_terms())
     disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("disclosures")
     exposed = present.join(risky, "term").groupBy("key").agg(disclosures)
-    marked = in_parallel(keyed_rows(docs)).join(exposed, "key", "left")
 
-    text = F.col("row.text")
+    # The input's columns go by number meanwhile. Spark would prune the fields of a struct wrongly across generators.
+    carried = {f"_{place}": name for place, name in enumerate(docs.columns)}
+    marked = in_parallel(docs).select(document_key(), "*").toDF("key", *carried).join(exposed, "key", "left")
+    row = F.struct(*(F.col(number).alias(name) for number, name in carried.items()))
+    text = row["text"].cast("string")
     found = marked.withColumn("identifiers", computed_once(find_identifiers(text)))
     direct = F.transform("identifiers", lambda span: _ordered(span, span.kind, span.kind))
     spanned = found.withColumn("spans", computed_once(F.sort_array(F.concat(direct, _term_spans(text, policy)))))
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    return unpacked(spanned, spans=spans, sanitised=replace_spans(text, F.col("spans")))
+    return unpacked(spanned.withColumn("row", row), spans=spans, sanitised=replace_spans(text, F.col("spans")))
 
 
 def _distinct_terms() -> Column:
