@@ -1,15 +1,15 @@
 """Scoring only what newly arrived payments can change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.definitions import with_features
 from txnrisk.detection.payments import TIME_ORDER, with_watchlist
 from txnrisk.detection.scoring import score_transactions, scoring_rules
-from txnrisk.functions.clock import shifted
+from txnrisk.functions.clock import DAY, period_start, shifted
 from txnrisk.operators.joins import broadcast_if_few
-from txnrisk.operators.ranking import top_rows
+from txnrisk.operators.sizing import reusable
 from txnrisk.sources.scratch import materialize
 
 
@@ -22,13 +22,20 @@ def rescore(payments: DataFrame, since: DataFrame, merchants: DataFrame, config:
     """Score `payments`, old and new together, from the times that `earliest_new` has found onwards.
 
     No rule looks ahead in time, so earlier payments and other accounts keep their scores. Of an account's older
-    history, each task passes on only the few rows that a rule can still reach. Further columns of `payments` are kept.
+    history, only the weeks that a rule can still reach are shuffled. Further columns of `payments` are kept.
     """
-    touched = payments.join(broadcast_if_few(since), "account_id")
-    longest_span = max(config.velocity_span, config.watchlist_span, config.round_span)
-    in_a_span = F.col("txn_time") >= shifted("since", -longest_span)
-    newest_first = [F.desc(name) for name in TIME_ORDER]
-    last_before = top_rows(touched.where(~in_a_span), "account_id", newest_first, config.amount_lookback)
-    within_reach = materialize(touched.where(in_a_span).unionByName(last_before), "within-reach")
-    features = with_features(with_watchlist(within_reach, merchants), scoring_rules(config))
+    reach = materialize(_with_reach(payments, since, config), "reach")
+    touched = payments.join(broadcast_if_few(reach), "account_id").where("txn_time >= reach").drop("reach")
+    features = with_features(with_watchlist(reusable(touched, "within-reach"), merchants), scoring_rules(config))
     return score_transactions(features.where("txn_time >= since").drop("since"), config)
+
+
+def _with_reach(payments: DataFrame, since: DataFrame, config: RiskConfig) -> DataFrame:
+    """Add to `since` the time that the rules `reach` back to, found from weekly counts of the payments before it."""
+    span_start = shifted("since", -max(config.velocity_span, config.watchlist_span, config.round_span))
+    older = payments.join(broadcast_if_few(since), "account_id").where(F.col("txn_time") < span_start)
+    weeks = older.groupBy("account_id", period_start("txn_time", 7 * DAY).alias("week")).count()
+    in_later_weeks = F.sum("count").over(Window.partitionBy("account_id").orderBy(F.desc("week"))) - F.col("count")
+    needed = weeks.withColumn("later", in_later_weeks).where(F.col("later") < config.amount_lookback)
+    first_weeks = needed.groupBy("account_id").agg(F.min("week").alias("reach"))
+    return since.join(first_weeks, "account_id", "left").withColumn("reach", F.coalesce("reach", span_start))
