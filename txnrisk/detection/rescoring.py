@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.definitions import with_features
-from txnrisk.detection.payments import TIME_ORDER, with_watchlist
+from txnrisk.detection.payments import with_watchlist
 from txnrisk.detection.scoring import score_transactions, scoring_rules
 from txnrisk.functions.clock import DAY, period_start, shifted
 from txnrisk.operators.joins import broadcast_if_few
