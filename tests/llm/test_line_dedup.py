@@ -98,6 +98,16 @@ def test_lines_that_only_share_an_opening_are_not_all_compared(spark, tmp_path):
     assert shuffled[1] < 4.5 * shuffled[0]
 
 
+def test_a_large_family_of_near_copies_costs_in_proportion_to_its_size(spark, tmp_path):
+    shuffled = []
+    for count in (300, 1200):
+        docs = documents(spark, [f"{NOTICE}, {chr(256 + n % 40)}{chr(256 + n // 40)}" for n in range(count)])
+        with recorded(spark, tmp_path / str(count)) as work:
+            assert list(keyed(drop_repeated_lines(docs, LineMatching(max_bucket_lines=20)), "doc_id", "text")) == [0]
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_very_long_lines_and_texts(spark):
     line = prose(random.Random(1), 30_000)
     texts = [line, f"é{line[1:-1]}", f"é{line[1:-2]}", "\n".join(f"{n % 20_000}" for n in range(50_000))]

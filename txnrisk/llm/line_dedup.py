@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import computed_once
 from txnrisk.llm.edit_distance import MAX_EDITS, parity_sketch, strands, within_edits
 from txnrisk.llm.frames import let, unpacked, whole_quotient
-from txnrisk.operators.joins import lookup
+from txnrisk.operators.joins import lookup, narrowed_to
 from txnrisk.operators.ranking import top_rows
 from txnrisk.sources.scratch import materialize
 
@@ -76,9 +76,13 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     # The optimizer cannot prune a row inside an array, so fetching lines and rewriting texts share one shuffle.
     sealed, row = F.array(F.struct("*")).alias("sealed"), F.element_at("sealed", 1)
     corpus = placed.select("doc_id", sealed).repartition("doc_id")
-    suspects = _with_lines(hits.join(crowded, "segment", "left"), corpus.select("doc_id", row["text"].alias("text")))
-    sides = _index_and_probes(suspects, matching)
-    near = _near_repeats(*(sides if crowded.isEmpty() else _split_crowded(*sides, matching)), matching)
+    hits = hits.join(crowded, "segment", "left")
+    sides = _index_and_probes(_with_lines(hits, corpus.select("doc_id", row["text"].alias("text"))), matching)
+    if crowded.isEmpty():
+        near = _near_repeats(*sides, matching)
+    else:
+        ordinary = _near_repeats(*(side.where("crowded IS NULL") for side in sides), matching)
+        near = ordinary.union(_tiled_repeats(_by_strand(hits.where("crowded"), placed, matching), matching))
     originals = distinct.join(near, [*_PLACE, "hash"], "left_anti")
     kept = originals.groupBy("doc_id").agg(F.collect_set("line_no").alias("kept"))
     unplaced = docs.where("doc_id IS NULL").select("doc_id", sealed)
@@ -112,13 +116,14 @@ def _band(matching: LineMatching, longer_by: int = 0) -> Column:
 
 
 def _own_segments(matching: LineMatching) -> Column:
-    return F.explode(F.array(*_segments(matching, _band(matching), shifted=False).values())).alias("segment")
+    return F.array(*_segments(matching, _band(matching), shifted=False).values())
 
 
 def _segment_hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The probes that meet a `segment` of a different line, by place. `own` marks the prober's own segments."""
     lines = lines.withColumn("length", computed_once(F.length("line"))).where(F.col("length") >= matching.min_length)
-    entries = lines.withColumn("hash", F.xxhash64("line")).select("hash", _own_segments(matching))
+    hashed = lines.withColumn("hash", F.xxhash64("line"))
+    entries = hashed.select("hash", F.explode(_own_segments(matching)).alias("segment"))
     index = entries.groupBy("segment").agg((F.min("hash") != F.max("hash")).alias("shared"))
 
     bands = F.sequence(_band(matching, -matching.max_edits), _band(matching, matching.max_edits))
@@ -147,23 +152,38 @@ def _index_and_probes(suspects: DataFrame, matching: LineMatching) -> tuple[Data
     measures = F.struct(F.length("line").alias("length"), parity_sketch(F.col("line")).alias("sketch"))
     lines = suspects.select("*", F.inline(F.array(measures))).where(F.col("length") >= matching.min_length)
     crowded = F.try_element_at(F.map_from_entries("hits"), "segment")
-    index = lines.select("*", _own_segments(matching)).withColumn("crowded", crowded)
+    index = lines.withColumn("segment", F.explode(_own_segments(matching))).withColumn("crowded", crowded)
     return index.drop("hits"), lines.select("*", F.inline("hits")).drop("hits")
 
 
-def _split_crowded(index: DataFrame, probes: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
-    """Refine each crowded `segment` by strand and by tile. A line is indexed in one tile, and probes them all."""
-    by_strand = F.transform(strands(F.col("line"), matching.max_edits), lambda strand: F.xxhash64("segment", strand))
-    refined = F.explode(F.when(F.col("crowded"), by_strand).otherwise(F.array("segment")))
-    index, probes = index.withColumn("segment", refined), probes.withColumn("segment", refined)
+def _by_strand(hits: DataFrame, docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines behind crowded `hits`, under each `segment` refined by strand. Those that `own` it are its index."""
+    holders = materialize(hits.select("doc_id").distinct(), "holders")
+    texts = narrowed_to(docs.select("doc_id", "text"), holders, "doc_id")
+    _, probes = _index_and_probes(_with_lines(hits, texts), matching)
+    own = F.array_contains(_own_segments(matching), F.col("segment")).alias("own")
+    refined = F.transform(strands(F.col("line"), matching.max_edits), lambda strand: F.xxhash64("segment", strand))
+    lines = materialize(probes.select(*_PLACE, "line", "sketch", own, refined.alias("segment")), "crowded-lines")
+    return lines.withColumn("segment", F.explode("segment"))
 
-    needed = F.ceil(F.count("*") / matching.max_bucket_lines).alias("tiles")
-    overfull = index.where("crowded").groupBy("segment").agg(needed).where("tiles > 1")
-    index, probes = (lookup(side, overfull, "segment", "left").fillna({"tiles": 1}) for side in (index, probes))
-    index = index.withColumn("tile", F.pmod(F.xxhash64("line"), F.col("tiles")))
-    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+def _tiled_repeats(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """`_near_repeats` where segments are too full for one task, and are cut into tiles.
+
+    A line is indexed in one tile and probes that first. In a family of near copies this settles almost every line,
+    and only those still without a match go on to probe all tiles.
+    """
+    needed = F.ceil(F.count_if("own") / matching.max_bucket_lines).alias("tiles")
+    overfull = materialize(lines.groupBy("segment").agg(needed).where("tiles > 1"), "overfull")
+    lines = lines.join(overfull, "segment", "left").fillna({"tiles": 1})
     tiled = F.xxhash64("segment", "tile")
-    return index.withColumn("segment", tiled), probes.withColumn("segment", tiled)
+    at_home = lines.withColumn("tile", F.pmod(F.xxhash64("segment", "line"), "tiles")).withColumn("segment", tiled)
+    index = at_home.where("own")
+    settled = materialize(_near_repeats(index, at_home, matching), "settled")
+
+    unsettled = lines.where("tiles > 1").withColumn("hash", F.xxhash64("line")).join(settled, settled.columns, "anti")
+    everywhere = unsettled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return settled.union(_near_repeats(index, everywhere.withColumn("segment", tiled), matching))
 
 
 def _near_repeats(index: DataFrame, probes: DataFrame, matching: LineMatching) -> DataFrame:
