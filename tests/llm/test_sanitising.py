@@ -87,6 +87,13 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     assert not {"note0", "fnord"} & set(found)
 
 
+def test_copies_of_a_passage_do_not_hide_what_it_discloses(spark, letters):
+    letter, far_away = "Note0: write to Zorblat of Quuxton at z@example.org", " " * 200
+    copies = [(2000 + n, f"{letter}{far_away}{letter}{far_away}page{n}") for n in range(20)] + [(0, letter)] * 20
+    found = keyed(revealing_terms(letters.unionByName(documents(spark, copies))), "term", "disclosure")
+    assert found == pytest.approx({"zorblat": 1, "quuxton": math.log(1040 / 5) / math.log(1040 / 4)})
+
+
 def test_only_whole_terms_within_reach_count(spark):
     docs = documents(spark, [*(f"Before {n} z@b.c {n} Behind" for n in range(3)), *["z b c"] * 20])
     for reach, expected in ((len("Before 0 ") - 1, set()), (len("Before 0 "), {"before", "behind"})):

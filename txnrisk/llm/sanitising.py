@@ -30,8 +30,9 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 class DisclosurePolicy:
     """From which disclosure on a term is generalised, and from which it is removed.
 
-    A term stands near an entity within `context_chars` of it. That must happen in `min_support` documents to count,
-    and a passage that is copied word for word counts once.
+    A term stands near an entity within `context_chars` of it. That must happen in `min_support` documents to count.
+    Documents that surround an entity with the same terms count as one, so copying a passage neither makes its terms
+    revealing nor hides those that are.
     """
 
     generalise_from: float = 0.9
@@ -44,15 +45,17 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
     """Each lower-case `term` that discloses too much of some identifier in the corpus, and its highest `disclosure`."""
     texts = texts_of(docs)
     contexts = materialize(_contexts(texts, policy.context_chars), "contexts")
-    entities = contexts.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
+    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     supported = lookup(contexts, entities.where(F.col("with_entity") >= policy.min_support), "entity")
-    nearby = supported.select("entity", "with_entity", "key", F.explode("terms").alias("term"))
-    pairs = nearby.groupBy("entity", "with_entity", "term").agg(F.count_distinct("key").alias("with_both"))
+    nearby = supported.select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
+    tallies = F.count("*").alias("with_both"), F.sum("copies").alias("copies")
+    pairs = nearby.groupBy("entity", "with_entity", "term").agg(*tallies)
     terms = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
 
     counted = lookup(pairs.where(F.col("with_both") >= policy.min_support), terms, "term")
     content = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = content + F.log(F.col("with_both") / F.col("with_term"))
+    elsewhere = F.greatest(F.col("with_term") - F.col("copies"), F.lit(0))
+    mutual_information = content + F.log(F.col("with_both") / (F.col("with_both") + elsewhere))
     disclosures = counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, content)).alias("disclosure"))
     return disclosures.where(F.col("disclosure") >= policy.generalise_from)
 
@@ -88,7 +91,7 @@ def _distinct_terms() -> Column:
 
 
 def _contexts(texts: DataFrame, reach: int) -> DataFrame:
-    """Each distinct list of `terms` within `reach` of an `entity`, with the first document that holds it."""
+    """Each distinct set of `terms` that a document has within `reach` of an `entity`, and its number of `copies`."""
 
     def around(part: Callable[[Column, Column], Column]) -> Column:
         def context(span: Column) -> Column:
@@ -97,14 +100,19 @@ def _contexts(texts: DataFrame, reach: int) -> DataFrame:
             pieces = F.split(F.lower(part(start, span.end + reach + 2)), _BETWEEN_TERMS)
             entity = F.concat_ws(":", span.kind, F.lower(span.value))
             terms = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
-            return F.struct(entity.alias("entity"), terms.alias("terms"))
+            return F.struct(entity.alias("entity"), F.struct(span.start, terms.alias("terms")).alias("mention"))
 
         return F.transform("identifiers", context)
 
     found = texts.withColumn("identifiers", computed_once(find_identifiers(F.col("text"))))
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
     mentions = found.where(F.size("identifiers") > 0).select(document_key(), with_slicer(padded, around).alias("all"))
-    return mentions.select("key", F.inline("all")).groupBy("entity", "terms").agg(F.min("key").alias("key"))
+    # Repeated rows share a key, and show in how often each mention of that key comes up.
+    distinct = F.collect_set("mention")
+    terms = F.sort_array(F.array_distinct(F.flatten(distinct["terms"]))).alias("terms")
+    repeats = (F.count("*") / F.size(distinct)).cast("long").alias("repeats")
+    by_document = mentions.select("key", F.inline("all")).groupBy("key", "entity").agg(terms, repeats)
+    return by_document.groupBy("entity", "terms").agg(F.sum("repeats").alias("copies"))
 
 
 def _broadcast_if_short(terms: DataFrame) -> DataFrame:
