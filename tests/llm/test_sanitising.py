@@ -105,11 +105,21 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_occur(letters,
     monkeypatch.setattr(sanitising, "MAX_BROADCAST_KEYS", broadcast_limit)
     found = keyed(sanitise(letters).where("size(spans) > 0"), "doc_id", "sanitised", "spans")
     assert sorted(found) == list(range(10))
-    assert found[0][0] == "Note0: write to <removed> of <name> at <email>"
+    assert found[0][0] == "<number>: write to <removed> of <name> at <email>"
     assert [tuple(span.values()) for span in found[0][1]] == [
-        ("removed", 16, 23), ("generalised", 27, 34), ("email", 38, 51)
+        ("generalised", 0, 5), ("removed", 16, 23), ("generalised", 27, 34), ("email", 38, 51)
     ]
-    assert (found[4][0], found[5][0]) == ("The fair in <name>, or <word>", "Copied: ask Fnord at <email>")
+    assert (found[4][0], found[5][0]) == ("The fair in <name>, or <word>", "<name>: <word> <name> at <email>")
+
+
+def test_a_rare_or_copied_identifier_loses_its_terms_only_in_the_documents_that_hold_it(spark):
+    # Made-up names and addresses.
+    texts = ["to Once at a@b.c", "to Twice at b@b.c", "at Twice b@b.c", *["to Signed at c@b.c"] * 50]
+    texts += ["to Shared at d@b.c", "Shared alone", f"Shared{' ' * 100}e@b.c"]
+    docs = documents(spark, texts + ["to at a b c d e"] * 1000)
+    found = keyed(sanitise(docs, DisclosurePolicy(generalise_from=0.8)).where("size(spans) > 0"), "doc_id", "sanitised")
+    expected = dict.fromkeys(range(54), "to <name> at <email>")
+    assert found == expected | {2: "at <name> <email>", 55: f"Shared{' ' * 100}<email>"}
 
 
 def test_overlapping_identifiers_leave_nothing_behind(spark):

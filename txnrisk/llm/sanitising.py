@@ -24,15 +24,19 @@ _TERM_CHARACTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTER}]+"
 _BETWEEN_TERMS = f"[^{_TERM_CHARACTER}]+"
 _MAX_BROADCAST_BYTES = 32 * 2**20
+# Scant evidence is smoothed as if the term were in this many more documents, which hold the entity only by chance.
+_PRIOR_DOCUMENTS = 0.5
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """From which disclosure on a term is generalised, and from which it is removed.
 
-    A term stands near an entity within `context_chars` of it. That must happen in `min_support` documents to count.
-    Documents that surround an entity with the same terms count as one, so copying a passage neither makes its terms
-    revealing nor hides those that are.
+    A term stands near an entity within `context_chars` of it. Documents that surround an entity with the same terms
+    count as one, so copying a passage neither makes its terms revealing nor hides those that are.
+
+    Every entity is scored. A term that reveals one in `min_support` documents is masked wherever it occurs. With less
+    support its disclosure is smoothed, and it is masked only in the documents that hold the entity.
     """
 
     generalise_from: float = 0.9
@@ -42,37 +46,22 @@ class DisclosurePolicy:
 
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each lower-case `term` that discloses too much of some identifier in the corpus, and its highest `disclosure`."""
-    texts = texts_of(docs)
-    contexts = materialize(_contexts(texts, policy.context_chars), "contexts")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    supported = lookup(contexts, entities.where(F.col("with_entity") >= policy.min_support), "entity")
-    nearby = supported.select("entity", "with_entity", "copies", F.explode("terms").alias("term"))
-    tallies = F.count("*").alias("with_both"), F.sum("copies").alias("copies")
-    pairs = nearby.groupBy("entity", "with_entity", "term").agg(*tallies)
-    terms = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
-
-    counted = lookup(pairs.where(F.col("with_both") >= policy.min_support), terms, "term")
-    content = F.log(docs.count() / F.col("with_entity"))
-    elsewhere = F.greatest(F.col("with_term") - F.col("copies"), F.lit(0))
-    mutual_information = content + F.log(F.col("with_both") / (F.col("with_both") + elsewhere))
-    disclosures = counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, content)).alias("disclosure"))
-    return disclosures.where(F.col("disclosure") >= policy.generalise_from)
+    """Each lower-case `term` that is masked throughout the corpus, and its highest `disclosure` of an identifier."""
+    total = docs.count()
+    return _supported_terms(_revealing_pairs(_meetings(texts_of(docs), policy), total, policy))
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Add `spans`, each with `kind`, `start` and `end`, and the `sanitised` text in which they are replaced.
 
-    An identifier becomes its kind, such as `<email>`. A revealing term, wherever else it occurs, is generalised to
+    An identifier becomes its kind, such as `<email>`. A revealing term, where the policy masks it, is generalised to
     `<name>`, `<number>` or `<word>`, or becomes `<removed>`. Spans count code points, exclude their end and are
     ordered by start, then by kind. Identifiers of different kinds may overlap. A null text has no spans and stays
     null. Every row is returned, also with a null or repeated id, and texts are searched whole. Input columns of
     these two names are replaced; no rows give no rows.
     """
-    risky = _broadcast_if_short(materialize(revealing_terms(docs, policy), "terms"))
-    present = texts_of(docs).select(document_key(), "text").select("key", _distinct_terms())
     disclosures = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("disclosures")
-    exposed = present.join(risky, "term").groupBy("key").agg(disclosures)
+    exposed = _terms_to_mask(docs, policy).groupBy("key").agg(disclosures)
 
     # The input's columns go by number meanwhile. Spark would prune the fields of a struct wrongly across generators.
     carried = {f"_{place}": name for place, name in enumerate(docs.columns)}
@@ -86,12 +75,55 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return unpacked(spanned.withColumn("row", row), spans=spans, sanitised=replace_spans(text, F.col("spans")))
 
 
+def _terms_to_mask(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """By document `key`, each `term` that must go from it, and its highest `disclosure`."""
+    texts, total, columns = texts_of(docs), docs.count(), ("key", "term", "disclosure")
+    meetings = _meetings(texts, policy)
+    pairs = materialize(_revealing_pairs(meetings, total, policy), "pairs")
+    present = texts.select(document_key(), "text").select("key", _distinct_terms())
+    anywhere = present.join(_broadcast_if_short(_supported_terms(pairs)), "term").select(*columns)
+    with_entity = meetings.join(pairs.where("NOT supported"), ["entity", "term"]).select(*columns)
+    return anywhere.union(with_entity).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _supported_terms(pairs: DataFrame) -> DataFrame:
+    return pairs.where("supported").groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _revealing_pairs(meetings: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each `term` with too high a `disclosure` of an `entity`, and whether that is `supported` by enough documents."""
+    tallies = F.count_distinct("context").alias("with_both"), F.sum("repeats").alias("copies")
+    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(*tallies)
+    disclosure = _disclosure(F.col("with_both"), F.col("copies"), total, policy).alias("disclosure")
+    scored = pairs.select("entity", "term", disclosure, (F.col("with_both") >= policy.min_support).alias("supported"))
+    return scored.where(F.col("disclosure") >= policy.generalise_from)
+
+
+def _disclosure(with_both: Column, copies: Column, total: int, policy: DisclosurePolicy) -> Column:
+    """Of a term that meets an entity in `with_both` contexts, which make up `copies` of the `total` documents."""
+    share = F.col("with_entity") / total
+    elsewhere = F.greatest(F.col("with_term") - copies, F.lit(0))
+    prior = F.when(with_both < policy.min_support, _PRIOR_DOCUMENTS).otherwise(0)
+    content = -F.log(share)
+    mutual_information = content + F.log((with_both + prior * share) / (with_both + elsewhere + prior))
+    return F.try_divide(mutual_information, content)
+
+
+def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The `_contexts` by `term`, with the numbers of contexts `with_entity` and of documents `with_term`."""
+    contexts = materialize(_contexts(texts, policy.context_chars), "contexts")
+    entities = contexts.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"))
+    terms = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
+    nearby = lookup(contexts, entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
+    return materialize(lookup(nearby, terms, "term"), "meetings")
+
+
 def _distinct_terms() -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))).alias("term")
 
 
 def _contexts(texts: DataFrame, reach: int) -> DataFrame:
-    """Each distinct set of `terms` that a document has within `reach` of an `entity`, and its number of `copies`."""
+    """By document `key` and `entity`, the `terms` within `reach`, their hash as `context`, and the row's `repeats`."""
 
     def around(part: Callable[[Column, Column], Column]) -> Column:
         def context(span: Column) -> Column:
@@ -112,7 +144,7 @@ def _contexts(texts: DataFrame, reach: int) -> DataFrame:
     terms = F.sort_array(F.array_distinct(F.flatten(distinct["terms"]))).alias("terms")
     repeats = (F.count("*") / F.size(distinct)).cast("long").alias("repeats")
     by_document = mentions.select("key", F.inline("all")).groupBy("key", "entity").agg(terms, repeats)
-    return by_document.groupBy("entity", "terms").agg(F.sum("repeats").alias("copies"))
+    return by_document.withColumn("context", F.xxhash64("terms"))
 
 
 def _broadcast_if_short(terms: DataFrame) -> DataFrame:
