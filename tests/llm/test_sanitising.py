@@ -100,6 +100,16 @@ def test_only_whole_terms_within_reach_count(spark):
         assert set(keyed(revealing_terms(docs, DisclosurePolicy(context_chars=reach)), "term", "term")) == expected
 
 
+@pytest.mark.parametrize("signature", ["z@b.c", "z@b.c z@b.c"])
+def test_a_term_far_from_its_identifier_counts_towards_disclosure(spark, signature):
+    # Made-up letters: the name stands beside the address in three of them, and only in the heading of ten more.
+    texts = [f"Zorblat{' ' * (1 if n < 3 else 200)}{n} {signature}" for n in range(13)]
+    docs = documents(spark, texts + [" ".join(map(str, ["z b c", *range(13)]))] * 200)
+    assert keyed(revealing_terms(docs), "term", "disclosure") == pytest.approx({"zorblat": 1})
+    found = keyed(sanitise(docs).where("size(spans) > 0"), "doc_id", "sanitised")
+    assert {doc_id: text.split()[0] for doc_id, text in found.items()} == dict.fromkeys(range(13), "<removed>")
+
+
 @pytest.mark.parametrize("broadcast_limit", [10, 0])
 def test_revealing_terms_are_generalised_or_removed_wherever_they_occur(letters, broadcast_limit, monkeypatch):
     monkeypatch.setattr(sanitising, "MAX_BROADCAST_KEYS", broadcast_limit)

@@ -32,8 +32,9 @@ _PRIOR_DOCUMENTS = 0.5
 class DisclosurePolicy:
     """From which disclosure on a term is generalised, and from which it is removed.
 
-    A term stands near an entity within `context_chars` of it. Documents that surround an entity with the same terms
-    count as one, so copying a passage neither makes its terms revealing nor hides those that are.
+    A term is tied to an entity if it stands within `context_chars` of it in any document. Then all documents that hold
+    both count, however far apart. Documents that surround an entity with the same terms count as one, so copying a
+    passage neither makes its terms revealing nor hides those that are.
 
     Every entity is scored. A term that reveals one in `min_support` documents is masked wherever it occurs. With less
     support its disclosure is smoothed, and it is masked only in the documents that hold the entity.
@@ -48,7 +49,7 @@ class DisclosurePolicy:
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each lower-case `term` that is masked throughout the corpus, and its highest `disclosure` of an identifier."""
     total = docs.count()
-    return _supported_terms(_revealing_pairs(_meetings(texts_of(docs), policy), total, policy))
+    return _supported_terms(_revealing_pairs(_meetings(texts_of(docs), total, policy), total, policy))
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -78,7 +79,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def _terms_to_mask(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """By document `key`, each `term` that must go from it, and its highest `disclosure`."""
     texts, total, columns = texts_of(docs), docs.count(), ("key", "term", "disclosure")
-    meetings = _meetings(texts, policy)
+    meetings = _meetings(texts, total, policy)
     pairs = materialize(_revealing_pairs(meetings, total, policy), "pairs")
     present = texts.select(document_key(), "text").select("key", _distinct_terms())
     anywhere = present.join(_broadcast_if_short(_supported_terms(pairs)), "term").select(*columns)
@@ -109,21 +110,46 @@ def _disclosure(with_both: Column, copies: Column, total: int, policy: Disclosur
     return F.try_divide(mutual_information, content)
 
 
-def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The `_contexts` by `term`, with the numbers of contexts `with_entity` and of documents `with_term`."""
-    contexts = materialize(_contexts(texts, policy.context_chars), "contexts")
-    entities = contexts.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"))
+def _meetings(texts: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each of the `_candidates` with the `key`, `context` and `repeats` of every document that holds both anywhere."""
+    holders = materialize(_holders(texts, policy.context_chars), "holders")
+    contexts = materialize(_contexts(holders), "contexts")
+    candidates = materialize(_candidates(texts, contexts, total, policy), "candidates")
+
+    # A term of a document tries that document's entities or its own, whichever are fewer. Either may be very many.
+    held = holders.select("key", F.size("mentions").alias("of_document"), F.explode("terms").alias("term"))
+    held = lookup(held, candidates.groupBy("term").agg(F.count("*").alias("of_term")), "term").distinct()
+    by_document = held.where("of_document <= of_term").join(contexts.select("key", "entity"), "key")
+    by_term = held.where("of_document > of_term").join(candidates.select("term", "entity"), "term")
+    tried = by_document.unionByName(by_term).select("key", "entity", "term")
+    joint = tried.join(contexts.drop("terms"), ["key", "entity"]).join(candidates, ["entity", "term"])
+    return materialize(joint, "meetings")
+
+
+def _candidates(texts: DataFrame, contexts: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each `term` ever near an `entity`, with the numbers of contexts `with_entity` and of documents `with_term`.
+
+    A term is left out if it is too common to reveal the entity even by standing in all of that entity's documents.
+    """
+    tallies = F.count_distinct("context").alias("with_entity"), F.sum("repeats").alias("copies")
+    entities = contexts.groupBy("entity").agg(*tallies)
     terms = texts.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term"))
-    nearby = lookup(contexts, entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
-    return materialize(lookup(nearby, terms, "term"), "meetings")
+    nearby = contexts.select("entity", F.explode("terms").alias("term")).distinct()
+    counted = lookup(lookup(nearby, entities, "entity"), terms, "term")
+    at_most = _disclosure(F.col("with_entity"), F.col("copies"), total, policy)
+    return counted.where(at_most >= policy.generalise_from).drop("copies")
+
+
+def _terms() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
 
 
 def _distinct_terms() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))).alias("term")
+    return F.explode(_terms()).alias("term")
 
 
-def _contexts(texts: DataFrame, reach: int) -> DataFrame:
-    """By document `key` and `entity`, the `terms` within `reach`, their hash as `context`, and the row's `repeats`."""
+def _holders(texts: DataFrame, reach: int) -> DataFrame:
+    """Each row with identifiers: its `key`, all its `terms`, and its `mentions` of entities with those in `reach`."""
 
     def around(part: Callable[[Column, Column], Column]) -> Column:
         def context(span: Column) -> Column:
@@ -138,12 +164,17 @@ def _contexts(texts: DataFrame, reach: int) -> DataFrame:
 
     found = texts.withColumn("identifiers", computed_once(find_identifiers(F.col("text"))))
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    mentions = found.where(F.size("identifiers") > 0).select(document_key(), with_slicer(padded, around).alias("all"))
+    mentions = with_slicer(padded, around).alias("mentions")
+    return found.where(F.size("identifiers") > 0).select(document_key(), _terms().alias("terms"), mentions)
+
+
+def _contexts(holders: DataFrame) -> DataFrame:
+    """By document `key` and `entity`, the `terms` near it, their hash as `context`, and the row's `repeats`."""
     # Repeated rows share a key, and show in how often each mention of that key comes up.
     distinct = F.collect_set("mention")
     terms = F.sort_array(F.array_distinct(F.flatten(distinct["terms"]))).alias("terms")
     repeats = (F.count("*") / F.size(distinct)).cast("long").alias("repeats")
-    by_document = mentions.select("key", F.inline("all")).groupBy("key", "entity").agg(terms, repeats)
+    by_document = holders.select("key", F.inline("mentions")).groupBy("key", "entity").agg(terms, repeats)
     return by_document.withColumn("context", F.xxhash64("terms"))
 
 
