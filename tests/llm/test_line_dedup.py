@@ -33,7 +33,8 @@ def brute_force(texts, matching):
         WITH lines AS (SELECT unnest($lines) AS line, generate_subscripts($lines, 1) - 1 AS place)
         SELECT DISTINCT b.place FROM lines a JOIN lines b ON a.place < b.place
         WHERE trim(b.line) != '' AND (a.line = b.line
-            OR least(length(a.line), length(b.line)) >= $length AND levenshtein(a.line, b.line) <= $edits)
+            OR least(length(a.line), length(b.line)) >= $length AND levenshtein(a.line, b.line) <= $edits
+            OR least(length(a.line), length(b.line)) >= 12 AND levenshtein(a.line, b.line) <= least($edits, 1))
         """,
         params={"lines": lines, "length": matching.min_length, "edits": matching.max_edits},
     ).fetchall()
@@ -86,6 +87,16 @@ def test_lines_worked_out_by_hand(spark):
     assert set(keyed(drop_repeated_lines(docs), "doc_id", "text")) == {0, 1, 2}
 
 
+@pytest.mark.parametrize("bucket_lines", [2000, 1])
+def test_short_lines_match_within_one_edit(spark, bucket_lines):
+    # Made-up lines, misspelt on purpose.
+    first = ["The anhely eran.", "twelve chars", "eleven char", "Twenty-four letters here", "A line of twenty-three."]
+    near = ["The, anhely eran.", "The anhely eram.", "twelve charz", first[3][1:], f"{first[4]}."]
+    apart = ["The anhely ERan.", "eleven chaz", "eleven chars", first[3][:-2]]
+    found = dedup_lines(documents(spark, first + near + apart), LineMatching(max_bucket_lines=bucket_lines))
+    assert keyed(found, "doc_id", "text") == dict(enumerate(first + [""] * len(near) + apart))
+
+
 def test_lines_that_only_share_an_opening_are_not_all_compared(spark, tmp_path):
     chance, shuffled = random.Random(3), []
     for count in (300, 1200):

@@ -3,6 +3,7 @@
 A line is cut into one segment more than the edits allowed, so a line near it holds one of them untouched and hardly
 moved. Segments are indexed by length band and segment number, and each line probes the index with the few substrings
 that could be such a segment. The join runs first on hashes alone, and then with the texts of the lines that it found.
+Short lines are allowed one edit, so they are cut into halves, which are indexed by the line's exact length.
 
 Very many different lines may share a segment, such as a template's opening. They are sorted further by their strands,
 which parts those that differ much elsewhere. What is still too large then is cut into tiles, for as many tasks.
@@ -29,12 +30,14 @@ _BAND_STEP = 4
 class LineMatching:
     """Lines match if they are equal, or if both have `min_length` characters and are within `max_edits` edits.
 
+    Shorter lines are sooner alike by chance: they may differ by one edit at most, if both have `short_length`.
     `max_bucket_lines` bounds how many indexed lines a task holds under one segment. It never affects the result.
     """
 
     max_edits: int = 2
     min_length: int = 24
     max_bucket_lines: int = 2000
+    short_length: int = 12
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= MAX_EDITS or self.min_length < self.band_width:
@@ -44,6 +47,11 @@ class LineMatching:
     def band_width(self) -> int:
         return _BAND_STEP * (self.max_edits + 1)
 
+    @property
+    def shortest(self) -> int:
+        """The length from which lines enter the edit join."""
+        return min(self.short_length, self.min_length) if self.max_edits else self.min_length
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Cut from `text` each line that matches any earlier one, and add the counts `n_lines` before and `n_removed`.
@@ -115,24 +123,45 @@ def _band(matching: LineMatching, longer_by: int = 0) -> Column:
     return whole_quotient(F.col("length") + longer_by, matching.band_width).cast("int")
 
 
+def _halves(length: Column) -> Column:
+    """Hashes of the start and the end of `line`, each as long as that half of a line of `length`."""
+    first = whole_quotient(length, 2).cast("int")
+    parts = F.left("line", first), F.right("line", length - first)
+    return F.array(*(F.xxhash64(-length, F.lit(number), part) for number, part in enumerate(parts)))
+
+
+def _by_length(matching: LineMatching, if_long: Column, if_short: Column) -> Column:
+    """The array that applies to the line. One of just `min_length` gets both, as it may match a shorter line."""
+    length, has_short = F.col("length"), matching.shortest < matching.min_length
+    return F.concat(
+        F.when(length >= matching.min_length, if_long).otherwise(F.array()),
+        F.when((length <= matching.min_length) & has_short, if_short).otherwise(F.array()),
+    )
+
+
 def _own_segments(matching: LineMatching) -> Column:
-    return F.array(*_segments(matching, _band(matching), shifted=False).values())
+    segments = F.array(*_segments(matching, _band(matching), shifted=False).values())
+    return _by_length(matching, segments, _halves(F.col("length")))
 
 
 def _segment_hits(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The probes that meet a `segment` of a different line, by place. `own` marks the prober's own segments."""
-    lines = lines.withColumn("length", computed_once(F.length("line"))).where(F.col("length") >= matching.min_length)
+    lines = lines.withColumn("length", computed_once(F.length("line"))).where(F.col("length") >= matching.shortest)
     hashed = lines.withColumn("hash", F.xxhash64("line"))
     entries = hashed.select("hash", F.explode(_own_segments(matching)).alias("segment"))
     index = entries.groupBy("segment").agg((F.min("hash") != F.max("hash")).alias("shared"))
 
-    bands = F.sequence(_band(matching, -matching.max_edits), _band(matching, matching.max_edits))
-    substrings = _segments(matching, F.col("band"), shifted=True)
+    # Each length of short lines is a band of its own, numbered by its negative.
+    band, length = F.col("band"), F.col("length")
+    long_bands = F.sequence(_band(matching, -matching.max_edits), _band(matching, matching.max_edits))
+    short_bands = F.sequence(-F.least(length + 1, F.lit(matching.min_length)), 1 - length)
+    substrings = _segments(matching, band, shifted=True)
     unshifted = [n for n, (_, shift) in enumerate(substrings) if not shift]
-    probes = lines.withColumn("band", F.explode(bands)).select(
-        *_PLACE, "band", "length", F.posexplode(F.array(*substrings.values())).alias("probe", "segment")
+    probed = F.when(band < 0, _halves(-band)).otherwise(F.array(*substrings.values()))
+    probes = lines.withColumn("band", F.explode(_by_length(matching, long_bands, short_bands))).select(
+        *_PLACE, "band", "length", F.posexplode(probed).alias("probe", "segment")
     )
-    own = ((F.col("band") == _band(matching)) & F.col("probe").isin(unshifted)).alias("own")
+    own = ((band == -length) | (band == _band(matching)) & F.col("probe").isin(unshifted)).alias("own")
     return lookup(probes.select(*_PLACE, "segment", own), index, "segment").where("shared OR NOT own").drop("shared")
 
 
@@ -150,7 +179,7 @@ def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
 def _index_and_probes(suspects: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
     """The lines under each of their own segments, and under each that they met."""
     measures = F.struct(F.length("line").alias("length"), parity_sketch(F.col("line")).alias("sketch"))
-    lines = suspects.select("*", F.inline(F.array(measures))).where(F.col("length") >= matching.min_length)
+    lines = suspects.select("*", F.inline(F.array(measures))).where(F.col("length") >= matching.shortest)
     crowded = F.try_element_at(F.map_from_entries("hits"), "segment")
     index = lines.withColumn("segment", F.explode(_own_segments(matching))).withColumn("crowded", crowded)
     return index.drop("hits"), lines.select("*", F.inline("hits")).drop("hits")
@@ -190,11 +219,14 @@ def _near_repeats(index: DataFrame, probes: DataFrame, matching: LineMatching) -
     """The lines with an earlier one in reach. A probe stops at its first match, so no pairs are ever listed."""
     compared = [*_PLACE, "segment", "sketch", "line"]
     earlier = {name: F.col(f"earlier_{name}") for name in compared}
+    differing_bits = F.bit_count(F.col("sketch").bitwiseXOR(earlier["sketch"]))
+    both_long = F.least(F.length("line"), F.length(earlier["line"])) >= matching.min_length
+    one_edit_apart = (differing_bits <= 2) & within_edits(F.col("line"), earlier["line"], 1)
     matches = (
         (F.col("segment") == earlier["segment"])
         & (F.array(*map(earlier.get, _PLACE)) < F.array(*_PLACE))
-        & (F.bit_count(F.col("sketch").bitwiseXOR(earlier["sketch"])) <= 2 * matching.max_edits)
-        & within_edits(F.col("line"), earlier["line"], matching.max_edits)
+        & (differing_bits <= 2 * matching.max_edits)
+        & F.when(both_long, within_edits(F.col("line"), earlier["line"], matching.max_edits)).otherwise(one_edit_apart)
     )
     index = index.select(*(F.col(name).alias(f"earlier_{name}") for name in compared))
     near = probes.select(*compared).join(index.hint("merge"), matches, "left_semi")

@@ -44,7 +44,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER_
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within two edits of an earlier one."""
+    """Each document's text without the lines that are within two edits of an earlier one, or one if short."""
     return dedup_lines(_texts(spark, data_dir))
 
 
