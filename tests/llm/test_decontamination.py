@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -109,6 +110,18 @@ def test_a_twentieth_contaminates_and_the_others_stay_unchanged_and_unshuffled(s
     assert "Exchange" not in final_plan(kept) and final_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_benchmark_of_many_blocks_is_never_collected_and_the_corpus_is_read_once(spark):
+    chance, reads = random.Random(2), spark.sparkContext.accumulator(0)
+    items = [*enumerate(prose(chance, 20) for _ in range(12))]
+    counted = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+    docs = documents(spark, items).withColumn("text", counted("text"))
+    with mock.patch.object(type(docs), "toArrow", side_effect=AssertionError("the benchmark was collected")):
+        found = find_contamination(docs, documents(spark, items, ITEMS), ContaminationRule(block_bytes=1000))
+    assert reads.value == 0
+    figures = bag(found, "doc_id", "n_words", "n_hit", F.array_join("item_ids", ","), "contaminated")
+    assert figures == brute_force(items, items) and reads.value == len(items)
+
+
 def test_an_empty_benchmark_or_corpus(spark):
     found = find_contamination(documents(spark, ODD_ROWS), documents(spark, [], ITEMS))
     assert [(row["n_hit"], row["item_ids"]) for row in records(found)] == [(0, [])] * len(ODD_ROWS)

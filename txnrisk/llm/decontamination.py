@@ -1,26 +1,32 @@
 """Finding benchmark passages in training documents with an FM-index per shard. The corpus is never shuffled."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import bounds_of, members_of
 from txnrisk.llm.fm_index import NO_SYMBOL, FmIndex
-from txnrisk.llm.frames import Shared, in_parallel, unpacked
+from txnrisk.llm.frames import in_parallel, unpacked
 from txnrisk.llm.spans import replace_spans
 from txnrisk.llm.words import LETTERS_AND_DIGITS, Words, by_shard, split_words
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.files import Location
+from txnrisk.sources.scratch import scratch_folder
 
 _SPAN_FIELDS = ("first_word", "n_words", "start", "end")
 _FINDINGS = (
     "struct<n_words: bigint, item_ids: array<string>, "
     "spans: array<struct<first_word: int, n_words: int, start: int, end: int>>>"
 )
+_BLOCK = "spellings array<binary>, words array<int>, item_ids array<array<string>>"
 _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
 
 
@@ -28,8 +34,9 @@ _BETWEEN_DOCUMENTS, _FIRST_WORD = 1, 2
 class ContaminationRule:
     """A word is hit inside any run of `window_words` of an item; one hit in `words_per_hit` words contaminates.
 
-    An index covers about `shard_bytes` of documents. The benchmark is broadcast in blocks of about `block_bytes`, with
-    one pass over the corpus for each. Neither size affects the result.
+    An index covers about `shard_bytes` of documents. The benchmark's windows are written in blocks of about
+    `block_bytes` to the checkpoint folder, where each shard reads them in turn with PyArrow. Neither size affects the
+    result.
     """
 
     window_words: int = 13
@@ -40,7 +47,7 @@ class ContaminationRule:
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of some items, as rows of numbers into `spellings`, and the items that hold each."""
+    """Some of the distinct windows, as rows of numbers into `spellings`, and the items that hold each."""
 
     spellings: pa.Array
     words: np.ndarray
@@ -87,53 +94,87 @@ def _verdicts(rule: ContaminationRule) -> dict[str, Column]:
 
 def _searched(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """Each whole `row`, and what all blocks of the benchmark have `found` in it."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
-    rows = in_parallel(docs).select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for block in range(blocks := size // rule.block_bytes + 1):
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        windows = Shared(docs.sparkSession, _windows_of(chosen, rule.window_words))
-        search = by_shard(partial(_search_shard, windows), _FINDINGS, rule.shard_bytes)
-        rows = (materialize(rows, "searched") if block else rows).withColumn("found", search("row.text", "found"))
-    return rows
+    search = by_shard(partial(_search_shard, _write_blocks(benchmark, rule)), _FINDINGS, rule.shard_bytes)
+    return in_parallel(docs).select(F.struct("*").alias("row")).withColumn("found", search("row.text"))
 
 
-def _windows_of(items: pa.Table, window_words: int) -> _Windows:
-    words = split_words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
+def _write_blocks(benchmark: DataFrame, rule: ContaminationRule) -> list[str]:
+    """Deal the benchmark's distinct windows into files of one block each, and return their URIs."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''")
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
+    count = size * rule.window_words // rule.block_bytes + 1
+    cut = partial(_cut_windows, window_words=rule.window_words)
+    windows = items.repartition(count).mapInArrow(cut, "phrase binary, item_id string")
+    distinct = windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids"))
+    blocks = distinct.repartition(count).mapInArrow(_pack_block, _BLOCK)
+
+    folder = Location(benchmark.sparkSession, scratch_folder(benchmark.sparkSession, "windows"))
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder.path)
+    uri = quote(folder.qualified(), safe="/:@").replace("s3a://", "s3://")
+    return [f"{uri}/{name}" for name in folder.children() if name.endswith(".parquet")]
+
+
+def _cut_windows(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+    """Each window of each item as a `phrase`: its words, each followed by a space."""
+    for items in batches:
+        words = split_words(items["text"], LETTERS_AND_DIGITS)
+        owners, places = members_of(np.minimum(words.counts, np.maximum(words.counts - window_words + 1, 1)))
+        lengths = np.minimum(words.counts[owners], window_words)
+        window, offsets = members_of(lengths)
+        spellings = words.spellings().take((words.firsts[owners] + places)[window] + offsets)
+        runs = pa.LargeListArray.from_arrays(bounds_of(lengths), spellings)
+        phrases = pc.binary_join(runs, pa.scalar(b"", spellings.type)).cast(pa.binary())
+        yield pa.record_batch({"phrase": phrases, "item_id": items["item_id"].take(owners)})
+
+
+def _pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's windows as one row, with their words numbered ready for the search."""
+    if batches := [batch for batch in batches if batch.num_rows]:
+        windows = pa.Table.from_batches(batches)
+        words = split_words(windows["phrase"].combine_chunks(), LETTERS_AND_DIGITS)
+        coded = words.spellings().dictionary_encode()
+        runs = np.full((windows.num_rows, words.counts.max()), NO_SYMBOL, np.int32)
+        runs[members_of(words.counts)] = coded.indices.to_numpy()
+        fields = coded.dictionary.cast(pa.binary()), pa.array(runs.ravel()), windows["item_ids"].combine_chunks()
+        row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+        yield pa.record_batch(row, names=["spellings", "words", "item_ids"])
+
+
+def _read_blocks(uris: list[str]) -> Iterator[_Windows]:
+    for files, path in map(FileSystem.from_uri, uris):
+        with files.open_input_file(path) as source:
+            block = pq.ParquetFile(source).read(use_threads=False)
+        # A task without windows may still have written a file.
+        if block.num_rows:
+            spellings, words, item_ids = (column.combine_chunks().flatten() for column in block.columns)
+            yield _Windows(spellings.cast(pa.large_binary()), words.to_numpy().reshape(len(item_ids), -1), item_ids)
+
+
+def _search_shard(blocks: list[str], texts: pa.Array) -> pa.StructArray:
+    """Index the texts once, look up the windows of one block after another, and merge their occurrences."""
+    words = split_words(texts, LETTERS_AND_DIGITS)
     coded = words.spellings().dictionary_encode()
-    owners, places = members_of(np.minimum(words.counts, np.maximum(words.counts - window_words + 1, 1)))
-    padded = np.append(coded.indices.to_numpy(), np.full(window_words, NO_SYMBOL, np.int32))
-    runs = np.lib.stride_tricks.sliding_window_view(padded, window_words)[words.firsts[owners] + places]
-    runs[np.arange(window_words) >= words.counts[owners, None]] = NO_SYMBOL
-    distinct, window_of, copies = np.unique(runs, axis=0, return_inverse=True, return_counts=True)
-    holders = items["item_id"].combine_chunks().take(owners[np.argsort(window_of)])
-    return _Windows(coded.dictionary, distinct, pa.ListArray.from_arrays(bounds_of(copies), holders))
-
-
-def _search_shard(shared: Shared, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
-    """Index the texts, look up all windows, and merge their occurrences with what `earlier` blocks have found."""
-    windows, words = shared.value, split_words(texts, LETTERS_AND_DIGITS)
-    found, owners, firsts = _occurrences(windows, words)
-    lengths = (windows.words[found] != NO_SYMBOL).sum(axis=1)
-
-    _, earlier_ids, earlier_spans = earlier.flatten()
-    earlier_firsts, earlier_lengths, *_ = (field.to_numpy() for field in earlier_spans.flatten().flatten())
-    earlier_firsts = earlier_firsts + words.firsts[earlier_spans.value_parent_indices().to_numpy()]
-    spans = _merged_spans(words, np.append(firsts, earlier_firsts), np.append(lengths, earlier_lengths))
-
-    owners, found = np.divmod(np.unique(owners * len(windows.words) + found), len(windows.words))
-    holders = windows.item_ids.take(found)
-    id_owners = np.append(owners[holders.value_parent_indices().to_numpy()], earlier_ids.value_parent_indices())
-    ids = pa.concat_arrays([holders.flatten().cast(pa.string()), earlier_ids.flatten().cast(pa.string())])
-    item_ids = _lists(id_owners, ids.take(np.argsort(id_owners)), len(texts))
+    index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.firsts[1:], _BETWEEN_DOCUMENTS))
+
+    hits, id_owners, ids = [np.empty((2, 0), np.int64)], [np.empty(0, np.int64)], [pa.array([], pa.string())]
+    for windows in _read_blocks(blocks):
+        found, owners, firsts = _occurrences(windows, words, coded.dictionary, index)
+        hits.append(np.stack([firsts, (windows.words[found] != NO_SYMBOL).sum(axis=1)]))
+        owners, found = np.divmod(np.unique(owners * len(windows.words) + found), len(windows.words))
+        holders = windows.item_ids.take(found)
+        id_owners.append(owners[holders.value_parent_indices().to_numpy()])
+        ids.append(holders.flatten().cast(pa.string()))
+
+    spans, id_owners = _merged_spans(words, *np.hstack(hits)), np.concatenate(id_owners)
+    item_ids = _lists(id_owners, pa.concat_arrays(ids).take(np.argsort(id_owners)), len(texts))
     return pa.StructArray.from_arrays([words.counts, item_ids, spans], ["n_words", "item_ids", "spans"])
 
 
-def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The window, the document and the first word in the shard of each occurrence."""
-    coded = words.spellings().dictionary_encode()
-    index = FmIndex(np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.firsts[1:], _BETWEEN_DOCUMENTS))
-    symbols = pc.index_in(windows.spellings, coded.dictionary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
+def _occurrences(
+    windows: _Windows, words: Words, spellings: pa.Array, index: FmIndex
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The window, the document and the first word of each occurrence in a shard with these distinct `spellings`."""
+    symbols = pc.index_in(windows.spellings, spellings).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
     phrases = np.append(symbols, NO_SYMBOL).astype(np.int32)[windows.words]
     spellable = np.flatnonzero(phrases.all(axis=1))
     found, positions = index.find(phrases[spellable])
