@@ -1,22 +1,18 @@
 """Deciding which insert statements of the payment feed may enter the ledger. Each is accepted whole or not at all."""
 
-from itertools import groupby
-from operator import itemgetter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.claims import CLAIM, play_through
+from txnrisk.operators.graph import linked_components
 from txnrisk.operators.joins import lookup, narrowed_to, not_yet_in, union_all
 from txnrisk.operators.sizing import max_group_rows
 from txnrisk.quality.constraints import first_violation, row_violations
 from txnrisk.sources.schemas import TXNS
 from txnrisk.sources.scratch import materialize
-from txnrisk.sources.tables import literal_rows
 
 ACCEPTED, INVALID, DUPLICATE = "accepted", "invalid", "duplicate"
 
-_CLAIM = ("statement_id", "row_no", "transaction_id")
-
 
 def decide_statements(feed: DataFrame, txns: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each row of a feed without copies, with its statement's `outcome`, and the `reason` if that is a rejection.
@@ -37,7 +33,7 @@ def decide_statements(feed: DataFrame, txns: DataFrame, accounts: DataFrame, mer
     ]
     invalid = materialize(_rejections(union_all(faults), INVALID), "invalid-statements")
 
-    beaten = _beaten_claims(feed.select(*_CLAIM).join(invalid, "statement_id", "left_anti"))
+    beaten = _beaten_claims(feed.select(*CLAIM).join(invalid, "statement_id", "left_anti"))
     duplicate = _rejections(_blame(beaten, "transaction_id: duplicate"), DUPLICATE)
     return feed.join(invalid.union(duplicate), "statement_id", "left").fillna({"outcome": ACCEPTED})
 
@@ -45,39 +41,43 @@ def decide_statements(feed: DataFrame, txns: DataFrame, accounts: DataFrame, mer
 def _beaten_claims(claims: DataFrame) -> DataFrame:
     """For each statement that loses an id to an earlier accepted one, a row that does so.
 
-    The earliest contested claims, a bounded number, are played through in order, which settles chains of any length.
-    If there are more, every statement that comes first for all its ids wins as well. The winners' rivals are out, and
-    the others are looked at again.
+    Statements linked by contested ids are played through in order in one task, which settles chains of any length.
+    Of components too large for that, the earliest claims are played through, and every statement that comes first for
+    all its ids wins as well. The winners' rivals are out, and the others are looked at again.
     """
-    spark, limit, beaten = claims.sparkSession, max_group_rows(claims.sparkSession), []
+    limit, beaten = max_group_rows(claims.sparkSession), []
     while True:
         rivals = claims.groupBy("transaction_id").agg(F.min("statement_id").alias("first"), F.count("*").alias("n"))
         claims = materialize(lookup(claims, rivals.where("n > 1"), "transaction_id"), "contested-claims")
-        earliest = claims.select(*_CLAIM).orderBy(*_CLAIM).limit(limit + 1).collect()
-        cut_short = earliest[-1].statement_id if len(earliest) > limit else None
-        won, lost = _play_through([claim for claim in earliest if claim.statement_id != cut_short])
+        if claims.count() <= limit:
+            return union_all([*beaten, _losers(claims.withColumn("component", F.lit(0)))])
+
+        pieces = _in_components(claims, limit)
+        beaten.append(_losers(pieces.where("fits")))
+        claims = pieces.where("NOT fits")
+        cut_short = claims.orderBy("statement_id").limit(limit + 1).agg(F.max("statement_id")).first()[0]
         if cut_short is None:
-            return union_all([*beaten, literal_rows(spark, lost, "statement_id bigint, row_no int")])
+            return union_all(beaten)
 
+        won = play_through(claims.where(F.col("statement_id") < cut_short)).where("row_no IS NULL")
         leading = claims.groupBy("statement_id").agg(F.min("first").alias("first")).where("first = statement_id")
-        winners = leading.select("statement_id").union(literal_rows(spark, won, "statement_id bigint"))
+        winners = materialize(leading.select("statement_id").union(won.select("statement_id")), "winners")
         taken = claims.join(winners, "statement_id", "left_semi").select("transaction_id")
-        others = claims.select(*_CLAIM).join(winners, "statement_id", "left_anti")
+        others = claims.select(*CLAIM).join(winners, "statement_id", "left_anti")
         beaten.append(materialize(others.join(taken, "transaction_id", "left_semi"), "beaten-claims"))
         claims = others.join(beaten[-1], "statement_id", "left_anti")
 
 
-def _play_through(claims: list[tuple[int, int, str]]) -> tuple[list[tuple[int]], list[tuple[int, int]]]:
-    """The statements that win, and the rows that lose, when the ordered `claims` are decided one after another."""
-    taken, won, lost = set(), [], []
-    for statement, rows in groupby(claims, itemgetter(0)):
-        ids = {transaction_id: row_no for _, row_no, transaction_id in rows}
-        if clashes := taken.intersection(ids):
-            lost.append((statement, min(map(ids.get, clashes))))
-        else:
-            taken.update(ids)
-            won.append((statement,))
-    return won, lost
+def _in_components(claims: DataFrame, limit: int) -> DataFrame:
+    """The contested claims with the `component` of their statement, and whether that `fits` one task."""
+    components = linked_components(claims.selectExpr("statement_id AS node", "transaction_id AS via"))
+    placed = lookup(claims, components.withColumnRenamed("node", "statement_id"), "statement_id")
+    sizes = placed.groupBy("component").agg((F.count("*") <= limit).alias("fits"))
+    return materialize(lookup(placed, sizes, "component"), "claim-components")
+
+
+def _losers(claims: DataFrame) -> DataFrame:
+    return materialize(play_through(claims).where("row_no IS NOT NULL"), "beaten-claims")
 
 
 def _blame(rows: DataFrame, fault: str) -> DataFrame:
