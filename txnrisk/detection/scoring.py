@@ -12,7 +12,7 @@ from txnrisk.detection.definitions import Rule, explain, with_features
 from txnrisk.detection.payments import busy_accounts, payments_of, with_watchlist
 from txnrisk.functions.clock import instant
 from txnrisk.functions.columns import computed_once, sum_of
-from txnrisk.operators.joins import are_few, broadcast_if_few, colocated_lookup, lookup, union_all
+from txnrisk.operators.joins import are_few, broadcast_if_few, colocated_lookup, lookup, sparse_join, union_all
 from txnrisk.operators.slicing import HotKeys
 from txnrisk.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def with_reviews(txns: DataFrame, flags: DataFrame, by_id: DataFrame | None = No
     if are_few(reviews):
         return [(payments.join(F.broadcast(reviews), "transaction_id", "left"), hot) for payments, hot in parts]
     owners = (txns if by_id is None else by_id).select("transaction_id", "account_id")
-    placed = materialize(reviews.join(owners, "transaction_id"), "placed-reviews")
+    placed = materialize(sparse_join(reviews, owners, "transaction_id"), "placed-reviews")
 
     def marked(payments: DataFrame, hot: HotKeys) -> DataFrame:
         if hot:

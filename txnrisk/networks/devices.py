@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.graph import linked_components, nearest_sources
-from txnrisk.operators.joins import lookup
+from txnrisk.operators.joins import lookup, sparse_join
 from txnrisk.operators.sizing import reusable
 
 
@@ -35,4 +35,4 @@ def hops_from_confirmed_fraud(txns: DataFrame, verdicts: DataFrame) -> DataFrame
 
 
 def _accounts_behind(txns: DataFrame, payments: DataFrame) -> DataFrame:
-    return txns.join(payments.select("transaction_id"), "transaction_id").select("account_id").distinct()
+    return sparse_join(payments.select("transaction_id"), txns, "transaction_id").select("account_id").distinct()

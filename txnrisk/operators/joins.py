@@ -6,11 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.sizing import input_buckets, is_small
+from txnrisk.operators.sizing import input_buckets, input_bytes, is_small
 
 # About 100 MB of UUIDs in a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A Bloom filter gets a word of 64 bits for every five or so stored UUIDs, up to about 80 MB in a hash table.
+_BYTES_PER_WORD = 160
+_MIN_WORDS, _MAX_WORDS = 2**12, 2**21
+_BITS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very frequent, to a `table` that was aggregated by that key.
@@ -39,6 +44,25 @@ def colocated_lookup(rows: DataFrame, table: DataFrame, owner: str, key: str) ->
     return both.withColumns(found).where("_own").drop("_own").withColumnRenamed("_owner", owner)
 
 
+def sparse_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """An inner join on a `key` of one type, in which most rows of `many` match nothing and so need not be shuffled.
+
+    A broadcast Bloom filter of bounded size drops nearly all of those where they are read. It never drops a match, and
+    the join itself settles what it lets through. Nothing runs before the result is used, so it can stand in a view.
+    `few` is read twice and must give the same keys both times.
+    """
+    if is_small(many):
+        return few.join(many, key)
+    words, hashed = min(max(input_bytes(few) // _BYTES_PER_WORD, _MIN_WORDS), _MAX_WORDS), F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    each_bit = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), each_bit)
+    bloom = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return few.join(many.join(F.broadcast(bloom), may_match, "left_semi"), key)
+
+
 def are_few(keys: DataFrame) -> bool:
     """Whether a narrow table is short enough to be broadcast."""
     return is_small(keys) or keys.count() <= MAX_BROADCAST_KEYS

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.joins import lookup, union_all
+from txnrisk.operators.joins import lookup, sparse_join, union_all
 from txnrisk.plans.inserts import reserve_used_keys
 from txnrisk.plans.intake import STATEMENT_LOG
 from txnrisk.sources.folders import ALWAYS, Period
@@ -49,7 +49,7 @@ def purge_report(before: Snapshot, after: Snapshot) -> DataFrame:
     rows = []
     for snapshot, is_after in ((before, False), (after, True)):
         txns = snapshot.read(TXNS).withColumn("is_after", F.lit(is_after))
-        flags = snapshot.read(FRAUD_FLAGS).join(txns, "transaction_id")
+        flags = sparse_join(snapshot.read(FRAUD_FLAGS), txns, "transaction_id")
         rows += [txns.select("account_id", "is_after", "txn_time"), flags.select("account_id", "is_after", "flag_id")]
 
     def count(column: str, when: Column) -> Column:

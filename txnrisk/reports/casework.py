@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.detection.payments import TIME_ORDER, payments_of
 from txnrisk.functions.clock import DAY, utc_day
 from txnrisk.functions.numbers import money_total
-from txnrisk.operators.joins import lookup
+from txnrisk.operators.joins import lookup, sparse_join
 from txnrisk.operators.sessions import cell_sessions, session_cell
 from txnrisk.operators.sizing import reusable
 from txnrisk.operators.slicing import find_hot_keys
@@ -28,9 +28,9 @@ def alert_cases(flags: DataFrame, txns: DataFrame, accounts: DataFrame, gap: tim
     # The smallest of these is the highest score with, on a tie, the oldest flag.
     priority = F.struct((-F.col("risk_score")).alias("rank"), "flag_id")
     per_payment = review_queue(flags).groupBy("transaction_id")
+    flagged = per_payment.agg(F.count("*").alias("flags"), F.min(priority).alias("lead"))
     payments = (
-        per_payment.agg(F.count("*").alias("flags"), F.min(priority).alias("lead"))
-        .join(txns, "transaction_id")
+        sparse_join(flagged, txns, "transaction_id")
         .join(accounts, "account_id")
         .select("customer_id", "account_id", "txn_time", "amount", "flags", "lead", session_cell("txn_time", gap))
     )
@@ -58,7 +58,7 @@ def flag_evidence(flags: DataFrame, txns: DataFrame, depth: int = 5) -> DataFram
     Flags are merged into their accounts' timelines, just ahead of their own payment. Payments take turns at `depth`
     slots, so wherever a flag stands, the slots' last holders are the payments it needs.
     """
-    markers = review_queue(flags).join(txns, "transaction_id").select("flag_id", "account_id", *TIME_ORDER)
+    markers = sparse_join(review_queue(flags), txns, "transaction_id").select("flag_id", "account_id", *TIME_ORDER)
     rows = payments_of(txns).unionByName(reusable(markers, "open-flags"), allowMissingColumns=True)
     rows = rows.withColumns({"is_payment": F.isnull("flag_id"), "flag_id": F.coalesce("flag_id", F.lit(0))})
     order, hot = [*TIME_ORDER, "is_payment", "flag_id"], find_hot_keys(rows, ["account_id"])

@@ -9,6 +9,7 @@ from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.scoring import is_high_risk
 from txnrisk.functions.clock import utc_day, utc_month
 from txnrisk.functions.numbers import money_total, whole_mean
+from txnrisk.operators.joins import sparse_join
 
 TREND_DAYS = 7
 
@@ -23,8 +24,7 @@ def high_risk_transactions(
 ) -> DataFrame:
     """Each high-risk flag with its payment, customer, account and merchant, if any; the highest scores first."""
     return (
-        flags.where(is_high_risk(config, "risk_score"))
-        .join(txns, "transaction_id")
+        sparse_join(flags.where(is_high_risk(config, "risk_score")), txns, "transaction_id")
         .join(accounts, "account_id")
         .join(customers, "customer_id")
         .join(merchants, "merchant_id", "left")
@@ -61,7 +61,7 @@ def by_month_and_category() -> list[Column]:
 
 def flag_totals(flags: DataFrame, txns: DataFrame, merchants: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Sums over the flags whose payment has a merchant. Unlike means, they can be added to those of other flags."""
-    placed = flags.join(txns, "transaction_id").join(merchants, "merchant_id")
+    placed = sparse_join(flags, txns, "transaction_id").join(merchants, "merchant_id")
     return placed.groupBy(*by).agg(*_additive_measures())
 
 
@@ -91,7 +91,8 @@ def fraud_exposure_totals(flags: DataFrame, txns: DataFrame, accounts: DataFrame
 
     `rolled_up` has the bits 4, 2 and 1 set for those left out, which tells a subtotal from a real null.
     """
-    placed = flags.join(txns, "transaction_id").join(accounts, "account_id").join(merchants, "merchant_id", "left")
+    flagged = sparse_join(flags, txns, "transaction_id")
+    placed = flagged.join(accounts, "account_id").join(merchants, "merchant_id", "left")
     dimensions = ["month", "category", "account_type"]
     totals = (
         placed.withColumn("month", utc_month("flagged_at"))

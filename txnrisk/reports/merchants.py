@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.detection.payments import successful
 from txnrisk.functions.clock import utc_day
 from txnrisk.functions.numbers import money_total
+from txnrisk.operators.joins import sparse_join
 from txnrisk.operators.sizing import reusable
 from txnrisk.operators.timeline import Running, with_figures
 
@@ -19,7 +20,7 @@ def merchant_risk_profile(merchants: DataFrame, txns: DataFrame, flags: DataFram
     """Every merchant's payments of any status and the flagged part of them, ranked within its category."""
     sales = txns.where("merchant_id IS NOT NULL")
     volume = sales.groupBy("merchant_id").agg(F.count("*").alias("payments"))
-    flagged_sales = sales.join(flags.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    flagged_sales = sparse_join(flags.select("transaction_id").distinct(), sales, "transaction_id")
     flagged = flagged_sales.groupBy("merchant_id").agg(
         F.count("*").alias("flagged_payments"),
         F.count_distinct("account_id").alias("flagged_accounts"),

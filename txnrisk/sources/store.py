@@ -181,7 +181,7 @@ class Change:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, unchecked, and return them as written. They go by day unless all stored rows lie undated."""
         stored = self._using(table).folders(table)
-        written = self._write(table, rows, by_day=not stored or any(folder.day is not None for folder in stored))
+        written = self._write(table, rows, by_day=not _lie_undated(stored))
         stored += [folder._replace(appended_in=self._base.version + 1) for folder in written]
         self.attach(table, stored)
         if len({folder.appended_in for folder in stored} - {None}) >= self._store.merge_every:
@@ -206,21 +206,24 @@ class Change:
     def delete_where(self, table: Table, condition: Column) -> None:
         """Remove the rows for which `condition` is true; those for which it is null stay."""
         doomed = self.read(table).where(condition)
-        self._rewrite_days(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
+        self._delete(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def delete_matching(self, table: Table, targets: DataFrame, matches: Column, period: Period = ALWAYS) -> None:
         """Remove the rows that join to `targets` on `matches`. If they all lie in a `period`, only that is searched."""
         doomed = self.read(table, period).join(targets, matches, "left_semi")
-        self._rewrite_days(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"))
+        self._delete(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"))
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with some row of `keys` in all of its columns, null agreeing with null."""
         self.delete_matching(table, *_agreement(keys))
 
-    def rewrite(self, table: Table, is_chosen: Callable[[Folder], bool], transform: RowFilter) -> None:
-        """Replace the chosen folders by what `transform` makes of their rows, split by day if the table is dated."""
+    def rewrite(
+        self, table: Table, is_chosen: Callable[[Folder], bool], transform: RowFilter, by_day: bool = True
+    ) -> None:
+        """Replace the chosen folders by what `transform` makes of their rows, split `by_day` if the table is dated."""
         stored = self._using(table).folders(table)
-        written = self._write(table, transform(read_folders(self.spark, table, list(filter(is_chosen, stored)))))
+        rows = transform(read_folders(self.spark, table, list(filter(is_chosen, stored))))
+        written = self._write(table, rows, by_day)
         self.attach(table, [*(folder for folder in stored if not is_chosen(folder)), *written])
 
     def commit(self) -> None:
@@ -247,6 +250,13 @@ class Change:
         tables, marks = ({}, {}) if self._from_scratch else (base.tables, base.marks)
         return Snapshot(self.spark, base.version + 1, tables | self._tables, marks | self._marks)
 
+    def _delete(self, table: Table, doomed: DataFrame, survivors: RowFilter) -> None:
+        """Rows that all lie undated stay so: splitting them by day would shuffle the whole table to delete a few."""
+        if _lie_undated(self._using(table).folders(table)):
+            self.rewrite(table, lambda _: True, survivors, by_day=False)
+        else:
+            self._rewrite_days(table, doomed, survivors)
+
     def _rewrite_days(self, table: Table, affected: DataFrame, transform: RowFilter) -> None:
         is_dated = any(folder.day is not None for folder in self._using(table).folders(table))
         days = {None, *(days_of(affected, table.layout) if is_dated else ())}
@@ -257,6 +267,10 @@ class Change:
         return write_folders(table, rows, self._written[-1], by_day)
 
 
+def _lie_undated(folders: list[Folder]) -> bool:
+    return bool(folders) and all(folder.day is None for folder in folders)
+
+
 def _agreement(keys: DataFrame) -> tuple[DataFrame, Column]:
     targets = keys.toDF(*(f"_target_{name}" for name in keys.columns))
     return targets, all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
