@@ -29,7 +29,8 @@ PAYMENTS_BY_ID = Table(
 )
 
 _BUSY_ACCOUNTS = "account_timeline:busy_accounts"
-_BUCKET_BYTES = 256 * 2**20
+# One task sorts a whole bucket, whose rows take several times their stored size in memory.
+_BUCKET_BYTES = 64 * 2**20
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
 
@@ -120,5 +121,7 @@ def _by_business(change: Change, txns: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def _with_buckets(table: Table, ledger: DataFrame, buckets: int | None) -> Table:
-    by_size = max(math.ceil(input_bytes(ledger) / _BUCKET_BYTES), ledger.sparkSession.sparkContext.defaultParallelism)
+    """By default every core gets the same number of buckets, so that none idles while the last few are worked on."""
+    cores = ledger.sparkSession.sparkContext.defaultParallelism
+    by_size = cores * max(math.ceil(input_bytes(ledger) / (cores * _BUCKET_BYTES)), 1)
     return replace(table, layout=replace(table.layout, buckets=buckets or min(by_size, _MAX_BUCKETS)))

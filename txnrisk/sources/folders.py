@@ -52,8 +52,11 @@ class Period:
 ALWAYS = Period()
 
 
-def write_folders(table: Table, rows: DataFrame, target: Location, by_day: bool) -> list[Folder]:
-    """Write `rows` into a new folder: in buckets or, if `by_day`, in one subfolder per day, as the layout says."""
+def write_folders(table: Table, rows: DataFrame, target: Location, by_day: bool, grouped: bool = False) -> list[Folder]:
+    """Write `rows` into a new folder: in buckets or, if `by_day`, in one subfolder per day, as the layout says.
+
+    Rows that already come `grouped` by day are written by the tasks that hold them.
+    """
     layout, spark = table.layout, prepare(rows.sparkSession)
     rows = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
     if layout.bucket_by:
@@ -64,7 +67,7 @@ def write_folders(table: Table, rows: DataFrame, target: Location, by_day: bool)
         spark.sql(f"DROP TABLE {name}")
     elif layout.dated_by and by_day:
         dated = rows.withColumn(_DAY_COLUMN, _folder_day(layout))
-        dated.hint("rebalance", _DAY_COLUMN).write.parquet(target.path, partitionBy=_DAY_COLUMN)
+        (dated if grouped else dated.hint("rebalance", _DAY_COLUMN)).write.parquet(target.path, partitionBy=_DAY_COLUMN)
         days = {name: name.partition("=")[2] for name in target.children() if name.startswith(_DAY_COLUMN)}
         return [
             Folder(f"{target.path}/{name}", int(day) if day.lstrip("-").isdigit() else None)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of
+from txnrisk.operators.sizing import input_bytes, is_small
 from txnrisk.session import prepare
 from txnrisk.sources.files import Location, OwnFolder
 from txnrisk.sources.folders import ALWAYS, Folder, Period, days_of, read_folders, write_folders
@@ -23,6 +24,9 @@ from txnrisk.sources.tables import table_path
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
+# Days are fragmented if they have more files than a few each plus one for every so many bytes.
+_FILES_PER_DAY, _FILE_BYTES = 4, 16 * 2**20
+
 # By name: the root of a store, and what to call after this process has published to it.
 _watchers: dict[str, tuple[str, Callable[[], object]]] = {}
 
@@ -206,24 +210,35 @@ class Change:
     def delete_where(self, table: Table, condition: Column) -> None:
         """Remove the rows for which `condition` is true; those for which it is null stay."""
         doomed = self.read(table).where(condition)
-        self._delete(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
+        self._delete(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)), in_place=True)
 
     def delete_matching(self, table: Table, targets: DataFrame, matches: Column, period: Period = ALWAYS) -> None:
         """Remove the rows that join to `targets` on `matches`. If they all lie in a `period`, only that is searched."""
+        in_place = is_small(targets)
+        targets = F.broadcast(targets) if in_place else targets
         doomed = self.read(table, period).join(targets, matches, "left_semi")
-        self._delete(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"))
+        self._delete(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"), in_place)
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with some row of `keys` in all of its columns, null agreeing with null."""
         self.delete_matching(table, *_agreement(keys))
 
     def rewrite(
-        self, table: Table, is_chosen: Callable[[Folder], bool], transform: RowFilter, by_day: bool = True
+        self,
+        table: Table,
+        is_chosen: Callable[[Folder], bool],
+        transform: RowFilter,
+        by_day: bool = True,
+        in_place: bool = False,
     ) -> None:
-        """Replace the chosen folders by what `transform` makes of their rows, split `by_day` if the table is dated."""
+        """Replace the chosen folders by what `transform` makes of their rows, split `by_day` if the table is dated.
+
+        If `transform` leaves the rows `in_place`, those of day folders are shuffled only to merge fragmented days.
+        """
         stored = self._using(table).folders(table)
-        rows = transform(read_folders(self.spark, table, list(filter(is_chosen, stored))))
-        written = self._write(table, rows, by_day)
+        chosen = list(filter(is_chosen, stored))
+        rows = read_folders(self.spark, table, chosen)
+        written = self._write(table, transform(rows), by_day, grouped=in_place and _are_compact_days(chosen, rows))
         self.attach(table, [*(folder for folder in stored if not is_chosen(folder)), *written])
 
     def commit(self) -> None:
@@ -250,27 +265,34 @@ class Change:
         tables, marks = ({}, {}) if self._from_scratch else (base.tables, base.marks)
         return Snapshot(self.spark, base.version + 1, tables | self._tables, marks | self._marks)
 
-    def _delete(self, table: Table, doomed: DataFrame, survivors: RowFilter) -> None:
+    def _delete(self, table: Table, doomed: DataFrame, survivors: RowFilter, in_place: bool) -> None:
         """Rows that all lie undated stay so: splitting them by day would shuffle the whole table to delete a few."""
         if _lie_undated(self._using(table).folders(table)):
             self.rewrite(table, lambda _: True, survivors, by_day=False)
         else:
-            self._rewrite_days(table, doomed, survivors)
+            self._rewrite_days(table, doomed, survivors, in_place)
 
-    def _rewrite_days(self, table: Table, affected: DataFrame, transform: RowFilter) -> None:
+    def _rewrite_days(self, table: Table, affected: DataFrame, transform: RowFilter, in_place: bool = False) -> None:
         is_dated = any(folder.day is not None for folder in self._using(table).folders(table))
         days = {None, *(days_of(affected, table.layout) if is_dated else ())}
-        self.rewrite(table, lambda folder: folder.day in days, transform)
+        self.rewrite(table, lambda folder: folder.day in days, transform, in_place=in_place)
 
-    def _write(self, table: Table, rows: DataFrame, by_day: bool = True) -> list[Folder]:
+    def _write(self, table: Table, rows: DataFrame, by_day: bool = True, grouped: bool = False) -> list[Folder]:
         self._written.append(OwnFolder(self.spark, f"{self._store.root}/{table.name}", f"v{self._base.version + 1}"))
-        return write_folders(table, rows, self._written[-1], by_day)
+        return write_folders(table, rows, self._written[-1], by_day, grouped)
 
 
 def _lie_undated(folders: list[Folder]) -> bool:
     return bool(folders) and all(folder.day is None for folder in folders)
 
 
+def _are_compact_days(folders: list[Folder], rows: DataFrame) -> bool:
+    days = {folder.day for folder in folders}
+    if not days or None in days:
+        return False
+    return len(rows.inputFiles()) <= len(days) * _FILES_PER_DAY + input_bytes(rows) // _FILE_BYTES
+
+
 def _agreement(keys: DataFrame) -> tuple[DataFrame, Column]:
     targets = keys.toDF(*(f"_target_{name}" for name in keys.columns))
     return targets, all_of(F.col(name).eqNullSafe(F.col(f"_target_{name}")) for name in keys.columns)
