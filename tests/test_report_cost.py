@@ -1,10 +1,11 @@
-"""Reports and deletes that concern a few payments do not shuffle the others."""
+"""Reports and deletes that concern a few payments neither shuffle the others nor read them again and again."""
 
 import pytest
 
 from txnrisk.operators.joins import sparse_join
 from txnrisk.plans.erasure import purge_transactions
-from txnrisk.plans.views import register_views, report_totals
+from txnrisk.plans.summaries import refresh_fraud_summary
+from txnrisk.plans.views import register_views, release_flagged_payments, report_totals
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.schemas import ACCOUNTS, CUSTOMERS, DELETE_REQUESTS, FRAUD_FLAGS, MERCHANTS, TXNS
 from txnrisk.sources.store import Store
@@ -42,6 +43,39 @@ def test_the_views_shuffle_only_flagged_payments(spark, store, tmp_path):
     assert work.rows_shuffled < PAYMENTS / 10
 
 
+def test_the_views_and_the_summary_share_one_reading_of_the_ledger(spark, store, tmp_path):
+    with nothing_small(spark):
+        with recorded(spark, tmp_path / "offering") as offering:
+            register_views(store)
+        with recorded(spark, tmp_path / "reading") as reading:
+            report_totals(spark).collect()
+            refresh_fraud_summary(store)
+            flags = keyed(report_totals(spark), "report_name", "flag_total")
+    assert set(flags.values()) == {10}
+    assert offering.rows_read == 0 and reading.rows_read < 2 * PAYMENTS
+
+
+def test_the_views_follow_null_and_repeated_ids_and_keep_no_outdated_rows(spark, store):
+    def append(table, rows):
+        with store.change() as change:
+            change.append(table, frame(spark, table, rows))
+        flags = keyed(report_totals(spark), "report_name", "flag_total")
+        return flags["high_risk_transactions"], flags["fraud_by_merchant_category"], flags["customer_risk_profile"]
+
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached()
+    register_views(store)
+    scores = [("p0", 10), (None, 50), ("late", 50)]
+    flags = [{"transaction_id": name, "rule_triggered": "any", "risk_score": score} for name, score in scores]
+    assert append(FRAUD_FLAGS, flags) == (10, 11, 11)
+    assert append(TXNS, [payment("p0"), payment(None), payment("late", merchant_id=None)]) == (12, 13, 14)
+    assert len(cached() - before) == 1
+    release_flagged_payments(spark)
+    assert append(MERCHANTS, [{"merchant_id": 2}]) == (12, 13, 14) and cached() <= before
+
+
 def test_a_purge_does_not_shuffle_an_undated_ledger(spark, store, tmp_path):
     requests = frame(spark, DELETE_REQUESTS, [{"kind": "purge", "account_id": 1, "after_time": NOW + 4989 * MINUTE}])
     with recorded(spark, tmp_path / "log") as work:

@@ -9,7 +9,7 @@ from txnrisk.functions.clock import instant
 from txnrisk.operators.joins import union_all
 from txnrisk.period import RANGE_END, RANGE_START, RUN_TIME, SUMMARY_BUILT
 from txnrisk.plans import auditing, drill, erasure, intake, layout, merges, nightly, scan, scores, setup, summaries
-from txnrisk.plans.views import register_views, report_totals
+from txnrisk.plans.views import register_views, release_flagged_payments, report_totals
 from txnrisk.reports.customers import account_activity, daily_account_totals
 from txnrisk.session import sibling_session
 from txnrisk.sources import schemas
@@ -127,18 +127,21 @@ def live_report_views(spark: SparkSession, data_dir: str, run_time: datetime = R
     # Views are shared by name, and other work in the caller's session could replace them between two stages.
     spark = sibling_session(spark)
     store, requests = Store.working_copy(spark, data_dir), read_table(spark, data_dir, schemas.DELETE_REQUESTS)
-    summaries.refresh_fraud_summary(store)
+    register_views(store)
     stages = [
-        lambda: register_views(store),
+        lambda: summaries.refresh_fraud_summary(store),
         lambda: scan.run_fraud_scan(store, run_time).raise_if_failed(),
         lambda: erasure.purge_transactions(store, requests),
         lambda: erasure.delete_customers(store, requests),
         lambda: summaries.refresh_fraud_summary(store),
     ]
     totals = []
-    for number, stage in enumerate(stages):
-        stage()
-        totals.append(materialize(report_totals(spark).select(F.lit(number).alias("stage_no"), "*"), "totals"))
+    try:
+        for number, stage in enumerate(stages):
+            stage()
+            totals.append(materialize(report_totals(spark).select(F.lit(number).alias("stage_no"), "*"), "totals"))
+    finally:
+        release_flagged_payments(spark)
     return union_all(totals)
 
 

@@ -3,6 +3,7 @@
 import logging
 import threading
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.functions.numbers import money_total
 from txnrisk.operators.joins import union_all
+from txnrisk.plans.layout import PAYMENTS_BY_ID
 from txnrisk.plans.summaries import FRAUD_SUMMARY
 from txnrisk.reports import flags as flag_reports
 from txnrisk.reports.customers import customer_risk_profile
@@ -25,6 +27,8 @@ REPORTS = {
     "refresh_fraud_summary": ("mv_fraud_summary", "total_flags", "average_risk_score"),
 }
 
+_FLAGGED_PAYMENTS = "_flagged_payments"
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,21 +55,37 @@ class Views:
             for name in self._tables.keys() - tables.keys():
                 self._store.spark.catalog.dropTempView(name)
                 del self._tables[name]
-            for name, table in tables.items():
-                if name not in self._entries or entries[name] != self._entries[name]:
-                    self._tables[name] = snapshot.read(table)
-                    self._tables[name].createOrReplaceTempView(name)
+            changed = [name for name in tables if name not in self._entries or entries[name] != self._entries[name]]
+            for name in changed:
+                self._tables[name] = snapshot.read(tables[name])
+                self._tables[name].createOrReplaceTempView(name)
+            if TXNS.name in changed or FRAUD_FLAGS.name in changed:
+                self._share_flagged_payments()
             if entries != self._entries:
                 for (view, *_), rows in zip(REPORTS.values(), self._reports(), strict=True):
                     rows.createOrReplaceTempView(view)
             self._entries = entries
 
+    def _payments(self) -> DataFrame:
+        """The ledger with the columns that the summary job reads, so that it too finds the flagged payments cached."""
+        return self._tables[TXNS.name].select(*PAYMENTS_BY_ID.columns)
+
+    def _share_flagged_payments(self) -> None:
+        """Have the first report that is read leave the flagged payments on the executors' disks for all later ones."""
+        spark = self._store.spark
+        release_flagged_payments(spark)
+        flagged = flag_reports.flagged_payments(self._tables[FRAUD_FLAGS.name], self._payments())
+        flagged.createOrReplaceTempView(_FLAGGED_PAYMENTS)
+        spark.catalog.cacheTable(_FLAGGED_PAYMENTS, StorageLevel.DISK_ONLY)
+
     def _reports(self) -> list[DataFrame]:
-        customers, accounts, merchants, txns, flags = (
-            self._tables[table.name] for table in (CUSTOMERS, ACCOUNTS, MERCHANTS, TXNS, FRAUD_FLAGS)
+        customers, accounts, merchants, flags = (
+            self._tables[table.name] for table in (CUSTOMERS, ACCOUNTS, MERCHANTS, FRAUD_FLAGS)
         )
+        txns = self._payments()
+        flagged = flag_reports.flagged_payments(flags, txns)
         return [
-            flag_reports.high_risk_transactions(flags, txns, accounts, customers, merchants, self._config),
+            flag_reports.high_risk_transactions(flags, txns, accounts, customers, merchants, self._config, flagged),
             flag_reports.fraud_by_merchant_category(flags, txns, merchants),
             customer_risk_profile(customers, accounts, txns, flags),
             flag_reports.daily_fraud_trend(flags),
@@ -93,6 +113,11 @@ def register_views(store: Store, config: RiskConfig = STANDARD) -> Views:
     return views
 
 
+def release_flagged_payments(spark: SparkSession) -> None:
+    """Free the disk space that the session's report views share. They still show the same rows."""
+    spark.catalog.dropTempView(_FLAGGED_PAYMENTS)
+
+
 def report_totals(spark: SparkSession) -> DataFrame:
     """Control totals of what the report views show now: `report_rows`, `flag_total` and `score_total`."""
     return union_all(

@@ -10,8 +10,9 @@ from txnrisk.config import STANDARD, RiskConfig
 from txnrisk.detection.payments import TIME_ORDER, successful
 from txnrisk.functions.clock import DAY, instant, micros, micros_between, utc_day
 from txnrisk.functions.numbers import money_total
-from txnrisk.operators.joins import sparse_join, union_all
+from txnrisk.operators.joins import union_all
 from txnrisk.operators.timeline import Shifted, with_figures
+from txnrisk.reports.flags import flagged_payments
 
 # A customer is at the first level whose flagged share they exceed or whose top score they reach; otherwise LOW.
 RISK_LEVELS = (
@@ -31,8 +32,7 @@ def customer_risk_profile(customers: DataFrame, accounts: DataFrame, txns: DataF
     per_owner = owners.join(per_account, "account_id", "left").groupBy("customer_id")
     activity = per_owner.agg(F.sum("count").alias("payments"))
 
-    payers = txns.select("transaction_id", "account_id")
-    flagged = sparse_join(flags, payers, "transaction_id").join(owners, "account_id")
+    flagged = flagged_payments(flags, txns).join(owners, "account_id")
     label, size = F.col("rule_triggered"), F.col("size")
     by_label_or_payment = flagged.groupingSets(
         [["customer_id", "rule_triggered"], ["customer_id", "transaction_id"]],

@@ -14,6 +14,11 @@ from txnrisk.operators.joins import sparse_join
 TREND_DAYS = 7
 
 
+def flagged_payments(flags: DataFrame, txns: DataFrame) -> DataFrame:
+    """Each flag with its payment. Reports start from this one plan, so that Spark serves them all if it is cached."""
+    return sparse_join(flags.drop("flag_id", "reviewed", "reviewer_notes"), txns, "transaction_id")
+
+
 def high_risk_transactions(
     flags: DataFrame,
     txns: DataFrame,
@@ -21,11 +26,16 @@ def high_risk_transactions(
     customers: DataFrame,
     merchants: DataFrame,
     config: RiskConfig = STANDARD,
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
-    """Each high-risk flag with its payment, customer, account and merchant, if any; the highest scores first."""
+    """Each high-risk flag with its payment, customer, account and merchant, if any; the highest scores first.
+
+    Only the payments of those flags are looked up, unless all `flagged` payments are at hand already.
+    """
+    is_high = is_high_risk(config, "risk_score")
+    high_risk = flagged_payments(flags.where(is_high), txns) if flagged is None else flagged.where(is_high)
     return (
-        sparse_join(flags.where(is_high_risk(config, "risk_score")), txns, "transaction_id")
-        .join(accounts, "account_id")
+        high_risk.join(accounts, "account_id")
         .join(customers, "customer_id")
         .join(merchants, "merchant_id", "left")
         .select(
@@ -61,7 +71,7 @@ def by_month_and_category() -> list[Column]:
 
 def flag_totals(flags: DataFrame, txns: DataFrame, merchants: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Sums over the flags whose payment has a merchant. Unlike means, they can be added to those of other flags."""
-    placed = sparse_join(flags, txns, "transaction_id").join(merchants, "merchant_id")
+    placed = flagged_payments(flags, txns).join(merchants, "merchant_id")
     return placed.groupBy(*by).agg(*_additive_measures())
 
 
