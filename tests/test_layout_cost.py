@@ -37,6 +37,27 @@ def test_a_purge_does_not_shuffle_the_days_that_it_rewrites(spark, store, tmp_pa
     assert work.rows_shuffled < 500
 
 
+def test_a_purge_searches_the_ledger_once_before_it_rewrites_it(spark, store, tmp_path):
+    load(store, range(5000))
+    with recorded(spark, tmp_path / "log") as work:
+        purge_first_account(store)
+    assert store.read(TXNS).count() == 4950
+    assert work.rows_read < 2.1 * 5000
+
+
+def test_a_purge_finds_the_days_of_null_and_repeated_ids_and_leaves_other_days_alone(spark, store):
+    # Payments made up for the test.
+    kept = [payment("twice", -DAY), payment(None, 4 * DAY, account=None), payment("timeless") | {"txn_time": None}]
+    purged = [payment(None, DAY), payment("twice", 2 * DAY), payment("twice", 3 * DAY)]
+    with store.change() as change:
+        change.append(TXNS, frame(spark, TXNS, kept + purged))
+    before = set(store.snapshot().folders(TXNS))
+    for _ in range(2):
+        purge_first_account(store)
+        assert bag(store.read(TXNS)) == bag(frame(spark, TXNS, kept))
+        assert len(before & set(store.snapshot().folders(TXNS))) == 2
+
+
 def test_a_purge_merges_the_files_of_a_fragmented_day(store):
     for number in range(6):
         load(store, [number])

@@ -21,7 +21,8 @@ ERASURE_LOG = Table(
 def purge_where(store: Writable, condition: Column) -> None:
     """Delete the payments for which `condition` is true, and whatever any table of the store says about them."""
     with store.change() as change:
-        _forget(change, change.read(TXNS).where(condition), _tables_of_payments(change))
+        ids = materialize(change.read(TXNS).where(condition).select("transaction_id"), "purged-ids")
+        _forget(change, ids, _tables_of_payments(change))
         change.delete_where(TXNS, condition)
 
 
@@ -36,10 +37,12 @@ def purge_transactions(store: Writable, requests: DataFrame) -> None:
         cutoffs = materialize(purges.agg(F.min("after_time").alias("after_time")), "purge-cutoffs")
         since = Period.around(cutoffs, "after_time", ahead=None)
         # Tables that know a payment's account and time meet the short list of requests, not the long one of ids.
-        tables = [TXNS, *_tables_of_payments(change)]
+        tables = _tables_of_payments(change)
         timed = [t for t in tables if {"account_id", "txn_time"} <= set(t.columns) and t.name != STATEMENT_LOG.name]
         purged = change.read(TXNS, since).join(cutoffs, requested, "left_semi")
-        _forget(change, purged, [table for table in tables if table not in timed])
+        purged = materialize(purged.select("transaction_id", "txn_time"), "purged-payments")
+        _forget(change, purged.select("transaction_id"), [table for table in tables if table not in timed])
+        change.delete_matching(TXNS, cutoffs, requested, found=purged)
         for table in timed:
             change.delete_matching(table, cutoffs, requested, since if table.layout.dated_by == "txn_time" else ALWAYS)
 
@@ -101,9 +104,8 @@ def _tables_of_payments(change: Change) -> list[Table]:
     return [table for table in tables if "transaction_id" in table.columns]
 
 
-def _forget(change: Change, payments: DataFrame, tables: list[Table]) -> None:
+def _forget(change: Change, ids: DataFrame, tables: list[Table]) -> None:
     """Delete the payments' rows from `tables`. The statement log keeps their places, so no rerun brings them back."""
-    ids = materialize(payments.select("transaction_id"), "purged-ids")
 
     def blanked(log: DataFrame) -> DataFrame:
         marked = log.join(ids.withColumn("purged", F.lit(True)), "transaction_id", "left")

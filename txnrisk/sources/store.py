@@ -212,11 +212,16 @@ class Change:
         doomed = self.read(table).where(condition)
         self._delete(table, doomed, lambda rows: rows.where(~condition.eqNullSafe(True)), in_place=True)
 
-    def delete_matching(self, table: Table, targets: DataFrame, matches: Column, period: Period = ALWAYS) -> None:
-        """Remove the rows that join to `targets` on `matches`. If they all lie in a `period`, only that is searched."""
+    def delete_matching(
+        self, table: Table, targets: DataFrame, matches: Column, period: Period = ALWAYS, found: DataFrame | None = None
+    ) -> None:
+        """Remove the rows that join to `targets` on `matches`. If they all lie in a `period`, only that is searched.
+
+        If the caller has `found` them all already, their times tell which days to rewrite, without another search.
+        """
         in_place = is_small(targets)
         targets = F.broadcast(targets) if in_place else targets
-        doomed = self.read(table, period).join(targets, matches, "left_semi")
+        doomed = self.read(table, period).join(targets, matches, "left_semi") if found is None else found
         self._delete(table, doomed, lambda rows: rows.join(targets, matches, "left_anti"), in_place)
 
     def delete_keys(self, table: Table, keys: DataFrame) -> None:
