@@ -1,5 +1,7 @@
 """Reports and deletes that concern a few payments neither shuffle the others nor read them again and again."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from txnrisk.operators.joins import sparse_join
@@ -76,6 +78,38 @@ def test_the_views_follow_null_and_repeated_ids_and_keep_no_outdated_rows(spark,
     assert append(MERCHANTS, [{"merchant_id": 2}]) == (12, 13, 14) and cached() <= before
 
 
+def test_cached_totals_leave_only_the_summary_to_read_after_its_refresh(spark, store, tmp_path):
+    register_views(store)
+    with ExitStack() as caches:
+        report_totals(spark, caches).collect()
+        refresh_fraud_summary(store)
+        with recorded(spark, tmp_path / "log") as work:
+            flags = keyed(report_totals(spark, caches), "report_name", "flag_total")
+    assert list(flags.values()) == [10] * 5
+    assert work.rows_read < 20 and work.rows_shuffled <= 1
+
+
+def test_cached_totals_follow_null_and_repeated_keys_and_are_released(spark, store):
+    # Rows made up for the test, with the flags that three of the views show afterwards.
+    changes = [
+        (ACCOUNTS, {"account_id": 1, "customer_id": None}, (10, 10, 10)),
+        (ACCOUNTS, {"account_id": 1, "customer_id": "c1"}, (20, 10, 20)),
+        (MERCHANTS, {"merchant_id": 1, "category": None}, (40, 20, 20)),
+        (TXNS, payment("p0"), (44, 22, 22)),
+    ]
+    reports = ("high_risk_transactions", "fraud_by_merchant_category", "customer_risk_profile")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    register_views(store)
+    with ExitStack() as caches:
+        for table, row, expected in changes:
+            with store.change() as change:
+                change.append(table, frame(spark, table, [row]))
+            flags = keyed(report_totals(spark, caches), "report_name", "flag_total")
+            assert tuple(map(flags.get, reports)) == expected
+    release_flagged_payments(spark)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_a_purge_does_not_shuffle_an_undated_ledger(spark, store, tmp_path):
     requests = frame(spark, DELETE_REQUESTS, [{"kind": "purge", "account_id": 1, "after_time": NOW + 4989 * MINUTE}])
     with recorded(spark, tmp_path / "log") as work:

live_report_views: reuse the totals of unchanged views

Symptom: Every stage computed all five views again, even when only the stored summary had changed.
Evidence: The event log shows the same scans and shuffles in the last two readings, and three scans of the accounts in each.
Fix: Cache the few rows of totals per group of views during the run, and let two views share a scan of the accounts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 849 s, shuffle 3.78 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 6.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3995 -> 2688 s, shuffle 27.88 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 82.08 -> 41.63 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1439 -> 1130 s, shuffle 6.45 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 15.45 -> 8.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,5 +1,6 @@
 """The batch jobs as dry runs: each works on a scratch copy of a folder of input tables and shows what it stored."""
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,12 +137,12 @@ def live_report_views(spark: SparkSession, data_dir: str, run_time: datetime = R
         lambda: summaries.refresh_fraud_summary(store),
     ]
     totals = []
-    try:
+    with ExitStack() as caches:
+        caches.callback(release_flagged_payments, spark)
         for number, stage in enumerate(stages):
             stage()
-            totals.append(materialize(report_totals(spark).select(F.lit(number).alias("stage_no"), "*"), "totals"))
-    finally:
-        release_flagged_payments(spark)
+            shown = report_totals(spark, cached_in=caches)
+            totals.append(materialize(shown.select(F.lit(number).alias("stage_no"), "*"), "totals"))
     return union_all(totals)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from contextlib import ExitStack
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -27,6 +28,13 @@ REPORTS = {
     "refresh_fraud_summary": ("mv_fraud_summary", "total_flags", "average_risk_score"),
 }
 
+# Reports that go out of date together. Each group is totalled in one plan, so that it shares its scans and shuffles.
+_REPORT_GROUPS = (
+    ("high_risk_transactions", "customer_risk_profile"),
+    ("fraud_by_merchant_category", "daily_fraud_trend"),
+    ("refresh_fraud_summary",),
+)
+
 _FLAGGED_PAYMENTS = "_flagged_payments"
 
 logger = logging.getLogger(__name__)
@@ -118,14 +126,24 @@ def release_flagged_payments(spark: SparkSession) -> None:
     spark.catalog.dropTempView(_FLAGGED_PAYMENTS)
 
 
-def report_totals(spark: SparkSession) -> DataFrame:
-    """Control totals of what the report views show now: `report_rows`, `flag_total` and `score_total`."""
-    return union_all(
-        spark.table(view).agg(
-            F.lit(report).alias("report_name"),
-            F.count("*").alias("report_rows"),
-            F.coalesce(F.sum(F.expr(flags)), F.lit(0)).alias("flag_total"),
-            money_total(score).alias("score_total"),
-        )
-        for report, (view, flags, score) in REPORTS.items()
+def report_totals(spark: SparkSession, cached_in: ExitStack | None = None) -> DataFrame:
+    """Control totals of what the report views show now: `report_rows`, `flag_total` and `score_total`.
+
+    Totals that are `cached_in` a stack serve later readings until it closes, for as long as their views are unchanged.
+    """
+    groups = [union_all(_view_totals(spark, report) for report in group) for group in _REPORT_GROUPS]
+    if cached_in is not None:
+        for totals in groups:
+            cached_in.callback(totals.cache().unpersist)
+    # Spark merges unions that are nested directly, and would then not recognise a cached group.
+    return union_all(totals.select("*") for totals in groups)
+
+
+def _view_totals(spark: SparkSession, report: str) -> DataFrame:
+    view, flags, score = REPORTS[report]
+    return spark.table(view).agg(
+        F.lit(report).alias("report_name"),
+        F.count("*").alias("report_rows"),
+        F.coalesce(F.sum(F.expr(flags)), F.lit(0)).alias("flag_total"),
+        money_total(score).alias("score_total"),
     )

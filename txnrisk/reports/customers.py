@@ -27,7 +27,8 @@ def customer_risk_profile(customers: DataFrame, accounts: DataFrame, txns: DataF
     A payment with several flags counts once for each, and the lowest label wins a tie. Payments are counted per
     account before they meet anything else, so only flagged ones travel through the joins.
     """
-    owners = accounts.select("account_id", "customer_id")
+    # The last join implies this filter. Stating it lets other reports in one plan share the scan of the accounts.
+    owners = accounts.select("account_id", "customer_id").where("customer_id IS NOT NULL")
     per_account = txns.groupBy("account_id").count()
     per_owner = owners.join(per_account, "account_id", "left").groupBy("customer_id")
     activity = per_owner.agg(F.sum("count").alias("payments"))
