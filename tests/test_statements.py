@@ -4,11 +4,23 @@ from unittest import mock
 
 import pytest
 
+from txnrisk.detection.arrival import arrival_features
 from txnrisk.operators.sizing import GROUP_ROWS_SETTING
 from txnrisk.quality.statements import DUPLICATE, decide_statements
 from txnrisk.sources.schemas import TXN_FEED, TXNS
+from txnrisk.sources.tables import read_parquet
 
-from .helpers import bag, frame, payment, settings
+from .event_log import recorded
+from .helpers import MINUTE, bag, frame, keyed, nothing_small, payment, settings, write_file
+
+FEED_ROWS = 2000
+
+
+@pytest.fixture
+def long_feed(spark, tmp_path):
+    rows = [payment(f"p{n}", n * MINUTE, statement_id=n, row_no=0) for n in range(FEED_ROWS)]
+    write_file(tmp_path / "feed", TXN_FEED, rows)
+    return read_parquet(spark, TXN_FEED, str(tmp_path / "feed"))
 
 
 @pytest.mark.parametrize("limit", [1000, 6])
@@ -22,3 +34,37 @@ def test_contested_ids_are_decided_without_collecting_their_claims(spark, limit)
     assert not any("transaction_id" in call.args[0].columns for call in collect.call_args_list)
     rejected = set(bag(decided.where("reason IS NOT NULL"), "statement_id", "outcome", "reason"))
     assert rejected == {(n, DUPLICATE, f"row {int(n > 5)}, transaction_id: duplicate") for n in range(1, 16, 2)}
+
+
+def test_the_checks_of_values_and_ids_share_their_passes_over_the_feed(spark, long_feed, tmp_path):
+    ledger = frame(spark, TXNS, [payment("p7")])
+    with recorded(spark, tmp_path / "log") as work:
+        decided = decide_statements(long_feed, ledger, ledger.select("account_id"), ledger.select("merchant_id"))
+    assert set(bag(decided.where("reason IS NOT NULL"), "statement_id")) == {(7,)}
+    assert work.rows_read < 4.1 * FEED_ROWS
+
+
+def test_the_arrival_check_reads_new_payments_once(spark, long_feed, tmp_path):
+    with recorded(spark, tmp_path / "log") as work:
+        counts = keyed(arrival_features(long_feed, frame(spark, TXNS, [])), "transaction_id", "txn_count_10m")
+    assert counts == {f"p{n}": min(n + 1, 11) for n in range(FEED_ROWS)}
+    assert work.rows_read < 1.1 * FEED_ROWS
+
+
+def test_null_repeated_and_stored_ids_are_blamed_on_the_first_faulty_row(spark):
+    statements = [
+        ([None, None], "row 0, transaction_id: required"),
+        (["a", "old"], "row 1, transaction_id: already stored"),
+        (["old", "old"], "row 0, transaction_id: already stored"),
+        (["b", "c", "b"], "row 2, transaction_id: duplicate"),
+        (["a", "b"], None),
+        (["d", "a"], "row 1, transaction_id: duplicate"),
+        (["d"], None),
+    ]
+    rows = [
+        payment(name, statement_id=s, row_no=r) for s, (ids, _) in enumerate(statements) for r, name in enumerate(ids)
+    ]
+    feed, ledger = frame(spark, TXN_FEED, rows), frame(spark, TXNS, map(payment, ["old", "old", None]))
+    with nothing_small(spark):
+        decided = decide_statements(feed, ledger, ledger.select("account_id"), ledger.select("merchant_id"))
+    assert bag(decided, "statement_id", "reason") == {(s, why): len(ids) for s, (ids, why) in enumerate(statements)}

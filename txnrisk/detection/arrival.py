@@ -61,10 +61,12 @@ def arrival_features(new: DataFrame, history: DataFrame, config: RiskConfig = ST
     high, low = split_money("amount")
     weights = {"payments": F.lit(1).cast("long"), "high": high, "low": low}
     stored = _relevant(history.select(*HISTORY_COLUMNS), new, config).withColumn("statement_id", F.lit(LOWEST))
-    points = stored.unionByName(new.select(*stored.columns)).withColumns({"until": time, **weights})
+    points = stored.withColumns({"until": time, **weights})
 
-    # Each probe is a time and the signs with which its sums enter the count and the mean.
+    # Each probe is a time and the signs with which its sums enter the count and the mean. The first row has no signs:
+    # it is the new payment itself, as a point for others to find.
     ends = [
+        (time, None, None),
         (time, 1, 0),
         (time - micros(config.velocity_span) - 1, -1, 0),
         (time - 1, 0, 1),
@@ -73,6 +75,7 @@ def arrival_features(new: DataFrame, history: DataFrame, config: RiskConfig = ST
     asked = [F.struct(t.alias("until"), F.lit(a).alias("in_count"), F.lit(b).alias("in_mean")) for t, a, b in ends]
     payment = ["transaction_id", "amount", "received_at"]
     probes = new.select("account_id", "statement_id", *payment, F.inline(F.array(*asked)))
+    probes = probes.withColumns({name: F.when(F.isnull("in_count"), weight) for name, weight in weights.items()})
 
     sums = dominance_sums(points, probes, "account_id", "until", "statement_id", list(weights))
     in_mean = {name: F.sum(F.col(name) * F.col("in_mean")) for name in weights}

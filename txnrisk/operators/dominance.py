@@ -24,10 +24,14 @@ def dominance_sums(points: DataFrame, probes: DataFrame, key: str, x: str, y: st
 
     The key, the axes and the weights are non-null, the last two being longs. The result has the probes' other
     columns and the weights. A probe may come back as several partial sums, which the caller adds up.
+
+    Rows of `probes` that have weights are further points, so that one pass over a table can yield both kinds.
     """
-    labels = [name for name in probes.columns if name not in (key, x, y)]
+    labels = [name for name in probes.columns if name not in (key, x, y, *weights)]
+    asks = F.isnull(weights[0]) if weights[0] in probes.columns else F.lit(True)
+    probes = probes.withColumns({"_probe": asks} | {name: F.when(asks, F.col(name)) for name in labels})
     points = points.select(key, x, y, *weights, F.lit(False).alias("_probe"))
-    rows = union_all([points, probes.withColumn("_probe", F.lit(True))])
+    rows = union_all([points, probes])
     groups = [key]
     if hot := find_hot_keys(rows, [key]):
         ordinary, busy = hot.split(rows)

@@ -22,22 +22,36 @@ def decide_statements(feed: DataFrame, txns: DataFrame, accounts: DataFrame, mer
     with one of its ids. A rejected statement blocks no later one, so how statements are grouped into loads does not
     change which are accepted.
     """
-    ledger_ids = narrowed_to(txns.select("transaction_id"), feed, "transaction_id")
-    uses = feed.groupBy("statement_id", "transaction_id").agg(F.max("row_no").alias("row_no"), F.count("*").alias("n"))
+    suspects = _suspect_rows(feed, txns)
+    same_id = suspects.groupBy("statement_id", "transaction_id")
+    uses = same_id.agg(F.max("row_no").alias("row_no"), F.count("*").alias("n"))
     faults = [
-        feed.withColumn("fault", first_violation(row_violations(TXNS))).where("fault IS NOT NULL"),
+        suspects.where("fault IS NOT NULL"),
         _blame(not_yet_in(accounts, feed.dropna(subset="account_id"), "account_id"), "account_id: orphan"),
         _blame(not_yet_in(merchants, feed.dropna(subset="merchant_id"), "merchant_id"), "merchant_id: orphan"),
-        _blame(feed.join(ledger_ids, "transaction_id", "left_semi"), "transaction_id: already stored"),
+        _blame(suspects.where("stored"), "transaction_id: already stored"),
         _blame(uses.where("n > 1"), "transaction_id: duplicate"),
     ]
     invalid = materialize(_rejections(union_all(faults), INVALID), "invalid-statements")
 
-    beaten = _beaten_claims(feed.select(*CLAIM).join(invalid, "statement_id", "left_anti"))
+    beaten = _beaten_claims(suspects.select(*CLAIM).join(invalid, "statement_id", "left_anti"))
     duplicate = _rejections(_blame(beaten, "transaction_id: duplicate"), DUPLICATE)
     return feed.join(invalid.union(duplicate), "statement_id", "left").fillna({"outcome": ACCEPTED})
 
 
+def _suspect_rows(feed: DataFrame, txns: DataFrame) -> DataFrame:
+    """The rows with a `fault` in a value, or with an id that is `stored` already or `repeated` within the feed.
+
+    No other row can break a constraint or contest an id, so those checks need not read the whole feed.
+    """
+    ledger_ids = narrowed_to(txns.select("transaction_id"), feed, "transaction_id")
+    repeats = feed.groupBy("transaction_id").agg((F.count("*") > 1).alias("repeated")).where("repeated")
+    rows = feed.select(*CLAIM, first_violation(row_violations(TXNS)).alias("fault"))
+    rows = rows.join(ledger_ids.withColumn("stored", F.lit(True)), "transaction_id", "left")
+    rows = lookup(rows, repeats, "transaction_id", "left")
+    return materialize(rows.where("fault IS NOT NULL OR stored OR repeated"), "suspect-rows")
+
+
 def _beaten_claims(claims: DataFrame) -> DataFrame:
     """For each statement that loses an id to an earlier accepted one, a row that does so.
 
